@@ -1,0 +1,37 @@
+"""Made-up rows and messages that refer to a real shop's users and products."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.draws import Draws
+from tillhouse.functions.times import timestamp_sql
+from tillhouse.model import PRODUCTS, REVIEWS, USERS
+from tillhouse.operators.sampling import draw_parent_keys
+from tillhouse.plans.generation.tables import ShopGenerator, ShopSize
+from tillhouse.plans.transfer.publishing import as_messages
+from tillhouse.sources.stores import Store
+from tillhouse.sources.topics import Topics
+
+
+def draw_review_parents(reviews: DataFrame, users: DataFrame, products: DataFrame, seed: int) -> DataFrame:
+    """Add an existing ``drawn_user_id`` and ``drawn_product_id`` to each review, independently and uniformly."""
+    draws = Draws(seed, "review_id")
+    reviews = draw_parent_keys(reviews, users.select("user_id"), "drawn_user_id", draws)
+    return draw_parent_keys(reviews, products.select("product_id"), "drawn_product_id", draws)
+
+
+def generate_messages(
+    store: Store, registrations: int, reviews: int, seed: int, as_of: datetime, topics: Topics = Topics()
+) -> DataFrame:
+    """Valid messages for both topics: new users, and reviews from the past month by stored users of stored products."""
+    generator = ShopGenerator(store.spark, ShopSize(users=registrations, reviews=reviews), seed, as_of)
+    month_ago = timestamp_sql(as_of - timedelta(days=30))
+    written = (
+        draw_review_parents(generator.reviews().drop("user_id", "product_id"), store.read(USERS), store.read(PRODUCTS), seed)
+        .withColumnsRenamed({"drawn_user_id": "user_id", "drawn_product_id": "product_id"})
+        .withColumn("created_at", Draws(seed, "review_id").time("written", month_ago, timestamp_sql(as_of)))
+    )
+    return as_messages(generator.users(), USERS, topics.users).unionByName(as_messages(written, REVIEWS, topics.reviews))
