@@ -51,9 +51,11 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """Check a frame's columns and rows against DuckDB's result over the same folder."""
     with connect(data_dir) as connection:
         result = connection.execute(sql)
         assert frame.columns == [column[0] for column in result.description]
-        assert_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert expected or may_be_empty, "the data gives this query nothing to return"
+    assert_rows(frame, expected)

@@ -81,23 +81,16 @@ def bootstrap_replica(spark: SparkSession, data_dir: str, out: str | None = None
     return replication.control_totals(replica)
 
 
-def source_and_replica(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[LayeredStore, LayeredStore]:
-    """A source that holds the folder's log and a replica that starts as its tables, both writing below ``out``."""
-    data, out = ParquetStore(spark, data_dir), out or new_folder(spark, "replication")
-    source = LayeredStore(data, ParquetStore(spark, f"{out}/source"), [AUDIT_LOG])
-    return source, replication.replica_over(data, ParquetStore(spark, f"{out}/replica"))
-
-
 def replicate_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replicate the pending inserts, and return the added rows as the replica holds them."""
-    source, replica = source_and_replica(spark, data_dir, out)
+    source, replica = replication.source_and_replica(ParquetStore(spark, data_dir), out)
     added = replication.replicate(source, replica).added
     return added.join(replication.headline_values(replica.top), replication.ROW_KEY)
 
 
 def skipped_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replicate the pending inserts, and return what the run acknowledged without applying."""
-    return replication.replicate(*source_and_replica(spark, data_dir, out)).skipped
+    return replication.replicate(*replication.source_and_replica(ParquetStore(spark, data_dir), out)).skipped
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

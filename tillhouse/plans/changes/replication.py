@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_rows import typed_columns
-from tillhouse.model import MONEY, SHOP_TABLES, TABLE_BY_NAME, TEXT, TIME, Table, all_fields
+from tillhouse.model import AUDIT_LOG, MONEY, SHOP_TABLES, TABLE_BY_NAME, TEXT, TIME, Table, all_fields
 from tillhouse.operators.keys import first_per_key, union_all
 from tillhouse.plans.changes.log import CHANGE_ORDER, acknowledge, read_pending, with_row_ids
-from tillhouse.sources.stores import LayeredStore, Store, project_columns
-from tillhouse.workspace import pin, run_together
+from tillhouse.sources.stores import LayeredStore, ParquetStore, Store, project_columns
+from tillhouse.workspace import new_folder, pin, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,16 @@ def replica_over(snapshot: Store, additions: Store) -> LayeredStore:
     return LayeredStore(snapshot, additions, conform=conform_to_replica)
 
 
+def source_and_replica(data: Store, out: str | None = None) -> tuple[LayeredStore, LayeredStore]:
+    """From a read-only store, a source that holds its log and a replica that starts as its tables.
+
+    Both write below ``out``, by default a new folder.
+    """
+    out = out or new_folder(data.spark, "replication")
+    source = LayeredStore(data, ParquetStore(data.spark, f"{out}/source"), [AUDIT_LOG])
+    return source, replica_over(data, ParquetStore(data.spark, f"{out}/replica"))
+
+
 def replicate(source: Store, replica: Store) -> ReplicationReport:
     """Apply the source's pending inserts to the replica, then acknowledge them.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.changes.queries import source_and_replica
+from tillhouse.plans.changes.replication import source_and_replica
 from tillhouse.plans.marts import refresh
 from tillhouse.plans.marts.definitions import best_first
 from tillhouse.sources.stores import ParquetStore, output_store
@@ -41,6 +41,6 @@ def mart_product_sales(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def replicate_and_refresh_marts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run one refresh cycle, and return the replica's user activity mart."""
-    source, replica = source_and_replica(spark, data_dir, out)
+    source, replica = source_and_replica(ParquetStore(spark, data_dir), out)
     refresh.run_cycle(source, replica)
     return replica.read(refresh.USER_ACTIVITY.table)
