@@ -14,13 +14,15 @@ from tillhouse.model import (
     ORDERS,
     PRODUCTS,
     REVIEWS,
+    SHOP_TABLES,
     USERS,
     YEAR_END,
 )
-from tillhouse.plans.changes.log import read_pending, readable
+from tillhouse.plans.changes.log import read_pending, with_row_ids
 from tillhouse.plans.loading.loader import REJECTED_ROWS, load_rows
 from tillhouse.plans.relations.deletion import delete_cascading
 from tillhouse.plans.relations.duplicates import find_repeated_reviews, remove_repeated_reviews
+from tillhouse.plans.transfer.databases import embedded_database
 from tillhouse.sources.stores import ParquetStore
 
 # Each offer with its expected outcome and offending columns. User 1 and category 1 are stored.
@@ -54,18 +56,37 @@ def assert_loaded_once(shop) -> None:
     assert_rows(shop.read(USERS), [user(1), user(2), user(3, email="spare@shop.example")])
     assert_rows(shop.read(PRODUCTS), [product(1, stock_quantity=0, creation_date=YEAR_END)])
     assert_rows(shop.read(ORDERS), [order(1, 2)])
-    logged = rows_of(readable(read_pending(shop)).orderBy("change_id").select("table_name", "row_id"))
+    logged = rows_of(with_row_ids(read_pending(shop)).orderBy("change_id").select("table_name", "row_id"))
     assert logged == [("users", 2), ("users", 3), ("productcategories", 2), ("products", 1), ("orders", 1), ("orderdetails", 1)]
 
 
-def test_a_load_stores_logs_and_refuses_and_a_rerun_stores_nothing(shop, intake):
-    outcomes = load_rows(intake, shop, YEAR_END)
-    assert_rows(outcomes.select("intake_id", "outcome"), [(n, offer[2]) for n, offer in enumerate(OFFERS)])
-    refused = [(n, t.name, outcome, bad, as_json(row)) for n, (t, row, outcome, bad) in enumerate(OFFERS) if outcome != "loaded"]
-    assert_rows(shop.read(REJECTED_ROWS), refused)
-
-    assert load_rows(intake, shop, YEAR_END).where("outcome = 'loaded' AND table_name != 'productcategories'").isEmpty()
-    assert_rows(shop.read(CATEGORIES).select("category_id"), [(1,), (2,), (3,)])
+def test_a_load_stores_logs_and_refuses_and_a_rerun_changes_nothing(shop, intake, tmp_path):
+    expected = [(n, table.name, outcome, bad, as_json(row)) for n, (table, row, outcome, bad) in enumerate(OFFERS)]
+    for _ in range(2):
+        outcomes = load_rows(intake, shop, YEAR_END, str(tmp_path / "journal"))
+        assert_rows(outcomes.drop("row_id"), [row[:3] for row in expected])
+        assert_rows(shop.read(REJECTED_ROWS), [row for row in expected if row[2] != "loaded"])
+        assert_loaded_once(shop)
+
+
+def test_rows_offered_afresh_are_not_stored_twice(shop, intake):
+    users = intake.where("table_name = 'users'")
+    load_rows(users, shop, YEAR_END)
+    assert load_rows(users, shop, YEAR_END).where("outcome = 'loaded'").isEmpty()
+    assert (shop.read(USERS).count(), shop.read(AUDIT_LOG).count()) == (3, 2)
+
+
+def test_a_database_with_foreign_keys_gets_parents_first(spark, shop, intake):
+    database = embedded_database(spark)
+    for table in SHOP_TABLES:
+        database.overwrite(table, shop.read(table))
+    for child, parent in ((ORDERS, USERS), (ORDER_DETAILS, ORDERS)):
+        database.execute(
+            f'ALTER TABLE {parent.name} ADD UNIQUE ("{parent.id}")',
+            f'ALTER TABLE {child.name} ADD FOREIGN KEY ("{parent.id}") REFERENCES {parent.name} ("{parent.id}")',
+        )
+    load_rows(intake, database, YEAR_END)
+    assert_loaded_once(database)
 
 
 @pytest.mark.parametrize("broken", [ORDERS, AUDIT_LOG], ids=lambda table: table.name)

@@ -10,7 +10,7 @@ from tillhouse.plans.analytics.sketches import best_sellers
 
 
 @pytest.fixture(params=["large_dir", "odd_dir"])
-def data_dir(request):
+def data_dir(request, as_if_large):
     return request.getfixturevalue(request.param)
 
 

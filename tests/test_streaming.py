@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.failing import FailingStore, Outage
 from tillhouse.model import AUDIT_LOG, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, TOPIC_MESSAGES, USERS
 from tillhouse.plans.changes.log import read_pending, readable
+from tillhouse.plans.transfer.databases import embedded_database
 from tillhouse.sources.stores import LayeredStore, ParquetStore
 from tillhouse.sources.topics import MESSAGE_KEY
 from tillhouse.streaming import ingest, monitors, replicas, sql
@@ -103,6 +104,16 @@ def test_a_half_written_batch_is_completed_with_the_same_ids(new_store, tmp_path
     assert_rows(ingest.partition_progress(shop), [("new_user_events", 0, 1, 1, 3), ("new_review_events", 0, 2, 0, 2)])
 
 
+def test_ingest_into_a_database(spark, new_store, tmp_path):
+    database = embedded_database(spark)
+    first, second = message(0, user(1)), message(1, user(2, phone=None))
+    batches = [first, message(2, b"\xff", "new_user_events")], [first, second]
+    feed(ingest.TopicIngest(database, tmp_path), new_store("broker"), TOPIC_MESSAGES, *batches)
+    assert_rows(database.read(USERS), [user(1), user(2, phone=None)])
+    assert_rows(database.read(ingest.REJECTED_MESSAGES).select("msg_value", "reason"), [(b"\xff", "bad_utf8")])
+    assert read_pending(database).count() == 2
+
+
 def test_late_messages_join_and_extend_bursts(spark, new_store, tmp_path):
     def at(minutes: int):
         return NOON + timedelta(minutes=minutes)

@@ -157,7 +157,7 @@ def _parser() -> ArgumentParser:
 
     load = command(_load, "store", clock=True)
     load.add_argument("--intake", required=True, help="Parquet table of offered rows")
-    load.add_argument("--journal", help="new folder for this load; give it again to finish after a failure")
+    load.add_argument("--journal", help="folder of earlier decisions: finishes a failed load, skips rows seen before")
 
     consume, follow = command(_consume, "store", topics=True), command(_follow, "store")
     follow.add_argument("--log", required=True, help="Parquet table of log entries")

@@ -33,6 +33,10 @@ class Draws:
     def choice(self, label: str, options: Sequence[str]) -> Column:
         return F.element_at(F.lit(list(options)), self.between(label, 1, len(options)).cast("int"))
 
+    def hex_digits(self, label: str) -> Column:
+        """A text of 128 hexadecimal digits."""
+        return F.expr(f"sha2(concat_ws(' ', '{self.seed}', '{label}', {self.key}), 512)")
+
     def money(self, label: str, low: int, high: int) -> Column:
         """An amount from ``low`` to ``high`` inclusive, to the cent."""
         return (self.between(label, low * 100, high * 100).cast("decimal(12,0)") / 100).cast(MONEY)

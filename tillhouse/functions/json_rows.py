@@ -45,9 +45,9 @@ def parse_objects(rows: DataFrame, text: str, into: str = JSON_FIELDS, values: s
     # Spark also ignores whatever follows the first value. Parsing the text as the first element of a
     # list, and finding its own checksum as the second, proves that nothing does.
     checksum = f"CAST(xxhash64({text}) AS string)"
-    listed = f"""concat('[', {body}, ',{{"', {checksum}, '":0}}]')"""
+    listed = f"""concat('[', {body}, ',{{"checksum":"', {checksum}, '"}}]')"""
     parsed = f"from_json({listed}, 'array<map<string,{values}>>', {_STANDARD_JSON})"
-    whole = f"size(json_list) = 2 AND map_contains_key(get(json_list, 1), {checksum})"
+    whole = f"size(json_list) = 2 AND CAST(get(json_list, 1)['checksum'] AS string) = {checksum}"
     # Exploding one element keeps the optimizer from copying the parse into each filter on its result.
     return (
         rows.selectExpr("*", f"explode(array({parsed})) AS json_list")
@@ -63,27 +63,22 @@ def typed_text_sql(text: str, kind: str) -> str:
     return rf"try_cast(regexp_extract({text}, r'\A{_SHAPES[kind]}\z', 0) AS {kind})"
 
 
-def value_sql(field: Field, source: str = JSON_FIELDS) -> str:
-    """SQL for a field of a parsed object: null if it is absent, null or mistyped."""
-    return typed_text_sql(f"{source}['{field.name}']", field.type)
+def absent_sql(field: Field, source: str = JSON_FIELDS) -> str:
+    """SQL that is true if a parsed object lacks the field's key. An explicit null is present."""
+    return f"NOT map_contains_key({source}, '{field.name}')"
 
 
-def absent_sql(field: Field) -> str:
-    """SQL that is true if the parsed object lacks the field's key. An explicit null is present."""
-    return f"NOT map_contains_key({JSON_FIELDS}, '{field.name}')"
-
-
-def typed_columns(fields: Iterable[Field], defaults_at: datetime | None = None) -> list[str]:
-    """Select expressions for the fields of a parsed object.
+def typed_columns(fields: Iterable[Field], defaults_at: datetime | None = None, source: str = JSON_FIELDS) -> list[str]:
+    """Select expressions for the fields of a parsed object, each null if it is absent, null or mistyped.
 
     With ``defaults_at``, absent keys get the model's defaults as of that time. Explicit nulls and
     mistyped values do not.
     """
     columns = []
     for field in fields:
-        value = value_sql(field)
+        value = typed_text_sql(f"{source}['{field.name}']", field.type)
         if defaults_at and field.default:
-            value = f"IF({absent_sql(field)}, {evaluated_at(field.default, defaults_at)}, {value})"
+            value = f"IF({absent_sql(field, source)}, {evaluated_at(field.default, defaults_at)}, {value})"
         columns.append(f"{value} AS {field.name}")
     return columns
 

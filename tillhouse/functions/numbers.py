@@ -2,7 +2,7 @@
 
 Means are taken from a sum and a count in decimal arithmetic. That rounds halves correctly, which
 a binary mean such as 41/40 does not promise, and lets partial sums be added up before dividing.
-Arguments are column names or SQL expressions.
+Arguments given as text are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ def or_zero(column: str) -> Column:
     return F.expr(f"coalesce({column}, 0) AS {column}")
 
 
+def steady(estimate: Column) -> Column:
+    """A model's output without its last digits, which depend on the order in which tasks happened to be summed."""
+    return F.round(estimate, 6)
+
+
 def line_total(quantity: str, unit_price: str) -> Column:
     """Quantity times unit price, or null where that does not fit the money type."""
     return F.expr(f"try_cast({quantity} * {unit_price} AS {MONEY})")

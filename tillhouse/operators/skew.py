@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import shuffle_partitions
+
 # A key is hot from this share of the rows on, so there are at most a hundred hot keys.
 HOT_SHARE = 0.01
 
@@ -37,7 +39,7 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(per_key, list(self.keys), how)
-        shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = shuffle_partitions(rows.sparkSession)
         is_hot = f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
         dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {shards}), 0) AS salt")
         copied = per_key.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {shards - 1}, 0))) AS salt")

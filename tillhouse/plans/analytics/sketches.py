@@ -80,15 +80,14 @@ def best_sellers(lines: DataFrame, one_line_in: int) -> DataFrame:
     quarters of it on therefore misses no such product and admits none below half of it.
     """
     tracked = 16 * one_line_in
-    partial = (
+    return (
         lines.where("product_id IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"))
-    )
-    merged = partial.agg(F.sum("lines").alias("lines"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-    return (
-        merged.where("lines > 0")
+        # Spark cannot combine no sketches at all, which an aggregate without a key would try in an empty task.
+        .groupBy(F.lit(True).alias("everything"))
+        .agg(F.sum("lines").alias("lines"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("lines", f"inline(approx_top_k_estimate(sketch, {2 * one_line_in})) AS (product_id, line_estimate)")
         .where(f"line_estimate * {4 * one_line_in} >= lines * 3")
         .drop("lines")

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_rows import JSON_FIELDS, read_json_rows, typed_columns
+from tillhouse.functions.json_rows import JSON_FIELDS, encode_json_sql, parse_objects, read_json_rows, typed_columns
 from tillhouse.functions.rules import differing_columns_sql
 from tillhouse.functions.times import timestamp_sql
-from tillhouse.model import SHOP_TABLES, Table, all_fields
+from tillhouse.model import SHOP_TABLES, Table, all_fields, by_table
 from tillhouse.operators.keys import first_per_key, union_all
+from tillhouse.operators.ordered import running
 from tillhouse.plans.changes.log import CHANGE_ORDER, latest_rows, readable
 from tillhouse.plans.changes.replication import ROW_KEY
-from tillhouse.sources.stores import Store
+from tillhouse.sources.stores import Store, rows_for
 from tillhouse.sources.upserts import DELETED, UpsertTable
 from tillhouse.workspace import pin
 
@@ -101,7 +102,7 @@ def reconcile(log: DataFrame, copy: Store) -> DataFrame:
 
     def disagreements(table: Table) -> DataFrame:
         row = f"struct({', '.join(table.columns)})"
-        logged = settled.where(f"table_name = '{table.name}'")
+        logged = rows_for(settled, table)
         stored = copy.read(table).selectExpr(f"{table.id} AS row_id", f"{row} AS stored")
         stored = stored.join(logged.select("row_id"), "row_id", "left_semi")
         differing = differing_columns_sql(table.fields, "stored", "logged")
@@ -114,3 +115,31 @@ def reconcile(log: DataFrame, copy: Store) -> DataFrame:
         )
 
     return union_all(map(disagreements, SHOP_TABLES))
+
+
+def broken_chains(log: DataFrame) -> DataFrame:
+    """The entries that do not pick up where their row's previous entry left off, a sign of lost or repeated changes.
+
+    ``finding`` is ``after_delete`` for a change to a deleted row, ``repeated_insert`` or
+    ``conflicting_insert`` for an insert of a row that exists with equal or other values, and
+    ``missed_change`` if ``old_data`` is not what the previous entry left. Rows compare by type, and
+    only digests of them are sorted.
+    """
+    entries = parse_objects(readable(log), "IF(operation = 'UPDATE', old_data, NULL)", into="old_fields")
+
+    def with_digest(rows: DataFrame, source: str, name: str) -> DataFrame:
+        row = by_table(lambda table: encode_json_sql(table.fields))
+        typed = rows.selectExpr("*", *typed_columns(all_fields(), source=source))
+        return typed.selectExpr(*rows.columns, f"unhex(sha2({row}, 256)) AS {name}")
+
+    digested = with_digest(with_digest(entries, JSON_FIELDS, "image"), "old_fields", "old_image")
+    steps = pin(digested.select(*ROW_KEY, *CHANGE_ORDER, "operation", "image", "old_image"))
+    finding = """
+        CASE WHEN prior.operation = 'DELETE' THEN IF(operation = 'INSERT', NULL, 'after_delete')
+             WHEN operation = 'INSERT' THEN IF(image = prior.image, 'repeated_insert', 'conflicting_insert')
+             WHEN IF(operation = 'UPDATE', old_image, image) != prior.image THEN 'missed_change' END"""
+    return (
+        running(steps, ROW_KEY, CHANGE_ORDER, previous={"prior": "struct(change_id, operation, image)"})
+        .selectExpr(*ROW_KEY, "change_id", "prior.change_id AS previous_change_id", f"{finding} AS finding")
+        .where("previous_change_id IS NOT NULL AND finding IS NOT NULL")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import timestamp_sql
-from tillhouse.model import AUDIT_LOG, ID, INT, ORDERS, PRODUCTS, SHOP_TABLES, TEXT, TIME, USERS, YEAR_END, Table, by_table
+from tillhouse.model import AUDIT_LOG, ID, INT, ORDERS, PRODUCTS, SHOP_TABLES, TEXT, TIME, USERS, YEAR_END, Table
 from tillhouse.operators.keys import flag_matches
 from tillhouse.plans.changes import capture, history, log, merging, replication
 from tillhouse.sources.stores import LayeredStore, ParquetStore, output_store
@@ -30,7 +30,8 @@ def capture_inserts(spark: SparkSession, data_dir: str, out: str | None = None,
     """Log every stored row as a pending insert, and return the new entries as written."""
     written = output_store(spark, out, "captured")
     capture.capture_tables(LayeredStore(ParquetStore(spark, data_dir), written, (*SHOP_TABLES, AUDIT_LOG)), as_of)
-    row_id = by_table(lambda table: f"get_json_object(new_data, '$.{table.id}')")
+    # The images just written all begin with the id, which spares parsing them.
+    row_id = "substring_index(substring_index(new_data, ',', 1), ':', -1)"
     return written.read(AUDIT_LOG).selectExpr(
         "table_name",
         f"CAST({row_id} AS bigint) AS row_id",
@@ -114,6 +115,11 @@ def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reconcile(log.read_log(data), data)
 
 
+def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that contradict the previous entry of their row."""
+    return merging.broken_chains(ParquetStore(spark, data_dir).read(AUDIT_LOG))
+
+
 def user_tier_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return the history of every user's loyalty tier."""
     data, written = ParquetStore(spark, data_dir), output_store(spark, out, "history")

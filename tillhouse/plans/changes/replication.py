@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_rows import typed_columns
-from tillhouse.model import AUDIT_LOG, MONEY, SHOP_TABLES, TABLE_BY_NAME, TEXT, TIME, Table, all_fields
+from tillhouse.model import AUDIT_LOG, MONEY, SHOP_TABLES, TEXT, TIME, Table, all_fields
 from tillhouse.operators.keys import first_per_key, union_all
 from tillhouse.plans.changes.log import CHANGE_ORDER, acknowledge, read_pending, with_row_ids
-from tillhouse.sources.stores import LayeredStore, ParquetStore, Store, project_columns
+from tillhouse.sources.stores import Addition, LayeredStore, ParquetStore, Store, project_columns, rows_for
 from tillhouse.workspace import new_folder, pin, run_together
 
 logger = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def replicate(source: Store, replica: Store) -> ReplicationReport:
         return ReplicationReport(batch.limit(0), batch.limit(0).select(*ROW_KEY, "change_id"))
 
     batch = pin(batch)
-    report = ReplicationReport(batch, _append_new_rows(batch.where(_APPLICABLE), replica).select(*ROW_KEY, "change_id"))
+    report = ReplicationReport(batch, _append_new_rows(batch.where(_APPLICABLE), replica))
     acknowledge(source, batch)
     if logger.isEnabledFor(logging.INFO):
         for group in report.skipped.toLocalIterator():
@@ -90,27 +90,22 @@ def replicate(source: Store, replica: Store) -> ReplicationReport:
 
 
 def _append_new_rows(inserts: DataFrame, replica: Store) -> DataFrame:
-    """Append the decoded inserts that the replica lacks, and return them."""
+    """Append the decoded inserts that the replica lacks, and return which change added which row."""
     # At most one row per shop table.
-    spans = inserts.groupBy("table_name").agg(F.min("row_id").alias("low"), F.max("row_id").alias("high")).collect()
-    if not spans:
-        return inserts
+    id_ranges = dict(inserts.groupBy("table_name").agg(F.array(F.min("row_id"), F.max("row_id"))).collect())
+    tables = [table for table in SHOP_TABLES if table.name in id_ranges]
 
-    def ids_within(span: Row) -> DataFrame:
+    def held_ids(table: Table) -> DataFrame:
         # New ids mostly lie above the old ones, so this filter lets the scan skip nearly the whole table.
-        table = TABLE_BY_NAME[span.table_name]
-        rows = replica.read_or_empty(table).where(f"{table.id} >= {span.low}L AND {table.id} <= {span.high}L")
+        rows = replica.read_or_empty(table).where(F.col(table.id).between(*id_ranges[table.name]))
         return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id")
 
-    held = union_all(map(ids_within, spans))
-    added = pin(first_per_key(inserts, ROW_KEY, CHANGE_ORDER).join(held, ROW_KEY, "left_anti"))
-
-    def append(span: Row) -> None:
-        table = TABLE_BY_NAME[span.table_name]
-        replica.append(table, conform_to_replica(added.where(f"table_name = '{table.name}'"), table))
-
-    run_together(replica.spark, append, spans)
-    return added
+    added = inserts
+    if tables:
+        earliest = first_per_key(inserts, ROW_KEY, CHANGE_ORDER)
+        added = pin(earliest.join(union_all(map(held_ids, tables)), ROW_KEY, "left_anti"))
+    replica.append_all(Addition(table, conform_to_replica(rows_for(added, table), table)) for table in tables)
+    return added.select(*ROW_KEY, "change_id")
 
 
 def headline_values(store: Store) -> DataFrame:

@@ -34,6 +34,22 @@ def _comparison(table: Table) -> str:
     FROM {last_entries(table)} e LEFT JOIN {table.file_name} s ON s.{table.id} = row_id WHERE is_processed"""
 
 
+def _breaks(table: Table) -> str:
+    def differs(row: str) -> str:
+        return " OR ".join(f"{typed(row, field)} IS DISTINCT FROM {typed('left_row', field)}" for field in table.fields)
+
+    return f"""
+    SELECT table_name, row_id, change_id, previous_change_id,
+           CASE WHEN was_deleted THEN CASE WHEN operation <> 'INSERT' THEN 'after_delete' END
+                WHEN operation = 'INSERT' AND ({differs("new_row")}) THEN 'conflicting_insert'
+                WHEN operation = 'INSERT' THEN 'repeated_insert'
+                WHEN {differs("old_row")} THEN 'missed_change' END AS finding
+    FROM (SELECT *, lag(change_id) OVER w AS previous_change_id, lag(image) OVER w AS left_row,
+                 lag(operation) OVER w = 'DELETE' AS was_deleted
+          FROM entries WHERE table_name = '{table.name}' WINDOW w AS (PARTITION BY row_id ORDER BY change_id))
+    WHERE previous_change_id IS NOT NULL AND finding IS NOT NULL"""
+
+
 PENDING_CHANGES = """
 SELECT change_id, row_number() OVER (ORDER BY change_id) AS queue_position,
        table_name, operation, user_id, operation_time, old_data, new_data
@@ -103,6 +119,8 @@ SELECT * FROM (
     FROM ({each_table(_comparison)}))
 WHERE finding IS NOT NULL"""
 
+CHANGE_LOG_BREAKS = f"WITH {READABLE_ENTRIES} {each_table(_breaks)}"
+
 USER_TIER_HISTORY = f"""
 WITH {READABLE_ENTRIES},
 changes AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY change_id) AS step

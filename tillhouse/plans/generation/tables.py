@@ -98,7 +98,7 @@ class ShopGenerator:
         draws = Draws(self.seed, "user_id")
         phone = F.format_string("+999 (%d) %07d", draws.between("area", 200, 999), draws.between("line", 0, 9_999_999))
         named = self._ids("user_id", self.size.users).withColumns(
-            {name: F.initcap(F.expr(_word_sql(draws, name))) for name in ("first_name", "last_name")}
+            {name: F.initcap(_word(draws, name)) for name in ("first_name", "last_name")}
         )
         return named.withColumns(
             {
@@ -116,7 +116,7 @@ class ShopGenerator:
         shelves = groups.agg(F.expr("struct(min(category_id) AS first, count(*) AS width) AS shelf")).select("shelf")
         return draw_parent_keys(self._ids("product_id", self.size.products), shelves, "shelf", draws).select(
             "product_id",
-            F.expr(_word_sql(draws, "product name")).alias("name"),
+            _word(draws, "product name").alias("name"),
             _sentence(draws, "description").alias("description"),
             F.expr(f"shelf.first + {draws.below_sql('subcategory', 'shelf.width')}").alias("category_id"),
             draws.money("price", 10, 1000).alias("price"),
@@ -185,17 +185,17 @@ class ShopGenerator:
         return Draws(self.seed, "user_id").time("registered", year_ago, timestamp_sql(self.as_of))
 
 
-def _word_sql(draws: Draws, label: str) -> str:
-    """SQL for an invented word of three to six letters."""
+def _word(draws: Draws, label: str) -> Column:
+    """An invented word of three to six letters."""
     letters = (
         f"substr('{alphabet}', CAST({draws.below_sql(f'{label} {place}', len(alphabet))} AS int) + 1, 1)"
         for place, alphabet in enumerate([_CONSONANTS, _VOWELS] * 3)
     )
-    return f"left(concat({', '.join(letters)}), CAST({draws.below_sql(f'{label} length', 4)} AS int) + 3)"
+    return F.expr(f"left(concat({', '.join(letters)}), CAST({draws.below_sql(f'{label} length', 4)} AS int) + 3)")
 
 
 def _sentence(draws: Draws, label: str) -> Column:
-    """A sentence of 3 to 28 invented words, which is at most 200 characters."""
-    word = _word_sql(replace(draws, key=f"{draws.key}, word_no"), label)
-    words = f"transform(sequence(1, 3 + {draws.below_sql(f'{label} words', 26)}), word_no -> {word})"
-    return F.expr(f"concat(array_join({words}, ' '), '.')")
+    """Filler text of up to 129 characters: drawn hexadecimal digits, spelled as letters and spaces."""
+    digits = F.left(draws.hex_digits(label), draws.between(f"{label} length", 20, 128).cast("int"))
+    spelled = F.regexp_replace(F.translate(digits, "0123456789abcdef", "aaeeioudlmnrst  "), " +", " ")
+    return F.concat(F.trim(spelled), F.lit("."))

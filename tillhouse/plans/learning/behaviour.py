@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import steady
 from tillhouse.functions.times import seconds_between, timestamp_sql
 from tillhouse.model import TIERS, one_of
 from tillhouse.operators.keys import union_all
@@ -45,7 +46,7 @@ def _with_probability(training: DataFrame, rows: DataFrame, features: Sequence[s
     examples = training.select(_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4).fit(examples)
     scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.columns, steady(vector_to_array("probability")[1]).alias(name))
 
 
 def segment_buyers(users: DataFrame, orders: DataFrame, as_of: datetime, segments: int) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import steady
 from tillhouse.workspace import pin
 
 # A day's weight halves with every so many days of age.
@@ -43,6 +44,6 @@ def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, da
             "category_id",
             F.date_add(F.lit(first_day), "ahead").alias("forecast_day"),
             F.expr("coalesce(line_count, 0) AS actual_lines"),
-            (F.expr("coalesce(weighted, 0)") * F.lit(factors)[F.col("ahead") % 7]).alias("forecast_lines"),
+            steady(F.expr("coalesce(weighted, 0)") * F.lit(factors)[F.col("ahead") % 7]).alias("forecast_lines"),
         )
     )

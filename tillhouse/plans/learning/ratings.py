@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import steady
 from tillhouse.operators.skew import HotKeys
 from tillhouse.workspace import pin
 
@@ -57,7 +58,7 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, from 1 to 5. Users and products not seen before count as average."""
-        rating = F.expr("coalesce(user_offset, 0) + coalesce(product_offset, 0)") + self.mean
+        rating = steady(F.expr("coalesce(user_offset, 0) + coalesce(product_offset, 0)") + self.mean)
         return (
             pairs.join(pin(self.users.selectExpr("user_id", "offset AS user_offset")), "user_id", "left")
             .join(self.products.selectExpr("product_id", "offset AS product_offset"), "product_id", "left")

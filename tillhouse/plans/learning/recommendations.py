@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.ordered import number_rows, running
+from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import pin
 
 CROWD_WEIGHT = 60
@@ -73,6 +74,7 @@ def recommend(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
 def _chart_places(owners: DataFrame, count: int) -> DataFrame:
     """Repeat each row for the chart places that must hold ``count`` new products even if it ``owned`` the best ones."""
     pieces = owners.selectExpr("*", f"explode(sequence(1L, owned + {count}, {_PIECE}L)) AS first_place")
-    return pieces.repartition("user_id", "first_place").selectExpr(
+    # An explicit count keeps these few rows from being coalesced into a few tasks before they multiply.
+    return pieces.repartition(shuffle_partitions(owners.sparkSession), "user_id", "first_place").selectExpr(
         "*", f"explode(sequence(first_place, least(first_place + {_PIECE - 1}, owned + {count}))) AS chart_place"
     )

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import steady
 from tillhouse.functions.text import words
 from tillhouse.operators.keys import first_per_key
 from tillhouse.workspace import pin
@@ -39,7 +40,7 @@ def score_negativity(training: DataFrame, reviews: DataFrame) -> DataFrame:
     # Weighing the two probabilities by the true class sizes brings the prior back.
     positive_part, negative_part = (vector_to_array("probability")[label] for label in (0, 1))
     score = negative_part * negative / (negative_part * negative + positive_part * (total - negative))
-    return scored.select(*reviews.columns, score.alias("negative_score"))
+    return scored.select(*reviews.columns, steady(score).alias("negative_score"))
 
 
 def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.times import evaluated_at
 from tillhouse.model import PRODUCTS, SHOP_TABLES, TABLE_BY_NAME, USERS, Table, all_fields, by_table, one_of
 from tillhouse.operators.keys import union_all
 from tillhouse.operators.ordered import running
-from tillhouse.sources.stores import Store
+from tillhouse.sources.stores import Store, rows_for
 
 
 def with_defaults(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
@@ -46,7 +46,7 @@ def defaulted_fields(intake: DataFrame, as_of: datetime) -> DataFrame:
 
 def cleaned_phones(intake: DataFrame) -> DataFrame:
     """The phone of each offered user, as typed and as it would be stored."""
-    users = parse_objects(intake.where(f"table_name = '{USERS.name}'"), "row_json").where(f"{JSON_FIELDS} IS NOT NULL")
+    users = parse_objects(rows_for(intake, USERS), "row_json").where(f"{JSON_FIELDS} IS NOT NULL")
     typed = users.selectExpr("intake_id", f"{JSON_FIELDS}['phone'] AS raw_phone")
     return typed.withColumn("phone", clean_phone("raw_phone"))
 

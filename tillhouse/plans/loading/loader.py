@@ -23,12 +23,13 @@ from tillhouse.model import (
     all_fields,
     by_table,
 )
-from tillhouse.operators.keys import flag_matches, union_all
+from tillhouse.operators.keys import flag_matches, new_rows_only, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.changes.capture import insert_entries, next_change_id
 from tillhouse.plans.loading.validation import offered_errors_sql
-from tillhouse.sources.stores import Addition, Store
-from tillhouse.workspace import decide_once, pin, run_together
+from tillhouse.sources.files import complete_subfolders
+from tillhouse.sources.stores import Addition, Store, rows_for
+from tillhouse.workspace import decide_once, new_folder, pin, run_together
 
 REJECTED_ROWS = Table.of("rejected_rows", intake_id=ID, table_name=TEXT, outcome=TEXT, bad_fields=TEXT, row_json=TEXT)
 
@@ -44,18 +45,34 @@ def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | N
     Loaded rows are appended to their tables and logged as pending inserts; the others go to
     ``rejected_rows`` with the columns at fault.
 
-    Running again never stores a row twice, as its id is taken by then. With a ``journal`` folder
-    of its own, a load that failed halfway can moreover be repeated to finish exactly what it began.
+    Decisions are recorded in the folder ``journal`` before anything is stored. A later run with the
+    same folder finishes what a failed one began, and offers only the intake ids that are new since.
+    With another folder all rows are offered afresh, and those stored before count as duplicates.
     """
-    decide = partial(_decide, intake, store, as_of)
-    decisions, resumed = decide_once(store.spark, journal, decide) if journal else (pin(decide()), False)
-    loaded = decisions.where(f"outcome = '{LOADED}'")
-    additions = [Addition(table, loaded.where(f"table_name = '{table.name}'")) for table in SHOP_TABLES]
-    additions.append(Addition(AUDIT_LOG, insert_entries(loaded, SHOP_TABLES)))
-    additions.append(Addition(REJECTED_ROWS, decisions.where(f"outcome != '{LOADED}'")))
-    store.append_all(additions, only_missing=resumed)
+    spark = store.spark
+    journal = journal or new_folder(spark, "load-journal")
+    runs = [f"{journal}/{name}" for name in complete_subfolders(spark, journal)]
+    unseen, earlier = intake, []
+    if runs:
+        _carry_out(spark.read.parquet(runs[-1]), store, only_missing=True)
+        decided = spark.read.parquet(*runs)
+        unseen = new_rows_only(intake, decided, ["intake_id"])
+        earlier = [decided.join(intake.select("intake_id"), "intake_id", "left_semi")]
+
+    decisions, _ = decide_once(spark, f"{journal}/run-{len(runs) + 1:06d}", partial(_decide, unseen, store, as_of))
+    _carry_out(decisions, store, only_missing=False)
     row_id = f"IF(outcome = '{LOADED}', {by_table(lambda table: table.id)}, NULL) AS row_id"
-    return decisions.selectExpr("intake_id", "table_name", "outcome", row_id)
+    return union_all([decisions, *earlier]).selectExpr("intake_id", "table_name", "outcome", row_id)
+
+
+def _carry_out(decisions: DataFrame, store: Store, only_missing: bool) -> None:
+    loaded = decisions.where(f"outcome = '{LOADED}'")
+    additions = [
+        *(Addition(table, rows_for(loaded, table)) for table in SHOP_TABLES),
+        Addition(AUDIT_LOG, insert_entries(loaded, SHOP_TABLES)),
+        Addition(REJECTED_ROWS, decisions.where(f"outcome != '{LOADED}'")),
+    ]
+    store.append_all(additions, only_missing)
 
 
 def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
@@ -67,8 +84,8 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
 
     verdicts: dict[str, DataFrame] = {}
     for level in DEPENDENCY_LEVELS:
-        judged = run_together(store.spark, partial(_check_keys, offered, store, dict(verdicts)), level)
-        verdicts.update({table.name: verdict for table, verdict in zip(level, judged)})
+        checked = run_together(store.spark, partial(_check_keys, offered, store, dict(verdicts)), level)
+        verdicts.update({table.name: verdict for table, verdict in zip(level, checked)})
 
     # Parents are logged before their children.
     ranked = union_all(verdicts[table.name].withColumn("turn", F.lit(turn)) for turn, table in enumerate(SHOP_TABLES))
@@ -95,7 +112,7 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
 def _check_keys(offered: DataFrame, store: Store, parents: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """The ``refusal``, if any, of each valid row offered to ``table``. Only key columns take part."""
     key_columns = [field.name for field in table.fields if field.parent or field.unique]
-    valid = offered.where(f"table_name = '{table.name}' AND errors = ''").select("intake_id", *key_columns)
+    valid = rows_for(offered, table).where("errors = ''").select("intake_id", *key_columns)
     rows = valid.withColumn("refusal", F.expr("CAST(NULL AS struct<outcome: string, field: string>)"))
 
     def stored_values(holder: Table, column: str, wanted: str) -> DataFrame:

@@ -77,11 +77,11 @@ def _prepared(table: Table) -> str:
 
 
 def _load_steps(table: Table) -> str:
-    """Defines ``judged_<table>``, after the same has been done for its parents."""
+    """Defines ``checked_<table>``, after the same has been done for its parents."""
     orphaned = ["false"]
     for key in table.foreign_keys:
         parent = TABLE_BY_NAME[key.parent]
-        loaded = "" if parent is table else f"UNION ALL SELECT {parent.id} FROM judged_{parent.name} WHERE outcome IS NULL"
+        loaded = "" if parent is table else f"UNION ALL SELECT {parent.id} FROM checked_{parent.name} WHERE outcome IS NULL"
         orphaned.append(f"({key.name} IS NOT NULL AND {key.name} NOT IN (SELECT {parent.id} FROM {parent.file_name} {loaded}))")
     steps = f"""SELECT *, CASE WHEN {_errors(table, True)} <> '' THEN 'invalid'
                                WHEN {" OR ".join(orphaned)} THEN 'orphan' END AS outcome FROM {_prepared(table)}"""
@@ -89,12 +89,12 @@ def _load_steps(table: Table) -> str:
         repeated = f"row_number() OVER (PARTITION BY outcome, {column} ORDER BY intake_id) > 1"
         taken = f"{repeated} OR {column} IN (SELECT {column} FROM {table.file_name})"
         steps = f"SELECT * REPLACE (coalesce(outcome, CASE WHEN {taken} THEN '{outcome}' END) AS outcome) FROM ({steps})"
-    return f"judged_{table.name} AS ({steps})"
+    return f"checked_{table.name} AS ({steps})"
 
 
 def _outcomes(table: Table) -> str:
     return f"""SELECT intake_id, table_name, coalesce(j.outcome, 'loaded') AS outcome,
-                      CASE WHEN j.outcome IS NULL THEN {table.id} END AS row_id FROM judged_{table.name} j"""
+                      CASE WHEN j.outcome IS NULL THEN {table.id} END AS row_id FROM checked_{table.name} j"""
 
 
 def _defaulted(table: Table) -> str:

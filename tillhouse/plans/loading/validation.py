@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_rows import JSON_FIELDS, read_json_rows
 from tillhouse.functions.rules import offending_columns_sql
-from tillhouse.model import SHOP_TABLES, TABLE_BY_NAME, Field, Table, by_table, one_of
+from tillhouse.model import SHOP_TABLES, TABLE_BY_NAME, Field, Table, one_of
 from tillhouse.operators.keys import union_all
-from tillhouse.sources.stores import Store
+from tillhouse.sources.stores import Store, rows_for
+from tillhouse.workspace import pin
 
 # Reported in place of column names for a text that is no JSON object.
 NOT_AN_OBJECT = "json"
@@ -27,7 +28,7 @@ def validate_offered(intake: DataFrame, table: Table, as_of: datetime) -> DataFr
 
     ``storage_errors`` covers mistyped values and the database's rules; ``strict_errors`` also the loader's.
     """
-    rows = read_json_rows(intake.where(f"table_name = '{table.name}'"), "row_json", table.fields)
+    rows = read_json_rows(rows_for(intake, table), "row_json", table.fields)
     return rows.selectExpr(
         "intake_id",
         f"{offered_errors_sql(table)} AS storage_errors",
@@ -56,30 +57,30 @@ def rule_breaches(store: Store, as_of: datetime) -> DataFrame:
 
 def repeated_keys(intake: DataFrame, store: Store) -> DataFrame:
     """The ids and emails that occur more than once among the stored and the offered rows together."""
-
-    def keys_sql(table: Table) -> str:
-        entries = (f"'{column}', CAST({column} AS string)" for column in table.unique_columns)
-        return f"map({', '.join(entries)})"
-
-    def occurrences(rows: DataFrame, table_name: str, keys: str, stored: bool) -> DataFrame:
-        return rows.selectExpr(
-            f"{table_name} AS table_name", f"explode({keys}) AS (column_name, key_value)", f"{stored} AS stored"
+    keys = [(table, field) for table in SHOP_TABLES for field in table.fields if field.unique]
+    fields = [field for _, field in keys]
+    decoded = read_json_rows(intake.where(one_of("table_name", TABLE_BY_NAME)), "row_json", fields)
+    offered = pin(decoded.select("table_name", *(field.name for field in fields)))
+
+    def repeats(table: Table, column: str) -> DataFrame:
+        return (
+            store.read_or_empty(table)
+            .selectExpr(column, "true AS stored")
+            .unionByName(rows_for(offered, table).selectExpr(column, "false AS stored"))
+            .where(f"{column} IS NOT NULL")
+            .groupBy(column)
+            .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS offered_rows"))
+            .where("stored_rows + offered_rows > 1")
+            .selectExpr(
+                f"'{table.name}' AS table_name",
+                f"'{column}' AS column_name",
+                f"CAST({column} AS string) AS key_value",
+                "stored_rows",
+                "offered_rows",
+            )
         )
 
-    unique_fields = [field for table in SHOP_TABLES for field in table.fields if field.unique]
-    offered = read_json_rows(intake.where(one_of("table_name", TABLE_BY_NAME)), "row_json", unique_fields)
-    everywhere = union_all(
-        [
-            occurrences(offered, "table_name", by_table(keys_sql), stored=False),
-            *(occurrences(store.read_or_empty(t), f"'{t.name}'", keys_sql(t), stored=True) for t in SHOP_TABLES),
-        ]
-    )
-    return (
-        everywhere.where("key_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "key_value")
-        .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS offered_rows"))
-        .where("stored_rows + offered_rows > 1")
-    )
+    return union_all(repeats(table, field.name) for table, field in keys)
 
 
 def orphans(store: Store) -> DataFrame:

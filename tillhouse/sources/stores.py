@@ -22,6 +22,11 @@ def project_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
 
 
+def rows_for(mixed: DataFrame, table: Table) -> DataFrame:
+    """Those rows of a frame that mixes tables whose ``table_name`` is the given table's."""
+    return mixed.where(f"table_name = '{table.name}'")
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)

@@ -60,7 +60,7 @@ class UpsertTable:
         null always gives way. The table thus ends up the same in whatever order rows arrive.
         """
         if self._folders(before=version):
-            candidates = pin(candidates)
+            candidates = pin(self._in_layout(candidates, version))
             held = self._resolve(version, candidates).selectExpr(*self.keys, f"{rank} AS held_rank")
             better = f"held_rank IS NULL OR {rank} {'>' if highest else '<'} held_rank"
             candidates = join_null_safe(candidates, held, self.keys, "left").where(better)
@@ -117,11 +117,12 @@ class UpsertTable:
         keys = [key for key in self.keys if key in only.columns]
         return join_null_safe(rows, only.select(keys), keys, "left_semi")
 
-    def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
-        path = self._folder_path(kind, version)
-        if files.is_complete(self.spark, path):
-            return
+    def _in_layout(self, rows: DataFrame, version: int) -> DataFrame:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows = project_columns(rows.withColumn("table_version", F.lit(version)), self._layout)
-        rows.write.mode("overwrite").parquet(path)
+        return project_columns(rows.withColumn("table_version", F.lit(version)), self._layout)
+
+    def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
+        path = self._folder_path(kind, version)
+        if not files.is_complete(self.spark, path):
+            self._in_layout(rows, version).write.mode("overwrite").parquet(path)

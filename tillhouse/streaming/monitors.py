@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import mean_rating
 from tillhouse.model import COUNT, ID, INT, PRODUCTS, REVIEWS, TEXT, TIME, USERS, Table
-from tillhouse.operators.keys import first_per_key, new_rows_only
+from tillhouse.operators.keys import first_per_key
 from tillhouse.sources.stores import Store
 from tillhouse.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, Topics
 from tillhouse.sources.upserts import DELETED, UpsertTable
@@ -107,8 +107,8 @@ class RatingWindows(StreamJob):
 class DailyRegistrations(StreamJob):
     """New users per registration day and tier, and how many of them reached the broker over a day late.
 
-    Only the first valid registration of an email that the store lacks counts. If an earlier one
-    turns up afterwards, it takes the later one's place in the figures.
+    Only the first valid registration of an email that the store lacked at the start counts. If an
+    earlier one turns up afterwards, it takes the later one's place in the figures.
     """
 
     def __init__(self, store: Store, folder: str, topics: Topics = Topics()) -> None:
@@ -118,11 +118,16 @@ class DailyRegistrations(StreamJob):
         self.firsts = UpsertTable(self.spark, self.folder, _FIRST_REGISTRATIONS)
         self.table = UpsertTable(self.spark, self.folder, DAILY_REGISTRATIONS, ["registration_day", "loyalty_status"])
 
+    def set_up(self) -> None:
+        # Stored emails have no arrival. As nulls sort first, no message can take their place.
+        emails = self.store.read(USERS).select("email").distinct()
+        self.firsts.seed(emails.withColumns({field.name: F.lit(None) for field in _FIRST_REGISTRATIONS.value_fields}))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_messages(stream, USERS, self.topics).select(_FIRST_REGISTRATIONS.columns)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        candidates = new_rows_only(first_per_key(batch, ["email"], ARRIVAL_ORDER), self.store.read(USERS), ["email"])
+        candidates = first_per_key(batch, ["email"], ARRIVAL_ORDER)
         self.firsts.merge_best(candidates, version, f"struct({', '.join(ARRIVAL_ORDER)})", highest=False)
         changes = self.firsts.difference(version).selectExpr(
             "CAST(registration_date AS date) AS registration_day",

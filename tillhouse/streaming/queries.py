@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.model import AUDIT_LOG, REVIEWS, TOPIC_MESSAGES, USERS, Table
 from tillhouse.plans.changes.replication import replica_over, replicate
 from tillhouse.plans.marts.refresh import PRODUCTS_RATING
-from tillhouse.sources.stores import LayeredStore, ParquetStore, output_store
+from tillhouse.sources.stores import LayeredStore, ParquetStore, output_store, rows_for
 from tillhouse.sources.topics import MESSAGE_KEY, Topics
 from tillhouse.streaming import ingest, monitors, replicas
+from tillhouse.streaming.messages import missing_offsets
 from tillhouse.workspace import new_folder
 
 TOPICS = Topics()
@@ -32,7 +33,7 @@ def _ingested(spark: SparkSession, data_dir: str, out: str | None, topic: str |
 
 def _new_rows(shop: LayeredStore, table: Table) -> DataFrame:
     """The rows that ingest wrote to a table, each with the place of its message."""
-    receipts = shop.read_or_empty(ingest.RECEIPTS).where(f"table_name = '{table.name}'")
+    receipts = rows_for(shop.read_or_empty(ingest.RECEIPTS), table)
     return shop.top.read_or_empty(table).join(receipts.selectExpr(f"row_id AS {table.id}", "msg_partition", "msg_offset"), table.id)
 
 
@@ -77,6 +78,11 @@ def stream_topic_health(spark: SparkSession, data_dir: str, out: str | None = No
     return job.table.read()
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that never arrived, and when, so that they can be fetched from the broker again."""
+    return missing_offsets(ParquetStore(spark, data_dir).read(TOPIC_MESSAGES))
+
+
 def stream_rating_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each category's review count and mean rating over a sliding week."""
     data = ParquetStore(spark, data_dir)

@@ -58,6 +58,8 @@ ORDER_ASSEMBLY = Table.of(
     assembly=TEXT,
 )
 
+_BEFORE_EVERY_CHANGE = -(2**63)
+
 
 def _tracked(spark: SparkSession, folder: str, table: Table, *columns: str) -> UpsertTable:
     """A table's id and the given columns (by default all), with the ``change_id`` that decided each row."""
@@ -108,9 +110,12 @@ class LiveAverageCheck(StreamJob):
         self._states = {ORDERS: self.orders, USERS: self.users}
 
     def set_up(self) -> None:
-        run_together(self.spark, lambda source: self._states[source].seed(_untouched(self.store.read(source))), self._states)
-        sums = with_tiers(self._sums(self.orders.read().withColumn("sign", F.lit(1))), self.users.read())
-        self.table.seed(self._finished(sums, 0))
+        def seed(source: Table) -> None:
+            self._states[source].seed(_untouched(self.store.read(source)))
+
+        run_together(self.spark, seed, self._states)
+        per_user = self._sums(self.orders.read().withColumn("sign", F.lit(1)), "user_id")
+        self.table.seed(self._finished(with_tiers(per_user, self.users.read()).drop("user_id"), 0))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _entries_of(stream, *self._states)
@@ -119,49 +124,52 @@ class LiveAverageCheck(StreamJob):
         def merge(source: Table) -> DataFrame:
             self._states[source].merge_best(latest_rows(batch, source), version, "change_id", highest=True)
             changes = self._states[source].difference(version)
-            return pin(self._sums(changes) if source is ORDERS else changes)
+            return pin(self._sums(changes, "user_id") if source is ORDERS else changes)
 
         order_changes, user_changes = run_together(self.spark, merge, self._states)
-        earlier_orders = self.orders.read(before=version).join(user_changes.drop("change_id"), "user_id")
-        moved = self._sums(earlier_orders, F.lower("loyalty_status").alias("loyalty_status"))
-        changed = with_tiers(order_changes, self.users.read(only=order_changes))
+        tier_changes = user_changes.selectExpr("user_id", "lower(loyalty_status) AS loyalty_status", "sign")
+        moved = self._sums(self.orders.read(before=version).join(tier_changes, "user_id"), "loyalty_status")
+        tiers = self.users.read(only=order_changes)
+        changed = with_tiers(order_changes, tiers).drop("user_id")
         self.table.merge(self._finished(changed.unionByName(moved), version), version)
 
     @staticmethod
-    def _sums(orders: DataFrame, *keys) -> DataFrame:
-        """Orders summed per user and status, each counting with its ``sign``."""
-        return orders.groupBy("user_id", F.lower("status").alias("order_status"), *keys).agg(
+    def _sums(orders: DataFrame, key: str) -> DataFrame:
+        """Orders summed per ``key`` and status, each counting with its ``sign``."""
+        return orders.groupBy(key, F.lower("status").alias("order_status")).agg(
             F.sum("sign").alias("order_count"),
             money_total("sum(sign * total_amount)").alias("amount_sum"),
             F.expr("sum(IF(total_amount IS NULL, 0, sign)) AS amount_count"),
         )
 
     def _finished(self, sums: DataFrame, version: int) -> DataFrame:
-        return self.table.plus(sums.drop("user_id"), version).withColumns(
+        return self.table.plus(sums, version).withColumns(
             {"average_check": mean_money("amount_sum", "amount_count"), DELETED: F.expr("order_count = 0")}
         )
 
 
 class LiveProductsRating(StreamJob):
-    """The product rating mart, in which each batch of pending review inserts rewrites only the products it touches."""
+    """The product rating mart, in which a batch of pending review inserts rewrites only the products it touches.
+
+    An insert adds its review unless that id was stored at the start or an earlier change added it.
+    """
 
     def __init__(self, store: Store, folder: str) -> None:
         super().__init__(store.spark, folder)
         self.store = store
-        self.added = _tracked(self.spark, self.folder, REVIEWS, "product_id", "rating")
+        self.reviews = _tracked(self.spark, self.folder, REVIEWS, "product_id", "rating")
         self.table = UpsertTable(self.spark, self.folder, LIVE_PRODUCTS_RATING)
 
     def set_up(self) -> None:
-        self.table.seed(self._finished(review_sums(self.store.read(REVIEWS), "product_id")))
+        self.reviews.seed(self.store.read(REVIEWS).withColumn("change_id", F.lit(_BEFORE_EVERY_CHANGE)))
+        self.table.seed(self._finished(review_sums(self.reviews.read(), "product_id")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pending(_entries_of(stream, REVIEWS)).where("operation = 'INSERT'")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        inserted = pin(first_inserts(batch, REVIEWS).select(self.added.table.columns))
-        reviews = new_rows_only(inserted, self.store.read(REVIEWS), [REVIEWS.id])
-        self.added.merge_best(reviews, version, "change_id", highest=False)
-        changes = self.added.difference(version).selectExpr(
+        self.reviews.merge_best(first_inserts(batch, REVIEWS), version, "change_id", highest=False)
+        changes = self.reviews.difference(version).selectExpr(
             "product_id",
             "sign AS total_reviews",
             "sign * CAST(rating AS bigint) AS rating_sum",
@@ -174,7 +182,7 @@ class LiveProductsRating(StreamJob):
         """Apply a log that lies in a table, without a stream, in change order and in ``batches`` of similar size."""
         self.set_up()
         entries = pin(self.prepare(log))
-        if self.added.next_version() > self.table.next_version():
+        if self.reviews.next_version() > self.table.next_version():
             # An earlier run recorded a batch's reviews but failed before they reached the mart.
             self.process(entries.limit(0), self.table.next_version())
         cuts = entries.approxQuantile("change_id", [step / batches for step in range(1, batches)], 0.01)

@@ -53,6 +53,12 @@ JOIN (SELECT topic, msg_partition, msg_offset, count(*) AS copies FROM topic_mes
      USING (topic, msg_partition, msg_offset)
 GROUP BY 1, 2"""
 
+TOPIC_OFFSET_GAPS = """
+SELECT topic, msg_partition, lag(msg_offset) OVER w + 1 AS first_missing, msg_offset - 1 AS last_missing,
+       lag(received_at) OVER w AS seen_until, received_at AS seen_again
+FROM topic_messages WINDOW w AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
+QUALIFY first_missing <= last_missing"""
+
 STREAM_RATING_WINDOWS = f"""
 WITH {DECODED_MESSAGES}
 SELECT (created_at::DATE - back::INTEGER)::TIMESTAMP AS window_start, category_id, count(*) AS review_count,

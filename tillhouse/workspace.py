@@ -17,6 +17,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import COMPILABLE_CODE, defaulting_to
 from tillhouse.sources.files import TemporaryFolder, is_complete
 
 Item = TypeVar("Item")
@@ -59,7 +60,8 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scoped_pins.get()) is not None:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    with defaulting_to(rows.sparkSession, COMPILABLE_CODE):
+        rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
