@@ -73,7 +73,12 @@ def as_json(row: Mapping) -> str:
 
 
 def user(user_id: int, **values) -> dict:
-    standard = {"first_name": "Ann", "last_name": "Lee", "email": f"user{user_id}@shop.example", "phone": f"+9{user_id}"}
+    standard = {
+        "first_name": "Ann",
+        "last_name": "Lee",
+        "email": f"user{user_id}@shop.example",
+        "phone": f"+9{user_id}",
+    }
     return {"user_id": user_id, **standard, "registration_date": NOON, "loyalty_status": "Gold", **values}
 
 
@@ -83,7 +88,14 @@ def category(category_id: int, parent: int | None = None, name: str = "Books") -
 
 def product(product_id: int, category_id: int | None = None, **values) -> dict:
     standard = {"price": Decimal("1.10"), "stock_quantity": 3, "creation_date": NOON}
-    return {"product_id": product_id, "name": "atlas", "description": None, "category_id": category_id, **standard, **values}
+    return {
+        "product_id": product_id,
+        "name": "atlas",
+        "description": None,
+        "category_id": category_id,
+        **standard,
+        **values,
+    }
 
 
 def order(order_id: int, user_id: int | None, amount: str = "10.00", **values) -> dict:
@@ -113,4 +125,11 @@ def message(offset: int, payload: Mapping | bytes | None, topic: str | None = No
     if isinstance(payload, Mapping):
         topic = topic or ("new_review_events" if "review_id" in payload else "new_user_events")
         payload = as_json(dict(list(payload.items())[1:])).encode()
-    return {"topic": topic, "msg_partition": 0, "msg_offset": offset, "received_at": NOON, "msg_value": payload, **values}
+    return {
+        "topic": topic,
+        "msg_partition": 0,
+        "msg_offset": offset,
+        "received_at": NOON,
+        "msg_value": payload,
+        **values,
+    }

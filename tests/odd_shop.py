@@ -37,13 +37,28 @@ _MOMENTS = [
     datetime(2024, 12, 25),
     datetime(2025, 1, 1),
 ]
-_SHIFTS = [timedelta(0)] * 3 + [timedelta(microseconds=step) for step in (-1, 1, 120_000)] + [timedelta(days=d) for d in (-7, 1, 7)]
-
-_TEXTS = ["", " padded ", "Größe", 'say "4.0", \\ 1e2\n', "箱 📦", "plain", "plain", "Plain", "null", "é" * 51, "long " * 30]
+_SHIFTS = [timedelta(0)] * 3 + [timedelta(microseconds=step) for step in (-1, 1, 120_000)]
+_SHIFTS += [timedelta(days=days) for days in (-7, 1, 7)]
+
+_TEXTS = [
+    "",
+    " padded ",
+    "Größe",
+    'say "4.0", \\ 1e2\n',
+    "箱 📦",
+    "plain",
+    "plain",
+    "Plain",
+    "null",
+    "é" * 51,
+    "long " * 30,
+]
 _POOLS = {
     "first_name": ["Ann"] * 12 + _TEXTS,
     "last_name": ["Lee"] * 12 + _TEXTS,
-    "phone": ["", "n/a", "²", "+٩٩٩", "9" * 25, "9" * 21, *(f"+9 ({n})" for n in range(14)), *(f"+9{n}" for n in range(14))],
+    "phone": [
+        "", "n/a", "²", "+٩٩٩", "9" * 25, "9" * 21, *(f"+9 ({n})" for n in range(14)), *(f"+9{n}" for n in range(14))
+    ],
     "loyalty_status": [*model.TIERS * 4, "gold", " Gold", ""],
     "status": [*model.ORDER_STATUSES, "RETURNED", "Pending "],
     "reason": ["Promotion", " PROMOTION ", "\tpromotion", "Order", "", "r" * 256],
@@ -53,7 +68,20 @@ _POOLS = {
     "points": [0, 10, 500, -20, -400, 2**31 - 1, -(2**31)],
 }
 _AMOUNTS = [Decimal(amount) for amount in ("0.00", "0.01", "2.50", "2.50", "5.00", "10.01", "-0.03", "99999999.99")]
-_BAD_VALUES = [None, "soon", "4", " 4", True, -1, 1.5, "10.005", 2**63, "2024-02-30T00:00:00", "2024-11-05 08:30:00", "2024-11-05"]
+_BAD_VALUES = [
+    None,
+    "soon",
+    "4",
+    " 4",
+    True,
+    -1,
+    1.5,
+    "10.005",
+    2**63,
+    "2024-02-30T00:00:00",
+    "2024-11-05 08:30:00",
+    "2024-11-05",
+]
 _BAD_TEXTS = [None, "", "null", "[1, 2]", '"ping"', "{}", "{'user_id': 1}"]
 
 
@@ -102,9 +130,8 @@ class OddShop:
         if field.parent:
             return self._key(field.parent)
         if field.name == "email":
-            return self.random.choice(["a{}@x.example"] * 4 + ["A{}@X.example", "ü{}@x.example", "Ü{}@x.example"]).format(
-                self.random.randrange(45)
-            )
+            spelling = self.random.choice(["a{}@x.example"] * 4 + ["A{}@X.example", "ü{}@x.example", "Ü{}@x.example"])
+            return spelling.format(self.random.randrange(45))
         if field.type == model.TIME:
             return self._time()
         return self.random.choice(_AMOUNTS if field.type == model.MONEY else _POOLS.get(field.name, _TEXTS))
@@ -152,7 +179,9 @@ class OddShop:
         """Deliveries whose first occurrences are in arrival order, with repeats strewn in later."""
         deliveries, clock = [], datetime(2024, 12, 24, 12)
         for offset in range(count):
-            clock += self.random.choice([timedelta(0), timedelta(minutes=1), timedelta(minutes=5), timedelta(microseconds=1)])
+            clock += self.random.choice(
+                [timedelta(0), timedelta(minutes=1), timedelta(minutes=5), timedelta(microseconds=1)]
+            )
             topic, table = self.random.choice([("new_user_events", USERS)] + [("new_review_events", REVIEWS)] * 2)
             text = self._json({field.name: self._value(field) for field in table.value_fields})
             payload = None if text is None else text.encode()

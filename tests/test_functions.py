@@ -5,14 +5,28 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.building import frame, order, product, user
 from tests.comparing import assert_rows, rows_of
 from tillhouse.functions.json_rows import JSON_FIELDS, encode_json_sql, parse_objects, read_json_rows
 from tillhouse.functions.numbers import mean_money, mean_rating
 from tillhouse.functions.text import clean_phone, words
-from tillhouse.model import DEPENDENCY_LEVELS, ID, INT, MONEY, ORDERS, PRODUCTS, SHOP_TABLES, TEXT, TIME, USERS, YEAR_END, Field, Table, all_fields
+from tillhouse.model import (
+    DEPENDENCY_LEVELS,
+    ID,
+    INT,
+    MONEY,
+    ORDERS,
+    PRODUCTS,
+    SHOP_TABLES,
+    TEXT,
+    TIME,
+    USERS,
+    YEAR_END,
+    Field,
+    Table,
+    all_fields,
+)
 from tillhouse.plans.loading.cleaning import with_defaults
 from tillhouse.plans.loading.validation import validate
 
@@ -34,7 +48,17 @@ def test_only_one_standard_object_is_an_object(spark):
 
 
 READINGS = {
-    INT: {"4": 4, '"4"': 4, '"-007"': -7, "2147483648": None, "4.0": None, "1e2": None, '" 4"': None, '"4\\n"': None, '"٤"': None},
+    INT: {
+        "4": 4,
+        '"4"': 4,
+        '"-007"': -7,
+        "2147483648": None,
+        "4.0": None,
+        "1e2": None,
+        '" 4"': None,
+        '"4\\n"': None,
+        '"٤"': None,
+    },
     ID: {"9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63), "9223372036854775808": None, "true": None},
     MONEY: {
         "99999999.99": Decimal("99999999.99"),
@@ -58,7 +82,14 @@ READINGS = {
         '"2024-01-01T00:00:00.1234567"': None,
         '"2024-01-01"': None,
     },
-    TEXT: {'" a\\u00e9\\"1, "': ' aé"1, ', '": 5,"': ": 5,", "1.10": "1.10", "1E+2": "1E+2", "false": "false", "null": None},
+    TEXT: {
+        '" a\\u00e9\\"1, "': ' aé"1, ',
+        '": 5,"': ": 5,",
+        "1.10": "1.10",
+        "1E+2": "1E+2",
+        "false": "false",
+        "null": None,
+    },
 }
 
 
@@ -82,19 +113,35 @@ def test_rows_survive_encoding_whole(spark):
 
 
 def test_phones_keep_digits_of_any_script_and_plus_signs(spark):
-    cases = {"+1 (555) 010-9999x12": "+1555010999912", "1+2": "1+2", "none²": "", "+٩ ９": "+٩９", "𝟗" * 25: "𝟗" * 20, None: None}
+    cases = {
+        "+1 (555) 010-9999x12": "+1555010999912",
+        "1+2": "1+2",
+        "none²": "",
+        "+٩ ９": "+٩９",
+        "𝟗" * 25: "𝟗" * 20,
+        None: None,
+    }
     cleaned = texts(spark, cases).select("text", clean_phone("text"), clean_phone(clean_phone("text")))
     assert_rows(cleaned, [(raw, phone, phone) for raw, phone in cases.items()])
 
 
 def test_words_ignore_case_and_split_scripts_without_spaces(spark):
-    assert_rows(texts(spark, ["Größe, GOOD good! 箱灯📦x2"]).select(words("text")), [(["größe", "good", "箱", "灯", "📦", "x2"],)])
+    assert_rows(
+        texts(spark, ["Größe, GOOD good! 箱灯📦x2"]).select(words("text")), [(["größe", "good", "箱", "灯", "📦", "x2"],)]
+    )
 
 
 def test_means_round_halves_away_from_zero(spark):
     ratings = [mean_rating("41", "40"), mean_rating("-41", "40"), mean_rating("0", "0")]
     amounts = [mean_money("20.01", "2"), mean_money("50.00", "10001"), mean_money("NULL", "0")]
-    assert list(spark.range(1).select(*ratings, *amounts).first()) == [1.03, -1.03, None, Decimal("10.01"), Decimal("0.01"), None]
+    assert list(spark.range(1).select(*ratings, *amounts).first()) == [
+        1.03,
+        -1.03,
+        None,
+        Decimal("10.01"),
+        Decimal("0.01"),
+        None,
+    ]
 
 
 def test_rules_at_their_boundaries(spark):
@@ -108,7 +155,11 @@ def test_rules_at_their_boundaries(spark):
         ORDERS: [
             (order(1, 1, "0.00", order_date=YEAR_END, delivery_date=YEAR_END), "", ""),
             (order(2, None, "-0.01", status="pending"), "total_amount,status", "user_id,total_amount,status"),
-            (order(3, 1, order_date=YEAR_END.replace(microsecond=1), delivery_date=YEAR_END), "", "order_date,delivery_date"),
+            (
+                order(3, 1, order_date=YEAR_END.replace(microsecond=1), delivery_date=YEAR_END),
+                "",
+                "order_date,delivery_date",
+            ),
         ],
     }
     for table, rows in cases.items():
@@ -130,4 +181,6 @@ def test_a_column_name_means_the_same_in_every_table():
 def test_parents_come_in_earlier_levels():
     level_of = {table.name: number for number, level in enumerate(DEPENDENCY_LEVELS) for table in level}
     for table in SHOP_TABLES:
-        assert all(key.parent == table.name or level_of[key.parent] < level_of[table.name] for key in table.foreign_keys)
+        assert all(
+            key.parent == table.name or level_of[key.parent] < level_of[table.name] for key in table.foreign_keys
+        )

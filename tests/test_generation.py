@@ -12,13 +12,15 @@ from tillhouse.streaming.ingest import RECEIPTS, TopicIngest
 
 EXPECTATIONS = [
     "SELECT count(*) = 40 AND count(DISTINCT email) = 40 AND count(DISTINCT loyalty_status) = 3 FROM shop_users",
-    "SELECT count(*) = count(DISTINCT order_detail_id) AND bool_and(total_price = quantity * price_per_unit) FROM shop_order_details",
-    """SELECT count(*) = 150 AND bool_and(total_amount = summed) AND min(lines) = 1 AND max(lines) = 10 FROM shop_orders
-       JOIN (SELECT order_id, sum(total_price) AS summed, count(*) AS lines FROM shop_order_details GROUP BY 1) USING (order_id)""",
+    "SELECT count(*) = count(DISTINCT order_detail_id) FROM shop_order_details",
+    "SELECT bool_and(total_price = quantity * price_per_unit) FROM shop_order_details",
+    """SELECT count(*) = 150 AND bool_and(total_amount = summed) AND min(lines) = 1 AND max(lines) = 10
+       FROM (SELECT order_id, sum(total_price) AS summed, count(*) AS lines FROM shop_order_details GROUP BY 1)
+       JOIN shop_orders USING (order_id)""",
     """SELECT bool_and(order_date >= registration_date AND delivery_date <= order_date + INTERVAL 30 DAY)
        FROM shop_orders JOIN shop_users USING (user_id)""",
-    """SELECT count(parent_category_id) = 90 AND max(length(description)) <= 200 AND min(price) >= 10 AND max(price) <= 1000
-       FROM shop_products JOIN shop_categories USING (category_id)""",
+    "SELECT count(parent_category_id) = 90 FROM shop_products JOIN shop_categories USING (category_id)",
+    "SELECT max(length(description)) <= 200 AND min(price) >= 10 AND max(price) <= 1000 FROM shop_products",
 ]
 
 

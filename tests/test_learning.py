@@ -68,7 +68,8 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir, record_property):
     rows = result(queries.forecast_category_demand, spark, large_dir)
     sql = """
         SELECT category_id, count(*) / 28 FROM shop_order_details JOIN shop_orders USING (order_id)
-        JOIN shop_products USING (product_id) WHERE order_date >= '2024-11-03' AND order_date < '2024-12-01' GROUP BY 1"""
+        JOIN shop_products USING (product_id)
+        WHERE order_date >= '2024-11-03' AND order_date < '2024-12-01' GROUP BY 1"""
     baseline = rows.category_id.map(dict(connect(large_dir).execute(sql).fetchall())).fillna(0)
     ratio = (rows.forecast_lines - rows.actual_lines).abs().sum() / (baseline - rows.actual_lines).abs().sum()
     record_property("error_ratio", ratio)
@@ -81,7 +82,10 @@ def test_the_forecast_reports_true_demand_for_every_category_and_day(spark, odd_
         FROM (SELECT category_id, DATE '2024-12-01' + unnest(range(14))::INTEGER AS day FROM shop_categories)
         LEFT JOIN (SELECT *, order_date::DATE AS day FROM shop_order_details JOIN shop_orders USING (order_id)
                    JOIN shop_products USING (product_id)) USING (category_id, day) GROUP BY 1, 2"""
-    assert_rows(queries.forecast_category_demand(spark, odd_dir).drop("forecast_lines"), connect(odd_dir).execute(sql).fetchall())
+    assert_rows(
+        queries.forecast_category_demand(spark, odd_dir).drop("forecast_lines"),
+        connect(odd_dir).execute(sql).fetchall(),
+    )
 
 
 def test_recommendations_hit_as_often_as_best_sellers_and_vary_more(spark, large_dir, record_property):

@@ -57,7 +57,14 @@ def assert_loaded_once(shop) -> None:
     assert_rows(shop.read(PRODUCTS), [product(1, stock_quantity=0, creation_date=YEAR_END)])
     assert_rows(shop.read(ORDERS), [order(1, 2)])
     logged = rows_of(with_row_ids(read_pending(shop)).orderBy("change_id").select("table_name", "row_id"))
-    assert logged == [("users", 2), ("users", 3), ("productcategories", 2), ("products", 1), ("orders", 1), ("orderdetails", 1)]
+    assert logged == [
+        ("users", 2),
+        ("users", 3),
+        ("productcategories", 2),
+        ("products", 1),
+        ("orders", 1),
+        ("orderdetails", 1),
+    ]
 
 
 def test_a_load_stores_logs_and_refuses_and_a_rerun_changes_nothing(shop, intake, tmp_path):

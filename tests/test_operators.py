@@ -95,7 +95,8 @@ def test_exact_quantiles(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
-    rows, per_key = frame(spark, FACTS, facts()), frame(spark, PAIRS, [(1, 10), (3, None), (9, 90), (None, 0)]).toDF("key", "figure")
+    rows = frame(spark, FACTS, facts())
+    per_key = frame(spark, PAIRS, [(1, 10), (3, None), (9, 90), (None, 0)]).toDF("key", "figure")
     assert_rows(salted_join(rows, per_key, ["key"], "id", how), rows.join(per_key, "key", how))
 
 
@@ -146,7 +147,9 @@ def test_basket_counts_are_exact_whichever_baskets_are_wide(spark, narrow_size):
     contents = [sorted(draw.sample(range(14), draw.choice([1, 2, 3, 4, 6]))) for _ in range(70)]
     contents += [list(range(40)), list(range(10, 38)), list(range(25, 36))]
     lines = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    baskets = Baskets.of(frame(spark, PAIRS, lines + lines[:30] + [(None, 1), (500, None)]), "one", "other", narrow_size)
+    baskets = Baskets.of(
+        frame(spark, PAIRS, lines + lines[:30] + [(None, 1), (500, None)]), "one", "other", narrow_size
+    )
     assert baskets.count == len(contents)
 
     partners = defaultdict(list)
@@ -171,5 +174,7 @@ def test_drawn_keys_are_uniform_and_repeatable_despite_gaps(spark):
     drawn = draw_parent_keys(spark.range(5000), parents, "parent", Draws(42, "id"))
     counts = Counter(parent for _, parent in rows_of(drawn))
     assert len(counts) == 5 and all(abs(count - 1000) < 5 * (5000 * 0.2 * 0.8) ** 0.5 for count in counts.values())
-    assert_rows(draw_parent_keys(spark.range(5000).repartition(7), parents.repartition(3), "parent", Draws(42, "id")), drawn)
+    assert_rows(
+        draw_parent_keys(spark.range(5000).repartition(7), parents.repartition(3), "parent", Draws(42, "id")), drawn
+    )
     assert_rows(draw_parent_keys(spark.range(1), parents.where("false"), "parent", Draws(42, "id")), [(0, None)])

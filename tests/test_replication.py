@@ -90,7 +90,9 @@ def test_capture_then_replication_reproduces_the_source(spark, odd_dir, new_stor
 
 
 def test_nothing_is_written_if_nothing_is_pending(new_store):
-    source = new_store("source", {AUDIT_LOG: [entry(n, USERS, user(n), is_processed=flag) for n, flag in enumerate([True, None])]})
+    source = new_store(
+        "source", {AUDIT_LOG: [entry(n, USERS, user(n), is_processed=flag) for n, flag in enumerate([True, None])]}
+    )
     replica = new_store("replica")
     report = replicate(source, replica)
     assert report.added.isEmpty() and report.skipped.isEmpty()
@@ -149,7 +151,9 @@ def test_acknowledging_twice_records_each_entry_once(new_store):
 def test_bootstrap_replaces_the_replica_but_never_its_own_source(new_store):
     source, replica = new_store("source", SHOP), new_store("replica", {USERS: [user(77)]})
     bootstrap(source, replica)
-    assert_rows(replica.read(USERS).select("user_id", "loyalty_status"), [(1, "gold"), (2, "silver"), (3, None), (4, "gold")])
+    assert_rows(
+        replica.read(USERS).select("user_id", "loyalty_status"), [(1, "gold"), (2, "silver"), (3, None), (4, "gold")]
+    )
     with pytest.raises(ValueError, match="another store"):
         bootstrap(source, source)
 
@@ -166,7 +170,11 @@ def test_snapshots_differ_by_inserts_updates_and_deletes(spark):
     changes = diff_snapshots(frame(spark, PRODUCTS, before), frame(spark, PRODUCTS, after), PRODUCTS)
     assert_rows(
         changes.selectExpr("product_id", "operation", "changed_columns", "old_data IS NULL", "new_data IS NULL"),
-        [(2, "UPDATE", "description,creation_date", False, False), (3, "DELETE", "", False, True), (4, "INSERT", "", True, False)],
+        [
+            (2, "UPDATE", "description,creation_date", False, False),
+            (3, "DELETE", "", False, True),
+            (4, "INSERT", "", True, False),
+        ],
     )
     old, new = map(json.loads, changes.where("product_id = 2").select("old_data", "new_data").first())
     assert list(old) == PRODUCTS.columns and new == {**old, "description": "", "creation_date": moment.isoformat()}

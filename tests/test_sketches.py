@@ -28,7 +28,8 @@ def assert_counts_close(pairs: list[tuple[int, int]]) -> None:
 def test_category_buyers(spark, data_dir):
     sql = """
         SELECT category_id, period, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), 'all']) AS period FROM shop_orders WHERE user_id IS NOT NULL)
+        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), 'all']) AS period
+              FROM shop_orders WHERE user_id IS NOT NULL)
         JOIN shop_order_details USING (order_id) JOIN shop_products USING (product_id) GROUP BY 1, 2"""
     truth = {row[:3]: row[3] for row in exact(data_dir, sql)}
     estimates = {row[:3]: row[3] for row in rows_of(queries.approx_category_buyers(spark, data_dir))}

@@ -29,7 +29,8 @@ SCORE_CHANGES = Table.of("score_changes", key=ID, score=ID, deleted="boolean")
 @pytest.mark.parametrize("kind", ["files", "database"])
 def test_stores_append_by_name_and_overwrite_in_full(spark, new_store, kind):
     store = new_store("shop") if kind == "files" else embedded_database(spark)
-    first, second = order(2**62, None, order_date=datetime(2024, 3, 10, 2, 30, 0, 1)), order(-1, 5, "0.01", status=" Ü ")
+    first = order(2**62, None, order_date=datetime(2024, 3, 10, 2, 30, 0, 1))
+    second = order(-1, 5, "0.01", status=" Ü ")
     assert (store.exists(ORDERS), store.read_or_empty(ORDERS).count(), store.greatest(ORDERS)) == (False, 0, 0)
 
     store.append(ORDERS, frame(spark, ORDERS, [first]))
@@ -93,7 +94,9 @@ def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCORES)
     table.seed(frame(spark, SCORES, [(1, 10)]))
     with pytest.raises(PySparkException, match="outage"):
-        table.merge(spark.range(0, 9, 1, 1).selectExpr("id AS key", "IF(id = 8, raise_error('outage'), id) AS score"), 1)
+        table.merge(
+            spark.range(0, 9, 1, 1).selectExpr("id AS key", "IF(id = 8, raise_error('outage'), id) AS score"), 1
+        )
     assert_rows(table.read(), [(1, 10)])
     table.merge(frame(spark, SCORES, [(2, 20)]), table.next_version())
     assert_rows(table.read(), [(1, 10), (2, 20)])
@@ -120,7 +123,8 @@ def test_publishing_again_continues_the_offsets(spark, odd_dir, new_store):
 
 def test_kafka_records_get_their_broker_time_in_utc(spark):
     records = spark.sql(
-        "SELECT 't' AS topic, 2 AS partition, 7L AS offset, timestamp'2024-03-10 02:30:00.123Z' AS timestamp, X'FF' AS value"
+        "SELECT 't' AS topic, 2 AS partition, 7L AS offset, X'FF' AS value,"
+        " timestamp'2024-03-10 02:30:00.123Z' AS timestamp"
     )
     assert from_kafka_records(records).dtypes == [(field.name, field.type) for field in TOPIC_MESSAGES.fields]
     assert_rows(from_kafka_records(records), [("t", 2, 7, datetime(2024, 3, 10, 2, 30, 0, 123_000), b"\xff")])

@@ -24,7 +24,9 @@ JOBS = {
     "bursts": (lambda s, f: monitors.ReviewBursts(s.spark, f), TOPIC_MESSAGES, sql.STREAM_REVIEW_BURSTS, []),
     "products": (replicas.LiveTable, AUDIT_LOG, sql.STREAM_MERGE_PRODUCTS, []),
     "average_check": (replicas.LiveAverageCheck, AUDIT_LOG, sql.STREAM_AVERAGE_CHECK, ["amount_sum", "amount_count"]),
-    "ratings": (replicas.LiveProductsRating, AUDIT_LOG, sql.INCREMENTAL_PRODUCTS_RATING, ["rating_sum", "rating_count"]),
+    "ratings": (
+        replicas.LiveProductsRating, AUDIT_LOG, sql.INCREMENTAL_PRODUCTS_RATING, ["rating_sum", "rating_count"]
+    ),
     "assembly": (lambda s, f: replicas.OrderAssembly(s.spark, f), AUDIT_LOG, sql.STREAM_ORDER_ASSEMBLY, []),
 }
 
@@ -70,7 +72,9 @@ def test_batches_and_replays_do_not_change_what_is_ingested(spark, odd_dir, new_
 
     receipts = shop.read(ingest.RECEIPTS)
     assert_matches_sql(receipts.select(*MESSAGE_KEY, "outcome"), sql.INGEST_TOPICS, odd_dir)
-    assert_rows(shop.read(ingest.REJECTED_MESSAGES).select(MESSAGE_KEY), receipts.where("row_id IS NULL").select(MESSAGE_KEY))
+    assert_rows(
+        shop.read(ingest.REJECTED_MESSAGES).select(MESSAGE_KEY), receipts.where("row_id IS NULL").select(MESSAGE_KEY)
+    )
     entries = readable(read_pending(shop))
     assert entries.select("change_id").distinct().count() == entries.count()
     for table in (USERS, REVIEWS):
@@ -85,7 +89,9 @@ def test_batches_and_replays_do_not_change_what_is_quarantined(spark, odd_dir, n
     data, store = ParquetStore(spark, odd_dir), new_store("sorted")
     run_with_a_crash(lambda: ingest.Quarantine(store, tmp_path), data.read_stream(TOPIC_MESSAGES, 1))
     rejects = store.read(ingest.REJECTED_MESSAGES)
-    assert_matches_sql(rejects.select(*MESSAGE_KEY, "reason", "bad_fields", "msg_value"), sql.QUARANTINE_MESSAGES, odd_dir)
+    assert_matches_sql(
+        rejects.select(*MESSAGE_KEY, "reason", "bad_fields", "msg_value"), sql.QUARANTINE_MESSAGES, odd_dir
+    )
     passed_on = sum(store.read(table).count() for table in ingest.DECODED_MESSAGES.values())
     assert passed_on + rejects.count() == data.read(TOPIC_MESSAGES).select(MESSAGE_KEY).distinct().count()
 
@@ -131,7 +137,13 @@ def test_late_messages_join_and_extend_bursts(spark, new_store, tmp_path):
 def test_an_earlier_registration_replaces_a_later_one(new_store, tmp_path):
     shop, long_ago = new_store("shop", {}), NOON - timedelta(days=365)
     job = monitors.DailyRegistrations(shop, tmp_path)
-    feed(job, shop, TOPIC_MESSAGES, [message(2, user(1))], [message(1, user(1, registration_date=long_ago, loyalty_status=None))])
+    feed(
+        job,
+        shop,
+        TOPIC_MESSAGES,
+        [message(2, user(1))],
+        [message(1, user(1, registration_date=long_ago, loyalty_status=None))],
+    )
     assert_rows(job.table.read(), [(long_ago.date(), None, 1, 1)])
 
 

@@ -159,7 +159,9 @@ def inserted(table: Table, condition: str = "true") -> str:
 
 def replicated(table: Table, condition: str = "true") -> str:
     """The rows that replication adds to a stored table."""
-    return inserted(table, f"NOT is_processed AND row_id NOT IN (SELECT {table.id} FROM {table.file_name}) AND {condition}")
+    return inserted(
+        table, f"NOT is_processed AND row_id NOT IN (SELECT {table.id} FROM {table.file_name}) AND {condition}"
+    )
 
 
 def _absent(table: Table) -> str:

@@ -83,7 +83,9 @@ def typed_columns(fields: Iterable[Field], defaults_at: datetime | None = None,
     return columns
 
 
-def read_json_rows(rows: DataFrame, text: str, fields: Iterable[Field], defaults_at: datetime | None = None) -> DataFrame:
+def read_json_rows(
+    rows: DataFrame, text: str, fields: Iterable[Field], defaults_at: datetime | None = None
+) -> DataFrame:
     """Add one typed column per field, and ``json_fields``, from the JSON objects in ``text``."""
     return parse_objects(rows, text).selectExpr("*", *typed_columns(fields, defaults_at))
 

@@ -44,7 +44,7 @@ class Baskets:
         return cls(items, supports, count, pin(sizes.where(f"size > {narrow_size}").select("basket")), widest_id)
 
     def top_partners(self, partners: int, at_least: int = 2) -> DataFrame:
-        """Per ``item`` the ``other`` items it is most often ``together`` with, by ``place``; ties go to the lower id."""
+        """Per ``item`` the ``other`` items it is most often ``together`` with, by ``place``; lower ids win ties."""
         narrow, wide = self._split(at_least)
         pairs = self._pair_counts(narrow, wide, at_least, partners)
         return top_per_key(pairs, ["item"], [F.desc("together"), "other"], partners)
@@ -108,7 +108,9 @@ class Baskets:
         kind = F.expr(f"struct({digest}, max(basket = {self.widest_id}L) AS in_widest) AS kind")
         kinds = pin(wide.groupBy("item").agg(kind))
         others = kinds.toDF("other", "other_kind")
-        present = pin(wide.where(f"basket != {self.widest_id}L").join(kinds, "item").select("basket", "kind").distinct())
+        present = pin(
+            wide.where(f"basket != {self.widest_id}L").join(kinds, "item").select("basket", "kind").distinct()
+        )
         meetings = present.join(present.toDF("basket", "other_kind"), "basket")
         shared = pin(meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("shared")))
         in_wide = "coalesce(shared, 0) + IF(kind.in_widest AND other_kind.in_widest, 1, 0)"

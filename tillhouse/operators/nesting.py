@@ -20,7 +20,7 @@ def nest_children(parents: DataFrame, children: DataFrame, key: str, element: Co
 
 
 def nest_in_pages(children: DataFrame, keys: list[str], element: str, name: str, page_size: int) -> DataFrame:
-    """The ascending list of ``element`` per key, cut into rows of at most ``page_size``, numbered from 1 in ``page_no``.
+    """The ascending list of ``element`` per key, in pages of at most ``page_size`` with a ``page_no`` from 1.
 
     Every element is kept, and no task holds more than a page of any list.
     """

@@ -65,7 +65,10 @@ def running(
 
     per_block = blocks.groupBy(*keys, "block_no").agg(
         *(total(value).alias(name) for name, value in totals.items()),
-        *(F.expr(f"max_by({value}, IF(({value}) IS NULL, NULL, sort_no)) AS {name}") for name, value in previous.items()),
+        *(
+            F.expr(f"max_by({value}, IF(({value}) IS NULL, NULL, sort_no)) AS {name}")
+            for name, value in previous.items()
+        ),
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(

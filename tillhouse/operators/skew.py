@@ -46,6 +46,8 @@ class HotKeys:
         return dealt.join(copied, [*self.keys, "salt"], how).drop("salt")
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Find the hot keys of ``rows`` and join once; see :meth:`HotKeys.join`."""
     return HotKeys.of(rows, keys).join(rows, per_key, spread_by, how)

@@ -36,8 +36,10 @@ def retention_by_cohort(users: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "month_offset")
         .agg(F.count("*").alias("active_users"), money_total("sum(total_spent)").alias("revenue"))
     )
-    return activity.join(sizes, "cohort_month").selectExpr(
-        "cohort_month", "month_offset", "cohort_size", "active_users", "revenue", "active_users / cohort_size AS retention"
+    return (
+        activity.join(sizes, "cohort_month")
+        .select("cohort_month", "month_offset", "cohort_size", "active_users", "revenue")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
@@ -58,7 +60,10 @@ def score_rfm(users: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame
     percents = {f"cut_{percent}": percent for percent in (20, 40, 60, 80)}
     values = measured.unpivot([], list(measures), "measure", "value")
     # One row per measure.
-    cuts = {row.measure: [row[cut] for cut in percents] for row in exact_quantiles(values, ["measure"], "value", percents).collect()}
+    cuts = {
+        row.measure: [row[cut] for cut in percents]
+        for row in exact_quantiles(values, ["measure"], "value", percents).collect()
+    }
     return measured.withColumns(
         {name: sum(((F.col(name) > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1)) for name in measures}
     )

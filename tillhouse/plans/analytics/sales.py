@@ -39,7 +39,9 @@ def check_cube(orders: DataFrame, users: DataFrame) -> DataFrame:
     cells are expanded into the eight levels, not the orders.
     """
     dimensions = ["order_month", "order_status", "loyalty_status"]
-    per_user = order_stats(orders, "user_id", month_of("order_date").alias("order_month"), F.lower("status").alias("order_status"))
+    per_user = order_stats(
+        orders, "user_id", month_of("order_date").alias("order_month"), F.lower("status").alias("order_status")
+    )
     cells = with_tiers(per_user, users).groupBy(dimensions)
     cells = cells.agg(F.sum("order_count").alias("orders"), F.sum("total_spent").alias("amount"))
     totals = cells.cube(dimensions).agg(
@@ -129,7 +131,7 @@ def bought_together(lines: DataFrame, partners: int) -> DataFrame:
 
 
 def bundle_candidates(lines: DataFrame, min_orders: int, one_order_in: int) -> DataFrame:
-    """Every set of products that is in at least ``min_orders`` orders, and in at least one of every ``one_order_in``."""
+    """Every set of products in at least ``min_orders`` orders and at least one of every ``one_order_in``."""
     baskets = Baskets.of(lines, "order_id", "product_id")
     at_least = max(min_orders, -(-baskets.count // one_order_in))
     return baskets.frequent_sets(at_least).selectExpr(

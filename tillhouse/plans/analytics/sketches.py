@@ -65,7 +65,10 @@ def check_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
     return (
         with_tiers(orders, users)
         .groupBy(F.lower("status").alias("order_status"), "loyalty_status")
-        .agg(F.count("*").alias("order_count"), F.percentile_approx(cents, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("cents"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.percentile_approx(cents, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("cents"),
+        )
         .selectExpr(
             "* EXCEPT (cents)",
             *(f"CAST(cents[{place}] * 0.01 AS {MONEY}) AS {name}" for place, name in enumerate(["p50", "p90", "p99"])),

@@ -23,17 +23,20 @@ GROUP BY CUBE (order_month, order_status, loyalty_status) HAVING count(*) > 0"""
 
 TOP_PRODUCTS_PER_CATEGORY = """
 SELECT category_id, row_number() OVER (PARTITION BY category_id ORDER BY revenue DESC, product_id)::INTEGER AS place,
-       product_id, revenue, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY category_id), 0)::DOUBLE AS revenue_share
+       product_id, revenue,
+       revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY category_id), 0)::DOUBLE AS revenue_share
 FROM (SELECT category_id, product_id, sum(total_price)::DECIMAL(20,2) AS revenue
-      FROM shop_order_details JOIN shop_products USING (product_id) JOIN shop_categories USING (category_id) GROUP BY 1, 2)
+      FROM shop_order_details JOIN shop_products USING (product_id) JOIN shop_categories USING (category_id)
+      GROUP BY 1, 2)
 QUALIFY place <= 10"""
 
 DAILY_REVENUE_TREND = """
 WITH daily AS (
     SELECT category_id, order_date::DATE AS sales_day, sum(total_price) AS sold
     FROM shop_order_details JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id) GROUP BY 1, 2),
-calendar AS (SELECT category_id, unnest(generate_series(min(sales_day), max(sales_day), INTERVAL 1 DAY))::DATE AS sales_day
-             FROM daily GROUP BY 1),
+calendar AS (
+    SELECT category_id, unnest(generate_series(min(sales_day), max(sales_day), INTERVAL 1 DAY))::DATE AS sales_day
+    FROM daily GROUP BY 1),
 filled AS (SELECT c.*, coalesce(sold, 0)::DECIMAL(20,2) AS revenue FROM calendar c
            LEFT JOIN daily d ON d.category_id IS NOT DISTINCT FROM c.category_id AND d.sales_day = c.sales_day)
 SELECT *, sum(revenue) OVER (PARTITION BY category_id ORDER BY sales_day ROWS 6 PRECEDING)::DECIMAL(20,2) AS revenue_7d,
@@ -48,12 +51,14 @@ FROM (SELECT date_trunc('month', order_date)::DATE AS order_month, lower(loyalty
       FROM shop_orders JOIN shop_users USING (user_id) WHERE delivery_date >= order_date GROUP BY 1, 2)"""
 
 _BASKETS = """
-items AS (SELECT DISTINCT order_id, product_id FROM shop_order_details WHERE order_id IS NOT NULL AND product_id IS NOT NULL)"""
+items AS (SELECT DISTINCT order_id, product_id FROM shop_order_details
+          WHERE order_id IS NOT NULL AND product_id IS NOT NULL)"""
 
 PRODUCTS_BOUGHT_TOGETHER = f"""
 WITH {_BASKETS},
 held AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM items)
-SELECT a.product_id, row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER AS place,
+SELECT a.product_id,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER AS place,
        b.product_id AS other_product_id, count(*) AS together, count(*) / a.baskets AS confidence,
        count(*) / a.baskets * (SELECT count(DISTINCT order_id) FROM items) / b.baskets AS lift
 FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id
@@ -88,13 +93,15 @@ def _grade(value: str) -> str:
 RFM_SCORES = f"""
 SELECT *, {_grade("last_order_at")} AS recency_score, {_grade("order_count")} AS frequency_score,
        {_grade("total_spent")} AS spend_score
-FROM (SELECT user_id, max(order_date) AS last_order_at, count(*) AS order_count, sum(total_amount)::DECIMAL(20,2) AS total_spent
+FROM (SELECT user_id, max(order_date) AS last_order_at, count(*) AS order_count,
+             sum(total_amount)::DECIMAL(20,2) AS total_spent
       FROM shop_orders JOIN shop_users USING (user_id) WHERE order_date <= '2025-01-01' GROUP BY 1)"""
 
 VERIFIED_REVIEWS = """
 SELECT review_id, order_id IS NOT NULL AS verified, order_id
 FROM shop_reviews r
-LEFT JOIN (SELECT DISTINCT order_id, user_id, product_id, order_date FROM shop_orders JOIN shop_order_details USING (order_id)) p
+LEFT JOIN (SELECT DISTINCT order_id, user_id, product_id, order_date
+           FROM shop_orders JOIN shop_order_details USING (order_id)) p
        ON p.user_id = r.user_id AND p.product_id = r.product_id AND order_date <= created_at
 QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY order_date DESC, order_id DESC) = 1"""
 

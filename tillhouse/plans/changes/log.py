@@ -49,7 +49,7 @@ def readable(log: DataFrame, tables: Sequence[Table] = SHOP_TABLES) -> DataFrame
 
 
 def latest_rows(log: DataFrame, table: Table) -> DataFrame:
-    """Per row id of one table, the image of its last entry, with that ``change_id`` and whether it ``deleted`` the row."""
+    """The image of the last entry of each row of one table, with that ``change_id`` and whether it is ``deleted``."""
     images = readable(log, [table]).selectExpr(
         *typed_columns(table.fields), *CHANGE_ORDER, f"operation = 'DELETE' AS {DELETED}"
     )
@@ -58,7 +58,8 @@ def latest_rows(log: DataFrame, table: Table) -> DataFrame:
 
 def first_inserts(log: DataFrame, table: Table) -> DataFrame:
     """Per row id of one table, the row as it was first inserted, with that ``change_id``."""
-    images = readable(log.where("operation = 'INSERT'"), [table]).selectExpr(*typed_columns(table.fields), *CHANGE_ORDER)
+    inserts = readable(log.where("operation = 'INSERT'"), [table])
+    images = inserts.selectExpr(*typed_columns(table.fields), *CHANGE_ORDER)
     return first_per_key(images, [table.id], CHANGE_ORDER).drop("log_id")
 
 

@@ -111,7 +111,9 @@ def reconcile(log: DataFrame, copy: Store) -> DataFrame:
             .join(stored, "row_id", "left")
             .withColumn("finding", F.expr(finding))
             .where("finding IS NOT NULL")
-            .selectExpr(*ROW_KEY, "change_id", "finding", f"IF(finding = 'differs', {differing}, '') AS differing_columns")
+            .selectExpr(
+                *ROW_KEY, "change_id", "finding", f"IF(finding = 'differs', {differing}, '') AS differing_columns"
+            )
         )
 
     return union_all(map(disagreements, SHOP_TABLES))

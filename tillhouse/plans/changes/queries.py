@@ -26,7 +26,9 @@ TIER_HISTORY = Table.of(
 )
 
 
-def capture_inserts(spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = YEAR_END) -> DataFrame:
+def capture_inserts(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = YEAR_END
+) -> DataFrame:
     """Log every stored row as a pending insert, and return the new entries as written."""
     written = output_store(spark, out, "captured")
     capture.capture_tables(LayeredStore(ParquetStore(spark, data_dir), written, (*SHOP_TABLES, AUDIT_LOG)), as_of)

@@ -109,7 +109,7 @@ def _append_new_rows(inserts: DataFrame, replica: Store) -> DataFrame:
 
 
 def headline_values(store: Store) -> DataFrame:
-    """The ``status``, ``amount`` and ``row_time`` of every row of a store's seven tables; null where a table has none."""
+    """The ``status``, ``amount`` and ``row_time`` of every row of the seven tables; null where a table has none."""
     return union_all(
         store.read_or_empty(table).selectExpr(
             f"'{table.name}' AS table_name",

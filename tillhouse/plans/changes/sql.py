@@ -24,7 +24,8 @@ def _stored_headlines(table: Table) -> str:
 
 
 def _added_headlines(table: Table) -> str:
-    return f"SELECT '{table.name}' AS table_name, {table.id} AS row_id, change_id, {_headline(table)} FROM {replicated(table)}"
+    return f"""SELECT '{table.name}' AS table_name, {table.id} AS row_id, change_id, {_headline(table)}
+               FROM {replicated(table)}"""
 
 
 def _comparison(table: Table) -> str:
@@ -144,7 +145,8 @@ WHERE NOT gone"""
 TIER_AT_ORDER_TIME = f"""
 WITH {READABLE_ENTRIES}
 SELECT order_id, user_id,
-       lower(CASE WHEN row_id IS NULL THEN loyalty_status ELSE {text_of("old_row", "loyalty_status")} END) AS tier_at_order,
+       lower(CASE WHEN row_id IS NULL THEN loyalty_status
+                  ELSE {text_of("old_row", "loyalty_status")} END) AS tier_at_order,
        lower(loyalty_status) AS stored_tier
 FROM shop_orders JOIN shop_users USING (user_id)
 LEFT JOIN (SELECT * FROM entries WHERE table_name = 'users' AND operation = 'UPDATE') e
@@ -153,7 +155,8 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY operation_time, change
 
 ORDER_STATUS_TRANSITIONS = f"""
 WITH {READABLE_ENTRIES},
-steps AS (SELECT *, lower({text_of("old_row", "status")}) AS from_status, lower({text_of("new_row", "status")}) AS to_status
+steps AS (SELECT *, lower({text_of("old_row", "status")}) AS from_status,
+                 lower({text_of("new_row", "status")}) AS to_status
           FROM entries WHERE table_name = 'orders'),
 waits AS (SELECT *, epoch_us(operation_time)
                     - epoch_us(lag(operation_time) OVER (PARTITION BY row_id ORDER BY change_id)) AS micros

@@ -47,7 +47,9 @@ def generate_topic_messages(
 ) -> DataFrame:
     """Publish as many made-up registrations and reviews as the shop has real ones, and return the messages."""
     data, written = ParquetStore(spark, data_dir), output_store(spark, out, "traffic")
-    write_topics(generate_messages(data, *_sizes(data, USERS, REVIEWS), seed, as_of), written.path(TOPIC_MESSAGES), as_of)
+    write_topics(
+        generate_messages(data, *_sizes(data, USERS, REVIEWS), seed, as_of), written.path(TOPIC_MESSAGES), as_of
+    )
     return written.read(TOPIC_MESSAGES).selectExpr("topic", "CAST(msg_value AS string) AS payload")
 
 

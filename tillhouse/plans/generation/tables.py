@@ -143,7 +143,7 @@ class ShopGenerator:
         )
 
     def orders(self) -> DataFrame:
-        """Orders placed after their user registered, delivered within 30 days, whose totals are those of their lines."""
+        """Orders placed after their user registered, delivered within 30 days, and worth the sum of their lines."""
         draws = Draws(self.seed, "order_id")
         # An order's lines are generated in one task, which Spark knows, so this aggregation needs no shuffle.
         totals = self.order_lines().groupBy("order_id").agg(F.sum("total_price").alias("total_amount"))

@@ -29,9 +29,11 @@ def generate_messages(
     """Valid messages for both topics: new users, and reviews from the past month by stored users of stored products."""
     generator = ShopGenerator(store.spark, ShopSize(users=registrations, reviews=reviews), seed, as_of)
     month_ago = timestamp_sql(as_of - timedelta(days=30))
+    texts = generator.reviews().drop("user_id", "product_id")
     written = (
-        draw_review_parents(generator.reviews().drop("user_id", "product_id"), store.read(USERS), store.read(PRODUCTS), seed)
+        draw_review_parents(texts, store.read(USERS), store.read(PRODUCTS), seed)
         .withColumnsRenamed({"drawn_user_id": "user_id", "drawn_product_id": "product_id"})
         .withColumn("created_at", Draws(seed, "review_id").time("written", month_ago, timestamp_sql(as_of)))
     )
-    return as_messages(generator.users(), USERS, topics.users).unionByName(as_messages(written, REVIEWS, topics.reviews))
+    signed_up = as_messages(generator.users(), USERS, topics.users)
+    return signed_up.unionByName(as_messages(written, REVIEWS, topics.reviews))

@@ -38,7 +38,9 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'CAST({feature} AS double)' for feature in features)})"))
 
 
-def _with_probability(training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str) -> DataFrame:
+def _with_probability(
+    training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str
+) -> DataFrame:
     """Add ``name``: the probability of the boolean ``label`` by logistic regression on SQL ``features``."""
     total, positive = training.selectExpr("count(*)", f"count_if({label})").first()
     if positive in (0, total):
@@ -61,9 +63,8 @@ def segment_buyers(users: DataFrame, orders: DataFrame, as_of: datetime, segment
         return figures.withColumn("segment", F.lit(0))
     raw = figures.withColumn("raw", _vector(["log1p(order_count)", "log1p(greatest(total_spent, 0))", "idle_days"]))
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    models = run_together(
-        users.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points), CLUSTERING_SEEDS
-    )
+    starts = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.01) for seed in CLUSTERING_SEEDS]
+    models = run_together(users.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     spends = [(centre[1], cluster) for cluster, centre in enumerate(best.clusterCenters())]
     numbers = [sorted(spends).index(spend) for spend in spends]
@@ -73,7 +74,7 @@ def segment_buyers(users: DataFrame, orders: DataFrame, as_of: datetime, segment
 def score_repeat_purchases(
     users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime
 ) -> DataFrame:
-    """For each user who ordered before ``cutoff``, a ``repeat_score`` and whether they ``ordered_again`` within 30 days.
+    """For each buyer before ``cutoff``, a ``repeat_score`` and whether they ``ordered_again`` within 30 days.
 
     The model learns from the same question asked at earlier cutoffs, whose answers all lie before
     this one. The features for all cutoffs come from one pass over the events.
@@ -146,7 +147,8 @@ def score_order_losses(orders: DataFrame, users: DataFrame, cutoff: datetime) ->
         / (F.count_if(F.col("fold") != fold) + LOSS_DAMPING)
         for fold in range(LOSS_FOLDS + 1)
     )
-    records = marked.where(f"{is_training} AND user_id IS NOT NULL").groupBy("user_id").agg(F.array(*rates_without_fold).alias("rates"))
+    past = marked.where(f"{is_training} AND user_id IS NOT NULL")
+    records = past.groupBy("user_id").agg(F.array(*rates_without_fold).alias("rates"))
     profiles = pin(records.join(users.selectExpr("user_id", "lower(loyalty_status) AS tier"), "user_id", "full"))
     user_rate = F.coalesce(F.get("rates", "fold"), F.lit(shop_rate))
     described = pin(marked.join(profiles, "user_id", "left").withColumn("user_rate", user_rate).drop("rates"))
@@ -155,5 +157,7 @@ def score_order_losses(orders: DataFrame, users: DataFrame, cutoff: datetime) ->
         "ln(user_rate / (1 - user_rate))",
         *(f"tier <=> '{tier.lower()}'" for tier in TIERS),
     ]
-    scored = _with_probability(described.where(is_training), described.where(f"NOT ({is_training})"), features, "lost", "loss_score")
+    scored = _with_probability(
+        described.where(is_training), described.where(f"NOT ({is_training})"), features, "lost", "loss_score"
+    )
     return scored.select("order_id", "lost", "loss_score")

@@ -37,7 +37,9 @@ def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, da
             factors[weekday] = weighted / total / weight_of_days
 
     return (
-        category_ids.join(history.groupBy("category_id").agg(F.sum("weighted").alias("weighted")), "category_id", "left")
+        category_ids.join(
+            history.groupBy("category_id").agg(F.sum("weighted").alias("weighted")), "category_id", "left"
+        )
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
         .join(aged.selectExpr("category_id", "-age AS ahead", "line_count"), ["category_id", "ahead"], "left")
         .select(

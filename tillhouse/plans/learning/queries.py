@@ -35,7 +35,9 @@ def predict_ratings(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDO
     return model.predict(reviews.where(held_out).select("review_id", "user_id", "product_id", "rating"))
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, count: int = 10) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, count: int = 10
+) -> DataFrame:
     """New products for everyone who bought something before the cutoff."""
     orders, lines, users, products = read_tables(spark, data_dir, ORDERS, ORDER_DETAILS, USERS, PRODUCTS)
     bought = recommendations.purchases(orders.where(f"order_date < {timestamp_sql(cutoff)}"), lines, users, products)
@@ -68,7 +70,9 @@ def segment_users(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM) -> DataFrame:
     """How likely each buyer is to order again within 30 days of the cutoff."""
-    return behaviour.score_repeat_purchases(*read_tables(spark, data_dir, USERS, ORDERS, REVIEWS, LOYALTY_POINTS), cutoff)
+    return behaviour.score_repeat_purchases(
+        *read_tables(spark, data_dir, USERS, ORDERS, REVIEWS, LOYALTY_POINTS), cutoff
+    )
 
 
 def predict_order_loss(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM) -> DataFrame:

@@ -33,7 +33,9 @@ class RatingModel:
         Reviews are first reduced to one row per user and product. Hot users and products are salted in
         the joins, and since the passes form one plan, Spark reuses the two shuffles of those rows.
         """
-        pairs = reviews.groupBy("user_id", "product_id").agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
+        pairs = reviews.groupBy("user_id", "product_id").agg(
+            F.count("*").alias("reviews"), F.sum("rating").alias("stars")
+        )
         pairs = pin(pairs)
         mean = pairs.selectExpr(f"coalesce(sum(stars) / sum(reviews), {MIDDLE_RATING}D)").first()[0]
         hot_users, hot_products = HotKeys.of(pairs, ["user_id"]), HotKeys.of(pairs, ["product_id"])
@@ -54,7 +56,9 @@ class RatingModel:
 
     def adjusted_ratings(self) -> DataFrame:
         """Each product's rating as an average user would give it, cautious where reviews are few."""
-        return self.products.select("product_id", "total_reviews", (F.col("offset") + self.mean).alias("adjusted_rating"))
+        return self.products.select(
+            "product_id", "total_reviews", (F.col("offset") + self.mean).alias("adjusted_rating")
+        )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``, from 1 to 5. Users and products not seen before count as average."""

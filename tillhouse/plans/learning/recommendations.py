@@ -33,7 +33,7 @@ def purchases(orders: DataFrame, lines: DataFrame, users: DataFrame, products: D
 
 
 def recommend(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each buyer the ``count`` likeliest products they have not bought, by ``place``; fewer only if no more exist."""
+    """For each buyer the ``count`` likeliest new products, by ``place``; fewer only if no more exist."""
     bought = pin(bought)
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = products.join(buyers, "product_id", "left").select("product_id", "category_id", or_zero("buyers"))

@@ -35,7 +35,9 @@ def score_negativity(training: DataFrame, reviews: DataFrame) -> DataFrame:
         return reviews.withColumn("negative_score", F.lit((negative + 1) / (total + 2)))
     # With equal class weights, a word seen in neither class speaks for neither.
     weight = F.when(F.col("negative"), total / negative).otherwise(total / (total - negative)) / 2
-    examples = featurize(training).select("features", F.col("negative").cast("double").alias("label"), weight.alias("weight"))
+    examples = featurize(training).select(
+        "features", F.col("negative").cast("double").alias("label"), weight.alias("weight")
+    )
     scored = NaiveBayes(weightCol="weight", smoothing=5.0).fit(examples).transform(featurize(reviews))
     # Weighing the two probabilities by the true class sizes brings the prior back.
     positive_part, negative_part = (vector_to_array("probability")[label] for label in (0, 1))

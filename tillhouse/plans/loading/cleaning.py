@@ -54,13 +54,17 @@ def cleaned_phones(intake: DataFrame) -> DataFrame:
 def new_ids(intake: DataFrame, store: Store) -> DataFrame:
     """A ``new_id`` for each offered row that continues its table's sequence in arrival order."""
     last_ids = union_all(
-        store.read_or_empty(table).selectExpr(f"'{table.name}' AS table_name", f"coalesce(max({table.id}), 0) AS last_id")
+        store.read_or_empty(table).selectExpr(
+            f"'{table.name}' AS table_name", f"coalesce(max({table.id}), 0) AS last_id"
+        )
         for table in SHOP_TABLES
     )
     offered = intake.where(one_of("table_name", TABLE_BY_NAME)).select("intake_id", "table_name")
     placed = running(offered, ["table_name"], ["intake_id"], totals={"place": "1"})
     # One row per shop table.
-    return placed.join(F.broadcast(last_ids), "table_name").selectExpr("intake_id", "table_name", "last_id + place AS new_id")
+    return placed.join(F.broadcast(last_ids), "table_name").selectExpr(
+        "intake_id", "table_name", "last_id + place AS new_id"
+    )
 
 
 def profile_fields(intake: DataFrame) -> DataFrame:

@@ -32,10 +32,14 @@ def _storage_errors(spark: SparkSession, data_dir: str, table: Table) -> DataFra
     return verdicts.selectExpr("intake_id", "storage_errors AS errors")
 
 
-def load_shop_tables(spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = YEAR_END) -> DataFrame:
+def load_shop_tables(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = YEAR_END
+) -> DataFrame:
     """Load the offered rows into a copy of the seven tables that writes to ``out``, and return each row's outcome."""
     data, written = ParquetStore(spark, data_dir), output_store(spark, out, "loaded")
-    return loader.load_rows(data.read(INTAKE_ROWS), LayeredStore(data, written), as_of, f"{written.location}/load-journal")
+    return loader.load_rows(
+        data.read(INTAKE_ROWS), LayeredStore(data, written), as_of, f"{written.location}/load-journal"
+    )
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:

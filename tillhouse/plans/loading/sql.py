@@ -73,7 +73,8 @@ def _prepared(table: Table) -> str:
             return f"CASE WHEN {_lacks(field.name)} THEN {_DEFAULTS[field.name]} ELSE {typed('doc', field)} END"
         return cleaned_phone(typed("doc", field)) if field.name == "phone" else typed("doc", field)
 
-    return f"(SELECT *, {', '.join(f'{value(field)} AS {field.name}' for field in table.fields)} FROM {_offered(table)})"
+    columns = ", ".join(f"{value(field)} AS {field.name}" for field in table.fields)
+    return f"(SELECT *, {columns} FROM {_offered(table)})"
 
 
 def _load_steps(table: Table) -> str:
@@ -81,14 +82,17 @@ def _load_steps(table: Table) -> str:
     orphaned = ["false"]
     for key in table.foreign_keys:
         parent = TABLE_BY_NAME[key.parent]
-        loaded = "" if parent is table else f"UNION ALL SELECT {parent.id} FROM checked_{parent.name} WHERE outcome IS NULL"
-        orphaned.append(f"({key.name} IS NOT NULL AND {key.name} NOT IN (SELECT {parent.id} FROM {parent.file_name} {loaded}))")
+        known = f"SELECT {parent.id} FROM {parent.file_name}"
+        if parent is not table:
+            known += f" UNION ALL SELECT {parent.id} FROM checked_{parent.name} WHERE outcome IS NULL"
+        orphaned.append(f"({key.name} IS NOT NULL AND {key.name} NOT IN ({known}))")
     steps = f"""SELECT *, CASE WHEN {_errors(table, True)} <> '' THEN 'invalid'
                                WHEN {" OR ".join(orphaned)} THEN 'orphan' END AS outcome FROM {_prepared(table)}"""
     for column, outcome in zip(table.unique_columns, ("duplicate_id", "duplicate_email")):
         repeated = f"row_number() OVER (PARTITION BY outcome, {column} ORDER BY intake_id) > 1"
         taken = f"{repeated} OR {column} IN (SELECT {column} FROM {table.file_name})"
-        steps = f"SELECT * REPLACE (coalesce(outcome, CASE WHEN {taken} THEN '{outcome}' END) AS outcome) FROM ({steps})"
+        refusal = f"CASE WHEN {taken} THEN '{outcome}' END"
+        steps = f"SELECT * REPLACE (coalesce(outcome, {refusal}) AS outcome) FROM ({steps})"
     return f"checked_{table.name} AS ({steps})"
 
 
@@ -118,12 +122,14 @@ def _orphans(table: Table, key: Field) -> str:
     parent = TABLE_BY_NAME[key.parent]
     return f"""
     SELECT '{table.name}' AS table_name, {table.id} AS row_id, '{key.name}' AS column_name, {key.name} AS missing_id
-    FROM {table.file_name} WHERE {key.name} IS NOT NULL AND {key.name} NOT IN (SELECT {parent.id} FROM {parent.file_name})"""
+    FROM {table.file_name}
+    WHERE {key.name} IS NOT NULL AND {key.name} NOT IN (SELECT {parent.id} FROM {parent.file_name})"""
 
 
 def _new_ids(table: Table) -> str:
     return f"""SELECT intake_id, table_name,
-                      (SELECT coalesce(max({table.id}), 0) FROM {table.file_name}) + row_number() OVER (ORDER BY intake_id) AS new_id
+                      (SELECT coalesce(max({table.id}), 0) FROM {table.file_name})
+                      + row_number() OVER (ORDER BY intake_id) AS new_id
                FROM intake_rows WHERE table_name = '{table.name}'"""
 
 
@@ -133,7 +139,8 @@ def _keys(table: Table) -> str:
 
 def _stored_faults(table: Table) -> str:
     return f"""SELECT '{table.name}' AS table_name, {table.id} AS row_id, {_errors(table, False)} AS storage_errors,
-                      {_errors(table, True)} AS strict_errors FROM (SELECT *, '{{}}'::JSON AS doc FROM {table.file_name})"""
+                      {_errors(table, True)} AS strict_errors
+               FROM (SELECT *, '{{}}'::JSON AS doc FROM {table.file_name})"""
 
 
 VALIDATE_USERS = _validation(USERS)

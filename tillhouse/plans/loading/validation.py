@@ -91,6 +91,8 @@ def orphans(store: Store) -> DataFrame:
         links = store.read(table).selectExpr(f"{table.id} AS row_id", f"{key.name} AS missing_id")
         parent_ids = store.read(parent).selectExpr(f"{parent.id} AS missing_id")
         unmatched = links.where("missing_id IS NOT NULL").join(parent_ids, "missing_id", "left_anti")
-        return unmatched.selectExpr(f"'{table.name}' AS table_name", "row_id", f"'{key.name}' AS column_name", "missing_id")
+        return unmatched.selectExpr(
+            f"'{table.name}' AS table_name", "row_id", f"'{key.name}' AS column_name", "missing_id"
+        )
 
     return union_all(broken(table, key) for table in SHOP_TABLES for key in table.foreign_keys)

@@ -20,7 +20,9 @@ def order_stats(orders: DataFrame, *keys) -> DataFrame:
 def review_sums(reviews: DataFrame, key: str) -> DataFrame:
     """Per key, its ``total_reviews`` and the ``rating_sum`` and ``rating_count`` that its mean is made of."""
     return reviews.groupBy(key).agg(
-        F.count("*").alias("total_reviews"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count")
+        F.count("*").alias("total_reviews"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rating_count"),
     )
 
 

@@ -40,5 +40,7 @@ def history_pages(
 def categories_with_children(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Each category with its direct subcategories and the ids of its own products."""
     children = categories.selectExpr("parent_category_id AS category_id", "struct(category_id, name) AS child")
-    documents = nest_children(categories.select("category_id", "name"), children, "category_id", F.col("child"), "subcategories")
+    documents = nest_children(
+        categories.select("category_id", "name"), children, "category_id", F.col("child"), "subcategories"
+    )
     return nest_children(documents, products, "category_id", F.col("product_id"), "product_ids")

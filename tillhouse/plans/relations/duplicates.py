@@ -46,15 +46,17 @@ def account_groups(users: DataFrame) -> DataFrame:
     Everyone who shares a contact is linked to its lowest user only. A placeholder phone held by
     millions therefore adds one link per holder, not one per pair.
     """
+    phone = F.nullif(clean_phone("phone"), F.lit(""))
     contacts = (
-        users.select("user_id", F.lower("email").alias("email"), F.nullif(clean_phone("phone"), F.lit("")).alias("phone"))
+        users.select("user_id", F.lower("email").alias("email"), phone.alias("phone"))
         .unpivot("user_id", ["email", "phone"], "kind", "contact")
         .where("contact IS NOT NULL")
     )
     links = extra_copies(contacts, F.struct("kind", "contact"), "user_id").select("user_id", "kept_id")
     followers = connected_components(links).toDF("user_id", "group_id")
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    linked = salted_join(followers, sizes, ["group_id"], "user_id").unionByName(sizes.selectExpr("group_id AS user_id", "*"))
+    leaders = sizes.withColumn("user_id", F.col("group_id"))
+    linked = salted_join(followers, sizes, ["group_id"], "user_id").unionByName(leaders)
     return (
         users.select("user_id")
         .join(linked, "user_id", "left")

@@ -4,12 +4,15 @@ from tillhouse.functions.duckdb_sql import cleaned_phone, mean_of_ratings
 
 CASCADE_DELETE = """
 WITH gone_users AS (SELECT user_id FROM shop_users WHERE user_id IN (SELECT user_id FROM delete_requests)),
-gone_categories AS (SELECT category_id FROM shop_categories WHERE category_id IN (SELECT category_id FROM delete_requests)),
+gone_categories AS (
+    SELECT category_id FROM shop_categories WHERE category_id IN (SELECT category_id FROM delete_requests)),
 gone_products AS (
-    SELECT product_id, coalesce(product_id IN (SELECT product_id FROM delete_requests), false) AS named FROM shop_products
+    SELECT product_id, coalesce(product_id IN (SELECT product_id FROM delete_requests), false) AS named
+    FROM shop_products
     WHERE product_id IN (SELECT product_id FROM delete_requests) OR category_id IN (FROM gone_categories)),
 gone_orders AS (
-    SELECT order_id, coalesce(order_id IN (SELECT order_id FROM delete_requests), false) AS named FROM shop_orders
+    SELECT order_id, coalesce(order_id IN (SELECT order_id FROM delete_requests), false) AS named
+    FROM shop_orders
     WHERE order_id IN (SELECT order_id FROM delete_requests) OR user_id IN (FROM gone_users))
 SELECT 'users' AS table_name, user_id AS row_id, true AS requested FROM gone_users
 UNION ALL SELECT 'productcategories', category_id, true FROM gone_categories
@@ -22,7 +25,8 @@ WHERE user_id IN (FROM gone_users) OR product_id IN (SELECT product_id FROM gone
 UNION ALL SELECT 'loyaltypoints', loyalty_id, false FROM shop_loyalty_points WHERE user_id IN (FROM gone_users)"""
 
 DETACH_SUBCATEGORIES = """
-WITH gone AS (SELECT category_id AS gone_id FROM shop_categories WHERE category_id IN (SELECT category_id FROM delete_requests))
+WITH gone AS (
+    SELECT category_id AS gone_id FROM shop_categories WHERE category_id IN (SELECT category_id FROM delete_requests))
 SELECT category_id, name, CASE WHEN gone_id IS NULL THEN parent_category_id END AS parent_category_id,
        gone_id IS NOT NULL AS detached
 FROM shop_categories LEFT JOIN gone ON gone_id = parent_category_id WHERE category_id NOT IN (FROM gone)"""
@@ -36,7 +40,8 @@ FROM shop_orders o"""
 
 
 def _ids(table: str, column: str, key: str) -> str:
-    return f"coalesce((SELECT list({column} ORDER BY {column}) FROM {table} WHERE {key} = parent.{key}), []) AS {column}s"
+    children = f"SELECT list({column} ORDER BY {column}) FROM {table} WHERE {key} = parent.{key}"
+    return f"coalesce(({children}), []) AS {column}s"
 
 
 NEST_USER_HISTORY = f"""
@@ -62,8 +67,10 @@ FROM shop_categories parent"""
 
 FLATTEN_TAXONOMY = """
 WITH nodes AS (SELECT group_no, 0 AS place, group_name AS name FROM category_groups
-               UNION ALL SELECT group_no, generate_subscripts(subcategories, 1), unnest(subcategories) FROM category_groups)
-SELECT category_id, name, CASE WHEN place > 0 THEN min(category_id) OVER (PARTITION BY group_no) END AS parent_category_id
+               UNION ALL SELECT group_no, generate_subscripts(subcategories, 1), unnest(subcategories)
+               FROM category_groups)
+SELECT category_id, name,
+       CASE WHEN place > 0 THEN min(category_id) OVER (PARTITION BY group_no) END AS parent_category_id
 FROM (SELECT *, row_number() OVER (ORDER BY group_no, place) AS category_id FROM nodes)"""
 
 CATEGORY_PATHS = """
@@ -90,7 +97,8 @@ SELECT top AS category_id, coalesce(products, 0) AS product_count, coalesce(sale
        coalesce(reviews, 0) AS total_reviews, average_rating
 FROM (SELECT category_id AS top FROM shop_categories)
 LEFT JOIN (SELECT top, count(*) AS products FROM stock GROUP BY 1) USING (top)
-LEFT JOIN (SELECT top, sum(total_price) AS sales FROM stock JOIN shop_order_details USING (product_id) GROUP BY 1) USING (top)
+LEFT JOIN (SELECT top, sum(total_price) AS sales
+           FROM stock JOIN shop_order_details USING (product_id) GROUP BY 1) USING (top)
 LEFT JOIN (SELECT top, count(*) AS reviews, {mean_of_ratings("rating")} AS average_rating
            FROM stock JOIN shop_reviews USING (product_id) GROUP BY 1) USING (top)"""
 

@@ -32,7 +32,9 @@ def database_round_trip(
     return database.read(ORDERS)
 
 
-def read_database_query(spark: SparkSession, data_dir: str, url: str | None = None, driver: str | None = None) -> DataFrame:
+def read_database_query(
+    spark: SparkSession, data_dir: str, url: str | None = None, driver: str | None = None
+) -> DataFrame:
     """Put the change log into the database, and let the database select the pending entries."""
     database = open_database(spark, url, driver)
     database.overwrite(AUDIT_LOG, ParquetStore(spark, data_dir).read(AUDIT_LOG))

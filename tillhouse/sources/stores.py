@@ -84,7 +84,7 @@ class Store(ABC):
         return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
     def append_all(self, additions: Iterable[Addition], only_missing: bool = False) -> None:
-        """Append to several tables at once. With ``only_missing`` this completes an attempt that may have failed halfway."""
+        """Append to several tables at once. With ``only_missing`` this completes an attempt that failed halfway."""
 
         def append(addition: Addition) -> None:
             table, rows, keys = addition

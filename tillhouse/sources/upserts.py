@@ -77,7 +77,7 @@ class UpsertTable:
         return totals.unionByName(held).groupBy(*self.keys).agg(*sums)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table now or ``before`` a version; with ``only``, just the rows that match it in the key columns it has."""
+        """The table now or ``before`` a version; with ``only``, just the rows that match its key columns."""
         return self._resolve(before, only).where(f"NOT {DELETED}").select(self.table.columns)
 
     def difference(self, version: int) -> DataFrame:

@@ -30,7 +30,9 @@ RATING_WINDOWS = Table.of(
 DAILY_REGISTRATIONS = Table.of(
     "daily_registrations", registration_day="date", loyalty_status=TEXT, new_users=COUNT, late_users=COUNT
 )
-REVIEW_BURSTS = Table.of("review_bursts", user_id=ID, first_at=TIME, last_at=TIME, review_count=COUNT, product_count=COUNT)
+REVIEW_BURSTS = Table.of(
+    "review_bursts", user_id=ID, first_at=TIME, last_at=TIME, review_count=COUNT, product_count=COUNT
+)
 
 _FIRST_REGISTRATIONS = Table.of(
     "first_registrations",
@@ -77,7 +79,7 @@ class TopicHealth(StreamJob):
 
 
 class RatingWindows(StreamJob):
-    """Each category's review count and mean rating in windows of ``days`` days of event time, one from every midnight."""
+    """Each category's review count and mean rating over ``days`` days of event time from every midnight."""
 
     def __init__(self, store: Store, folder: str, topics: Topics = Topics(), days: int = 7) -> None:
         super().__init__(store.spark, folder)

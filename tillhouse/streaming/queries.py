@@ -34,7 +34,9 @@ def _ingested(spark: SparkSession, data_dir: str, out: str | None, topic: str |
 def _new_rows(shop: LayeredStore, table: Table) -> DataFrame:
     """The rows that ingest wrote to a table, each with the place of its message."""
     receipts = rows_for(shop.read_or_empty(ingest.RECEIPTS), table)
-    return shop.top.read_or_empty(table).join(receipts.selectExpr(f"row_id AS {table.id}", "msg_partition", "msg_offset"), table.id)
+    return shop.top.read_or_empty(table).join(
+        receipts.selectExpr(f"row_id AS {table.id}", "msg_partition", "msg_offset"), table.id
+    )
 
 
 def ingest_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -129,7 +131,9 @@ def stream_order_assembly(spark: SparkSession, data_dir: str, out: str | None =
     return job.table.read()
 
 
-def incremental_products_rating(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2) -> DataFrame:
+def incremental_products_rating(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2
+) -> DataFrame:
     """Build the product rating mart, then work the pending reviews into it in similar ``batches`` in change order."""
     data = ParquetStore(spark, data_dir)
     job = replicas.LiveProductsRating(data, out or new_folder(spark, "live-ratings"))

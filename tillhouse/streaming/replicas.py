@@ -28,7 +28,6 @@ from tillhouse.model import (
     Table,
     one_of,
 )
-from tillhouse.operators.keys import new_rows_only
 from tillhouse.plans.changes.log import first_inserts, latest_rows, pending
 from tillhouse.plans.marts.definitions import review_sums, with_product_names, with_tiers
 from tillhouse.plans.marts.refresh import PRODUCTS_RATING
@@ -47,7 +46,9 @@ LIVE_AVERAGE_CHECK = Table.of(
     amount_count=COUNT,
 )
 LIVE_PRODUCTS_RATING = replace(
-    PRODUCTS_RATING.table, fields=(*PRODUCTS_RATING.table.fields, Field("rating_sum", COUNT), Field("rating_count", COUNT))
+    PRODUCTS_RATING.table, fields=(
+        *PRODUCTS_RATING.table.fields, Field("rating_sum", COUNT), Field("rating_count", COUNT)
+    )
 )
 ORDER_ASSEMBLY = Table.of(
     "order_assembly",

@@ -16,7 +16,8 @@ _TURN = "row_number() OVER (ORDER BY received_at, msg_partition, msg_offset)"
 INGEST_TOPICS = f"""
 WITH {DECODED_MESSAGES}
 SELECT topic, msg_partition, msg_offset,
-       CASE WHEN m.reason IN ('no_value', 'bad_utf8', 'bad_json') THEN 'malformed' WHEN m.reason IS NOT NULL THEN m.reason
+       CASE WHEN m.reason IN ('no_value', 'bad_utf8', 'bad_json') THEN 'malformed'
+            WHEN m.reason IS NOT NULL THEN m.reason
             WHEN s.received_at IS NOT NULL THEN 'stored' WHEN topic = 'new_user_events' THEN 'duplicate'
             ELSE 'orphan' END AS outcome
 FROM messages m LEFT JOIN (FROM new_users UNION ALL FROM new_reviews) s USING (topic, msg_partition, msg_offset)"""
@@ -74,10 +75,12 @@ FROM new_users GROUP BY 1, 2"""
 
 STREAM_REVIEW_BURSTS = f"""
 WITH {DECODED_MESSAGES},
-gaps AS (SELECT *, received_at - lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at) AS gap FROM valid_reviews)
+gaps AS (SELECT *, received_at - lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at) AS gap
+         FROM valid_reviews)
 SELECT user_id, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS review_count,
        count(DISTINCT product_id) AS product_count
-FROM (SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY user_id ORDER BY received_at) AS session_no
+FROM (SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE)
+                OVER (PARTITION BY user_id ORDER BY received_at) AS session_no
       FROM gaps)
 GROUP BY user_id, session_no HAVING count(*) >= 5"""
 
