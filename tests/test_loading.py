@@ -25,7 +25,7 @@ from tillhouse.plans.relations.duplicates import find_repeated_reviews, remove_r
 from tillhouse.plans.transfer.databases import embedded_database
 from tillhouse.sources.stores import ParquetStore
 
-# Each offer with its expected outcome and offending columns. User 1 and category 1 are stored.
+# Made-up offers, each with its expected outcome and offending columns. User 1 and category 1 are stored.
 OFFERS = [
     (ORDER_DETAILS, line(1, order_id=1, product_id=1), "loaded", ""),
     (ORDERS, order(1, user_id=2), "loaded", ""),

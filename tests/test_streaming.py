@@ -113,6 +113,7 @@ def test_a_half_written_batch_is_completed_with_the_same_ids(new_store, tmp_path
 def test_ingest_into_a_database(spark, new_store, tmp_path):
     database = embedded_database(spark)
     first, second = message(0, user(1)), message(1, user(2, phone=None))
+    # The undecodable byte is made up for this test.
     batches = [first, message(2, b"\xff", "new_user_events")], [first, second]
     feed(ingest.TopicIngest(database, tmp_path), new_store("broker"), TOPIC_MESSAGES, *batches)
     assert_rows(database.read(USERS), [user(1), user(2, phone=None)])

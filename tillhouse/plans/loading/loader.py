@@ -27,9 +27,9 @@ from tillhouse.operators.keys import flag_matches, new_rows_only, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.changes.capture import insert_entries, next_change_id
 from tillhouse.plans.loading.validation import offered_errors_sql
-from tillhouse.sources.files import complete_subfolders
+from tillhouse.sources.files import committed, write_once
 from tillhouse.sources.stores import Addition, Store, rows_for
-from tillhouse.workspace import decide_once, new_folder, pin, run_together
+from tillhouse.workspace import new_folder, pin, run_together
 
 REJECTED_ROWS = Table.of("rejected_rows", intake_id=ID, table_name=TEXT, outcome=TEXT, bad_fields=TEXT, row_json=TEXT)
 
@@ -51,7 +51,7 @@ def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | N
     """
     spark = store.spark
     journal = journal or new_folder(spark, "load-journal")
-    runs = [f"{journal}/{name}" for name in complete_subfolders(spark, journal)]
+    runs = committed(spark, f"{journal}/run-*")
     unseen, earlier = intake, []
     if runs:
         _carry_out(spark.read.parquet(runs[-1]), store, only_missing=True)
@@ -59,7 +59,7 @@ def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | N
         unseen = new_rows_only(intake, decided, ["intake_id"])
         earlier = [decided.join(intake.select("intake_id"), "intake_id", "left_semi")]
 
-    decisions, _ = decide_once(spark, f"{journal}/run-{len(runs) + 1:06d}", partial(_decide, unseen, store, as_of))
+    decisions, _ = write_once(spark, f"{journal}/run-{len(runs) + 1:06d}", partial(_decide, unseen, store, as_of))
     _carry_out(decisions, store, only_missing=False)
     row_id = f"IF(outcome = '{LOADED}', {by_table(lambda table: table.id)}, NULL) AS row_id"
     return union_all([decisions, *earlier]).selectExpr("intake_id", "table_name", "outcome", row_id)

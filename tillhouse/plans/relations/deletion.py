@@ -19,13 +19,10 @@ def detach_children(categories: DataFrame, deleted_ids: DataFrame) -> DataFrame:
 
     ``deleted_ids`` is a single column. Ids that are not stored have no effect.
     """
-    deleted = categories.select("category_id").join(
-        deleted_ids.toDF("category_id").distinct(), "category_id", "left_semi"
-    )
-    remaining = flag_matches(
-        categories.join(deleted, "category_id", "left_anti"), "parent_category_id", deleted, "detached"
-    )
-    return remaining.selectExpr(
+    named = deleted_ids.toDF("category_id").distinct()
+    deleted = categories.select("category_id").join(named, "category_id", "left_semi")
+    remaining = categories.join(deleted, "category_id", "left_anti")
+    return flag_matches(remaining, "parent_category_id", deleted, "detached").selectExpr(
         "category_id", "name", "IF(detached, NULL, parent_category_id) AS parent_category_id", "detached"
     )
 
@@ -45,9 +42,8 @@ def delete_cascading(store: Store, requests: DataFrame, target: Store) -> DataFr
 
     def write_remaining(table: Table) -> None:
         rows, gone = store.read(table), removed[table.name].select(table.id)
-        target.overwrite(
-            table, detach_children(rows, gone) if table is CATEGORIES else rows.join(gone, table.id, "left_anti")
-        )
+        remaining = detach_children(rows, gone) if table is CATEGORIES else rows.join(gone, table.id, "left_anti")
+        target.overwrite(table, remaining)
 
     run_together(store.spark, write_remaining, SHOP_TABLES)
     return union_all(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import AUDIT_LOG
+from tillhouse.model import AUDIT_LOG, Table
 from tillhouse.sources.database import JdbcStore
 from tillhouse.sources.files import TemporaryFolder
 from tillhouse.workspace import runs_locally, shared_folder
@@ -32,8 +32,8 @@ def embedded_database(spark: SparkSession) -> JdbcStore:
     return JdbcStore(spark, f"jdbc:derby:{folder}/shop;create=true")
 
 
-def query_pending_changes(database: JdbcStore) -> DataFrame:
+def query_pending_changes(database: JdbcStore, log: Table = AUDIT_LOG) -> DataFrame:
     """The pending entries of a database's log. The database filters and projects, so nothing else leaves it."""
     columns = ", ".join(map(database.quote, ["change_id", "table_name", "operation", "old_data", "new_data"]))
-    query = f"SELECT {columns} FROM {AUDIT_LOG.name} WHERE {database.quote('is_processed')} = FALSE"
+    query = f"SELECT {columns} FROM {log.name} WHERE {database.quote('is_processed')} = FALSE"
     return database.read_query(query, split_by="change_id")

@@ -1,11 +1,12 @@
 """Transfers between a folder of Parquet tables and a database or topic.
 
-The database jobs replace the tables they name in the database at ``url``; see
+The database jobs replace ``orders_copy`` and ``audit_log_copy`` in the database at ``url``; see
 :func:`tillhouse.plans.transfer.databases.open_database` for what happens without one.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from tillhouse.plans.transfer.databases import open_database, query_pending_chan
 from tillhouse.plans.transfer.publishing import publish_tables
 from tillhouse.sources.stores import ParquetStore, output_store
 
+# Names of their own, so that a database that also holds the live tables keeps them.
+ORDERS_COPY = replace(ORDERS, name="orders_copy")
+AUDIT_LOG_COPY = replace(AUDIT_LOG, name="audit_log_copy")
+
 
 def database_round_trip(
     spark: SparkSession,
@@ -24,12 +29,12 @@ def database_round_trip(
     driver: str | None = None,
     increment_from: datetime = datetime(2024, 12, 1),
 ) -> DataFrame:
-    """Replace the database's orders by the older ones, append the rest, and read them all back."""
+    """Replace a database table by the older orders, append the rest, and read them all back."""
     orders, database = ParquetStore(spark, data_dir).read(ORDERS), open_database(spark, url, driver)
     older = f"order_date < {timestamp_sql(increment_from)}"
-    database.overwrite(ORDERS, orders.where(older))
-    database.append(ORDERS, orders.where(f"({older}) IS NOT TRUE"))
-    return database.read(ORDERS)
+    database.overwrite(ORDERS_COPY, orders.where(older))
+    database.append(ORDERS_COPY, orders.where(f"({older}) IS NOT TRUE"))
+    return database.read(ORDERS_COPY)
 
 
 def read_database_query(
@@ -37,8 +42,8 @@ def read_database_query(
 ) -> DataFrame:
     """Put the change log into the database, and let the database select the pending entries."""
     database = open_database(spark, url, driver)
-    database.overwrite(AUDIT_LOG, ParquetStore(spark, data_dir).read(AUDIT_LOG))
-    return query_pending_changes(database)
+    database.overwrite(AUDIT_LOG_COPY, ParquetStore(spark, data_dir).read(AUDIT_LOG))
+    return query_pending_changes(database, AUDIT_LOG_COPY)
 
 
 def publish_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -17,15 +18,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` was committed."""
-    return exists(spark, f"{path}/_SUCCESS")
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the folders that match a glob pattern and whose Spark write was committed."""
+    file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")
+    return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly below ``path`` whose write was committed."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
+    """Write the computed rows as Parquet, unless an earlier attempt has. Returns the rows and whether one had.
+
+    Each attempt gets a folder of its own, ``<path>-<random>``. What a failed attempt left behind
+    is therefore never read and need not be removed.
+    """
+    if earlier := committed(spark, f"{path}-*"):
+        return spark.read.parquet(earlier[0]), True
+    rows, attempt = compute(), f"{path}-{uuid.uuid4().hex}"
+    rows.write.parquet(attempt)
+    return spark.read.schema(rows.schema).parquet(attempt), False
 
 
 class TemporaryFolder:

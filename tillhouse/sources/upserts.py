@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import Field, Table
 from tillhouse.operators.keys import first_per_key, join_null_safe
-from tillhouse.sources import files
+from tillhouse.sources.files import committed, write_once
 from tillhouse.sources.stores import no_rows, project_columns
 from tillhouse.workspace import pin
 
@@ -22,10 +23,10 @@ _CHANGES = "changes"
 class UpsertTable:
     """A table stored as a snapshot plus one folder of changed rows per numbered version.
 
-    A merge writes only the rows that change and touches no earlier file. So its cost follows the
-    batch, a failed merge leaves the earlier table readable, and merging a version again does
-    nothing. Every ``compact_every`` versions a new snapshot keeps reads short; folders older
-    than the last two snapshots are no longer read and may be expired by the storage's own rules.
+    A merge writes only the rows that change and touches no earlier file. So what it writes follows
+    the batch, a failed merge leaves the earlier table readable, and merging a version again does
+    nothing. Every ``compact_every`` versions a new snapshot starts a folder ``since-<version>``, which
+    keeps reads short. Only the last two such folders are still needed.
 
     Versions count from 1 and must be merged in rising order. Null is a key value like any other.
     """
@@ -42,16 +43,17 @@ class UpsertTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Write the table's starting rows, unless an earlier run has."""
-        self._write_once(_SNAPSHOT, 0, rows)
+        self._write(rows, _SNAPSHOT, version=0, since=0)
 
     def next_version(self) -> int:
-        return max((version for _, version in self._folders()), default=0) + 1
+        snapshot, changes = self._parts(inf)
+        return max(map(_version_of, snapshot + changes), default=0) + 1
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Upsert ``rows``, at most one per key. Rows whose optional ``deleted`` column is true remove their key."""
-        self._write_once(_CHANGES, version, rows)
+        self._write(rows, _CHANGES, version, since=self._last_snapshot(before=version))
         if version % self.compact_every == 0:
-            self._write_once(_SNAPSHOT, version, self._resolve(before=version + 1))
+            self._write(self._resolve(before=version + 1), _SNAPSHOT, version, since=version)
 
     def merge_best(self, candidates: DataFrame, version: int, rank: str, highest: bool) -> None:
         """Upsert the candidates whose SQL expression ``rank`` is higher (or lower) than the held row's.
@@ -59,7 +61,7 @@ class UpsertTable:
         A deleted key keeps its rank, so a stale row cannot revive it, and a held row whose rank is
         null always gives way. The table thus ends up the same in whatever order rows arrive.
         """
-        if self._folders(before=version):
+        if any(self._parts(before=version)):
             candidates = pin(self._in_layout(candidates, version))
             held = self._resolve(version, candidates).selectExpr(*self.keys, f"{rank} AS held_rank")
             better = f"held_rank IS NULL OR {rank} {'>' if highest else '<'} held_rank"
@@ -70,48 +72,55 @@ class UpsertTable:
         """Sum every column of ``amounts`` per key, on top of what the table held for that key before ``version``."""
         sums = [F.sum(column).alias(column) for column in amounts.columns if column not in self.keys]
         totals = amounts.groupBy(*self.keys).agg(*sums)
-        if not self._folders(before=version):
+        if not any(self._parts(before=version)):
             return totals
         totals = pin(totals)
         held = self.read(before=version, only=totals).select(totals.columns)
         return totals.unionByName(held).groupBy(*self.keys).agg(*sums)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
         """The table now or ``before`` a version; with ``only``, just the rows that match its key columns."""
         return self._resolve(before, only).where(f"NOT {DELETED}").select(self.table.columns)
 
     def difference(self, version: int) -> DataFrame:
         """What a version did: the rows it brought with ``sign`` 1, and those it displaced with ``sign`` -1."""
-        written = self._scan([(_CHANGES, version)])
+        path = self._part_path(_CHANGES, version, since=self._last_snapshot(before=version))
+        written = self._scan(committed(self.spark, f"{path}-*"))
         brought = written.where(f"NOT {DELETED}").selectExpr(*self.table.columns, "1 AS sign")
         return brought.unionByName(self.read(before=version, only=written).selectExpr("*", "-1 AS sign"))
 
-    def _resolve(self, before: int | None, only: DataFrame | None = None) -> DataFrame:
+    def _resolve(self, before: float, only: DataFrame | None = None) -> DataFrame:
         """The newest row per key, deletions included. Only the changes are ranked, never the snapshot."""
-        folders = self._folders(before)
-        snapshots = [folder for folder in folders if folder[0] == _SNAPSHOT][-1:]
-        since = snapshots[0][1] if snapshots else 0
-        later = [(kind, version) for kind, version in folders if kind == _CHANGES and version > since]
-        if not later:
-            return self._scan(snapshots, only)
-        changes = self._scan(later, only)
-        newest = first_per_key(changes, self.keys, [F.desc("table_version")]) if len(later) > 1 else changes
-        if not snapshots:
+        snapshot, changes = self._parts(before)
+        if not changes:
+            return self._scan(snapshot, only)
+        changed = self._scan(changes, only)
+        newest = first_per_key(changed, self.keys, [F.desc("table_version")]) if len(changes) > 1 else changed
+        if not snapshot:
             return newest
-        untouched = join_null_safe(self._scan(snapshots, only), changes.select(self.keys), self.keys, "left_anti")
+        untouched = join_null_safe(self._scan(snapshot, only), changed.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest)
 
-    def _folders(self, before: int | None = None) -> list[tuple[str, int]]:
-        names = (name.split("-") for name in files.complete_subfolders(self.spark, self.path))
-        return [(kind, int(version)) for kind, version in names if before is None or int(version) < before]
+    def _last_snapshot(self, before: float) -> int:
+        versions = map(_version_of, committed(self.spark, f"{self.path}/since-*/{_SNAPSHOT}-*"))
+        return max((version for version in versions if version < before), default=0)
 
-    def _folder_path(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
+    def _parts(self, before: float) -> tuple[list[str], list[str]]:
+        """The paths that make up the table before a version: its last snapshot, if any, and the changes since."""
+        folder = f"{self.path}/since-{self._last_snapshot(before):010d}"
 
-    def _scan(self, folders: list[tuple[str, int]], only: DataFrame | None = None) -> DataFrame:
-        if not folders:
+        def paths(kind: str) -> list[str]:
+            return [path for path in committed(self.spark, f"{folder}/{kind}-*") if _version_of(path) < before]
+
+        return paths(_SNAPSHOT), paths(_CHANGES)
+
+    def _part_path(self, kind: str, version: int, since: int) -> str:
+        return f"{self.path}/since-{since:010d}/{kind}-{version:010d}"
+
+    def _scan(self, paths: list[str], only: DataFrame | None = None) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, self._layout)
-        rows = self.spark.read.schema(self._layout.schema).parquet(*(self._folder_path(*folder) for folder in folders))
+        rows = self.spark.read.schema(self._layout.schema).parquet(*paths)
         if only is None:
             return rows
         keys = [key for key in self.keys if key in only.columns]
@@ -122,7 +131,10 @@ class UpsertTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         return project_columns(rows.withColumn("table_version", F.lit(version)), self._layout)
 
-    def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
-        path = self._folder_path(kind, version)
-        if not files.is_complete(self.spark, path):
-            self._in_layout(rows, version).write.mode("overwrite").parquet(path)
+    def _write(self, rows: DataFrame, kind: str, version: int, since: int) -> None:
+        write_once(self.spark, self._part_path(kind, version, since), lambda: self._in_layout(rows, version))
+
+
+def _version_of(path: str) -> int:
+    """The version in a path that ends in ``<kind>-<version>-<attempt>``."""
+    return int(path.rsplit("-", 2)[1])
