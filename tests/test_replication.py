@@ -141,6 +141,21 @@ def test_a_change_that_commits_during_a_run_waits_for_the_next(spark, new_store)
     assert_rows(replicate(source, replica).added, [("users", 6, 6)])
 
 
+def test_a_late_entry_is_found_deep_inside_the_settled_history(new_store):
+    source = new_store("source", {AUDIT_LOG: [entry(n, USERS, user(n)) for n in (-70_000, 5, 2**40, 2**62)]})
+    log.acknowledge(source, source.read(AUDIT_LOG).where(f"log_id != {2**62}"))
+    assert pending_ids(source) == [2**62]
+    add_file(Path(source.location), AUDIT_LOG, [entry(-70_001, USERS, user(1))])
+    assert pending_ids(source) == [-70_001, 2**62]
+
+
+def test_a_first_cycle_works_before_every_table_has_rows(new_store):
+    source = new_store("source", {AUDIT_LOG: [entry(1, USERS, user(1)), entry(2, ORDERS, order(5, 1))]})
+    replica = new_store("replica")
+    refresh.run_cycle(source, replica)
+    assert [replica.read(mart.table).count() for mart in refresh.CYCLE_MARTS] == [1, 0, 0]
+
+
 def test_acknowledging_twice_records_each_entry_once(new_store):
     source = new_store("source", {AUDIT_LOG: [entry(1, USERS, user(1)), entry(2, USERS, user(2))]})
     for _ in range(2):

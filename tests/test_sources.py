@@ -37,6 +37,7 @@ def test_stores_append_by_name_and_overwrite_in_full(spark, new_store, kind):
     store.append(ORDERS, frame(spark, ORDERS, [second]).select(F.lit(0).alias("extra"), *reversed(ORDERS.columns)))
     assert_rows(store.read(ORDERS), [first, second])
     assert (store.greatest(ORDERS), store.greatest(ORDERS, "user_id")) == (2**62, 5)
+    assert (store.greatest(ORDERS, known=3), store.greatest(ORDERS, "user_id", known=9)) == (2**62, 9)
 
     store.overwrite(ORDERS, frame(spark, ORDERS, [second]))
     assert_rows(store.read(ORDERS), [second])

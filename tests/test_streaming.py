@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import NOON, add_file, entry, line, message, order, product, review, user
+from tests.building import NOON, add_file, entry, frame, line, message, order, product, review, user
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.failing import FailingStore, Outage
 from tillhouse.model import AUDIT_LOG, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, TOPIC_MESSAGES, USERS
@@ -110,6 +110,19 @@ def test_a_half_written_batch_is_completed_with_the_same_ids(new_store, tmp_path
     assert_rows(ingest.partition_progress(shop), [("new_user_events", 0, 1, 1, 3), ("new_review_events", 0, 2, 0, 2)])
 
 
+def test_a_running_consumer_sees_rows_that_others_stored_between_batches(spark, new_store, tmp_path):
+    shop = new_store("shop", {TOPIC_MESSAGES: [message(0, user(1))]})
+    query = ingest.TopicIngest(shop, tmp_path).start(shop.read_stream(TOPIC_MESSAGES), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        shop.append(USERS, frame(spark, USERS, [user(50)]))
+        shop.append(TOPIC_MESSAGES, frame(spark, TOPIC_MESSAGES, [message(1, user(50)), message(2, user(51))]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(shop.read(USERS), [user(1), user(50), user(51)])
+
+
 def test_ingest_into_a_database(spark, new_store, tmp_path):
     database = embedded_database(spark)
     first, second = message(0, user(1)), message(1, user(2, phone=None))

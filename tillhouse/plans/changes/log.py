@@ -26,6 +26,9 @@ CHANGE_ORDER = ["change_id", "log_id"]
 # The entries that have been dealt with although their flag is still false, since files cannot be updated in place.
 ACKNOWLEDGEMENTS = Table.of("acknowledged_entries", log_id=ID)
 
+# Log and acknowledgements are compared in ranges of 2^16 ids.
+_RANGE_BITS = 16
+
 
 def pending(log: DataFrame) -> DataFrame:
     return log.where("is_processed = false")
@@ -95,12 +98,26 @@ def read_pending(store: Store) -> DataFrame:
     if isinstance(store, JdbcStore) or not store.exists(ACKNOWLEDGEMENTS):
         return entries
     done = store.read(ACKNOWLEDGEMENTS)
-    # Comparing ids first finds where the open entries begin, so the images of older ones are never read.
-    first_open = entries.select("log_id").join(done, "log_id", "left_anti").agg(F.min("log_id")).first()[0]
+    first_open = _first_open_id(entries, done)
     recent = "false" if first_open is None else f"log_id >= {first_open}L"
     return entries.where(recent).join(done.where(recent), "log_id", "left_anti")
 
 
+def _first_open_id(entries: DataFrame, done: DataFrame) -> int | None:
+    """An id below which every entry has been acknowledged, or None if all have.
+
+    Both sides are reduced to a count and a checksum per range of ids. The settled history is thus
+    never shuffled, and its images are never read.
+    """
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        start = F.expr(f"shiftleft(shiftright(log_id, {_RANGE_BITS}), {_RANGE_BITS}) AS start")
+        return rows.groupBy(start).agg(F.count("*").alias("ids"), F.bit_xor(F.xxhash64("log_id")).alias("checksum"))
+
+    unsettled = checksums(entries).join(checksums(done), ["start", "ids", "checksum"], "left_anti")
+    return unsettled.agg(F.min("start")).first()[0]
+
+
 def acknowledge(store: Store, batch: DataFrame) -> None:
     """Record durably that exactly the entries of ``batch`` have been dealt with. Doing so twice changes nothing.
 
@@ -114,7 +131,8 @@ def acknowledge(store: Store, batch: DataFrame) -> None:
         staged = f"SELECT {log_id} FROM {ACKNOWLEDGEMENTS.name}"
         store.execute(f"UPDATE {AUDIT_LOG.name} SET {flag} = TRUE WHERE {log_id} IN ({staged})")
     else:
-        store.append(ACKNOWLEDGEMENTS, ids.join(store.read_or_empty(ACKNOWLEDGEMENTS), "log_id", "left_anti"))
+        recent = store.read_or_empty(ACKNOWLEDGEMENTS).where(F.col("log_id") >= ids.agg(F.min("log_id")).scalar())
+        store.append(ACKNOWLEDGEMENTS, ids.join(recent, "log_id", "left_anti"))
 
 
 def read_log(store: Store) -> DataFrame:

@@ -25,7 +25,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators.keys import flag_matches, new_rows_only, union_all
 from tillhouse.operators.ordered import number_rows
-from tillhouse.plans.changes.capture import insert_entries, next_change_id
+from tillhouse.plans.changes.capture import insert_entries, last_change_id
 from tillhouse.plans.loading.validation import offered_errors_sql
 from tillhouse.sources.files import committed, write_once
 from tillhouse.sources.stores import Addition, Store, rows_for
@@ -90,7 +90,7 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
     # Parents are logged before their children.
     ranked = union_all(verdicts[table.name].withColumn("turn", F.lit(turn)) for turn, table in enumerate(SHOP_TABLES))
     admitted = ranked.where("refusal IS NULL").select("intake_id", "turn")
-    admitted = number_rows(admitted, ["turn", "intake_id"], "change_id", next_change_id(store)).drop("turn")
+    admitted = number_rows(admitted, ["turn", "intake_id"], "change_id", last_change_id(store) + 1).drop("turn")
     refused = ranked.where("refusal IS NOT NULL").select("intake_id", "refusal")
     outcome = f"""
         CASE WHEN errors IS NULL THEN 'unknown_table' WHEN errors != '' THEN 'invalid'

@@ -17,6 +17,7 @@ from tillhouse.model import (
     ORDERS,
     PRODUCTS,
     REVIEWS,
+    SHOP_TABLES,
     TEXT,
     TIME,
     USERS,
@@ -24,7 +25,7 @@ from tillhouse.model import (
 )
 from tillhouse.plans.changes.replication import ReplicationReport, replicate
 from tillhouse.plans.marts import definitions
-from tillhouse.sources.stores import Store
+from tillhouse.sources.stores import Addition, Store, no_rows
 from tillhouse.workspace import run_together
 
 
@@ -120,5 +121,8 @@ def refresh_marts(store: Store, marts: Iterable[Mart] = CYCLE_MARTS, target: Sto
 def run_cycle(source: Store, replica: Store) -> ReplicationReport:
     """Replicate the pending inserts and only then rebuild the marts, so that none sees half a batch."""
     report = replicate(source, replica)
+    # A young replica may not have received a row for every table yet.
+    absent = [table for table in SHOP_TABLES if not replica.exists(table)]
+    replica.append_all(Addition(table, no_rows(replica.spark, table)) for table in absent)
     refresh_marts(replica)
     return report

@@ -18,21 +18,21 @@ STATE_ON_DISK = {
     )
 }
 
-SETTINGS = {
+DEFAULTS = {
     **COMPILABLE_CODE,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression costs more than planning small batches.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Recording a Python call site for every column expression costs more than planning a small batch.
+_START_UP = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_START_UP, **(settings or {})}).getOrCreate()
+    _fill_in(spark, DEFAULTS)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,11 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use those of the ``settings`` that the session's owner has not chosen otherwise."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

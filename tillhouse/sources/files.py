@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def committed(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths of the folders that match a glob pattern and whose Spark write was committed."""
     file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")

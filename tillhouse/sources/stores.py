@@ -94,10 +94,21 @@ class Store(ABC):
 
         run_together(self.spark, append, additions)
 
-    def greatest(self, table: Table, *columns: str) -> int:
-        """The greatest value in the given integer columns (by default the id), or 0 without rows."""
-        maxima = self.read_or_empty(table).selectExpr(*(f"max({column})" for column in columns or [table.id])).first()
-        return max((value for value in maxima if value is not None), default=0)
+    def greatest(self, table: Table, *columns: str, known: int | None = None) -> int:
+        """The greatest value in the given integer columns (by default the id), or 0 without rows.
+
+        ``known`` is an earlier answer. The result is then at least that, and the scan can skip all
+        files whose statistics show nothing above it.
+        """
+        columns = columns or (table.id,)
+        values = [known, *(self._maxima(table, columns, known) if self.exists(table) else [])]
+        return max((value for value in values if value is not None), default=0)
+
+    def _maxima(self, table: Table, columns: Sequence[str], above: int | None) -> Sequence[int | None]:
+        rows = self.read(table)
+        if above is not None:
+            rows = rows.where(" OR ".join(f"{column} > {above}L" for column in columns))
+        return rows.selectExpr(*(f"max({column})" for column in columns)).first()
 
 
 class ParquetStore(Store):
@@ -117,6 +128,8 @@ class ParquetStore(Store):
         return stream_files(self.spark, self.path(table), table, files_per_batch)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        if files.is_file(self.spark, self.path(table)):
+            raise ValueError(f"{self.path(table)} is a single file; to be appended to it must be a folder of files")
         project_columns(rows, table).write.mode("append").parquet(self.path(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
