@@ -1,18 +1,21 @@
 """Models beat simple baselines on held-out rows, never see those rows' outcomes, and cope with odd data."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import frame, product, write_shop
+from tests.building import category, frame, product, write_shop
 from tests.comparing import assert_rows, connect, rows_of
 from tests.odd_shop import OddShop
-from tillhouse.model import ID, LOYALTY_POINTS, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, Table
+from tillhouse.model import CATEGORIES, ID, LOYALTY_POINTS, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, Table
 from tillhouse.plans.learning import queries
+from tillhouse.plans.learning.demand import forecast_demand
 from tillhouse.plans.learning.queries import HOLDOUT_FROM
 from tillhouse.plans.learning.recommendations import recommend
+from tillhouse.plans.learning.texts import suggest_categories
 
 
 def result(query, spark, data_dir) -> pd.DataFrame:
@@ -52,6 +55,15 @@ def test_suggested_categories_are_often_right(spark, large_dir, record_property)
     assert rows.suggested_category_id.notna().all() and accuracy >= 0.4
 
 
+def test_everyday_words_do_not_favour_a_large_category(spark):
+    everyday = "a fine and useful thing for the home that is made to last"
+    training = [product(n, 1, description=everyday) for n in range(90)]
+    training += [product(n, 2, name="kettle", description=everyday) for n in range(90, 100)]
+    unlabelled = [product(1, name="KETTLE", description=everyday), product(2, name="", description=None)]
+    suggested = suggest_categories(frame(spark, PRODUCTS, training), frame(spark, PRODUCTS, unlabelled))
+    assert_rows(suggested.select("product_id", "suggested_category_id"), [(1, 2), (2, 1)])
+
+
 def test_segments_are_tight(spark, large_dir, record_property):
     rows = result(queries.segment_users, spark, large_dir)
     points = np.column_stack([np.log1p(rows.order_count), np.log1p(rows.total_spent.astype(float)), rows.idle_days])
@@ -76,6 +88,17 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir, record_property):
     assert (rows.forecast_lines >= 0).all() and ratio <= 0.95
 
 
+def test_the_forecast_follows_the_weekly_rhythm_despite_a_bulk_order(spark):
+    first_day = date(2024, 12, 1)
+    daily = spark.range(1, 141).select(
+        F.lit(1).alias("category_id"),
+        F.date_sub(F.lit(first_day), F.col("id").cast("int")).alias("sales_day"),
+        F.expr("CASE WHEN id = 30 THEN 1000000 WHEN id % 7 = 0 THEN 200 ELSE 100 END AS line_count"),
+    )
+    forecast = forecast_demand(daily, frame(spark, CATEGORIES, [category(1)]), first_day, 8).orderBy("forecast_day")
+    assert [row[-1] for row in rows_of(forecast)] == pytest.approx([200, *[100] * 6, 200], rel=0.1)
+
+
 def test_the_forecast_reports_true_demand_for_every_category_and_day(spark, odd_dir):
     sql = """
         SELECT category_id, day, count(order_id)

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import steady
+from tillhouse.operators.keys import top_per_key
 from tillhouse.workspace import pin
 
 # A day's weight halves with every so many days of age.
 HALF_LIFE_DAYS = 28
 
+# A day counts for at most so many times the median of the last such weekdays, so one bulk order sets no trend.
+SPIKE_FACTOR = 2
+USUAL_WEEKS = 13
+
 
 def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast every category's order lines for ``days`` days from ``first_day``, beside the actual ones.
@@ -24,10 +29,11 @@ def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, da
     """
     category_ids = categories.select("category_id")
     aged = pin(daily.join(category_ids, "category_id").withColumn("age", F.datediff(F.lit(first_day), "sales_day")))
-    history = aged.where("age > 0").withColumn("weighted", F.expr(f"line_count * pow(0.5, age / {HALF_LIFE_DAYS})"))
+    past = aged.where("age > 0")
+    history = past.join(pin(_day_weights(past)), "age").withColumn("weighted", F.expr("line_count * weight"))
 
-    # One row per weekday, counted from that of the first forecast day.
-    weekdays = history.groupBy(F.expr("pmod(-age, 7) AS weekday")).agg(F.sum("weighted"), F.max("age")).collect()
+    # One row per weekday.
+    weekdays = history.groupBy("weekday").agg(F.sum("weighted"), F.max("age")).collect()
     oldest = max((age for _, _, age in weekdays), default=0)
     total = sum(weighted for _, weighted, _ in weekdays)
     factors = [0.0] * 7
@@ -49,3 +55,12 @@ def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, da
             steady(F.expr("coalesce(weighted, 0)") * F.lit(factors)[F.col("ahead") % 7]).alias("forecast_lines"),
         )
     )
+
+
+def _day_weights(past: DataFrame) -> DataFrame:
+    """Per ``age`` in days, the ``weight`` of its lines and its ``weekday``, counted from the first forecast day's."""
+    totals = past.groupBy("age", F.expr("pmod(-age, 7) AS weekday")).agg(F.sum("line_count").alias("lines"))
+    recent = top_per_key(totals, ["weekday"], ["age"], USUAL_WEEKS)
+    usual = recent.groupBy("weekday").agg(F.median("lines").alias("usual"))
+    weight = f"pow(0.5, age / {HALF_LIFE_DAYS}) * least(1, {SPIKE_FACTOR} * usual / lines) AS weight"
+    return totals.join(usual, "weekday").selectExpr("age", "weekday", weight)

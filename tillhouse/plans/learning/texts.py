@@ -16,8 +16,8 @@ from tillhouse.workspace import pin
 # Words are hashed into so many features, which fixes the model's size whatever the vocabulary.
 WORD_FEATURES = 1 << 18
 
-# A word speaks for a category once one in so many of its products are there, hence for so many categories at most.
-TELLING_ONE_IN = 20
+# A word speaks for a category if it raises that category's share by so much, hence for 20 categories at most.
+TELLING_GAIN = 0.05
 
 # A word's votes are weakened as if it had occurred in so many more products without a category.
 RARE_WORD_DAMPING = 3
@@ -48,24 +48,30 @@ def score_negativity(training: DataFrame, reviews: DataFrame) -> DataFrame:
 def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``suggested_category_id`` to products, by a vote of the words in their name and description.
 
-    A word votes for a category with the squared share of its training products that lie there. A
-    product without a telling word gets the commonest category. The model is a table, so neither
-    the vocabulary nor the number of categories has to fit on one machine.
+    A word votes for a category with the square of how far the category's share of that word's
+    products exceeds its share of all products, so everyday words do not favour large categories.
+    A product without a telling word gets the largest one. The model is a table, so neither the
+    vocabulary nor the number of categories has to fit on one machine.
     """
 
     def worded(rows: DataFrame, column: str) -> DataFrame:
         return rows.select(column, F.explode(words(F.concat_ws(" ", "name", "description"))).alias("word"))
 
     counts = pin(worded(training, "category_id").groupBy("word", "category_id").agg(F.count("*").alias("here")))
-    totals = counts.groupBy("word").agg(F.sum("here").alias("anywhere"))
-    # Whole-number votes add up the same in any order, so equal texts always get equal suggestions.
-    vote = f"CAST(1e6 * pow(here / (anywhere + {RARE_WORD_DAMPING}), 2) AS bigint) AS vote"
-    telling = counts.join(totals, "word").where(f"here * {TELLING_ONE_IN} >= anywhere")
-    model = pin(telling.selectExpr("word", "category_id AS candidate", vote))
+    sizes = pin(training.groupBy("category_id").agg(F.count("*").alias("size")))
+    expected = F.col("anywhere") * F.col("size") / sizes.agg(F.sum("size")).scalar()
+    model = pin(
+        counts.join(counts.groupBy("word").agg(F.sum("here").cast("double").alias("anywhere")), "word")
+        .join(sizes, "category_id")
+        .withColumn("gain", (F.col("here") - expected) / (F.col("anywhere") + RARE_WORD_DAMPING))
+        .where(F.col("gain") >= TELLING_GAIN)
+        # Whole-number votes add up the same in any order, so equal texts always get equal suggestions.
+        .selectExpr("word", "category_id AS candidate", "CAST(1e6 * gain * gain AS bigint) AS vote")
+    )
 
     tallies = worded(products, "product_id").join(model, "word").groupBy("product_id", "candidate")
     winners = first_per_key(tallies.agg(F.sum("vote").alias("votes")), ["product_id"], [F.desc("votes"), "candidate"])
-    commonest = training.groupBy("category_id").count().agg(F.expr("min_by(category_id, struct(-count, category_id))"))
+    largest = sizes.agg(F.expr("min_by(category_id, struct(-size, category_id))"))
     return products.join(winners, "product_id", "left").select(
-        *products.columns, F.coalesce("candidate", commonest.scalar()).alias("suggested_category_id")
+        *products.columns, F.coalesce("candidate", largest.scalar()).alias("suggested_category_id")
     )
