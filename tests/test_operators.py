@@ -60,7 +60,7 @@ def test_running_figures_cross_block_boundaries(spark):
 def test_one_group_is_spread_over_many_tasks(spark, configured):
     configured({"spark.sql.shuffle.partitions": "16"})
     rows = spark.range(4000).withColumn("key", F.lit(1))
-    assert largest_task_share(running(rows, ["key"], ["id"], {"total": "id"}).where("total >= 0")) < 1 / 3
+    assert largest_task_share(running(rows, ["key"], ["id"], {"total": "id"}).where("total >= 0")) < 1 / 8
     sizes = rows.groupBy("key").count()
     assert largest_task_share(salted_join(rows, sizes, ["key"], "id").where("count > 0")) < 1 / 3
 

@@ -26,20 +26,24 @@ def place_in_partition(increasing_id: Column) -> Column:
     return increasing_id.bitwiseAND(_PLACE_MASK)
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into blocks, adding ``block_no`` and a rising ``sort_no``. Pinning fixes the sampled boundaries."""
-    blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return pin(blocks.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no"))
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, list[int]]:
+    """Sort into blocks, adding ``block_no`` and a rising ``sort_no``, and count each block's rows.
+
+    The boundaries come from a sample, so the blocks are pinned to keep them the same for every reader.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = pin(ranges.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no"))
+    # At most one row per shuffle partition.
+    sizes = dict(blocks.groupBy("block_no").count().collect())
+    return blocks, [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, which counts all rows in ``order`` from ``start`` without gaps."""
-    blocks = _sorted_blocks(rows, order)
-    # One row per shuffle partition.
-    sizes = dict(blocks.groupBy("block_no").count().collect())
-    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
-    first_of_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[block_no]")
-    return blocks.withColumn(name, first_of_block + place_in_partition(F.col("sort_no"))).drop("block_no", "sort_no")
+    blocks, sizes = _sorted_blocks(rows, order)
+    firsts = ", ".join(f"{first}L" for first in accumulate(sizes[:-1], initial=start))
+    number = F.expr(f"array({firsts})[block_no]") + place_in_partition(F.col("sort_no"))
+    return blocks.withColumn(name, number).drop("block_no", "sort_no")
 
 
 def running(
@@ -55,45 +59,50 @@ def running(
     ``previous`` gives its expression's latest non-null value among strictly earlier rows.
     """
     totals, previous = totals or {}, previous or {}
-    blocks = _sorted_blocks(rows, [*keys, *order])
+    blocks, sizes = _sorted_blocks(rows, [*keys, *order])
+    in_block = Window.partitionBy("block_no", *keys).orderBy("sort_no")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    # Each block gets a task of its own. Hashing the window's keys would pile several blocks of a hot group into one.
+    figures = blocks.repartitionById(len(sizes), "block_no").select(
+        "*",
+        *(_total(value).over(so_far).alias(name) for name, value in totals.items()),
+        *(_latest(value).over(before).alias(name) for name, value in previous.items()),
+    )
+    if len(sizes) > 1:
+        # Only the first group of a block can have begun in an earlier one, so at most one row per block is broadcast.
+        carried = F.broadcast(_carried_over(blocks, keys, totals, previous))
+        figures = join_null_safe(figures, carried, [*keys, "block_no"], "left").withColumns(
+            {name: F.expr(f"{name} + coalesce(carried_{name}, 0)") for name in totals}
+            | {name: F.coalesce(name, f"carried_{name}") for name in previous}
+        )
+    return figures.select(*rows.columns, *totals, *previous)
+
+
+def _total(value: str) -> Column:
+    return F.expr(f"sum(coalesce({value}, 0))")
 
-    def total(value: str) -> Column:
-        return F.expr(f"sum(coalesce({value}, 0))")
 
-    def latest(value: str) -> Column:
-        return F.last(F.expr(value), ignorenulls=True)
+def _latest(value: str) -> Column:
+    return F.last(F.expr(value), ignorenulls=True)
 
+
+def _carried_over(
+    blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, str], previous: Mapping[str, str]
+) -> DataFrame:
+    """For each block that continues a group, that group's figures over all earlier blocks."""
     per_block = blocks.groupBy(*keys, "block_no").agg(
-        *(total(value).alias(name) for name, value in totals.items()),
-        *(
-            F.expr(f"max_by({value}, IF(({value}) IS NULL, NULL, sort_no)) AS {name}")
-            for name, value in previous.items()
-        ),
+        *(_total(value).alias(name) for name, value in totals.items()),
+        *(F.expr(f"max_by({value}, nvl2({value}, sort_no, NULL)) AS {name}") for name, value in previous.items()),
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(
+    return per_block.select(
         *keys,
         "block_no",
         F.count("*").over(earlier_blocks).alias("blocks_before"),
-        *(total(name).over(earlier_blocks).alias(f"carried_{name}") for name in totals),
-        *(latest(name).over(earlier_blocks).alias(f"carried_{name}") for name in previous),
-    )
-    # Only the first group of a block can have begun in an earlier one: at most one row per shuffle partition.
-    carried = F.broadcast(carried.where("blocks_before > 0"))
-
-    in_block = Window.partitionBy("block_no", *keys).orderBy("sort_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    local = blocks.select(
-        "*",
-        *(total(value).over(so_far).alias(f"local_{name}") for name, value in totals.items()),
-        *(latest(value).over(before).alias(f"local_{name}") for name, value in previous.items()),
-    )
-    return join_null_safe(local, carried, [*keys, "block_no"], "left").selectExpr(
-        *rows.columns,
-        *(f"local_{name} + coalesce(carried_{name}, 0) AS {name}" for name in totals),
-        *(f"coalesce(local_{name}, carried_{name}) AS {name}" for name in previous),
-    )
+        *(_total(name).over(earlier_blocks).alias(f"carried_{name}") for name in totals),
+        *(_latest(name).over(earlier_blocks).alias(f"carried_{name}") for name in previous),
+    ).where("blocks_before > 0")
 
 
 def asof_join(

@@ -75,6 +75,7 @@ def purchases_before_reviews(reviews: DataFrame, orders: DataFrame, lines: DataF
     reviewed = pin(reviews.where("created_at IS NOT NULL").select(keys).distinct())
     purchases = (
         lines.select("order_id", "product_id")
+        .distinct()
         .join(orders.select("order_id", "user_id", "order_date"), "order_id")
         .join(reviewed, keys)
     )

@@ -131,10 +131,11 @@ def run(data_dir: str, *names: str) -> None:
             metrics = event["Task Metrics"]
             records = metrics["Shuffle Read Metrics"]["Total Records Read"]
             stages[event["Stage ID"]].append((records, metrics["Executor Run Time"], event["Task Info"]["Launch Time"]))
-    print("\nStages in which one task read over a fifth of the shuffled rows, or ran for over a fifth of the time:")
+    print("\nStages with a task that read over six times its share of the shuffled rows, or took a fifth of the time:")
     for stage, tasks in stages.items():
         records, millis, launches = zip(*tasks)
-        if max(records) > max(100_000, sum(records) / 5) or max(millis) > max(2500, sum(millis) / 5):
+        fair_share = sum(records) / max(len(tasks), int(SETTINGS["spark.sql.shuffle.partitions"]))
+        if max(records) > max(70_000, 6 * fair_share) or max(millis) > max(2500, sum(millis) / 5):
             name = next(name for name, (_, end) in spans.items() if launches[0] / 1000 <= end)
             shares = f"rows {max(records)}/{sum(records)}, ms {max(millis)}/{sum(millis)}"
             print(f"{name} #{stage}: {len(tasks)} tasks, {shares}")
