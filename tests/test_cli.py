@@ -12,7 +12,7 @@ def test_from_nothing_to_marts(spark, small_dir, new_store, tmp_path):
     for command in (
         f"generate --store {source.location} --groups {small_dir}/category_groups.parquet --scale 0.1",
         f"bootstrap --source {source.location} --replica {replica.location}",
-        f"traffic --store {source.location} --topics {topics} --count 30 --seed 5 --user-topic signups",
+        f"traffic --store {source.location} --topics {topics} --count 30 --user-topic signups",
         f"consume ingest --store {source.location} --topics {topics} --folder {tmp_path}/ingest --user-topic signups",
         f"replicate --source {source.location} --replica {replica.location} --marts",
         f"query mart_average_check --data {replica.location} --save {tmp_path}/result",
@@ -24,6 +24,18 @@ def test_from_nothing_to_marts(spark, small_dir, new_store, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql.MART_AVERAGE_CHECK, source.location)
 
 
+def test_maintenance_commands_report_what_they_did(spark, small_dir, tmp_path, capsys):
+    def printed(command: str) -> list[list[str]]:
+        main(command.split(), spark)
+        return [text.replace("|", " ").split() for text in capsys.readouterr().out.splitlines() if text[:1] == "|"][1:]
+
+    kept, requests = tmp_path / "kept", f"{small_dir}/delete_requests.parquet"
+    removed = printed(f"delete --store {small_dir} --target {kept} --requests {requests}")
+    differences = printed(f"compare --source {small_dir} --replica {kept}")
+    missing = sum(int(count) for _, operation, count in differences if operation == "INSERT")
+    assert missing == sum(int(count) for *_, count in removed) > 0
+
+
 def test_every_query_is_listed(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

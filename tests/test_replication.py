@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import add_file, category, entry, frame, order, product, review, user
+from tests.building import add_file, category, entry, frame, line, order, product, review, user
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.failing import FailingStore, Outage
-from tillhouse.model import AUDIT_LOG, CATEGORIES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS
+from tillhouse.model import AUDIT_LOG, CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS
 from tillhouse.plans.changes import log, queries, sql
 from tillhouse.plans.changes.capture import diff_snapshots
+from tillhouse.plans.changes.comparison import drift
+from tillhouse.plans.changes.merging import apply_changes
 from tillhouse.plans.changes.replication import bootstrap, conform_to_replica, replicate
 from tillhouse.plans.marts import refresh
 from tillhouse.plans.marts.queries import mart_products_rating
@@ -178,6 +180,25 @@ def test_merging_the_same_log_again_changes_nothing(spark, odd_dir, tmp_path):
     assert_matches_sql(queries.merge_order_changes(spark, odd_dir, str(tmp_path)), sql.MERGE_ORDER_CHANGES, odd_dir)
 
 
+def test_applying_the_log_to_a_snapshot_gives_the_merged_table(spark, odd_dir):
+    data = ParquetStore(spark, odd_dir)
+    merged = apply_changes(data.read(ORDERS), data.read(AUDIT_LOG), ORDERS)
+    assert_matches_sql(conform_to_replica(merged, ORDERS), sql.MERGE_ORDER_CHANGES, odd_dir)
+
+
+def test_drift_finds_every_difference_but_spelling(new_store):
+    same = [line(n, 1, 1) for n in range(-10_000, 10_000, 7)]
+    source = {USERS: [user(1)], ORDER_DETAILS: [*same, line(20_000, 5, None), line(2**62, 1, 1)]}
+    replica = {USERS: [user(1, loyalty_status="gold"), user(-9)], ORDER_DETAILS: [*same, line(20_000, None, 5)]}
+    expected = [
+        ("users", -9, "DELETE", ""),
+        ("orderdetails", 20_000, "UPDATE", "order_id,product_id"),
+        ("orderdetails", 2**62, "INSERT", ""),
+    ]
+    changes = drift(new_store("source", source), new_store("replica", replica))
+    assert_rows(changes.drop("old_data", "new_data"), expected)
+
+
 def test_snapshots_differ_by_inserts_updates_and_deletes(spark):
     moment = datetime(2024, 5, 1, 0, 0, 0, 7)
     before = [product(1), product(2), product(3)]

@@ -10,13 +10,14 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
 from tillhouse.functions.times import utc_now
 from tillhouse.model import AUDIT_LOG, CATEGORY_GROUPS, DELETE_REQUESTS, INTAKE_ROWS, Table
-from tillhouse.plans.changes import capture, replication
+from tillhouse.plans.changes import capture, comparison, replication
 from tillhouse.plans.generation.tables import ShopGenerator, ShopSize
 from tillhouse.plans.generation.traffic import generate_messages
 from tillhouse.plans.loading.loader import load_rows
@@ -73,6 +74,11 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     job.start(read_topics(spark, args.topics, _topics(args), args.per_batch), args.every).awaitTermination()
 
 
+def _progress(spark: SparkSession, args: Namespace) -> None:
+    """Show what ingest has stored and refused per topic partition."""
+    _print(ingest.partition_progress(_store(spark, args)))
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a change log that arrives as Parquet files."""
     job = LOG_JOBS[args.job](_store(spark, args), args.folder)
@@ -97,6 +103,12 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
     _print(run(_store(spark, args, "source"), _store(spark, args, "replica")).added.groupBy("table_name").count())
 
 
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows in which the replica differs from the source."""
+    changes = comparison.drift(_store(spark, args, "source"), _store(spark, args, "replica"))
+    _print(changes.groupBy("table_name", "operation").count())
+
+
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild marts from the tables of their store."""
     chosen = [refresh.MART_BY_NAME[name] for name in args.only or refresh.MART_BY_NAME]
@@ -136,24 +148,27 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _add_command(commands, run: Callable, *stores: str, topics: bool = False, clock: bool = False) -> ArgumentParser:
+    """A subcommand named and described after ``run``, with options for its stores, topics and present time."""
+    options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    options.set_defaults(run=run)
+    for name in stores:
+        options.add_argument(f"--{name}", required=True, metavar="STORE")
+        options.add_argument(f"--{name}-driver", metavar="CLASS", help=f"JDBC driver class for --{name}")
+    if topics:
+        options.add_argument("--topics", required=True)
+        options.add_argument("--user-topic", default=Topics.users)
+        options.add_argument("--review-topic", default=Topics.reviews)
+    if clock:
+        options.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="UTC; default: now")
+    return options
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="Name and describe the ready-made queries.").set_defaults(run=None)
-
-    def command(run: Callable, *stores: str, topics: bool = False, clock: bool = False) -> ArgumentParser:
-        options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        for name in stores:
-            options.add_argument(f"--{name}", required=True, metavar="STORE")
-            options.add_argument(f"--{name}-driver", metavar="CLASS", help=f"JDBC driver class for --{name}")
-        if topics:
-            options.add_argument("--topics", required=True)
-            options.add_argument("--user-topic", default=Topics.users)
-            options.add_argument("--review-topic", default=Topics.reviews)
-        if clock:
-            options.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="UTC; default: now")
-        return options
+    command = partial(_add_command, commands)
 
     load = command(_load, "store", clock=True)
     load.add_argument("--intake", required=True, help="Parquet table of offered rows")
@@ -167,9 +182,11 @@ def _parser() -> ArgumentParser:
         options.add_argument("--every", help='batch interval, such as "10 seconds"; default: stop once caught up')
         options.add_argument("--per-batch", type=int, help="most files or Kafka records per batch")
 
+    command(_progress, "store")
     command(_capture, "store", clock=True)
     command(_bootstrap, "source", "replica")
     command(_replicate, "source", "replica").add_argument("--marts", action="store_true", help="then rebuild the marts")
+    command(_compare, "source", "replica")
     command(_marts, "store").add_argument("--only", nargs="+", choices=refresh.MART_BY_NAME)
     command(_delete, "store", "target").add_argument("--requests", required=True, help="Parquet table of requests")
     command(_publish, "store", topics=True)

@@ -28,28 +28,35 @@ def _status_changes(log: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def tier_history(users: DataFrame, log: DataFrame) -> DataFrame:
-    """Every user's loyalty tiers with their periods of validity: a type 2 slowly changing dimension.
+def _tier_states(entries: DataFrame) -> DataFrame:
+    """Each logged user's states by ``phase``: the one before the log, one per entry, and an end marker.
 
-    A period that began before the log has no ``valid_from``. A deleted user's last period is
-    closed, and changes that leave the tier alone do not start a new one.
+    The marker gives every period a successor, from which it can be reported once its end is known.
     """
-    entries = pin(_status_changes(log, USERS))
     firsts = first_per_key(entries, ["user_id"], CHANGE_ORDER)
 
     def states(rows: DataFrame, phase: int, kind: str, tier: str, since: str) -> DataFrame:
-        state = f"struct({kind} AS kind, CAST({tier} AS string) AS tier) AS state"
+        state = f"struct('{kind}' AS kind, CAST({tier} AS string) AS tier) AS state"
         return rows.selectExpr("user_id", f"{phase} AS phase", *CHANGE_ORDER, state, f"{since} AS since")
 
-    # Each user's sequence ends in a marker, so that every period has a successor that reports it.
-    sequence = union_all(
+    return union_all(
         [
-            states(firsts.where("operation != 'INSERT'"), 0, "'present'", "old_value", _NO_TIME),
-            states(entries.where("operation != 'DELETE'"), 1, "'present'", "new_value", "operation_time"),
-            states(entries.where("operation = 'DELETE'"), 1, "'gone'", "NULL", "operation_time"),
-            states(firsts, 2, "'end'", "NULL", _NO_TIME),
+            states(firsts.where("operation != 'INSERT'"), 0, "present", "old_value", _NO_TIME),
+            states(entries.where("operation != 'DELETE'"), 1, "present", "new_value", "operation_time"),
+            states(entries.where("operation = 'DELETE'"), 1, "gone", "NULL", "operation_time"),
+            states(firsts, 2, "end", "NULL", _NO_TIME),
         ]
     )
+
+
+def tier_history(users: DataFrame, log: DataFrame) -> DataFrame:
+    """Every user's loyalty tiers with their periods of validity: a type 2 slowly changing dimension.
+
+    A period that began before the log has no ``valid_from``. A deleted user's last period is
+    closed, and changes that leave the tier alone do not start a new one.
+    """
+    entries = pin(_status_changes(log, USERS))
+    sequence = _tier_states(entries)
     order = ["phase", *CHANGE_ORDER]
     turns = running(sequence, ["user_id"], order, previous={"prior": "state"}).where("state IS DISTINCT FROM prior")
     turns = running(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_rows import JSON_FIELDS, parse_objects, typed_columns, typed_text_sql
 from tillhouse.model import AUDIT_LOG, ID, OPERATIONS, SHOP_TABLES, Table, by_table, one_of
+from tillhouse.operators.checksums import range_checksums, unmatched_ranges
 from tillhouse.operators.keys import first_per_key, flag_matches
 from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.database import JdbcStore
@@ -26,9 +27,6 @@ CHANGE_ORDER = ["change_id", "log_id"]
 # The entries that have been dealt with although their flag is still false, since files cannot be updated in place.
 ACKNOWLEDGEMENTS = Table.of("acknowledged_entries", log_id=ID)
 
-# Log and acknowledgements are compared in ranges of 2^16 ids.
-_RANGE_BITS = 16
-
 
 def pending(log: DataFrame) -> DataFrame:
     return log.where("is_processed = false")
@@ -98,26 +96,13 @@ def read_pending(store: Store) -> DataFrame:
     if isinstance(store, JdbcStore) or not store.exists(ACKNOWLEDGEMENTS):
         return entries
     done = store.read(ACKNOWLEDGEMENTS)
-    first_open = _first_open_id(entries, done)
+    # Checksums show where the open entries begin, so the settled history is not shuffled nor its images read.
+    unsettled = unmatched_ranges(range_checksums(entries.select("log_id"), "log_id"), range_checksums(done, "log_id"))
+    first_open = unsettled.agg(F.min("range_start")).first()[0]
     recent = "false" if first_open is None else f"log_id >= {first_open}L"
     return entries.where(recent).join(done.where(recent), "log_id", "left_anti")
 
 
-def _first_open_id(entries: DataFrame, done: DataFrame) -> int | None:
-    """An id below which every entry has been acknowledged, or None if all have.
-
-    Both sides are reduced to a count and a checksum per range of ids. The settled history is thus
-    never shuffled, and its images are never read.
-    """
-
-    def checksums(rows: DataFrame) -> DataFrame:
-        start = F.expr(f"shiftleft(shiftright(log_id, {_RANGE_BITS}), {_RANGE_BITS}) AS start")
-        return rows.groupBy(start).agg(F.count("*").alias("ids"), F.bit_xor(F.xxhash64("log_id")).alias("checksum"))
-
-    unsettled = checksums(entries).join(checksums(done), ["start", "ids", "checksum"], "left_anti")
-    return unsettled.agg(F.min("start")).first()[0]
-
-
 def acknowledge(store: Store, batch: DataFrame) -> None:
     """Record durably that exactly the entries of ``batch`` have been dealt with. Doing so twice changes nothing.
 

@@ -14,7 +14,7 @@ from tillhouse.model import SHOP_TABLES, Table, all_fields, by_table
 from tillhouse.operators.keys import first_per_key, union_all
 from tillhouse.operators.ordered import running
 from tillhouse.plans.changes.log import CHANGE_ORDER, latest_rows, readable
-from tillhouse.plans.changes.replication import ROW_KEY
+from tillhouse.plans.changes.replication import ROW_KEY, in_replica_spelling
 from tillhouse.sources.stores import Store, rows_for
 from tillhouse.sources.upserts import DELETED, UpsertTable
 from tillhouse.workspace import pin
@@ -25,10 +25,7 @@ def merge_into_replica(replica: UpsertTable, log: DataFrame) -> None:
 
     The last change of each row decides, so merging the same log again changes nothing.
     """
-    table = replica.table
-    rows = latest_rows(log, table)
-    if table.status:
-        rows = rows.withColumn(table.status, F.lower(table.status))
+    rows = in_replica_spelling(latest_rows(log, replica.table), replica.table)
     replica.merge(rows, replica.next_version())
 
 

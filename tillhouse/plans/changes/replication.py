@@ -35,12 +35,16 @@ class ReplicationReport:
         return passed_over.agg(F.count("*").alias("skipped_entries"), F.expr("count_if(row_id IS NULL) AS unreadable"))
 
 
-def conform_to_replica(rows: DataFrame, table: Table) -> DataFrame:
-    """A table's rows in the replica's types and spelling: statuses and tiers are lower case there."""
-    rows = project_columns(rows, table)
+def in_replica_spelling(rows: DataFrame, table: Table) -> DataFrame:
+    """Statuses and tiers are lower case in a replica."""
     return rows.withColumn(table.status, F.lower(table.status)) if table.status else rows
 
 
+def conform_to_replica(rows: DataFrame, table: Table) -> DataFrame:
+    """Just a table's columns, in the replica's types and spelling."""
+    return in_replica_spelling(project_columns(rows, table), table)
+
+
 def bootstrap(source: Store, replica: Store) -> None:
     """Replace the replica's seven tables by full copies of the source's."""
     source.require_apart_from(replica)

@@ -27,7 +27,8 @@ def generate_messages(
     store: Store, registrations: int, reviews: int, seed: int, as_of: datetime, topics: Topics = Topics()
 ) -> DataFrame:
     """Valid messages for both topics: new users, and reviews from the past month by stored users of stored products."""
-    generator = ShopGenerator(store.spark, ShopSize(users=registrations, reviews=reviews), seed, as_of)
+    # Inverting the seed keeps these users apart from those of a shop that was generated with the same one.
+    generator = ShopGenerator(store.spark, ShopSize(users=registrations, reviews=reviews), ~seed, as_of)
     month_ago = timestamp_sql(as_of - timedelta(days=30))
     texts = generator.reviews().drop("user_id", "product_id")
     written = (

@@ -26,6 +26,16 @@ REPEAT_DAYS = 30
 # Repeat purchases are learned from so many periods before the cutoff.
 TRAINING_PERIODS = 3
 
+_PERIOD_SECONDS = REPEAT_DAYS * 86_400
+# The events that are counted for a buyer, by kind and age.
+_ACTIVITY = {
+    "orders": "kind = 'order'",
+    "latest_orders": f"kind = 'order' AND age <= {_PERIOD_SECONDS}",
+    "recent_orders": f"kind = 'order' AND age <= {3 * _PERIOD_SECONDS}",
+    "recent_reviews": f"kind = 'review' AND age <= {3 * _PERIOD_SECONDS}",
+    "recent_points": f"kind = 'points' AND age <= {3 * _PERIOD_SECONDS}",
+}
+
 # A user's loss rate is pulled towards the shop's as if they had so many more, average orders.
 LOSS_DAMPING = 10
 # A training order's own outcome must not reach its features, so its user's rate comes from the other folds.
@@ -77,9 +87,24 @@ def score_repeat_purchases(
     """For each buyer before ``cutoff``, a ``repeat_score`` and whether they ``ordered_again`` within 30 days.
 
     The model learns from the same question asked at earlier cutoffs, whose answers all lie before
-    this one. The features for all cutoffs come from one pass over the events.
+    this one.
     """
-    period = REPEAT_DAYS * 86_400
+    snapshots = pin(_buyer_snapshots(users, orders, reviews, points, cutoff))
+    features = [
+        *(f"log1p({name})" for name in (*_ACTIVITY, "idle_days", "tenure_days")),
+        "idle_days",
+        "log1p(greatest(spent, 0) / orders)",
+        f"log1p(idle_days * orders / (tenure_days + {REPEAT_DAYS}))",
+    ]
+    training, current = snapshots.where("periods_back > 0"), snapshots.where("periods_back = 0")
+    scored = _with_probability(training, current, features, "ordered_again", "repeat_score")
+    return scored.select("user_id", "ordered_again", "repeat_score")
+
+
+def _buyer_snapshots(
+    users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Each buyer's past and next 30 days as seen from the cutoff and from whole ``periods_back``, in one pass."""
 
     def events(rows: DataFrame, time: str, kind: str, amount: str = "0") -> DataFrame:
         known = rows.where(f"{time} < {timestamp_sql(cutoff + timedelta(days=REPEAT_DAYS))}")
@@ -96,36 +121,20 @@ def score_repeat_purchases(
             events(points, "created_at", "points"),
         ]
     )
-    counts = {
-        "orders": "kind = 'order'",
-        "orders_1": f"kind = 'order' AND age <= {period}",
-        "orders_3": f"kind = 'order' AND age <= {3 * period}",
-        "reviews_3": f"kind = 'review' AND age <= {3 * period}",
-        "points_3": f"kind = 'points' AND age <= {3 * period}",
-    }
-    snapshots = pin(
+    return (
         history.selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
-        .selectExpr("*", f"to_cutoff - periods_back * {period} AS age")
+        .selectExpr("*", f"to_cutoff - periods_back * {_PERIOD_SECONDS} AS age")
         .groupBy("user_id", "periods_back")
         .agg(
-            *(F.expr(f"count_if(age > 0 AND {condition}) AS {name}") for name, condition in counts.items()),
+            *(F.expr(f"count_if(age > 0 AND {condition}) AS {name}") for name, condition in _ACTIVITY.items()),
             F.expr("sum(amount) FILTER (WHERE age > 0) AS spent"),
             days_since("min").alias("idle_days"),
             days_since("max").alias("tenure_days"),
-            F.expr(f"any(kind = 'order' AND age <= 0 AND age > -{period}) AS ordered_again"),
+            F.expr(f"any(kind = 'order' AND age <= 0 AND age > -{_PERIOD_SECONDS}) AS ordered_again"),
         )
         .where("orders > 0")
         .join(users.select("user_id"), "user_id")
     )
-    features = [
-        *(f"log1p({name})" for name in (*counts, "idle_days", "tenure_days")),
-        "idle_days",
-        "log1p(greatest(spent, 0) / orders)",
-        f"log1p(idle_days * orders / (tenure_days + {REPEAT_DAYS}))",
-    ]
-    training, current = snapshots.where("periods_back > 0"), snapshots.where("periods_back = 0")
-    scored = _with_probability(training, current, features, "ordered_again", "repeat_score")
-    return scored.select("user_id", "ordered_again", "repeat_score")
 
 
 def score_order_losses(orders: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:

@@ -29,6 +29,7 @@ from tillhouse.model import (
     one_of,
 )
 from tillhouse.plans.changes.log import first_inserts, latest_rows, pending
+from tillhouse.plans.changes.replication import in_replica_spelling
 from tillhouse.plans.marts.definitions import review_sums, with_product_names, with_tiers
 from tillhouse.plans.marts.refresh import PRODUCTS_RATING
 from tillhouse.sources.stores import Store
@@ -86,13 +87,14 @@ class LiveTable(StreamJob):
         self.table = _tracked(self.spark, self.folder, source)
 
     def set_up(self) -> None:
-        self.table.seed(_untouched(self.store.read(self.source)))
+        self.table.seed(_untouched(in_replica_spelling(self.store.read(self.source), self.source)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _entries_of(stream, self.source)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.table.merge_best(latest_rows(batch, self.source), version, "change_id", highest=True)
+        rows = in_replica_spelling(latest_rows(batch, self.source), self.source)
+        self.table.merge_best(rows, version, "change_id", highest=True)
 
 
 class LiveAverageCheck(StreamJob):
