@@ -169,6 +169,12 @@ def test_basket_counts_are_exact_whichever_baskets_are_wide(spark, narrow_size):
     assert not frequent.where("size(members) > 2").isEmpty()
 
 
+def test_every_subset_of_a_much_repeated_basket_is_counted(spark):
+    baskets = Baskets.of(spark.range(50_000).selectExpr("id DIV 5 AS basket", "id % 5 AS item"), "basket", "item")
+    expected = [(members, 10_000) for size in range(2, 6) for members in combinations(range(5), size)]
+    assert_rows(baskets.frequent_sets(5), expected)
+
+
 def test_drawn_keys_are_uniform_and_repeatable_despite_gaps(spark):
     parents = frame(spark, PAIRS, [(key, None) for key in (-5, 1, 2, 3, 2**62)]).select("one")
     drawn = draw_parent_keys(spark.range(5000), parents, "parent", Draws(42, "id"))

@@ -148,6 +148,30 @@ def test_late_messages_join_and_extend_bursts(spark, new_store, tmp_path):
     assert_rows(job.table.read(), [(1, at(0), at(32), 6, 2), (1, at(90), at(91), 2, 2)])
 
 
+def test_long_and_barely_open_sessions_carry_on_in_the_next_batch(spark, new_store, tmp_path):
+    def reviews(user_id: int, minutes) -> list[dict]:
+        times = {user_id * 1000 + minute: NOON + timedelta(minutes=minute) for minute in minutes}
+        return [message(offset, review(0, user_id, 1), received_at=time) for offset, time in times.items()]
+
+    job, broker = monitors.ReviewBursts(spark, tmp_path), new_store("broker")
+    feed(job, broker, TOPIC_MESSAGES, reviews(1, range(0, 300, 10)) + reviews(2, range(500, 540, 10)))
+    feed(job, broker, TOPIC_MESSAGES, reviews(1, [300]), reviews(2, [540]))
+    assert_rows(job.table.read().select("user_id", "review_count"), [(1, 31), (2, 5)])
+
+
+def test_an_interrupted_backlog_of_reviews_is_worked_off_exactly_once(spark, odd_dir, tmp_path):
+    def fail(*_) -> None:
+        raise Outage
+
+    data = ParquetStore(spark, odd_dir)
+    broken, job = replicas.LiveProductsRating(data, tmp_path), replicas.LiveProductsRating(data, tmp_path)
+    broken.table.merge = fail
+    with pytest.raises(Outage):
+        broken.work_off(data.read(AUDIT_LOG), batches=3)
+    job.work_off(data.read(AUDIT_LOG), batches=1)
+    assert_matches_sql(job.table.read().drop("rating_sum", "rating_count"), sql.INCREMENTAL_PRODUCTS_RATING, odd_dir)
+
+
 def test_an_earlier_registration_replaces_a_later_one(new_store, tmp_path):
     shop, long_ago = new_store("shop", {}), NOON - timedelta(days=365)
     job = monitors.DailyRegistrations(shop, tmp_path)

@@ -17,10 +17,6 @@ from tillhouse.workspace import pin
 
 NARROW_SIZE = 64
 
-# Takes each item of the sorted list `rest` as `other`, and keeps those behind it.
-_NEXT_ITEM = "posexplode(rest) AS (position, other)"
-_BEHIND_IT = "slice(rest, position + 2, size(rest)) AS rest"
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -52,24 +48,25 @@ class Baskets:
     def frequent_sets(self, at_least: int) -> DataFrame:
         """Every sorted list of two or more ``members`` that are ``together`` in ``at_least`` so many baskets.
 
-        Sets grow by one item per pass, and only from sets that are frequent themselves.
+        Sets grow by one item per pass, and only from sets that are frequent themselves. Equal baskets
+        are worked on once, since every subset of a much-repeated basket is frequent.
         """
         narrow, wide = self._split(at_least)
-        narrow = pin(narrow)
+        narrow = pin(narrow.groupBy("rest").agg(F.sum("copies").alias("copies")))
         pairs = pin(self._pair_counts(narrow, wide, at_least).where("item < other"))
         found = [pairs.selectExpr("array(item, other) AS members", "together")]
-        in_narrow = _narrow_pairs(narrow).selectExpr("array(item, other) AS members", "rest")
+        in_narrow = _narrow_pairs(narrow).selectExpr("array(item, other) AS members", "rest", "copies")
         in_wide = None
         if wide is not None:
             in_wide = _grow_in_wide(wide.selectExpr("basket", "array(item) AS members"), pairs, wide)
         while not found[-1].isEmpty():
             frequent = found[-1].select("members")
             in_narrow = _grow_in_narrow(pin(in_narrow.where("size(rest) > 0").join(frequent, "members", "left_semi")))
-            occurrences = in_narrow.select("members")
+            occurrences = in_narrow.select("members", "copies")
             if wide is not None:
                 in_wide = _grow_in_wide(pin(in_wide.join(frequent, "members", "left_semi")), pairs, wide)
-                occurrences = occurrences.unionByName(in_wide.select("members"))
-            counts = occurrences.groupBy("members").agg(F.count("*").alias("together"))
+                occurrences = occurrences.unionByName(in_wide.selectExpr("members", "1 AS copies"))
+            counts = occurrences.groupBy("members").agg(F.sum("copies").alias("together"))
             found.append(pin(counts.where(f"together >= {at_least}")))
         return union_all(found)
 
@@ -82,7 +79,8 @@ class Baskets:
         if self.wide_ids is not None:
             wide = pin(items.join(self.wide_ids, "basket", "left_semi"))
             items = pin(items.join(self.wide_ids, "basket", "left_anti"))
-        return items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest")).select("rest"), wide
+        lists = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        return lists.where("size(rest) > 1").selectExpr("rest", "1 AS copies"), wide
 
     def _pair_counts(
         self, narrow: DataFrame, wide: DataFrame | None, at_least: int, partners: int | None = None
@@ -91,7 +89,7 @@ class Baskets:
 
         Given ``partners``, pairs that provably cannot be among an item's best so many may be missing.
         """
-        counts = _narrow_pairs(narrow).groupBy("item", "other").agg(F.count("*").alias("together"))
+        counts = _narrow_pairs(narrow).groupBy("item", "other").agg(F.sum("copies").alias("together"))
         counts = counts.selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
         if wide is not None:
             counts = self._add_wide_baskets(counts, wide, at_least, partners)
@@ -134,14 +132,19 @@ class Baskets:
         return raised.unionByName(only_in_wide).groupBy("item", "other").agg(F.max("together").alias("together"))
 
 
+def _take_next(rows: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for every item of its sorted list ``rest``, as ``name``, keeping only the items behind it."""
+    taken = rows.selectExpr("*", f"posexplode(rest) AS (position, {name})")
+    return taken.withColumn("rest", F.expr("slice(rest, position + 2, size(rest))")).drop("position")
+
+
 def _narrow_pairs(narrow: DataFrame) -> DataFrame:
-    firsts = narrow.selectExpr("rest", _NEXT_ITEM).selectExpr("other AS item", _BEHIND_IT)
-    return firsts.selectExpr("item", "rest", _NEXT_ITEM).selectExpr("item", "other", _BEHIND_IT)
+    return _take_next(_take_next(narrow, "item"), "other")
 
 
 def _grow_in_narrow(occurrences: DataFrame) -> DataFrame:
     """Extend each occurrence of a set by every later item of its basket."""
-    return occurrences.selectExpr("*", _NEXT_ITEM).selectExpr("array_append(members, other) AS members", _BEHIND_IT)
+    return _take_next(occurrences, "other").selectExpr("array_append(members, other) AS members", "rest", "copies")
 
 
 def _grow_in_wide(occurrences: DataFrame, pairs: DataFrame, wide: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame])
     if earlier := committed(spark, f"{path}-*"):
         return spark.read.parquet(earlier[0]), True
     rows, attempt = compute(), f"{path}-{uuid.uuid4().hex}"
-    rows.write.parquet(attempt)
+    # Some clusters switch off the marker by which a committed attempt is recognised.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
     return spark.read.schema(rows.schema).parquet(attempt), False
 
 

@@ -171,7 +171,9 @@ class ReviewBursts(StreamJob):
         self.activity.merge(arrived.withColumn("batch", F.lit(version)), version)
 
         users = pin(batch.select("user_id").distinct())
-        activity = self.activity.read(only=users)
+        activity, earlier = self.activity.read(only=users), self.table.read(before=version, only=users)
+        if version > 1:
+            activity = activity.where(F.col("last_at") >= pin(self._horizon(batch, earlier)).scalar())
         bursts = pin(
             activity.join(pin(self._burst_slots(activity, version)), ["user_id", "slot"])
             .groupBy("user_id", "session_no")
@@ -183,7 +185,16 @@ class ReviewBursts(StreamJob):
             )
             .drop("session_no")
         )
-        self.table.merge(self._replacing_absorbed(bursts, self.table.read(before=version, only=users)), version)
+        self.table.merge(self._replacing_absorbed(bursts, earlier), version)
+
+    def _horizon(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One row with a time before which no session that the batch touches can begin.
+
+        A session too short to be a burst spans fewer than ``at_least`` gaps, and the others are on record.
+        """
+        reach = batch.selectExpr(f"min(received_at) - INTERVAL '{self.at_least * self.gap_minutes}' MINUTE AS first_at")
+        running_on = earlier.where(F.col("last_at") >= reach.scalar()).select("first_at")
+        return reach.union(running_on).agg(F.min("first_at").alias("horizon"))
 
     def _burst_slots(self, activity: DataFrame, version: int) -> DataFrame:
         """The slots of those sessions that this batch added to and that are long enough, with their ``session_no``."""

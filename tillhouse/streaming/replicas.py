@@ -188,7 +188,8 @@ class LiveProductsRating(StreamJob):
         if self.reviews.next_version() > self.table.next_version():
             # An earlier run recorded a batch's reviews but failed before they reached the mart.
             self.process(entries.limit(0), self.table.next_version())
-        cuts = entries.approxQuantile("change_id", [step / batches for step in range(1, batches)], 0.01)
+        shares = [step / batches for step in range(1, batches)]
+        cuts = entries.approxQuantile("change_id", shares, 0.01) if shares else []
         batch_no = sum(((F.col("change_id") > cut).cast("int") for cut in cuts), F.lit(0))
         for number in range(batches):
             self.process(entries.where(batch_no == number), self.table.next_version())
