@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import frame
@@ -15,9 +16,10 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.graph import ancestors, connected_components
 from tillhouse.operators.keys import extra_copies, top_per_key
 from tillhouse.operators.nesting import nest_in_pages
-from tillhouse.operators.ordered import asof_join, exact_quantiles, number_rows, running
+from tillhouse.operators.ordered import asof_join, exact_quantiles, number_as_read, number_rows, running
 from tillhouse.operators.sampling import draw_parent_keys
 from tillhouse.operators.skew import salted_join
+from tillhouse.plans.transfer.databases import embedded_database
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,6 +48,24 @@ def test_rows_are_numbered_without_gaps_however_they_are_split(spark):
     assert number_rows(rows.where("false"), ["id"], "number").count() == 0
 
 
+def test_a_scan_is_numbered_densely_without_a_shuffle(spark, capsys):
+    scan = spark.range(0, 90, 1, 9).where("id < 20 OR id % 7 = 0 AND id > 50").union(spark.range(100, 103))
+    numbered = number_as_read(scan, "number", start=2**63 - 100)
+    assert_rows(numbered, [(*row, 2**63 - 100 + place) for place, row in enumerate(sorted(rows_of(scan)))])
+    numbered.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "from_json" not in plan
+
+
+def test_numbering_fails_if_a_live_table_grows_meanwhile(spark):
+    database = embedded_database(spark)
+    database.append(PAIRS, frame(spark, PAIRS, [(1, 1)]))
+    numbered = number_as_read(database.read(PAIRS), "number")
+    database.append(PAIRS, frame(spark, PAIRS, [(2, 2)]))
+    with pytest.raises(PySparkException, match="while they were being numbered"):
+        numbered.collect()
+
+
 def test_running_figures_cross_block_boundaries(spark):
     totals, latest, expected = Counter(), {}, []
     for row_id, key, value in facts():

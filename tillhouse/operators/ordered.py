@@ -8,6 +8,7 @@ block boundaries. The order should identify a row within its group: rows that ti
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -26,24 +27,42 @@ def place_in_partition(increasing_id: Column) -> Column:
     return increasing_id.bitwiseAND(_PLACE_MASK)
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, list[int]]:
-    """Sort into blocks, adding ``block_no`` and a rising ``sort_no``, and count each block's rows.
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Treat each partition as a block, adding its ``block_no`` and a rising ``sort_no``."""
+    return rows.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no")
 
-    The boundaries come from a sample, so the blocks are pinned to keep them the same for every reader.
-    """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = pin(ranges.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no"))
-    # At most one row per shuffle partition.
+
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into blocks. Their boundaries come from a sample, so they are pinned to be the same for every reader."""
+    return pin(_in_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
+
+
+def _block_sizes(blocks: DataFrame) -> list[int]:
+    # At most one row per partition.
     sizes = dict(blocks.groupBy("block_no").count().collect())
-    return blocks, [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
+    return [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
+
+
+def _numbered(blocks: DataFrame, name: str, start: int) -> DataFrame:
+    firsts = F.from_json(F.lit(json.dumps([*accumulate(_block_sizes(blocks), initial=start)])), "array<bigint>")
+    number = F.get(firsts, "block_no") + place_in_partition(F.col("sort_no"))
+    as_counted = number < F.get(firsts, F.col("block_no") + 1)
+    checked = F.when(as_counted, number).otherwise(F.raise_error("Rows were added while they were being numbered"))
+    return blocks.withColumn(name, checked).drop("block_no", "sort_no")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, which counts all rows in ``order`` from ``start`` without gaps."""
-    blocks, sizes = _sorted_blocks(rows, order)
-    firsts = ", ".join(f"{first}L" for first in accumulate(sizes[:-1], initial=start))
-    number = F.expr(f"array({firsts})[block_no]") + place_in_partition(F.col("sort_no"))
-    return blocks.withColumn(name, number).drop("block_no", "sort_no")
+    return _numbered(_sorted_blocks(rows, order), name, start)
+
+
+def number_as_read(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Count the rows of a table scan from ``start`` in the order they are read, without shuffling or copying them.
+
+    The scan runs twice, first only to count. If a live table grows in between, the job fails rather
+    than give a number twice.
+    """
+    return _numbered(_in_blocks(scan), name, start)
 
 
 def running(
@@ -59,17 +78,18 @@ def running(
     ``previous`` gives its expression's latest non-null value among strictly earlier rows.
     """
     totals, previous = totals or {}, previous or {}
-    blocks, sizes = _sorted_blocks(rows, [*keys, *order])
+    blocks = _sorted_blocks(rows, [*keys, *order])
+    block_count = len(_block_sizes(blocks))
     in_block = Window.partitionBy("block_no", *keys).orderBy("sort_no")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     # Each block gets a task of its own. Hashing the window's keys would pile several blocks of a hot group into one.
-    figures = blocks.repartitionById(len(sizes), "block_no").select(
+    figures = blocks.repartitionById(block_count, "block_no").select(
         "*",
         *(_total(value).over(so_far).alias(name) for name, value in totals.items()),
         *(_latest(value).over(before).alias(name) for name, value in previous.items()),
     )
-    if len(sizes) > 1:
+    if block_count > 1:
         # Only the first group of a block can have begun in an earlier one, so at most one row per block is broadcast.
         carried = F.broadcast(_carried_over(blocks, keys, totals, previous))
         figures = join_null_safe(figures, carried, [*keys, "block_no"], "left").withColumns(
