@@ -12,7 +12,7 @@ from tillhouse.sources.stores import Store
 from tillhouse.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, Topics
 from tillhouse.sources.upserts import DELETED, UpsertTable
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.messages import decode_messages, valid_messages
+from tillhouse.streaming.messages import decode_messages, valid_messages, without_repeats
 from tillhouse.workspace import pin
 
 TOPIC_HEALTH = Table.of(
@@ -63,7 +63,7 @@ class TopicHealth(StreamJob):
             *MESSAGE_KEY, "received_at", "reason", "octet_length(msg_value) AS bytes", "false AS is_delivery"
         )
         return (
-            deliveries.unionByName(messages.dropDuplicates(MESSAGE_KEY), allowMissingColumns=True)
+            deliveries.unionByName(without_repeats(messages), allowMissingColumns=True)
             .groupBy("topic", F.window("received_at", self.span))
             .agg(
                 F.expr("count_if(is_delivery) AS deliveries"),
@@ -90,7 +90,7 @@ class RatingWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = valid_messages(stream, REVIEWS, self.topics).where("created_at IS NOT NULL")
-        return dated.select(*MESSAGE_KEY, "product_id", "rating", "created_at").dropDuplicates(MESSAGE_KEY)
+        return without_repeats(dated.select(*MESSAGE_KEY, "product_id", "rating", "created_at"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         # Summing per product and day first keeps a hot product out of the join, and reviews out of the fan-out.
@@ -161,7 +161,7 @@ class ReviewBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reviews = valid_messages(stream, REVIEWS, self.topics)
-        return reviews.select(*MESSAGE_KEY, "received_at", "user_id", "product_id").dropDuplicates(MESSAGE_KEY)
+        return without_repeats(reviews.select(*MESSAGE_KEY, "received_at", "user_id", "product_id"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         slot = F.window("received_at", f"{self.gap_minutes} minutes")["start"].alias("slot")

@@ -22,6 +22,10 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 HOT_ID = 100
 
+# A made-up message whose repeats become a third of all deliveries.
+HOT_DELIVERY = """'new_review_events', 0, -1, TIMESTAMP '2024-12-20',
+    encode('{"user_id":100,"product_id":100,"rating":4,"review_text":"Fine.","created_at":"2024-12-20T00:00:00"}')"""
+
 SETTINGS = {
     "spark.master": "local[8]",
     "spark.driver.memory": "20g",
@@ -104,6 +108,8 @@ def make(source: str, target: str, copies: str = "30", layout: str = "hot") -> N
         for copy in range(int(copies) if name in changes else 1):
             numbered = f"SELECT *, {copy} AS copy FROM '{source}/{name}.parquet'"
             rows = f"SELECT * EXCLUDE (copy) {replaced} FROM ({numbered}) t"
+            if name == "topic_messages" and layout == "hot":
+                rows += f" UNION ALL SELECT {HOT_DELIVERY} FROM ({numbered}) WHERE msg_offset % 2 = 0"
             duckdb.execute(f"COPY ({rows}) TO '{folder}/part-{copy:02d}.parquet'")
 
 
