@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,7 @@ from tillhouse.model import AUDIT_LOG, ID, ORDERS, TOPIC_MESSAGES, USERS, Table
 from tillhouse.plans.transfer.databases import embedded_database, query_pending_changes
 from tillhouse.plans.transfer.publishing import publish_tables
 from tillhouse.plans.transfer.queries import publish_topics
+from tillhouse.session import defaulting_to
 from tillhouse.sources.database import JdbcStore
 from tillhouse.sources.stores import LayeredStore, ParquetStore
 from tillhouse.sources.topics import MESSAGE_KEY, Topics, from_kafka_records
@@ -131,6 +133,25 @@ def test_kafka_records_get_their_broker_time_in_utc(spark):
     assert_rows(from_kafka_records(records), [("t", 2, 7, datetime(2024, 3, 10, 2, 30, 0, 123_000), b"\xff")])
 
 
+def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert workspace.shared_folder(cluster) == "hdfs:///shared"
+    with pytest.raises(ValueError, match="embedded database"):
+        embedded_database(cluster)
+
+
+def test_temporary_defaults_respect_and_restore_the_session(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(chosen)
+    with defaulting_to(spark, {chosen: "999", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == (before, "5")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == (before, None)
+
+
 def test_only_the_pins_of_a_block_are_released(spark):
     shared = Path(workspace.shared_folder(spark))
     lasting = workspace.pin(spark.range(3))

@@ -38,9 +38,9 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "48",
     "spark.sql.files.maxPartitionBytes": "4m",
     "spark.sql.autoBroadcastJoinThreshold": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "96k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
 }
 
 
@@ -141,7 +141,7 @@ def run(data_dir: str, *names: str) -> None:
     for stage, tasks in stages.items():
         records, millis, launches = zip(*tasks)
         fair_share = sum(records) / max(len(tasks), int(SETTINGS["spark.sql.shuffle.partitions"]))
-        if max(records) > max(70_000, 6 * fair_share) or max(millis) > max(2500, sum(millis) / 5):
+        if max(records) > max(30_000, 6 * fair_share) or max(millis) > max(2500, sum(millis) / 5):
             name = next(name for name, (_, end) in spans.items() if launches[0] / 1000 <= end)
             shares = f"rows {max(records)}/{sum(records)}, ms {max(millis)}/{sum(millis)}"
             print(f"{name} #{stage}: {len(tasks)} tasks, {shares}")
