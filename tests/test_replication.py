@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.building import add_file, category, entry, frame, line, order, product, review, user
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -101,7 +102,12 @@ def test_nothing_is_written_if_nothing_is_pending(new_store):
     assert not Path(replica.location).exists() and not source.exists(log.ACKNOWLEDGEMENTS)
 
 
-def test_only_first_inserts_of_new_ids_apply_but_all_are_acknowledged(new_store):
+def test_a_source_without_a_log_is_not_mistaken_for_an_idle_one(new_store):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        replicate(new_store("mistyped"), new_store("replica"))
+
+
+def test_only_first_inserts_of_new_ids_apply_but_all_are_acknowledged(new_store, caplog):
     entries = [
         entry(1, USERS, user(1, first_name="Held")),
         entry(3, USERS, user(2, first_name="Second")),
@@ -114,6 +120,7 @@ def test_only_first_inserts_of_new_ids_apply_but_all_are_acknowledged(new_store)
     report = replicate(source, replica)
     assert_rows(replica.read(USERS), [user(1), user(2, first_name="First", loyalty_status="gold")])
     assert_rows(report.skipped, [("users", "UPDATE", 1, 0), ("users", "DELETE", 1, 0), ("users", "INSERT", 1, 1)])
+    assert "Skipped 1 UPDATE entries of users" in caplog.messages
     assert pending_ids(source) == []
 
 

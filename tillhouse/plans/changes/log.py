@@ -91,8 +91,8 @@ def summarize(batch: DataFrame) -> DataFrame:
 
 
 def read_pending(store: Store) -> DataFrame:
-    """The entries of a store's log that are pending and have not been acknowledged."""
-    entries = pending(store.read_or_empty(AUDIT_LOG))
+    """The pending entries that have not been acknowledged. A missing log is an error, not an empty one."""
+    entries = pending(store.read(AUDIT_LOG))
     if isinstance(store, JdbcStore) or not store.exists(ACKNOWLEDGEMENTS):
         return entries
     done = store.read(ACKNOWLEDGEMENTS)
@@ -122,5 +122,5 @@ def acknowledge(store: Store, batch: DataFrame) -> None:
 
 def read_log(store: Store) -> DataFrame:
     """A store's whole log, with ``is_processed`` true for every acknowledged entry."""
-    log = flag_matches(store.read_or_empty(AUDIT_LOG), "log_id", store.read_or_empty(ACKNOWLEDGEMENTS), "done")
+    log = flag_matches(store.read(AUDIT_LOG), "log_id", store.read_or_empty(ACKNOWLEDGEMENTS), "done")
     return log.withColumn("is_processed", F.expr("IF(done, true, is_processed)")).select(AUDIT_LOG.columns)

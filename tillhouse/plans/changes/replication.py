@@ -75,7 +75,7 @@ def replicate(source: Store, replica: Store) -> ReplicationReport:
 
     The log is read once into a pinned batch, so an entry that commits during the run is neither
     applied nor acknowledged and simply waits for the next one. Per table and id the earliest
-    insert counts, unless the replica already has the id. Updates and deletes are skipped. The
+    insert counts, unless the replica already has the id. Other entries are skipped and reported. The
     acknowledgement comes last, so a run that fails at any point can just be repeated.
     """
     entries = read_pending(source)
@@ -87,9 +87,8 @@ def replicate(source: Store, replica: Store) -> ReplicationReport:
     batch = pin(batch)
     report = ReplicationReport(batch, _append_new_rows(batch.where(_APPLICABLE), replica))
     acknowledge(source, batch)
-    if logger.isEnabledFor(logging.INFO):
-        for group in report.skipped.toLocalIterator():
-            logger.info("Skipped %d %s entries of %s", group.skipped_entries, group.operation, group.table_name)
+    for group in report.skipped.toLocalIterator():
+        logger.warning("Skipped %d %s entries of %s", group.skipped_entries, group.operation, group.table_name)
     return report
 
 

@@ -69,7 +69,8 @@ def messages_to_marts(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or new_folder(spark, "platform")
     source = _ingested(spark, data_dir, f"{out}/source")
     replica = replica_over(source.base, ParquetStore(spark, f"{out}/replica"))
-    replicate(source, replica)
+    if source.exists(AUDIT_LOG):
+        replicate(source, replica)
     return PRODUCTS_RATING.refresh(replica)
 
 
