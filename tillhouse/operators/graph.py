@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_join
-from tillhouse.workspace import pin
+from tillhouse.workspace import pin, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("one", "other").where("one != other")
     links = pin(links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while not _only_stars(links):
-        links = pin(_small_star(pin(_large_star(links))))
+        earlier, halfway = links, pin(_large_star(links))
+        links = pin(_small_star(halfway))
+        release(earlier, halfway)
     return links.toDF("node", "component")
 
 

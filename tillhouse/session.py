@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -27,6 +29,10 @@ DEFAULTS = {
 # Recording a Python call site for every column expression costs more than planning a small batch.
 _START_UP = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+# How many open blocks rely on each setting that defaulting_to has filled in, by session and key.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit`` or ``settings``."""
@@ -41,13 +47,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use those of the ``settings`` that the session's owner has not chosen otherwise."""
-    filled = _fill_in(spark, settings)
+    """Within the block, use those of the ``settings`` that the session's owner has not chosen otherwise.
+
+    Blocks may overlap in several threads: a setting stays until the last block that relies on it has ended.
+    """
+    with _holders_lock:
+        held = {key for key in settings if (spark, key) in _holders}.union(_fill_in(spark, settings))
+        _holders.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def committed(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths of the folders that match a glob pattern and whose Spark write was committed."""
     file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")

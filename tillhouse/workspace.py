@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_pins: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_pins", default=None)
+_pin_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillhouse-")
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -62,7 +69,22 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         scope.append(folder)
     with defaulting_to(rows.sparkSession, COMPILABLE_CODE):
         rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    pinned = spark.read.schema(rows.schema).parquet(folder.path)
+    _pin_folders[pinned] = folder
+    return pinned
+
+
+def release(*pinned: DataFrame) -> None:
+    """Drop tables that :func:`pin` returned, as a loop does once its next pass is written."""
+    for rows in pinned:
+        _pin_folders.pop(rows).remove()
+
+
+def pin_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the rows that ``compute`` returns, then drop every table that it pinned on the way."""
+    caller = copy_context()
+    with releasing_pins():
+        return caller.run(pin, compute())
 
 
 @contextmanager
