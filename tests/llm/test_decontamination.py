@@ -1,35 +1,26 @@
 """Benchmark items are found wherever they stand, the index misses no near fingerprint, and scores are exact."""
 
 import math
+import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.llm.texts import CLASHING, Prose, assert_built_in_only, documents, stored_rows, table, with_clashing_columns
-from tillhouse.llm.decontamination import (
-    LeakSearch,
-    drop_contaminated,
-    find_candidates,
-    find_leaks,
-    window_fingerprints,
-)
+from tillhouse.llm.decontamination import LeakSearch, drop_contaminated, find_candidates, find_leaks
 from tillhouse.llm.queries import benchmark_leaks
+from tillhouse.llm.simhash import window_fingerprints
 
 
 def benchmark(spark, rows):
     return table(spark, rows, "item_id long, text string")
 
 
-def word_hashes(spark, words):
-    return dict(
-        rows_of(table(spark, [[word] for word in set(words)], "word string").select("word", F.xxhash64("word")))
-    )
-
-
-def simhash(words, hashes):
-    return sum(1 << bit for bit in range(60) if 2 * sum(hashes[word] >> bit & 1 for word in words) > len(words))
+def simhash(hashes):
+    return sum(1 << bit for bit in range(60) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
 def test_the_sample_corpus_matches_a_plain_search(spark, medium_dir):
@@ -51,25 +42,33 @@ def test_the_sample_corpus_matches_a_plain_search(spark, medium_dir):
 
 
 def test_packed_counters_give_the_majority_of_each_bit(spark):
-    words = Prose(1).words(300).split() + ["same"] * 70
-    hashes, sizes = word_hashes(spark, words), [4, 12, 60]
-    found = window_fingerprints(table(spark, [[words]], "words array<string>"), sizes, 4).drop("words")
-    starts = [(start, size) for size in sizes for start in range(0, len(words) - size + 1, 4)]
-    assert_rows(found, [(start, size, simhash(words[start : start + size], hashes)) for start, size in starts])
+    source, sizes = random.Random(1), [3, 12, 63]
+    hashes = [source.randrange(-(2**63), 2**63) for _ in range(300)] + [-1] * 70
+    found = window_fingerprints(table(spark, [[hashes]], "hashes array<long>"), sizes, 4)
+    starts = [(start, size) for size in sizes for start in range(0, len(hashes) - size + 1, 4)]
+    assert_rows(found, [(start, size, simhash(hashes[start : start + size])) for start, size in starts])
 
 
 def test_the_blocks_find_every_window_within_the_radius(spark):
     prose = Prose(2)
-    item = prose.words(41)
+    item = prose.words(42)
     texts = [f"{prose.words(8 + number % 4)} {prose.edited(item, number % 6)} {prose.words(9)}" for number in range(90)]
-    hashes = word_hashes(spark, " ".join([item, *texts]).split())
-    wanted = [simhash(item.split()[offset : offset + 36], hashes) for offset in range(6)]
+    pairs = table(
+        spark, {pair for text in (item, *texts) for pair in pairwise(text.split())}, "one string, other string"
+    )
+    hashes = {row[:2]: row[2] for row in rows_of(pairs.withColumn("hash", F.xxhash64("one", "other")))}
+
+    def fingerprints(text, stride):
+        features = [hashes[pair] for pair in pairwise(text.split())]
+        return [(start, simhash(features[start : start + 36])) for start in range(0, len(features) - 35, stride)]
+
+    wanted = fingerprints(item, 1)
     expected = {
         (doc_id, max(start - offset, 0))
-        for doc_id, words in enumerate(map(str.split, texts))
-        for start in range(0, len(words) - 35, 4)
-        for offset, fingerprint in enumerate(wanted)
-        if (simhash(words[start : start + 36], hashes) ^ fingerprint).bit_count() <= 7
+        for doc_id, text in enumerate(texts)
+        for start, fingerprint in fingerprints(text, 4)
+        for offset, other in wanted
+        if (fingerprint ^ other).bit_count() <= 7
     }
     passages = table(spark, [(1, item.split())], "passage long, words array<string>")
     found = find_candidates(documents(spark, enumerate(texts)), passages, LeakSearch(radius=7), 10**6)

@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents, in built-in functions only.
 
-Windows as long as the items slide over every document, a few words at a time, and get a SimHash
-fingerprint. Items are fingerprinted at every offset, so wherever a copy of one begins, some window lines
-up with it. A multi-index of Hamming blocks yields all pairs of fingerprints within a radius. Each such
-candidate is then verified on the words themselves, by the weighted Jaccard similarity of their shingles.
+Windows about as long as the items slide over every document, a few words at a time, and get a SimHash
+fingerprint of their word pairs. Items are fingerprinted at every offset, so wherever a copy of one begins,
+some window lines up with it. A multi-index of Hamming blocks yields all pairs of fingerprints within a
+radius. Each candidate is then verified on a stretch of exactly the item's length, by the weighted Jaccard
+similarity of their shingles.
 
 The corpus is only scanned. What is shuffled are the candidates.
 """
@@ -25,6 +26,7 @@ STRIDE = 4
 PASSAGE_WORDS = 64
 SEGMENT_WORDS = 768
 MAX_BROADCAST_KEYS = 2_000_000
+BITMAP_WORDS = 1 << 17
 
 # Words are runs of letters, marks and digits in lower case, so neither layout nor punctuation hides a copy.
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
@@ -102,33 +104,36 @@ def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, m
     """The stretches of ``words`` that line up with a ``passage`` at a window within the radius."""
     # At most one row per passage length.
     lengths = [length for (length,) in passages.select(F.size("words")).distinct().collect()] or [PASSAGE_WORDS]
-    stride = min(STRIDE, (min(lengths) + 1) // 2)
-    # The longest window that surely fits into a copy, if possible without its outer words, which may be glued on.
-    size_for = {length: max(stride, (length - 1) // stride * stride - stride) for length in lengths}
+    # Single words would let a few frequent ones decide a fingerprint, so pairs are used if every passage has one.
+    gram = min(2, *lengths)
+    stride = min(STRIDE, (min(lengths) - gram) // 2 + 1)
+    size_for = {length: _window_size(length - gram + 1, stride) for length in lengths}
 
-    index = pin(_index(passages, size_for, stride, search))
+    index = pin(_index(_hashed(passages, gram), size_for, search))
     slices = math.ceil(index.count() / max_keys) or 1
-    probes = window_fingerprints(_segments(texts), sorted(set(size_for.values())), stride).selectExpr(
-        "*", f"explode(sequence(0, {search.blocks - 1})) AS block"
-    )
-    near = F.expr(
-        f"key = ({simhash.block_key('fingerprint', 'size', 'block', search.blocks)})"
-        f" AND bit_count(fingerprint ^ wanted) <= {search.radius}"
-        # A stretch may be cut short by the ends of its text, but not by those of a segment.
-        " AND (start >= offset OR segment_start = 0) AND (start - offset + length <= size(words) OR is_last)"
-    )
-    return union_all(
-        probes.join(F.broadcast(index.where(f"pmod(passage, {slices}) = {number}")), near).selectExpr(
-            "doc_id",
-            "row_key",
-            "passage",
-            "segment_start + greatest(start - offset, 0) AS word_start",
-            "slice(words, greatest(start - offset, 0) + 1, length + least(start - offset, 0)) AS words",
-        )
-        for number in range(slices)
+    windows = simhash.window_fingerprints(_hashed(_segments(texts), gram), size_for.values(), stride)
+    probes = simhash.with_block_keys(windows, search.blocks)
+    hits = union_all(_looked_up(probes, index.where(f"pmod(passage, {slices}) = {number}")) for number in range(slices))
+    # A stretch may be cut short by the ends of its text, but not by those of a segment.
+    whole = "(start >= offset OR segment_start = 0) AND (start - offset + length <= size(words) OR is_last)"
+    return hits.where(f"bit_count(fingerprint ^ wanted) <= {search.radius} AND {whole}").selectExpr(
+        "doc_id",
+        "row_key",
+        "passage",
+        "segment_start + greatest(start - offset, 0) AS word_start",
+        "slice(words, greatest(start - offset, 0) + 1, length + least(start - offset, 0)) AS words",
     )
 
 
+def _looked_up(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on ``key``. Most probes find nothing, which a bitmap of fixed size tells without a cache miss."""
+    word, bit = f"int(shiftright(key, 6) & {BITMAP_WORDS - 1})", "shiftleft(1L, int(key & 63))"
+    blank = index.sparkSession.range(BITMAP_WORDS).selectExpr("int(id) AS word", "0L AS bits")
+    words = blank.union(index.selectExpr(word, bit)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return probes.where(F.get(bitmap, F.expr(word)).bitwiseAND(F.expr(bit)) != 0).join(F.broadcast(index), "key")
+
+
 def _segments(texts: DataFrame) -> DataFrame:
     """Cut the texts into ``words`` of bounded length. They overlap, so that any passage lies wholly within one."""
     return texts.selectExpr(
@@ -144,34 +149,28 @@ def _segments(texts: DataFrame) -> DataFrame:
     )
 
 
-def window_fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Add ``start``, ``size`` and ``fingerprint`` for the windows over ``words``. Sizes are multiples of ``stride``."""
-    hashed = "array(transform(words, word -> xxhash64(word)))"
-    counted = rows.selectExpr(
-        "*", f"transform({hashed}, hashes -> {simhash.running_counters('hashes', stride)})[0] AS sums"
-    )
-    windows = counted.selectExpr(
-        "*", "posexplode_outer(sums) AS (step, before)"
-    ).withColumn("size", F.explode(F.lit(sizes)))
-    ended = windows.where(f"step + size div {stride} < size(sums)").withColumn(
-        "after", F.expr(f"sums[int(step + size div {stride})]")
+def _window_size(features: int, stride: int) -> int:
+    """The longest window that surely fits into a copy, if possible without its outer words, which may be glued on."""
+    fitting = features - stride + 1
+    return max((fitting - 2) // simhash.SIZE_STEP * simhash.SIZE_STEP, min(fitting, 2 * simhash.SIZE_STEP))
+
+
+def _hashed(rows: DataFrame, gram: int) -> DataFrame:
+    """Add the ``hashes`` of all runs of ``gram`` of the ``words``."""
+    run = ", ".join(f"words[place + {offset}]" for offset in range(gram))
+    return rows.selectExpr(
+        "*", f"transform(array_repeat(0, size(words) - {gram - 1}), (_, place) -> xxhash64({run})) AS hashes"
     )
-    fingerprint = simhash.fingerprint("before", "after", "size")
-    return ended.selectExpr(*rows.columns, f"step * {stride} AS start", "size", f"{fingerprint} AS fingerprint")
 
 
-def _index(passages: DataFrame, size_for: dict[int, int], stride: int, search: LeakSearch) -> DataFrame:
+def _index(passages: DataFrame, size_for: dict[int, int], search: LeakSearch) -> DataFrame:
     """Each ``wanted`` fingerprint of a passage, at every ``offset``, under each ``key`` that a near window may have."""
-    shifted = passages.selectExpr("*", f"explode(sequence(0, {stride - 1})) AS shift").selectExpr(
-        "passage", "shift", "size(words) AS length", f"slice(words, shift + 1, {PASSAGE_WORDS}) AS words"
-    )
-    own_size = F.create_map(*(F.lit(value) for pair in size_for.items() for value in pair))[F.col("length")]
-    windows = window_fingerprints(shifted, sorted(set(size_for.values())), stride).where(F.col("size") == own_size)
-    blocks = windows.selectExpr("*", f"explode(sequence(0, {search.blocks - 1})) AS block")
-    flipped = blocks.withColumn("flip", F.explode(F.lit(simhash.block_flips(search.radius, search.blocks))))
-    key = simhash.block_key("fingerprint", "size", "block", search.blocks)
+    own_size = F.create_map(*(F.lit(value) for pair in size_for.items() for value in pair))[F.size("words")]
+    windows = simhash.window_fingerprints(passages, size_for.values(), stride=1).where(F.col("size") == own_size)
+    flips = F.explode(F.lit(simhash.block_flips(search.radius, search.blocks)))
+    flipped = simhash.with_block_keys(windows, search.blocks).withColumn("flip", flips)
     return flipped.selectExpr(
-        f"({key}) ^ flip AS key", "fingerprint AS wanted", "passage", "start + shift AS offset", "length"
+        "key ^ flip AS key", "fingerprint AS wanted", "passage", "start AS offset", "size(words) AS length"
     )
 
 

@@ -1,58 +1,66 @@
-"""SimHash fingerprints of sliding word windows, and their multi-index blocks, as SQL expressions.
+"""SimHash fingerprints of sliding windows, and their multi-index blocks, in built-in functions only.
 
-A bit of a window's fingerprint is set if it is set in the hashes of most of its words (Charikar, 2002).
-The sixty bit counters are packed ten to a long. They are summed along the text once, so that the
-counters of any window are the difference of two running sums, whatever its size.
+A bit of a window's fingerprint is set if it is set in most of its feature hashes (Charikar, 2002). The
+sixty bit counters are packed ten to a long, so six additions count all bits of a hash.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Collection
+from itertools import combinations, pairwise
+
+from pyspark.sql import DataFrame
 
-COUNTER_BITS = 6
 BITS = 60
-MAX_WINDOW = (1 << COUNTER_BITS) - 2
+COUNTER_BITS = 6
+SIZE_STEP = 4
 
-_ALL = (1 << BITS) - 1
-_ONES = _ALL // ((1 << COUNTER_BITS) - 1)
-_TOP = 1 << COUNTER_BITS - 1
+# Pack p counts the bits p, p + 6, p + 12 and so on.
 _PACKS = range(COUNTER_BITS)
+_ONES = ((1 << BITS) - 1) // ((1 << COUNTER_BITS) - 1)
+_TOP = 1 << COUNTER_BITS - 1
 
 
-def running_counters(hashes: str, stride: int) -> str:
-    """SQL for the packed counters of the first 0, ``stride``, 2 × ``stride``, … of a short list of word hashes.
-
-    Pack ``p`` counts the bits ``p``, ``p + 6``, and so on. Counters overflow into each other along the way,
-    which cancels out in the difference over a window.
-    """
-    words = ", ".join(f"'w{word}', {hashes}[step * {stride} + {word}]" for word in range(stride))
-    steps = f"transform(array_repeat(0, int(size({hashes}) div {stride})), (_, step) -> named_struct({words}))"
-    zeros = ", ".join(f"'p{pack}', 0L" for pack in _PACKS)
-
-    def added(pack: int) -> str:
-        bits = " + ".join(f"(shiftright(words.w{word}, {pack}) & {_ONES}L)" for word in range(stride))
-        return f"'p{pack}', (element_at(sums, -1).p{pack} + {bits}) & {_ALL}L"
-
-    onward = f"concat(sums, array(named_struct({', '.join(map(added, _PACKS))})))"
-    return f"aggregate({steps}, array(named_struct({zeros})), (sums, words) -> {onward})"
-
-
-def fingerprint(before: str, after: str, size: str) -> str:
-    """SQL for the fingerprint of the ``size`` words between two running counters.
+def window_fingerprints(rows: DataFrame, sizes: Collection[int], stride: int) -> DataFrame:
+    """Replace the list ``hashes`` by ``start``, ``size`` and ``fingerprint`` of its windows, ``stride`` apart.
 
-    Every counter is raised by just enough that a majority reaches its top bit, which then moves into place.
+    The windows at one start grow out of each other, so all sizes together cost as much as the largest,
+    which must be below 64.
     """
-    raised = f"({_TOP - 1} - shiftright({size}, 1)) * {_ONES}L"
-    counters = (f"(({after}.p{pack} - {before}.p{pack}) & {_ALL}L)" for pack in _PACKS)
-    tops = (f"({counter} + {raised}) & {_TOP * _ONES}L" for counter in counters)
+    kept = [column for column in rows.columns if column != "hashes"]
+    grown = rows.selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS start")
+    counters, finished = ["0L"] * len(_PACKS), []
+    for reached, size in pairwise(sorted({*range(0, max(sizes), SIZE_STEP), *sizes})):
+        added = {f"hash_{place}": f"coalesce(get(hashes, start + {place}), 0L)" for place in range(reached, size)}
+        sums = (
+            " + ".join([counters[pack], *(f"(shiftright({name}, {pack}) & {_ONES}L)" for name in added)])
+            for pack in _PACKS
+        )
+        grown = grown.selectExpr("*", *(f"{value} AS {name}" for name, value in added.items())).selectExpr(
+            *rows.columns, "start", *finished, *(f"{total} AS pack_{pack}" for pack, total in enumerate(sums))
+        )
+        counters = [f"pack_{pack}" for pack in _PACKS]
+        # Exploding one element gives each step a generated method of its own, small enough for the JVM to compile.
+        grown = grown.selectExpr("*", f"explode(array({_majority(counters, size)})) AS of_{size}")
+        finished += [f"of_{size}"] * (size in sizes)
+    windows = grown.selectExpr("*", f"posexplode(array({', '.join(finished)})) AS (number, fingerprint)")
+    sized = windows.selectExpr("*", f"array({', '.join(map(str, sorted(set(sizes))))})[number] AS size")
+    return sized.where("start + size <= size(hashes)").select(*kept, "start", "size", "fingerprint")
+
+
+def _majority(counters: list[str], size: int) -> str:
+    """Every counter is raised by just enough that a majority reaches its top bit, which then moves into place."""
+    tops = (f"({counter} + {(_TOP - 1 - size // 2) * _ONES}L) & {_TOP * _ONES}L" for counter in counters)
     return " | ".join(f"shiftright({top}, {COUNTER_BITS - 1 - pack})" for pack, top in enumerate(tops))
 
 
-def block_key(value: str, size: str, block: str, blocks: int) -> str:
-    """SQL for one number that holds a window's size, the number of one of its ``blocks`` and that block's bits."""
+def with_block_keys(windows: DataFrame, blocks: int) -> DataFrame:
+    """Repeat each window for every block of its fingerprint, with a ``key`` of its size, the block and its bits."""
     width = BITS // blocks
-    bits = f"shiftright({value}, {block} * {width}) & {(1 << width) - 1}"
-    return f"shiftleft(bigint({size} * {blocks} + {block}), {width}) | ({bits})"
+    bits = f"shiftright(fingerprint, block * {width}) & {(1 << width) - 1}"
+    return windows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").selectExpr(
+        *windows.columns, f"shiftleft(bigint(size * {blocks} + block), {width}) | ({bits}) AS key"
+    )
 
 
 def block_flips(radius: int, blocks: int) -> list[int]:
