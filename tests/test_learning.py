@@ -32,26 +32,26 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     ("query", "at_least"),
     [(queries.review_sentiment, 0.8), (queries.predict_repeat_purchase, 0.8), (queries.predict_order_loss, 0.6)],
 )
-def test_scores_rank_held_out_rows(spark, large_dir, record_property, query, at_least):
+def test_scores_rank_held_out_rows(spark, large_dir, query, at_least):
     _, labels, scores = (column for _, column in result(query, spark, large_dir).items())
-    record_property("area", area_under_curve(labels, scores))
+    print("area", area_under_curve(labels, scores))
     assert scores.between(0, 1).all() and area_under_curve(labels, scores) >= at_least
 
 
-def test_predicted_ratings_beat_the_mean(spark, large_dir, record_property):
+def test_predicted_ratings_beat_the_mean(spark, large_dir):
     rows = result(queries.predict_ratings, spark, large_dir)
     sql = "SELECT avg(rating) FROM shop_reviews WHERE created_at IS NULL OR created_at < '2024-11-01'"
     [(mean,)] = connect(large_dir).execute(sql).fetchall()
     ratio = np.linalg.norm(rows.rating - rows.predicted_rating) / np.linalg.norm(rows.rating - mean)
-    record_property("error_ratio", ratio)
+    print("error_ratio", ratio)
     assert rows.predicted_rating.between(1, 5).all() and ratio <= 0.95
 
 
-def test_suggested_categories_are_often_right(spark, large_dir, record_property):
+def test_suggested_categories_are_often_right(spark, large_dir):
     rows = result(queries.suggest_product_category, spark, large_dir)
     held_out = rows.dropna(subset="known_category_id")
     accuracy = (held_out.known_category_id == held_out.suggested_category_id).mean()
-    record_property("accuracy", accuracy)
+    print("accuracy", accuracy)
     assert rows.suggested_category_id.notna().all() and accuracy >= 0.4
 
 
@@ -64,7 +64,7 @@ def test_everyday_words_do_not_favour_a_large_category(spark):
     assert_rows(suggested.select("product_id", "suggested_category_id"), [(1, 2), (2, 1)])
 
 
-def test_segments_are_tight(spark, large_dir, record_property):
+def test_segments_are_tight(spark, large_dir):
     rows = result(queries.segment_users, spark, large_dir)
     points = np.column_stack([np.log1p(rows.order_count), np.log1p(rows.total_spent.astype(float)), rows.idle_days])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -72,11 +72,11 @@ def test_segments_are_tight(spark, large_dir, record_property):
     centres = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     spread = distances[np.arange(len(rows)), rows.segment].sum() / (points**2).sum()
-    record_property("spread", spread)
+    print("spread", spread)
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.9 and spread <= 0.35
 
 
-def test_the_forecast_beats_the_recent_mean(spark, large_dir, record_property):
+def test_the_forecast_beats_the_recent_mean(spark, large_dir):
     rows = result(queries.forecast_category_demand, spark, large_dir)
     sql = """
         SELECT category_id, count(*) / 28 FROM shop_order_details JOIN shop_orders USING (order_id)
@@ -84,7 +84,7 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir, record_property):
         WHERE order_date >= '2024-11-03' AND order_date < '2024-12-01' GROUP BY 1"""
     baseline = rows.category_id.map(dict(connect(large_dir).execute(sql).fetchall())).fillna(0)
     ratio = (rows.forecast_lines - rows.actual_lines).abs().sum() / (baseline - rows.actual_lines).abs().sum()
-    record_property("error_ratio", ratio)
+    print("error_ratio", ratio)
     assert (rows.forecast_lines >= 0).all() and ratio <= 0.95
 
 
@@ -111,7 +111,7 @@ def test_the_forecast_reports_true_demand_for_every_category_and_day(spark, odd_
     )
 
 
-def test_recommendations_hit_as_often_as_best_sellers_and_vary_more(spark, large_dir, record_property):
+def test_recommendations_hit_as_often_as_best_sellers_and_vary_more(spark, large_dir):
     database = connect(large_dir)
     database.register("ours", queries.recommend_products(spark, large_dir).toArrow())
     database.execute("""
@@ -129,7 +129,7 @@ def test_recommendations_hit_as_often_as_best_sellers_and_vary_more(spark, large
                  FROM {} LEFT JOIN bought USING (user_id, product_id)"""
     [(rows, owned, hits, variety)] = database.execute(figures.format("ours")).fetchall()
     [(baseline_rows, _, baseline_hits, baseline_variety)] = database.execute(figures.format("best_sellers")).fetchall()
-    record_property("hits_and_variety", (hits / baseline_hits, variety / baseline_variety))
+    print("hits_and_variety", (hits / baseline_hits, variety / baseline_variety))
     assert (rows, owned) == (baseline_rows, 0)
     assert hits >= 0.8 * baseline_hits and variety >= 2 * baseline_variety
 
@@ -142,6 +142,33 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     assert_rows(recommend(bought, products, 3).drop("score"), expected)
 
 
+def test_even_a_fourth_category_shapes_recommendations(spark):
+    shelves = {10: 1, 11: 1, 20: 2, 21: 2, 30: 3, 31: 3, 40: 4, 41: 4, 5: None}
+    products = frame(spark, PRODUCTS, [product(*pair) for pair in shelves.items()])
+    purchases = [(2 if number in (41, 5) else 1, number, shelf) for number, shelf in shelves.items()]
+    bought = frame(spark, Table.of("bought", user_id=ID, product_id=ID, category_id=ID), purchases)
+    assert_rows(recommend(bought, products, 1).where("user_id = 1").select("product_id"), [(41,)])
+
+
+def test_a_weak_word_decides_when_nothing_else_does(spark):
+    training = [product(n, 1, name="plain" if n < 49 else "other") for n in range(101)]
+    training += [product(200 + n, 2, name="plain" if n < 51 else "other") for n in range(100)]
+    suggested = suggest_categories(frame(spark, PRODUCTS, training), frame(spark, PRODUCTS, [product(1, name="plain")]))
+    assert_rows(suggested.select("suggested_category_id"), [(2,)])
+
+
+def test_an_old_week_still_counts_in_the_forecast(spark):
+    daily = spark.range(1, 200).selectExpr(
+        "IF(id > 190, 2, 1) AS category_id", "date'2024-12-01' - int(id) AS sales_day", "1000 AS line_count"
+    )
+    forecast = forecast_demand(daily, frame(spark, CATEGORIES, [category(1), category(2)]), date(2024, 12, 1), 1)
+    weights = [0.5 ** (age / 28) for age in range(1, 200)]
+    old = 1000 * sum(weights[190:]) / sum(weights)
+    assert dict(
+        rows_of(forecast.select("category_id", "forecast_lines"))
+    ) == pytest.approx({1: 1000 - old, 2: old}, rel=1e-4)
+
+
 def from_cutoff(tables: dict, table: Table) -> list[dict]:
     return [row for row in tables[table] if row[table.time] and row[table.time] >= HOLDOUT_FROM]
 

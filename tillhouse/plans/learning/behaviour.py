@@ -23,8 +23,6 @@ from tillhouse.workspace import pin, run_together
 LOST_STATUSES = ("canceled", "returned", "failed")
 
 REPEAT_DAYS = 30
-# Repeat purchases are learned from so many periods before the cutoff.
-TRAINING_PERIODS = 3
 
 _PERIOD_SECONDS = REPEAT_DAYS * 86_400
 # The events that are counted for a buyer, by kind and age.
@@ -82,14 +80,15 @@ def segment_buyers(users: DataFrame, orders: DataFrame, as_of: datetime, segment
 
 
 def score_repeat_purchases(
-    users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime
+    users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime, training_periods: int
 ) -> DataFrame:
     """For each buyer before ``cutoff``, a ``repeat_score`` and whether they ``ordered_again`` within 30 days.
 
-    The model learns from the same question asked at earlier cutoffs, whose answers all lie before
-    this one.
+    The model learns from the same question asked at ``training_periods`` earlier cutoffs, 30 days apart,
+    whose answers all lie before this one. That bounds the labelled rows to so many per buyer; the
+    features of each cover the buyer's whole past.
     """
-    snapshots = pin(_buyer_snapshots(users, orders, reviews, points, cutoff))
+    snapshots = pin(_buyer_snapshots(users, orders, reviews, points, cutoff, training_periods))
     features = [
         *(f"log1p({name})" for name in (*_ACTIVITY, "idle_days", "tenure_days")),
         "idle_days",
@@ -102,7 +101,7 @@ def score_repeat_purchases(
 
 
 def _buyer_snapshots(
-    users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime
+    users: DataFrame, orders: DataFrame, reviews: DataFrame, points: DataFrame, cutoff: datetime, periods: int
 ) -> DataFrame:
     """Each buyer's past and next 30 days as seen from the cutoff and from whole ``periods_back``, in one pass."""
 
@@ -122,7 +121,7 @@ def _buyer_snapshots(
         ]
     )
     return (
-        history.selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
+        history.selectExpr("*", f"explode(sequence(0, {periods})) AS periods_back")
         .selectExpr("*", f"to_cutoff - periods_back * {_PERIOD_SECONDS} AS age")
         .groupBy("user_id", "periods_back")
         .agg(

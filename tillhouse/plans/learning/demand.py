@@ -4,63 +4,60 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import steady
-from tillhouse.operators.keys import top_per_key
 from tillhouse.workspace import pin
 
 # A day's weight halves with every so many days of age.
 HALF_LIFE_DAYS = 28
 
-# A day counts for at most so many times the median of the last such weekdays, so one bulk order sets no trend.
-SPIKE_FACTOR = 2
-USUAL_WEEKS = 13
-
 
 def forecast_demand(daily: DataFrame, categories: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast every category's order lines for ``days`` days from ``first_day``, beside the actual ones.
 
     ``daily`` holds ``line_count`` per ``category_id`` and ``sales_day``; only days before ``first_day``
-    are learned from. A forecast is the whole shop's usual demand on that weekday times the
-    category's share of it, both exponentially weighted. Pooling the weekly rhythm keeps it steady
-    for categories that sell little.
+    are learned from, all of them, each weighted by its age. A forecast is the whole shop's median demand
+    on that weekday times the category's mean share of a day. A bulk order therefore counts as one day
+    among many, and pooling the weekly rhythm keeps it steady for categories that sell little.
     """
     category_ids = categories.select("category_id")
     aged = pin(daily.join(category_ids, "category_id").withColumn("age", F.datediff(F.lit(first_day), "sales_day")))
     past = aged.where("age > 0")
-    history = past.join(pin(_day_weights(past)), "age").withColumn("weighted", F.expr("line_count * weight"))
-
-    # One row per weekday.
-    weekdays = history.groupBy("weekday").agg(F.sum("weighted"), F.max("age")).collect()
-    oldest = max((age for _, _, age in weekdays), default=0)
-    total = sum(weighted for _, weighted, _ in weekdays)
-    factors = [0.0] * 7
-    for weekday, weighted, _ in weekdays:
-        if weighted > 0:
-            weight_of_days = sum(0.5 ** (age / HALF_LIFE_DAYS) for age in range(7 - weekday, oldest + 1, 7))
-            factors[weekday] = weighted / total / weight_of_days
+    totals = pin(
+        past.groupBy("age").agg(F.sum("line_count").alias("lines")).selectExpr("*", f"{_weight('age')} AS weight")
+    )
+    all_weight = totals.agg(F.sum("weight")).scalar()
+    shares = past.join(totals, "age").groupBy("category_id").agg(F.expr("sum(weight * line_count / lines) AS share"))
 
     return (
-        category_ids.join(
-            history.groupBy("category_id").agg(F.sum("weighted").alias("weighted")), "category_id", "left"
-        )
+        category_ids.join(shares, "category_id", "left")
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
         .join(aged.selectExpr("category_id", "-age AS ahead", "line_count"), ["category_id", "ahead"], "left")
+        .withColumn("share", F.coalesce(F.try_divide("share", all_weight), F.lit(0.0)))
         .select(
             "category_id",
             F.date_add(F.lit(first_day), "ahead").alias("forecast_day"),
             F.expr("coalesce(line_count, 0) AS actual_lines"),
-            steady(F.expr("coalesce(weighted, 0)") * F.lit(factors)[F.col("ahead") % 7]).alias("forecast_lines"),
+            steady(F.col("share") * F.lit(_usual_lines(totals))[F.col("ahead") % 7]).alias("forecast_lines"),
         )
     )
 
 
-def _day_weights(past: DataFrame) -> DataFrame:
-    """Per ``age`` in days, the ``weight`` of its lines and its ``weekday``, counted from the first forecast day's."""
-    totals = past.groupBy("age", F.expr("pmod(-age, 7) AS weekday")).agg(F.sum("line_count").alias("lines"))
-    recent = top_per_key(totals, ["weekday"], ["age"], USUAL_WEEKS)
-    usual = recent.groupBy("weekday").agg(F.median("lines").alias("usual"))
-    weight = f"pow(0.5, age / {HALF_LIFE_DAYS}) * least(1, {SPIKE_FACTOR} * usual / lines) AS weight"
-    return totals.join(usual, "weekday").selectExpr("age", "weekday", weight)
+def _weight(age: str) -> str:
+    return f"pow(0.5, ({age}) / {HALF_LIFE_DAYS})"
+
+
+def _usual_lines(totals: DataFrame) -> list[float]:
+    """The weighted median of the daily ``lines`` on each weekday, beginning with that of the first forecast day."""
+    oldest = totals.agg(F.max("age")).first()[0] or 0
+    # Days without sales have no row, but weigh in: a weekday's weights since the oldest day are a geometric series.
+    weeks = f"({oldest} + weekday) div 7"
+    whole = f"{_weight('7 - weekday')} * (1 - {_weight(f'7 * ({weeks})')}) / (1 - {_weight('7')})"
+    busiest_first = Window.partitionBy("weekday").orderBy(F.desc("lines"))
+    ranked = totals.selectExpr("*", "pmod(-age, 7) AS weekday").withColumn(
+        "reached", F.sum("weight").over(busiest_first)
+    )
+    medians = dict(ranked.where(f"2 * reached >= {whole}").groupBy("weekday").max("lines").collect())
+    return [float(medians.get(weekday, 0)) for weekday in range(7)]

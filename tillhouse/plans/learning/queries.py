@@ -68,10 +68,12 @@ def segment_users(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END
     return behaviour.segment_buyers(*read_tables(spark, data_dir, USERS, ORDERS), as_of, segments)
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM) -> DataFrame:
-    """How likely each buyer is to order again within 30 days of the cutoff."""
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, training_periods: int = 3
+) -> DataFrame:
+    """How likely each buyer is to order again within 30 days of the cutoff, learned from so many earlier periods."""
     return behaviour.score_repeat_purchases(
-        *read_tables(spark, data_dir, USERS, ORDERS, REVIEWS, LOYALTY_POINTS), cutoff
+        *read_tables(spark, data_dir, USERS, ORDERS, REVIEWS, LOYALTY_POINTS), cutoff, training_periods
     )
 
 

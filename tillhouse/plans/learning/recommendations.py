@@ -1,9 +1,9 @@
-"""Product recommendations from overall popularity and each buyer's favourite categories.
+"""Product recommendations from overall popularity and the categories that each buyer has bought from.
 
 A buyer's next purchase is modelled as a mixture: it follows the whole shop's tastes with a weight
-of ``CROWD_WEIGHT`` purchases, and the tastes within each favourite category with a weight of the
+of ``CROWD_WEIGHT`` purchases, and the tastes within each category with a weight of the
 buyer's own purchases there. Both parts favour the more popular product, so a buyer's best new
-products are provably near the top of the overall chart or of a favourite's. Only those chart places
+products are provably near the top of the overall chart or of such a category's. Only those chart places
 are looked up; buyers are never set against the whole catalogue.
 """
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.ordered import number_rows, running
+from tillhouse.operators.skew import salted_join
 from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import pin
 
 CROWD_WEIGHT = 60
-FAVOURITE_CATEGORIES = 3
 
 # A long stretch of a chart is looked up in pieces of so many places.
 _PIECE = 4096
@@ -45,23 +45,22 @@ def recommend(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
 
     owned = F.count("*").alias("owned")
     per_category = bought.where("category_id IS NOT NULL").groupBy("user_id", "category_id").agg(owned)
-    favourites = top_per_key(per_category, ["user_id"], [F.desc("owned"), "category_id"], FAVOURITE_CATEGORIES)
-    favourites = favourites.drop("place").join(category_sizes, "category_id")
+    overall_places = _chart_places(pin(bought.groupBy("user_id").agg(owned)), count)
+    category_places = _chart_places(pin(per_category.join(category_sizes, "category_id")), count)
 
+    # Every buyer looks up the same first few places, so these joins are salted.
     crowd_score = f"{CROWD_WEIGHT} * buyers / {max(bought.count(), 1)}"
-    from_overall = (
-        _chart_places(bought.groupBy("user_id").agg(owned), count)
-        .join(overall_chart, "chart_place")
-        .selectExpr("user_id", "product_id", f"{crowd_score} AS score")
+    from_overall = salted_join(overall_places, overall_chart, ["chart_place"], "user_id").selectExpr(
+        "user_id", "product_id", f"{crowd_score} AS score"
     )
-    from_favourites = (
-        _chart_places(favourites, count)
-        .join(category_charts, ["category_id", "chart_place"])
-        .selectExpr("user_id", "product_id", f"{crowd_score} + owned * (buyers / category_purchases) AS score")
+    from_categories = salted_join(
+        category_places, category_charts, ["category_id", "chart_place"], "user_id"
+    ).selectExpr(
+        "user_id", "product_id", f"{crowd_score} + owned * (buyers / category_purchases) AS score"
     )
     # Purchases join the candidates without a score, so one aggregation both merges and excludes.
     scores = (
-        from_overall.unionByName(from_favourites)
+        from_overall.unionByName(from_categories)
         .unionByName(bought.select("user_id", "product_id"), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new"))

@@ -16,9 +16,6 @@ from tillhouse.workspace import pin
 # Words are hashed into so many features, which fixes the model's size whatever the vocabulary.
 WORD_FEATURES = 1 << 18
 
-# A word speaks for a category if it raises that category's share by so much, hence for 20 categories at most.
-TELLING_GAIN = 0.05
-
 # A word's votes are weakened as if it had occurred in so many more products without a category.
 RARE_WORD_DAMPING = 3
 
@@ -50,8 +47,8 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
 
     A word votes for a category with the square of how far the category's share of that word's
     products exceeds its share of all products, so everyday words do not favour large categories.
-    A product without a telling word gets the largest one. The model is a table, so neither the
-    vocabulary nor the number of categories has to fit on one machine.
+    Every vote counts, however weak, and a product without any gets the largest category.
+    The model is a table, so neither the vocabulary nor the number of categories has to fit on one machine.
     """
 
     def worded(rows: DataFrame, column: str) -> DataFrame:
@@ -64,9 +61,9 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
         counts.join(counts.groupBy("word").agg(F.sum("here").cast("double").alias("anywhere")), "word")
         .join(sizes, "category_id")
         .withColumn("gain", (F.col("here") - expected) / (F.col("anywhere") + RARE_WORD_DAMPING))
-        .where(F.col("gain") >= TELLING_GAIN)
+        .where("gain > 0")
         # Whole-number votes add up the same in any order, so equal texts always get equal suggestions.
-        .selectExpr("word", "category_id AS candidate", "CAST(1e6 * gain * gain AS bigint) AS vote")
+        .selectExpr("word", "category_id AS candidate", "ceil(1e9 * gain * gain) AS vote")
     )
 
     tallies = worded(products, "product_id").join(model, "word").groupBy("product_id", "candidate")
