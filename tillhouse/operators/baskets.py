@@ -1,21 +1,26 @@
 """Exact counts of items that occur together in baskets.
 
 Listing the pairs of a basket is quadratic in its size, so that is done only for *narrow* baskets,
-whose size has been checked against a small bound. *Wide* baskets count in full all the same, but
-by looking up which of them an item is in.
+whose size has been checked against a bound. *Wide* baskets count in full all the same: each item gets
+a bitmap of those it is in, and items share as many of them as their bitmaps share bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bitmaps import Memberships
 from tillhouse.operators.keys import top_per_key, union_all
-from tillhouse.workspace import pin
+from tillhouse.workspace import pin, release
 
-NARROW_SIZE = 64
+NARROW_SIZES = (64, 128, 256, 512, 1024)
+
+# Listing and shuffling a pair costs about as much as comparing so many words of two bitmaps.
+_LISTING_COST = 50
 
 
 @dataclass(frozen=True)
@@ -26,24 +31,31 @@ class Baskets:
     supports: DataFrame
     count: int
     wide_ids: DataFrame | None
-    widest_id: int | None
 
     @classmethod
-    def of(cls, lines: DataFrame, basket: str, item: str, narrow_size: int = NARROW_SIZE) -> Baskets:
-        """Form baskets from lines, ignoring null ids and repeats."""
+    def of(cls, lines: DataFrame, basket: str, item: str, narrow_size: int | None = None) -> Baskets:
+        """Form baskets from lines, ignoring null ids and repeats. ``narrow_size`` affects only the cost."""
         items = pin(lines.select(basket, item).toDF("basket", "item").dropna().distinct())
         supports = pin(items.groupBy("item").agg(F.count("*").alias("support")))
         sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-        count, greatest_size, widest_id = sizes.selectExpr("count(*)", "max(size)", "max_by(basket, size)").first()
-        if not count or greatest_size <= narrow_size:
-            return cls(items, supports, count, None, None)
-        return cls(items, supports, count, pin(sizes.where(f"size > {narrow_size}").select("basket")), widest_id)
+        figures = ("max(size) AS size", "count(*) AS baskets", "sum(size) AS lines", "sum(pow(size, 2)) AS pairs")
+        # One row per power of two.
+        classes = sizes.groupBy(F.ceil(F.log2("size"))).agg(*map(F.expr, figures)).collect()
+        if narrow_size is None:
+            item_count = supports.count()
+            narrow_size = min(NARROW_SIZES, key=lambda size: _cost(classes, size, item_count))
+        has_wide = any(row.size > narrow_size for row in classes)
+        wide_ids = pin(sizes.where(f"size > {narrow_size}").select("basket")) if has_wide else None
+        return cls(items, supports, sum(row.baskets for row in classes), wide_ids)
 
     def top_partners(self, partners: int, at_least: int = 2) -> DataFrame:
         """Per ``item`` the ``other`` items it is most often ``together`` with, by ``place``; lower ids win ties."""
         narrow, wide = self._split(at_least)
-        pairs = self._pair_counts(narrow, wide, at_least, partners)
-        return top_per_key(pairs, ["item"], [F.desc("together"), "other"], partners)
+        counts = _pair_counts(narrow).selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
+        if wide:
+            # An item that never met this one in a narrow basket can only place if it does so by wide baskets alone.
+            counts = _merged(_with_wide_baskets(counts, wide), wide.closest(partners, at_least))
+        return top_per_key(counts.where(f"together >= {at_least}"), ["item"], [F.desc("together"), "other"], partners)
 
     def frequent_sets(self, at_least: int) -> DataFrame:
         """Every sorted list of two or more ``members`` that are ``together`` in ``at_least`` so many baskets.
@@ -53,83 +65,57 @@ class Baskets:
         """
         narrow, wide = self._split(at_least)
         narrow = pin(narrow.groupBy("rest").agg(F.sum("copies").alias("copies")))
-        pairs = pin(self._pair_counts(narrow, wide, at_least).where("item < other"))
+        pairs = _pair_counts(narrow)
+        if wide:
+            pairs = _merged(_with_wide_baskets(pairs, wide), wide.pairs(at_least))
+        pairs = pin(pairs.where(f"together >= {at_least}"))
         found = [pairs.selectExpr("array(item, other) AS members", "together")]
-        in_narrow = _narrow_pairs(narrow).selectExpr("array(item, other) AS members", "rest", "copies")
-        in_wide = None
-        if wide is not None:
-            in_wide = _grow_in_wide(wide.selectExpr("basket", "array(item) AS members"), pairs, wide)
+        occurrences = _narrow_pairs(narrow).selectExpr("array(item, other) AS members", "rest", "copies")
         while not found[-1].isEmpty():
-            frequent = found[-1].select("members")
-            in_narrow = _grow_in_narrow(pin(in_narrow.where("size(rest) > 0").join(frequent, "members", "left_semi")))
-            occurrences = in_narrow.select("members", "copies")
-            if wide is not None:
-                in_wide = _grow_in_wide(pin(in_wide.join(frequent, "members", "left_semi")), pairs, wide)
-                occurrences = occurrences.unionByName(in_wide.selectExpr("members", "1 AS copies"))
+            earlier, narrow = narrow, pin(occurrences.where("size(rest) > 0").join(found[-1], "members", "left_semi"))
+            release(earlier)
+            occurrences = _grow_in_narrow(narrow)
             counts = occurrences.groupBy("members").agg(F.sum("copies").alias("together"))
+            if wide:
+                raised = wide.of_sets(counts, len(found) + 2).selectExpr("members", "together + shared AS together")
+                counts = _merged(raised, wide.extensions(found[-1], len(found) + 1, pairs, at_least))
             found.append(pin(counts.where(f"together >= {at_least}")))
         return union_all(found)
 
-    def _split(self, at_least: int) -> tuple[DataFrame, DataFrame | None]:
-        """Narrow baskets as sorted lists and wide ones as rows, without the items too rare to matter."""
+    def _split(self, at_least: int) -> tuple[DataFrame, Memberships | None]:
+        """Narrow baskets as sorted lists and wide ones as bitmaps, without the items too rare to matter."""
         if at_least < 2:
             raise ValueError("Items must be together at least twice to be counted")
         items = self.items.join(self.supports.where(f"support >= {at_least}").select("item"), "item", "left_semi")
         wide = None
         if self.wide_ids is not None:
-            wide = pin(items.join(self.wide_ids, "basket", "left_semi"))
+            wide = Memberships(items, self.wide_ids)
             items = pin(items.join(self.wide_ids, "basket", "left_anti"))
         lists = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
         return lists.where("size(rest) > 1").selectExpr("rest", "1 AS copies"), wide
 
-    def _pair_counts(
-        self, narrow: DataFrame, wide: DataFrame | None, at_least: int, partners: int | None = None
-    ) -> DataFrame:
-        """Counts of ``item`` with ``other``, in both directions.
 
-        Given ``partners``, pairs that provably cannot be among an item's best so many may be missing.
-        """
-        counts = _narrow_pairs(narrow).groupBy("item", "other").agg(F.sum("copies").alias("together"))
-        counts = counts.selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
-        if wide is not None:
-            counts = self._add_wide_baskets(counts, wide, at_least, partners)
-        return counts.where(f"together >= {at_least}")
-
-    def _add_wide_baskets(self, counts: DataFrame, wide: DataFrame, at_least: int, partners: int | None) -> DataFrame:
-        """Add what wide baskets contribute, without pairing up their items.
-
-        Items that lie in exactly the same wide baskets are of one *kind*, told by a 128-bit digest
-        of those baskets, and counting is done between kinds. The widest basket is not even searched
-        for pairs of kinds: a pair needs two baskets to count, so it shows up in another one.
-        """
-        digest = "bit_xor(xxhash64(basket)) AS low, bit_xor(xxhash64(1, basket)) AS high"
-        kind = F.expr(f"struct({digest}, max(basket = {self.widest_id}L) AS in_widest) AS kind")
-        kinds = pin(wide.groupBy("item").agg(kind))
-        others = kinds.toDF("other", "other_kind")
-        present = pin(
-            wide.where(f"basket != {self.widest_id}L").join(kinds, "item").select("basket", "kind").distinct()
-        )
-        meetings = present.join(present.toDF("basket", "other_kind"), "basket")
-        shared = pin(meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("shared")))
-        in_wide = "coalesce(shared, 0) + IF(kind.in_widest AND other_kind.in_widest, 1, 0)"
-
-        raised = (
-            counts.join(kinds, "item", "left")
-            .join(others, "other", "left")
-            .join(shared, ["kind", "other_kind"], "left")
-            .selectExpr("item", "other", f"together + {in_wide} AS together")
-        )
-        # Within a kind, items that never met in a narrow basket tie, and ties go to the lowest ids.
-        contenders = others if partners is None else top_per_key(others, ["other_kind"], ["other"], partners + 1)
-        only_in_wide = (
-            shared.selectExpr("kind", "other_kind", f"{in_wide} AS together")
-            .where(f"together >= {at_least}")
-            .join(contenders, "other_kind")
-            .join(kinds, "kind")
-            .where("item != other")
-            .select("item", "other", "together")
-        )
-        return raised.unionByName(only_in_wide).groupBy("item", "other").agg(F.max("together").alias("together"))
+def _cost(classes: Sequence[Row], narrow_size: int, item_count: int) -> float:
+    """Roughly the work of listing pairs in the baskets up to a size, and comparing bitmaps for the others."""
+    wide = [row for row in classes if row.size > narrow_size]
+    bits = sum(row.baskets for row in wide)
+    bitmaps = min(item_count, sum(row.lines for row in wide), 2 ** min(bits, 63))
+    return _LISTING_COST * sum(row.pairs for row in classes if row.size <= narrow_size) + bitmaps**2 * -(-bits // 64)
+
+
+def _pair_counts(narrow: DataFrame) -> DataFrame:
+    return _narrow_pairs(narrow).groupBy("item", "other").agg(F.sum("copies").alias("together"))
+
+
+def _with_wide_baskets(counts: DataFrame, wide: Memberships) -> DataFrame:
+    pairs = counts.withColumn("members", F.array("item", "other"))
+    return wide.of_sets(pairs, 2).selectExpr("item", "other", "together + shared AS together")
+
+
+def _merged(full_counts: DataFrame, wide_counts: DataFrame) -> DataFrame:
+    """Add the sets that occur in wide baskets only. For all others the full count is the greater one."""
+    keys = full_counts.drop("together").columns
+    return full_counts.unionByName(wide_counts).groupBy(keys).agg(F.max("together").cast("long").alias("together"))
 
 
 def _take_next(rows: DataFrame, name: str) -> DataFrame:
@@ -145,10 +131,3 @@ def _narrow_pairs(narrow: DataFrame) -> DataFrame:
 def _grow_in_narrow(occurrences: DataFrame) -> DataFrame:
     """Extend each occurrence of a set by every later item of its basket."""
     return _take_next(occurrences, "other").selectExpr("array_append(members, other) AS members", "rest", "copies")
-
-
-def _grow_in_wide(occurrences: DataFrame, pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """Extend each occurrence of a set by those frequent partners of its last item that its basket holds."""
-    tried = occurrences.withColumn("item", F.element_at("members", -1)).join(pairs, "item")
-    held = tried.join(wide.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
-    return held.selectExpr("basket", "array_append(members, other) AS members")

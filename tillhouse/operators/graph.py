@@ -1,4 +1,4 @@
-"""Connected components and ancestor tables, each in a logarithmic number of passes."""
+"""Connected components, and folds and sums along parent links, each in a logarithmic number of passes."""
 
 from __future__ import annotations
 
@@ -49,19 +49,59 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("has_lower AND degree > 1").isEmpty()
 
 
-def ancestors(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """Every ``node`` with each stored ``ancestor`` it reaches, itself included, and the ``steps`` it takes.
+def fold_upwards(links: DataFrame, combine: str, at_least: int = 1) -> DataFrame:
+    """Fold each node's ``value`` with those of all its ancestors, keeping one row per node throughout.
 
-    The distance covered doubles with each pass. An ancestor is listed once, by its shortest way,
-    so a loop of parents ends the search like any other branch.
+    ``links`` has ``node``, ``parent`` and ``value``; a parent is null or another row's node. ``combine`` is
+    associative SQL over a ``value`` and the one ``above`` it. Every pass lets each node skip to its parent's
+    parent. Where the way up never ends, ``parent`` stays non-null: it is then ``at_least`` so many steps
+    up, and the value covers the nodes before it.
     """
-    selves = nodes.selectExpr(f"{id_column} AS node", f"{id_column} AS ancestor", "0 AS steps")
-    parents = nodes.selectExpr(f"{id_column} AS node", f"{parent_column} AS ancestor", "1 AS steps")
-    stored_parents = parents.where("node != ancestor").join(selves.select("ancestor"), "ancestor", "left_semi")
-    reached, reach = pin(selves.unionByName(stored_parents)), 1
-    while not (farthest := reached.where(f"steps = {reach}")).isEmpty():
-        onward = reached.where("steps > 0").selectExpr("node AS via", "ancestor", f"steps + {reach} AS steps")
-        extended = farthest.selectExpr("node", "ancestor AS via").join(onward, "via").drop("via")
-        reached = pin(reached.unionByName(extended).groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
-        reach *= 2
-    return reached
+    links = pin(links.select("node", "parent", "value"))
+    reach, earlier_count = 1, None
+    # A pass that ends no way up shows that all the remaining ones are endless.
+    while (count := links.where("parent IS NOT NULL").count()) and (count != earlier_count or reach < at_least):
+        skipped = links.join(links.toDF("parent", "onward", "above"), "parent").selectExpr("node", "onward", combine)
+        earlier, links = links, pin(links.where("parent IS NULL").union(skipped))
+        release(earlier)
+        reach, earlier_count = 2 * reach, count
+    return links
+
+
+def loop_members(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is its own ancestor, with the lowest node of its ``loop``."""
+    endless = fold_upwards(links.withColumn("value", F.lit(0)), "value").where("parent IS NOT NULL")
+    trapped = links.join(endless, "node", "left_semi").withColumn("value", F.col("node"))
+    # After as many steps as there are nodes, every way has entered its loop, and a member's has been all round it.
+    ends = fold_upwards(trapped, "least(value, above)", at_least=endless.count())
+    return ends.join(
+        ends.selectExpr("parent AS node").distinct(), "node", "left_semi"
+    ).selectExpr("node", "value AS loop")
+
+
+def branch_sums(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Per ``node``, the sum of each other column of ``amounts`` over that node and all nodes below it.
+
+    Each counts once, also in a loop. Nodes with no amounts in their branch are left out. A loop is first
+    shrunk to its lowest node. Then the sums cover twice as many levels with each pass.
+    """
+    members = pin(loop_members(links))
+
+    def shrunk(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(
+            members.toDF(column, "loop"), column, "left"
+        ).withColumn(column, F.coalesce("loop", column)).drop("loop")
+
+    columns = [column for column in amounts.columns if column != "node"]
+    totals = [F.sum(column).alias(column) for column in columns]
+    jumps = pin(
+        shrunk(links.where("parent IS NOT NULL").join(members, "node", "left_anti"), "parent").select("node", "parent")
+    )
+    sums = pin(shrunk(amounts, "node").groupBy("node").agg(*totals))
+    while not jumps.isEmpty():
+        earlier = sums, jumps
+        sums = pin(sums.union(sums.join(jumps, "node").select("parent", *columns)).groupBy("node").agg(*totals))
+        jumps = pin(jumps.join(jumps.toDF("parent", "onward"), "parent").selectExpr("node", "onward AS parent"))
+        release(*earlier)
+    other_members = members.where("node != loop").join(sums.withColumnRenamed("node", "loop"), "loop")
+    return sums.unionByName(other_members.drop("loop"))

@@ -11,11 +11,14 @@ from tillhouse.operators.ordered import running
 def nest_children(parents: DataFrame, children: DataFrame, key: str, element: Column, name: str) -> DataFrame:
     """Add to each parent the list ``name``: the ascending ``element`` of each child with the same ``key``.
 
-    A parent without children gets an empty list. Lists are built before the join, so several of
-    them never multiply one another. The result holds a parent's whole list in one row, which
-    must therefore fit into memory; use :func:`nest_in_pages` where it may not.
+    A parent without children gets an empty list, and no list is built for an unknown parent. Lists are
+    built before the join, so several of them never multiply one another.
+
+    The result holds a parent's whole list in one row, which must therefore fit into memory;
+    use :func:`nest_in_pages` where it may not.
     """
-    lists = children.where(f"{key} IS NOT NULL").groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(name))
+    adopted = children.join(parents.select(key), key, "left_semi")
+    lists = adopted.groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(name))
     return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 

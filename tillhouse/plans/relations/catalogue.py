@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import mean_rating, money_total
-from tillhouse.operators.graph import ancestors
+from tillhouse.functions.numbers import mean_rating, money_total, or_zero
+from tillhouse.operators.graph import branch_sums, fold_upwards
 from tillhouse.operators.keys import flag_matches
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.marts.definitions import review_sums
@@ -26,27 +26,26 @@ def resolve_paths(categories: DataFrame) -> DataFrame:
 
     ``link_state`` is ``rooted``, ``missing_parent`` if the way up leads to an unknown id, or ``loop`` if it never ends.
     """
-    links = flag_matches(categories, "parent_category_id", categories.select("category_id"), "has_parent").selectExpr(
-        "category_id AS ancestor", "name", "parent_category_id IS NULL AS is_root", "has_parent"
+    links = _links(categories)
+    way = "named_struct('top', above.top, 'rooted', above.rooted, 'levels', value.levels + above.levels)"
+    ways = fold_upwards(links.selectExpr("*", "struct(node AS top, is_root AS rooted, 1L AS levels) AS value"), way)
+    rooted = ways.where("value.rooted").selectExpr("node", "value.top AS root_id", "int(value.levels - 1) AS depth")
+    # Names are joined only where there is a path to show.
+    named = links.join(rooted, "node", "left_semi").withColumnRenamed("name", "value")
+    paths = fold_upwards(named, "concat_ws(' > ', above, value)").selectExpr("node", "value AS full_path")
+    state = "CASE WHEN value.rooted THEN 'rooted' WHEN parent IS NULL THEN 'missing_parent' ELSE 'loop' END"
+    return ways.join(rooted.join(paths, "node"), "node", "left").selectExpr(
+        "node AS category_id", f"{state} AS link_state", "root_id", "depth", "full_path"
     )
-    ways_up = (
-        ancestors(categories, "category_id", "parent_category_id")
-        .join(links, "ancestor")
-        .groupBy("node")
-        .agg(
-            F.expr("max(IF(is_root, ancestor, NULL)) AS root_id"),
-            F.expr("every(has_parent) AS endless"),
-            F.expr("max(steps) AS depth"),
-            # One element per level of the tree.
-            F.expr("sort_array(collect_list(struct(steps, name)), false) AS downwards"),
-        )
-    )
-    return ways_up.selectExpr(
-        "node AS category_id",
-        "CASE WHEN root_id IS NOT NULL THEN 'rooted' WHEN endless THEN 'loop' ELSE 'missing_parent' END AS link_state",
-        "root_id",
-        "IF(root_id IS NULL, NULL, depth) AS depth",
-        "IF(root_id IS NULL, NULL, array_join(downwards.name, ' > ')) AS full_path",
+
+
+def _links(categories: DataFrame) -> DataFrame:
+    """Each category as a ``node`` whose ``parent`` is null unless it is stored."""
+    return flag_matches(categories, "parent_category_id", categories.select("category_id"), "has_parent").selectExpr(
+        "category_id AS node",
+        "IF(has_parent, parent_category_id, NULL) AS parent",
+        "name",
+        "parent_category_id IS NULL AS is_root",
     )
 
 
@@ -65,11 +64,11 @@ def roll_up(categories: DataFrame, products: DataFrame, lines: DataFrame, review
         .groupBy("node")
         .agg(*sums)
     )
-    return (
-        ancestors(categories, "category_id", "parent_category_id")
-        .join(direct, "node", "left")
-        .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(*sums)
-        .withColumn("average_rating", mean_rating("rating_sum", "rating_count"))
-        .select("category_id", "product_count", "revenue", "total_reviews", "average_rating")
+    branches = branch_sums(_links(categories), direct).withColumnRenamed("node", "category_id")
+    return categories.join(branches, "category_id", "left").select(
+        "category_id",
+        or_zero("product_count"),
+        money_total("revenue").alias("revenue"),
+        or_zero("total_reviews"),
+        mean_rating("rating_sum", "rating_count").alias("average_rating"),
     )
