@@ -4,8 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import frame
@@ -13,13 +13,12 @@ from tests.comparing import assert_rows, rows_of
 from tillhouse.functions.draws import Draws
 from tillhouse.model import ID, Table
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.graph import ancestors, connected_components
+from tillhouse.operators.graph import branch_sums, connected_components, fold_upwards
 from tillhouse.operators.keys import extra_copies, top_per_key
 from tillhouse.operators.nesting import nest_in_pages
-from tillhouse.operators.ordered import asof_join, exact_quantiles, number_as_read, number_rows, running
+from tillhouse.operators.ordered import asof_join, exact_quantiles, number_rows, running
 from tillhouse.operators.sampling import draw_parent_keys
 from tillhouse.operators.skew import salted_join
-from tillhouse.plans.transfer.databases import embedded_database
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,24 +47,6 @@ def test_rows_are_numbered_without_gaps_however_they_are_split(spark):
     assert number_rows(rows.where("false"), ["id"], "number").count() == 0
 
 
-def test_a_scan_is_numbered_densely_without_a_shuffle(spark, capsys):
-    scan = spark.range(0, 90, 1, 9).where("id < 20 OR id % 7 = 0 AND id > 50").union(spark.range(100, 103))
-    numbered = number_as_read(scan, "number", start=2**63 - 100)
-    assert_rows(numbered, [(*row, 2**63 - 100 + place) for place, row in enumerate(sorted(rows_of(scan)))])
-    numbered.explain()
-    plan = capsys.readouterr().out
-    assert "Exchange" not in plan and "from_json" not in plan
-
-
-def test_numbering_fails_if_a_live_table_grows_meanwhile(spark):
-    database = embedded_database(spark)
-    database.append(PAIRS, frame(spark, PAIRS, [(1, 1)]))
-    numbered = number_as_read(database.read(PAIRS), "number")
-    database.append(PAIRS, frame(spark, PAIRS, [(2, 2)]))
-    with pytest.raises(PySparkException, match="while they were being numbered"):
-        numbered.collect()
-
-
 def test_running_figures_cross_block_boundaries(spark):
     totals, latest, expected = Counter(), {}, []
     for row_id, key, value in facts():
@@ -150,15 +131,24 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_rows(connected_components(frame(spark, PAIRS, edges * 2)), expected)
 
 
-def test_ancestors_of_deep_chains_loops_and_broken_branches(spark):
-    parents = {0: None, **{n: n - 1 for n in range(1, 34)}, 40: 41, 41: 42, 42: 40, 43: 42, 50: 50, 60: 99, 61: 60}
-    expected = []
-    for node in parents:
-        way_up = [node]
-        while parents[way_up[-1]] in parents and parents[way_up[-1]] not in way_up:
-            way_up.append(parents[way_up[-1]])
-        expected += [(node, ancestor, steps) for steps, ancestor in enumerate(way_up)]
-    assert_rows(ancestors(frame(spark, PAIRS, parents.items()), "one", "other"), expected)
+def test_folds_and_sums_over_deep_chains_and_loops(spark):
+    parents = {0: None, **{n: n - 1 for n in range(1, 19)}, 40: 41, 41: 42, 42: 40, 39: 42, 38: 39, 50: 50, 60: None}
+    ways_up = {node: [node] for node in parents}
+    for way in ways_up.values():
+        while parents[way[-1]] not in (None, *way):
+            way.append(parents[way[-1]])
+    links = frame(spark, PAIRS, parents.items()).toDF("node", "parent")
+
+    folded = fold_upwards(links.withColumn("value", F.array("node")), "concat(value, above)").where("parent IS NULL")
+    assert_rows(folded, [(node, None, way) for node, way in ways_up.items() if parents[way[-1]] is None])
+    expected = [(node, sum(below for below, way in ways_up.items() if node in way)) for node in parents]
+    assert_rows(branch_sums(links, links.selectExpr("node", "node AS amount")), expected)
+
+
+def test_a_loop_of_a_hundred_thousand_nodes(spark):
+    links = spark.range(100_000).selectExpr("id AS node", "(id + 1) % 100000 AS parent")
+    sums = branch_sums(links, links.selectExpr("node", "1 AS amount"))
+    assert_rows(sums.groupBy("amount").count(), [(100_000, 100_000)])
 
 
 @pytest.mark.parametrize("narrow_size", [0, 4, 100])
@@ -189,6 +179,18 @@ def test_basket_counts_are_exact_whichever_baskets_are_wide(spark, narrow_size):
     assert not frequent.where("size(members) > 2").isEmpty()
 
 
+def test_partners_in_a_few_huge_baskets(spark):
+    held = np.random.default_rng(0).random((20, 4000)) < 0.5
+    together = (held.T.astype("f4") @ held.astype("f4")).astype("i1") * ~np.eye(4000, dtype=bool)
+    expected = [
+        (item, other, int(together[item, other]), place)
+        for item, others in enumerate(np.argsort(-together, kind="stable")[:, :5].tolist())
+        for place, other in enumerate(others, start=1)
+        if together[item, other] >= 2
+    ]
+    assert_rows(Baskets.of(frame(spark, PAIRS, np.argwhere(held).tolist()), "one", "other").top_partners(5), expected)
+
+
 def test_every_subset_of_a_much_repeated_basket_is_counted(spark):
     baskets = Baskets.of(spark.range(50_000).selectExpr("id DIV 5 AS basket", "id % 5 AS item"), "basket", "item")
     expected = [(members, 10_000) for size in range(2, 6) for members in combinations(range(5), size)]

@@ -27,42 +27,23 @@ def place_in_partition(increasing_id: Column) -> Column:
     return increasing_id.bitwiseAND(_PLACE_MASK)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Treat each partition as a block, adding its ``block_no`` and a rising ``sort_no``."""
-    return rows.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no")
-
-
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into blocks. Their boundaries come from a sample, so they are pinned to be the same for every reader."""
-    return pin(_in_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
-
-
-def _block_sizes(blocks: DataFrame) -> list[int]:
-    # At most one row per partition.
-    sizes = dict(blocks.groupBy("block_no").count().collect())
-    return [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
-
+    """Sort into blocks, adding each row's ``block_no`` and a rising ``sort_no``.
 
-def _numbered(blocks: DataFrame, name: str, start: int) -> DataFrame:
-    firsts = F.from_json(F.lit(json.dumps([*accumulate(_block_sizes(blocks), initial=start)])), "array<bigint>")
-    number = F.get(firsts, "block_no") + place_in_partition(F.col("sort_no"))
-    as_counted = number < F.get(firsts, F.col("block_no") + 1)
-    checked = F.when(as_counted, number).otherwise(F.raise_error("Rows were added while they were being numbered"))
-    return blocks.withColumn(name, checked).drop("block_no", "sort_no")
+    The boundaries come from a sample, so the blocks are pinned to be the same for every reader.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return pin(ordered.selectExpr("*", "spark_partition_id() AS block_no", "monotonically_increasing_id() AS sort_no"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, which counts all rows in ``order`` from ``start`` without gaps."""
-    return _numbered(_sorted_blocks(rows, order), name, start)
-
-
-def number_as_read(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Count the rows of a table scan from ``start`` in the order they are read, without shuffling or copying them.
-
-    The scan runs twice, first only to count. If a live table grows in between, the job fails rather
-    than give a number twice.
-    """
-    return _numbered(_in_blocks(scan), name, start)
+    blocks = _sorted_blocks(rows, order)
+    # At most one row per partition.
+    sizes = dict(blocks.groupBy("block_no").count().collect())
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    first = F.get(F.from_json(F.lit(json.dumps([*firsts])), "array<bigint>"), "block_no")
+    return blocks.withColumn(name, first + place_in_partition(F.col("sort_no"))).drop("block_no", "sort_no")
 
 
 def running(
@@ -79,7 +60,7 @@ def running(
     """
     totals, previous = totals or {}, previous or {}
     blocks = _sorted_blocks(rows, [*keys, *order])
-    block_count = len(_block_sizes(blocks))
+    block_count = (blocks.agg(F.max("block_no")).first()[0] or 0) + 1
     in_block = Window.partitionBy("block_no", *keys).orderBy("sort_no")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +92,11 @@ def _carried_over(
     blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, str], previous: Mapping[str, str]
 ) -> DataFrame:
     """For each block that continues a group, that group's figures over all earlier blocks."""
-    per_block = blocks.groupBy(*keys, "block_no").agg(
+    group = f"struct({', '.join(keys)})"
+    # Only its first and its last group can reach beyond a block, so all others are dropped before any shuffle.
+    ends = blocks.groupBy("block_no").agg(F.expr(f"array(min_by({group}, sort_no), max_by({group}, sort_no)) AS ends"))
+    at_ends = blocks.join(F.broadcast(ends), "block_no").where(f"array_contains(ends, {group})")
+    per_block = at_ends.groupBy(*keys, "block_no").agg(
         *(_total(value).alias(name) for name, value in totals.items()),
         *(F.expr(f"max_by({value}, nvl2({value}, sort_no, NULL)) AS {name}") for name, value in previous.items()),
     )
