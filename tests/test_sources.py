@@ -1,6 +1,7 @@
 """Stores, the upsert table, topics and the shared folder."""
 
 import json
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,10 +16,12 @@ from tests.comparing import assert_rows, rows_of
 from tests.failing import Outage
 from tillhouse import workspace
 from tillhouse.model import AUDIT_LOG, ID, ORDERS, TOPIC_MESSAGES, USERS, Table
+from tillhouse.plans.changes.log import read_pending
 from tillhouse.plans.transfer.databases import embedded_database, query_pending_changes
 from tillhouse.plans.transfer.publishing import publish_tables
 from tillhouse.plans.transfer.queries import publish_topics
 from tillhouse.session import defaulting_to
+from tillhouse.sources import key_ranges
 from tillhouse.sources.database import JdbcStore
 from tillhouse.sources.stores import LayeredStore, ParquetStore
 from tillhouse.sources.topics import MESSAGE_KEY, Topics, from_kafka_records
@@ -44,6 +47,10 @@ def test_stores_append_by_name_and_overwrite_in_full(spark, new_store, kind):
     store.overwrite(ORDERS, frame(spark, ORDERS, [second]))
     assert_rows(store.read(ORDERS), [second])
 
+    with pytest.raises(PySparkException, match="outage"):
+        store.overwrite(ORDERS, store.read(ORDERS).withColumn("status", F.expr("raise_error('outage' || order_id)")))
+    assert_rows(store.read(ORDERS), [second])
+
 
 def test_database_scans_are_balanced_despite_gaps_between_ids(spark):
     database = JdbcStore(spark, embedded_database(spark).url, "org.apache.derby.jdbc.EmbeddedDriver", rows_per_task=60)
@@ -54,6 +61,23 @@ def test_database_scans_are_balanced_despite_gaps_between_ids(spark):
     assert scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 61
 
 
+def test_a_read_of_pending_entries_is_balanced_over_those_alone(spark):
+    database = embedded_database(spark, schema="shop", max_connections=4, rows_per_task=10)
+    log = [entry(n, USERS, {}, is_processed=n < 360) for n in range(400)]
+    database.overwrite(AUDIT_LOG, frame(spark, AUDIT_LOG, log))
+    assert_rows(read_pending(database).groupBy(F.spark_partition_id()).count().select("count"), [(10,)] * 4)
+    assert not JdbcStore(spark, database.url).exists(AUDIT_LOG)
+
+
+def test_times_can_be_stored_as_text(spark):
+    database, rows = embedded_database(spark, times_as_text=True), [
+        user(1, registration_date=datetime(2024, 11, 3, 1, 30, 0, 7))
+    ]
+    database.overwrite(USERS, frame(spark, USERS, rows))
+    assert ("registration_date", "string") in database.read_query("SELECT * FROM users").dtypes
+    assert_rows(database.read(USERS), rows)
+
+
 def test_the_database_selects_pending_changes_and_keeps_long_texts(spark):
     database, text = embedded_database(spark), "箱📦" * 40_000
     flags = [False, True, None]
@@ -93,6 +117,18 @@ def test_upserts_deletes_and_replays(spark, tmp_path, compact_every):
     assert_rows(table.plus(frame(spark, SCORES, [(1, 5), (None, 1), (None, 2)]), 4), [(1, 5), (None, 35)])
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), SCORES, rows_per_file=1000)
+    table.seed(spark.range(50_000).selectExpr("nullif(id * 7919 % 50000, 25000) AS key", "1 AS score"))
+    touched = table.read(only=frame(spark, SCORES, [(3, 0), (41_234, 0), (None, 0), (10**9, 0)]))
+    assert_rows(touched, [(3, 1), (41_234, 1), (None, 1)])
+    assert len(touched.inputFiles()) == 2 and len(table.read().inputFiles()) >= 50
+
+    monkeypatch.setattr(key_ranges, "MAX_LISTED_KEYS", 10)
+    stretch = table.read(only=spark.range(30_000, 32_000).toDF("key"))
+    assert stretch.count() == 2000 and len(stretch.inputFiles()) <= 4
+
+
 def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCORES)
     table.seed(frame(spark, SCORES, [(1, 10)]))
@@ -152,6 +188,24 @@ def test_temporary_defaults_respect_and_restore_the_session(spark):
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == (before, None)
 
 
+def test_a_default_stays_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with defaulting_to(spark, {key: "5"}):
+            later.enter_context(defaulting_to(spark, {key: "5"}))
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+
+
+def test_only_the_outcome_of_a_computation_stays_pinned(spark):
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.iterdir())
+    outcome = workspace.pin_outcome(lambda: workspace.pin(workspace.pin(spark.range(3))))
+    assert len(set(shared.iterdir()) - before) == 1 and outcome.count() == 3
+    workspace.release(outcome)
+    assert set(shared.iterdir()) == before
+
+
 def test_only_the_pins_of_a_block_are_released(spark):
     shared = Path(workspace.shared_folder(spark))
     lasting = workspace.pin(spark.range(3))

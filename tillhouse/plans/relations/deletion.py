@@ -40,12 +40,11 @@ def delete_cascading(store: Store, requests: DataFrame, target: Store) -> DataFr
         found = run_together(store.spark, partial(_find_removed, store, requests, dict(removed)), level)
         removed.update({table.name: rows for table, rows in zip(level, found)})
 
-    def write_remaining(table: Table) -> None:
+    def remaining(table: Table) -> DataFrame:
         rows, gone = store.read(table), removed[table.name].select(table.id)
-        remaining = detach_children(rows, gone) if table is CATEGORIES else rows.join(gone, table.id, "left_anti")
-        target.overwrite(table, remaining)
+        return detach_children(rows, gone) if table is CATEGORIES else rows.join(gone, table.id, "left_anti")
 
-    run_together(store.spark, write_remaining, SHOP_TABLES)
+    target.overwrite_all(SHOP_TABLES, remaining)
     return union_all(
         removed[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", "requested")
         for table in SHOP_TABLES

@@ -13,13 +13,18 @@ URL_SETTING = "spark.tillhouse.jdbc.url"
 DRIVER_SETTING = "spark.tillhouse.jdbc.driver"
 
 
-def open_database(spark: SparkSession, url: str | None = None, driver: str | None = None) -> JdbcStore:
-    """The database at ``url``, else the one named by ``spark.tillhouse.jdbc.url``, else a new embedded one."""
+def open_database(spark: SparkSession, url: str | None = None, driver: str | None = None, **connection) -> JdbcStore:
+    """The database at ``url``, else the one named by ``spark.tillhouse.jdbc.url``, else a new embedded one.
+
+    ``connection`` holds further arguments of :class:`JdbcStore`, such as ``schema`` and ``properties``.
+    """
     url = url or spark.conf.get(URL_SETTING, None)
-    return JdbcStore(spark, url, driver or spark.conf.get(DRIVER_SETTING, None)) if url else embedded_database(spark)
+    if not url:
+        return embedded_database(spark, **connection)
+    return JdbcStore(spark, url, driver or spark.conf.get(DRIVER_SETTING, None), **connection)
 
 
-def embedded_database(spark: SparkSession) -> JdbcStore:
+def embedded_database(spark: SparkSession, **connection) -> JdbcStore:
     """A new, empty database in the Derby engine that ships with Spark, for trying jobs out.
 
     It lives inside this process and opens no port, so only the tasks of a local session can reach it.
@@ -29,11 +34,11 @@ def embedded_database(spark: SparkSession) -> JdbcStore:
     folder = TemporaryFolder(spark, shared_folder(spark)).local_path()
     # Derby would otherwise put its log into the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return JdbcStore(spark, f"jdbc:derby:{folder}/shop;create=true")
+    return JdbcStore(spark, f"jdbc:derby:{folder}/shop;create=true", **connection)
 
 
 def query_pending_changes(database: JdbcStore, log: Table = AUDIT_LOG) -> DataFrame:
     """The pending entries of a database's log. The database filters and projects, so nothing else leaves it."""
     columns = ", ".join(map(database.quote, ["change_id", "table_name", "operation", "old_data", "new_data"]))
-    query = f"SELECT {columns} FROM {log.name} WHERE {database.quote('is_processed')} = FALSE"
+    query = f"SELECT {columns} FROM {database.name_of(log)} WHERE {database.quote('is_processed')} = FALSE"
     return database.read_query(query, split_by="change_id")

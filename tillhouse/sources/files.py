@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,17 +36,36 @@ def committed(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])
 
 
-def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
+def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Write ``rows`` to a new folder, and put that in the place of ``path`` once it is complete.
+
+    A failed write leaves the earlier table as it was. After a successful one it is kept, for going back
+    to, in the folder ``_versions`` beside it.
+    """
+    parent, _, name = path.rpartition("/")
+    version = f"{parent}/_versions/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{version}-new")
+    (file_system, current), (_, new), (_, old) = (_resolve(spark, place) for place in (path, f"{version}-new", version))
+    if file_system.exists(current) and not file_system.rename(current, old):
+        raise OSError(f"Could not set {path} aside; its new contents are in {version}-new")
+    if not file_system.rename(new, current):
+        file_system.rename(old, current)
+        raise OSError(f"Could not move {version}-new to {path}")
+
+
+def write_once(
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], **options: str
+) -> tuple[DataFrame, bool]:
     """Write the computed rows as Parquet, unless an earlier attempt has. Returns the rows and whether one had.
 
     Each attempt gets a folder of its own, ``<path>-<random>``. What a failed attempt left behind
-    is therefore never read and need not be removed.
+    is therefore never read and need not be removed. ``options`` go to Spark's writer.
     """
     if earlier := committed(spark, f"{path}-*"):
         return spark.read.parquet(earlier[0]), True
     rows, attempt = compute(), f"{path}-{uuid.uuid4().hex}"
     # Some clusters switch off the marker by which a committed attempt is recognised.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**options).parquet(attempt)
     return spark.read.schema(rows.schema).parquet(attempt), False
 
 

@@ -6,7 +6,7 @@ A store expects one writing job per table at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +72,11 @@ class Store(ABC):
 
     @abstractmethod
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table in full. ``rows`` must not be computed from the table itself."""
+        """Replace the table in full. If that fails, it keeps its earlier rows."""
+
+    def overwrite_all(self, tables: Sequence[Table], rows: Callable[[Table], DataFrame]) -> None:
+        """Replace several tables, given parents first, at once."""
+        run_together(self.spark, lambda table: self.overwrite(table, rows(table)), tables)
 
     def require_apart_from(self, target: Store) -> None:
         """Refuse a job that would replace the very tables it is reading."""
@@ -112,10 +116,17 @@ class Store(ABC):
 
 
 class ParquetStore(Store):
-    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files.
+
+    ``file_names`` gives the tables that go by other names than usual there.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, file_names: Mapping[Table, str] | None = None) -> None:
+        super().__init__(spark, location)
+        self.file_names = dict(file_names or {})
 
     def path(self, table: Table) -> str:
-        return f"{self.location}/{table.file_name or table.name}.parquet"
+        return f"{self.location}/{self.file_names.get(table) or table.file_name or table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
@@ -133,7 +144,7 @@ class ParquetStore(Store):
         project_columns(rows, table).write.mode("append").parquet(self.path(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        project_columns(rows, table).write.mode("overwrite").parquet(self.path(table))
+        files.replace_table(self.spark, self.path(table), project_columns(rows, table))
 
 
 class LayeredStore(Store):

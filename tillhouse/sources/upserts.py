@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import Field, Table
 from tillhouse.operators.keys import first_per_key, join_null_safe
 from tillhouse.sources.files import committed, write_once
+from tillhouse.sources.key_ranges import files_holding
 from tillhouse.sources.stores import no_rows, project_columns
 from tillhouse.workspace import pin
 
@@ -28,17 +29,27 @@ class UpsertTable:
     nothing. Every ``compact_every`` versions a new snapshot starts a folder ``since-<version>``, which
     keeps reads short. Only the last two such folders are still needed.
 
+    A snapshot is sorted by key into files of at most ``rows_per_file`` rows. Looking up a batch's keys
+    opens only the files whose range holds one, so it costs what the batch touches, not what the table holds.
+
     Versions count from 1 and must be merged in rising order. Null is a key value like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, table: Table, keys: Sequence[str] | None = None, compact_every: int = 50
+        self,
+        spark: SparkSession,
+        root: str,
+        table: Table,
+        keys: Sequence[str] | None = None,
+        compact_every: int = 50,
+        rows_per_file: int = 1_000_000,
     ) -> None:
         self.spark = spark
         self.path = f"{root}/{table.name}"
         self.table = table
         self.keys = list(keys or [table.id])
         self.compact_every = compact_every
+        self.rows_per_file = rows_per_file
         self._layout = Table(table.name, (*table.fields, Field(DELETED, "boolean"), Field("table_version", "bigint")))
 
     def seed(self, rows: DataFrame) -> None:
@@ -92,6 +103,8 @@ class UpsertTable:
     def _resolve(self, before: float, only: DataFrame | None = None) -> DataFrame:
         """The newest row per key, deletions included. Only the changes are ranked, never the snapshot."""
         snapshot, changes = self._parts(before)
+        if snapshot and only is not None and self.keys[0] in only.columns:
+            snapshot = files_holding(self.spark, snapshot[0], only.select(self.keys[0]))
         if not changes:
             return self._scan(snapshot, only)
         changed = self._scan(changes, only)
@@ -132,7 +145,10 @@ class UpsertTable:
         return project_columns(rows.withColumn("table_version", F.lit(version)), self._layout)
 
     def _write(self, rows: DataFrame, kind: str, version: int, since: int) -> None:
-        write_once(self.spark, self._part_path(kind, version, since), lambda: self._in_layout(rows, version))
+        rows, options = self._in_layout(rows, version), {}
+        if kind == _SNAPSHOT:
+            rows, options = rows.orderBy(self.keys), {"maxRecordsPerFile": str(self.rows_per_file)}
+        write_once(self.spark, self._part_path(kind, version, since), lambda: rows, **options)
 
 
 def _version_of(path: str) -> int:

@@ -56,20 +56,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def pin(rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder, read by ``spark`` if given.
 
     This cuts the lineage and fixes the contents. Later steps read only the columns they need,
     and Spark knows the true size when it decides whether to broadcast. The table is dropped
     when the enclosing :func:`releasing_pins` block or else the application ends.
+
+    ``split_by`` names a column of few values, each of which gets its own files and can be read alone.
     """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scoped_pins.get()) is not None:
         scope.append(folder)
     with defaulting_to(rows.sparkSession, COMPILABLE_CODE):
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.parquet(folder.path, "append", split_by)
     pinned = spark.read.schema(rows.schema).parquet(folder.path)
+    if split_by:
+        pinned = pinned.select(rows.columns)
     _pin_folders[pinned] = folder
     return pinned
 
