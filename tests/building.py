@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import model
 from tillhouse.model import Table
 
+REPLICAS = {
+    table: replace(table, file_name=f"replica_{table.name}") for table in (model.USERS, model.PRODUCTS, model.ORDERS)
+}
+
 INPUT_TABLES = (
     *model.SHOP_TABLES,
     model.AUDIT_LOG,
@@ -23,6 +28,8 @@ INPUT_TABLES = (
     model.INTAKE_ROWS,
     model.DELETE_REQUESTS,
     model.CATEGORY_GROUPS,
+    model.REFUSALS,
+    *REPLICAS.values(),
 )
 
 NOON = datetime(2024, 12, 20, 12)

@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.building import as_json
+from tests.building import REPLICAS, as_json
 from tillhouse import model
 from tillhouse.model import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS, Field, Table
 
@@ -112,8 +112,23 @@ class OddShop:
                 {"group_no": 2**62, "group_name": "n" * 120, "subcategories": [str(n) for n in range(40)]},
                 {"group_no": 4, "group_name": "None", "subcategories": None},
             ],
+            model.REFUSALS: [
+                {**row, "reject_id": -number, "msg_offset": row["msg_offset"] // 2, "rejected_at": row["received_at"]}
+                for number, row in enumerate(self._messages(300))
+            ],
+            **{replica: self._drifted(table) for table, replica in REPLICAS.items()},
         }
 
+    def _drifted(self, table: Table) -> list[dict]:
+        """A replica that lacks some rows, has others of its own, and differs in single values or whole rows."""
+        rows = [dict(row) for row in self.stored[table][2:]]
+        for row in rows:
+            if table.status and row[table.status] and self.random.random() < 0.9:
+                row[table.status] = row[table.status].lower()
+            for field in self.random.sample(table.value_fields, self.random.choice([0, 0, 0, 1, 3])):
+                row[field.name] = self._value(field)
+        return rows + [self._row(table, key) for key in (-(2**62), 70_000)]
+
     def _key(self, table_name: str, new: float = 0.1) -> int:
         """The hot id, another stored one, or with probability ``new`` one that is not stored."""
         chance = self.random.random()

@@ -1,6 +1,7 @@
 """Change capture, replication and the marts on top of them."""
 
 import json
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,19 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import add_file, category, entry, frame, line, order, product, review, user
+from tests.building import NOON, add_file, category, entry, frame, line, order, product, review, user
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.failing import FailingStore, Outage
 from tillhouse.model import AUDIT_LOG, CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS
 from tillhouse.plans.changes import log, queries, sql
-from tillhouse.plans.changes.capture import diff_snapshots
+from tillhouse.plans.changes.archiving import LOG_ARCHIVE, archive_entries
+from tillhouse.plans.changes.capture import ARCHIVED_UP_TO, capture_tables, diff_snapshots, last_change_id
 from tillhouse.plans.changes.comparison import drift
 from tillhouse.plans.changes.merging import apply_changes
 from tillhouse.plans.changes.replication import bootstrap, conform_to_replica, replicate
 from tillhouse.plans.marts import refresh
 from tillhouse.plans.marts.queries import mart_products_rating
 from tillhouse.plans.transfer.databases import embedded_database
-from tillhouse.sources.stores import ParquetStore
+from tillhouse.sources.stores import LayeredStore, ParquetStore
 
 SHOP = {
     USERS: [user(1), user(2, loyalty_status="Silver"), user(3, first_name="Cy", loyalty_status=None), user(4)],
@@ -92,6 +94,54 @@ def test_capture_then_replication_reproduces_the_source(spark, odd_dir, new_stor
     assert replicate(source, replica).batch.isEmpty()
 
 
+def test_capture_survives_a_change_of_parallelism(spark, odd_dir, new_store, configured):
+    class Resizing(LayeredStore):
+        def append(self, table, rows):
+            configured({"spark.sql.files.maxPartitionBytes": "1k"})
+            super().append(table, rows)
+
+    shop = Resizing(ParquetStore(spark, odd_dir), new_store("log"))
+    capture_tables(shop, NOON)
+    assert shop.read(AUDIT_LOG).select("change_id").distinct().count() == sum(
+        shop.read(table).count() for table in SHOP_TABLES
+    )
+
+
+def test_archiving_loses_and_repeats_nothing_after_a_failure(new_store):
+    cutoff = datetime(2024, 12, 21)
+    staying = [entry(1, USERS, user(1)), entry(2, USERS, user(2), is_processed=None)]
+    staying += [
+        entry(3 + n, USERS, user(3), is_processed=True, operation_time=time) for n, time in enumerate([cutoff, None])
+    ]
+    source = new_store(
+        "source", {AUDIT_LOG: [*staying, entry(8, USERS, user(8)), entry(9, USERS, {}, is_processed=True)]}
+    )
+    log.acknowledge(source, source.read(AUDIT_LOG).where("log_id = 8"))
+    before, archive = rows_of(log.read_log(source)), new_store("archive")
+    with pytest.raises(Outage):
+        archive_entries(FailingStore(source, ARCHIVED_UP_TO), archive, cutoff)
+    for _ in range(2):
+        archive_entries(source, archive, cutoff)
+    assert_rows(archive.read(LOG_ARCHIVE), [row for row in before if row[0] >= 8])
+    assert_rows(source.read(AUDIT_LOG), [row for row in before if row[0] < 8])
+    assert (pending_ids(source), last_change_id(source)) == ([1], 9)
+
+
+def test_filters_and_column_choices_reach_the_scans(spark, small_dir, capsys):
+    def scans(rows) -> list[tuple[str, str]]:
+        rows.explain("formatted")
+        return re.findall(r"(?:PushedFilters: \[(.*)\]\n)?ReadSchema: struct<(.*)>", capsys.readouterr().out)
+
+    store = ParquetStore(spark, small_dir)
+    [(filters, columns)] = scans(log.read_pending(store).select("change_id"))
+    assert "EqualTo(is_processed,false)" in filters and columns == "change_id:bigint,is_processed:boolean"
+    for mart in refresh.CYCLE_MARTS:
+        found = scans(mart.compute(*map(store.read, mart.inputs)))
+        assert len(found) == len(mart.inputs)
+        for filters, columns in found:
+            assert "IsNotNull" in filters and not re.search("email|phone|description|review_text|timestamp", columns)
+
+
 def test_nothing_is_written_if_nothing_is_pending(new_store):
     source = new_store(
         "source", {AUDIT_LOG: [entry(n, USERS, user(n), is_processed=flag) for n, flag in enumerate([True, None])]}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.model import SHOP_TABLES, Table
@@ -13,7 +15,7 @@ from tillhouse.sources.stores import Store
 from tillhouse.workspace import pin, run_together
 
 
-def drift(source: Store, replica: Store) -> DataFrame:
+def drift(source: Store, replica: Store, tables: Sequence[Table] = SHOP_TABLES) -> DataFrame:
     """The changes that would make the replica equal to the source, such as the updates that replication skips.
 
     Rows are compared one by one only within those ranges of ids whose checksums disagree.
@@ -29,4 +31,4 @@ def drift(source: Store, replica: Store) -> DataFrame:
         differences = diff_snapshots(before, after, table).withColumnRenamed(table.id, "row_id")
         return differences.selectExpr(f"'{table.name}' AS table_name", "*")
 
-    return union_all(run_together(source.spark, changes, SHOP_TABLES))
+    return union_all(run_together(source.spark, changes, tables))

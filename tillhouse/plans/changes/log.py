@@ -92,8 +92,11 @@ def summarize(batch: DataFrame) -> DataFrame:
 
 def read_pending(store: Store) -> DataFrame:
     """The pending entries that have not been acknowledged. A missing log is an error, not an empty one."""
+    if isinstance(store, JdbcStore):
+        # Pending entries crowd at the end of the log, so the scan is split only after they are selected.
+        return store.read(AUDIT_LOG, where=f"{store.quote('is_processed')} = FALSE")
     entries = pending(store.read(AUDIT_LOG))
-    if isinstance(store, JdbcStore) or not store.exists(ACKNOWLEDGEMENTS):
+    if not store.exists(ACKNOWLEDGEMENTS):
         return entries
     done = store.read(ACKNOWLEDGEMENTS)
     # Checksums show where the open entries begin, so the settled history is not shuffled nor its images read.
@@ -113,8 +116,8 @@ def acknowledge(store: Store, batch: DataFrame) -> None:
     if isinstance(store, JdbcStore):
         store.overwrite(ACKNOWLEDGEMENTS, ids)
         log_id, flag = store.quote("log_id"), store.quote("is_processed")
-        staged = f"SELECT {log_id} FROM {ACKNOWLEDGEMENTS.name}"
-        store.execute(f"UPDATE {AUDIT_LOG.name} SET {flag} = TRUE WHERE {log_id} IN ({staged})")
+        staged = f"SELECT {log_id} FROM {store.name_of(ACKNOWLEDGEMENTS)}"
+        store.execute(f"UPDATE {store.name_of(AUDIT_LOG)} SET {flag} = TRUE WHERE {log_id} IN ({staged})")
     else:
         recent = store.read_or_empty(ACKNOWLEDGEMENTS).where(F.col("log_id") >= ids.agg(F.min("log_id")).scalar())
         store.append(ACKNOWLEDGEMENTS, ids.join(recent, "log_id", "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import timestamp_sql
 from tillhouse.model import AUDIT_LOG, ID, INT, ORDERS, PRODUCTS, SHOP_TABLES, TEXT, TIME, USERS, YEAR_END, Table
 from tillhouse.operators.keys import flag_matches
-from tillhouse.plans.changes import capture, history, log, merging, replication
+from tillhouse.plans.changes import archiving, capture, comparison, history, log, merging, replication
 from tillhouse.sources.stores import LayeredStore, ParquetStore, output_store
 from tillhouse.sources.upserts import UpsertTable
 from tillhouse.workspace import new_folder, pin
@@ -77,6 +77,18 @@ def mark_processed(
     )
 
 
+def archive_change_log(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = datetime(2024, 12, 15)
+) -> DataFrame:
+    """Move old, processed entries from a copy of the log to an archive, and return control totals of both."""
+    data, store = ParquetStore(spark, data_dir), output_store(spark, out, "archived")
+    data.require_apart_from(store)
+    if not store.exists(AUDIT_LOG):
+        store.overwrite(AUDIT_LOG, log.read_log(data))
+    archiving.archive_entries(store, store, cutoff)
+    return archiving.log_totals(store, store)
+
+
 def bootstrap_replica(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Copy the seven tables to a replica, and return control totals read from it."""
     replica = output_store(spark, out, "replica")
@@ -117,6 +129,17 @@ def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reconcile(log.read_log(data), data)
 
 
+def compare_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, products and orders in which the folder's ``replica_*`` tables differ from the shop's."""
+    copies = {table: f"replica_{table.name}" for table in (USERS, PRODUCTS, ORDERS)}
+    return comparison.drift(ParquetStore(spark, data_dir), ParquetStore(spark, data_dir, copies), [*copies]).selectExpr(
+        "table_name",
+        "row_id",
+        "CASE operation WHEN 'INSERT' THEN 'missing' WHEN 'DELETE' THEN 'extra' ELSE 'differs' END AS finding",
+        "changed_columns AS differing_columns",
+    )
+
+
 def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that contradict the previous entry of their row."""
     return merging.broken_chains(ParquetStore(spark, data_dir).read(AUDIT_LOG))

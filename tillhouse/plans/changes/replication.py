@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_rows import typed_columns
+from tillhouse.functions.json_rows import JSON_FIELDS, typed_columns
 from tillhouse.model import AUDIT_LOG, MONEY, SHOP_TABLES, TEXT, TIME, Table, all_fields
 from tillhouse.operators.keys import first_per_key, union_all
 from tillhouse.plans.changes.log import CHANGE_ORDER, acknowledge, read_pending, with_row_ids
 from tillhouse.sources.stores import Addition, LayeredStore, ParquetStore, Store, project_columns, rows_for
-from tillhouse.workspace import new_folder, pin, run_together
+from tillhouse.workspace import new_folder, pin
 
 logger = logging.getLogger(__name__)
 
@@ -48,11 +49,7 @@ def conform_to_replica(rows: DataFrame, table: Table) -> DataFrame:
 def bootstrap(source: Store, replica: Store) -> None:
     """Replace the replica's seven tables by full copies of the source's."""
     source.require_apart_from(replica)
-
-    def copy(table: Table) -> None:
-        replica.overwrite(table, conform_to_replica(source.read(table), table))
-
-    run_together(replica.spark, copy, SHOP_TABLES)
+    replica.overwrite_all(SHOP_TABLES, lambda table: conform_to_replica(source.read(table), table))
 
 
 def replica_over(snapshot: Store, additions: Store) -> LayeredStore:
@@ -79,23 +76,31 @@ def replicate(source: Store, replica: Store) -> ReplicationReport:
     acknowledgement comes last, so a run that fails at any point can just be repeated.
     """
     entries = read_pending(source)
-    batch = with_row_ids(entries).selectExpr(*CHANGE_ORDER, *ROW_KEY, "operation", *typed_columns(all_fields()))
+    images = with_row_ids(entries).withColumn(JSON_FIELDS, F.expr(f"IF({_APPLICABLE}, {JSON_FIELDS}, NULL)"))
+    batch = images.selectExpr(*CHANGE_ORDER, *ROW_KEY, "operation", *typed_columns(all_fields()))
     if entries.isEmpty():
         logger.info("No changes are pending")
         return ReplicationReport(batch.limit(0), batch.limit(0).select(*ROW_KEY, "change_id"))
 
     batch = pin(batch)
-    report = ReplicationReport(batch, _append_new_rows(batch.where(_APPLICABLE), replica))
+    # Unreadable entries may have any names, so they form one group. That leaves a row per table and operation.
+    kinds = batch.groupBy(
+        *(F.expr(f"IF(row_id IS NULL, NULL, {name}) AS {name}") for name in ("table_name", "operation"))
+    )
+    groups = kinds.agg(F.count("*").alias("entries"), F.array(F.min("row_id"), F.max("row_id")).alias("ids")).collect()
+    id_ranges = {group.table_name: group.ids for group in groups if group.operation == "INSERT"}
+    report = ReplicationReport(batch, _append_new_rows(batch.where(_APPLICABLE), id_ranges, replica))
     acknowledge(source, batch)
-    for group in report.skipped.toLocalIterator():
-        logger.warning("Skipped %d %s entries of %s", group.skipped_entries, group.operation, group.table_name)
+    for group in groups:
+        if group.operation is None:
+            logger.warning("Skipped %d unreadable entries", group.entries)
+        elif group.operation != "INSERT":
+            logger.warning("Skipped %d %s entries of %s", group.entries, group.operation, group.table_name)
     return report
 
 
-def _append_new_rows(inserts: DataFrame, replica: Store) -> DataFrame:
+def _append_new_rows(inserts: DataFrame, id_ranges: Mapping[str, list[int]], replica: Store) -> DataFrame:
     """Append the decoded inserts that the replica lacks, and return which change added which row."""
-    # At most one row per shop table.
-    id_ranges = dict(inserts.groupBy("table_name").agg(F.array(F.min("row_id"), F.max("row_id"))).collect())
     tables = [table for table in SHOP_TABLES if table.name in id_ranges]
 
     def held_ids(table: Table) -> DataFrame:
@@ -106,7 +111,7 @@ def _append_new_rows(inserts: DataFrame, replica: Store) -> DataFrame:
     added = inserts
     if tables:
         earliest = first_per_key(inserts, ROW_KEY, CHANGE_ORDER)
-        added = pin(earliest.join(union_all(map(held_ids, tables)), ROW_KEY, "left_anti"))
+        added = pin(earliest.join(union_all(map(held_ids, tables)), ROW_KEY, "left_anti"), split_by="table_name")
     replica.append_all(Addition(table, conform_to_replica(rows_for(added, table), table)) for table in tables)
     return added.select(*ROW_KEY, "change_id")
 

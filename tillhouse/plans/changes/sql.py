@@ -11,7 +11,7 @@ from tillhouse.functions.duckdb_sql import (
     typed,
     typed_row,
 )
-from tillhouse.model import ORDERS, PRODUCTS, Table
+from tillhouse.model import ORDERS, PRODUCTS, USERS, Table
 
 
 def _headline(table: Table) -> str:
@@ -164,3 +164,25 @@ waits AS (SELECT *, epoch_us(operation_time)
 SELECT from_status, to_status, count(*) AS move_count, count(DISTINCT row_id) AS order_count,
        avg(micros) / 3600e6 AS mean_wait_hours
 FROM waits WHERE operation = 'UPDATE' GROUP BY 1, 2"""
+
+ARCHIVE_CHANGE_LOG = """
+SELECT CASE WHEN is_processed AND operation_time < '2024-12-15' THEN 'archive' ELSE 'live' END AS kept_in,
+       table_name, operation_time::DATE AS log_day, count(*) AS entry_count,
+       count(*) FILTER (NOT is_processed) AS pending_count,
+       min(change_id) AS first_change_id, max(change_id) AS last_change_id,
+       sum(strlen(concat(old_data, new_data)))::BIGINT AS image_bytes
+FROM audit_log GROUP BY 1, 2, 3"""
+
+
+def _replica_differences(table: Table) -> str:
+    spelled = {name: f"lower(s.{name})" if name == table.status else f"s.{name}" for name in table.columns}
+    unequal = listed({name: f"{value} IS DISTINCT FROM r.{name}" for name, value in spelled.items()})
+    return f"""
+        SELECT '{table.name}' AS table_name, {table.id} AS row_id,
+               CASE WHEN r.{table.id} IS NULL THEN 'missing' WHEN s.{table.id} IS NULL THEN 'extra'
+                    ELSE 'differs' END AS finding,
+               CASE WHEN finding = 'differs' THEN {unequal} ELSE '' END AS differing_columns
+        FROM {table.file_name} s FULL JOIN replica_{table.name} r USING ({table.id}) WHERE {unequal} <> ''"""
+
+
+COMPARE_REPLICA = " UNION ALL ".join(map(_replica_differences, (USERS, PRODUCTS, ORDERS)))
