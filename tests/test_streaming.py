@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 from tests.building import NOON, add_file, entry, frame, line, message, order, product, review, user
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.failing import FailingStore, Outage
-from tillhouse.model import AUDIT_LOG, ORDER_DETAILS, ORDERS, PRODUCTS, REVIEWS, TOPIC_MESSAGES, USERS
+from tillhouse.model import AUDIT_LOG, ORDER_DETAILS, ORDERS, PRODUCTS, REFUSALS, REVIEWS, TOPIC_MESSAGES, USERS
 from tillhouse.plans.changes.log import read_pending, readable
 from tillhouse.plans.transfer.databases import embedded_database
 from tillhouse.sources.stores import LayeredStore, ParquetStore
 from tillhouse.sources.topics import MESSAGE_KEY
 from tillhouse.streaming import ingest, monitors, replicas, sql
+from tillhouse.streaming.database_ingest import DatabaseIngest
+from tillhouse.streaming.offsets import SeenOffsets
+from tillhouse.streaming.replay import REMAINING_REJECTS, REPLAYED, replay_reviews
 
 # How to make each job, its input, its expected result, and its working columns that the result lacks.
 JOBS = {
@@ -68,7 +71,7 @@ def test_batches_and_replays_do_not_change_a_live_table(spark, odd_dir, tmp_path
 def test_batches_and_replays_do_not_change_what_is_ingested(spark, odd_dir, new_store, tmp_path):
     data = ParquetStore(spark, odd_dir)
     shop = LayeredStore(data, new_store("shop"))
-    run_with_a_crash(lambda: ingest.TopicIngest(shop, tmp_path, parents=data), data.read_stream(TOPIC_MESSAGES, 1))
+    run_with_a_crash(lambda: ingest.TopicIngest(shop, tmp_path), data.read_stream(TOPIC_MESSAGES, 1))
 
     receipts = shop.read(ingest.RECEIPTS)
     assert_matches_sql(receipts.select(*MESSAGE_KEY, "outcome"), sql.INGEST_TOPICS, odd_dir)
@@ -100,9 +103,10 @@ def test_a_half_written_batch_is_completed_with_the_same_ids(new_store, tmp_path
     # The review is by the user who registers in the same batch.
     messages = [message(0, user(8)), message(1, review(0, 8, 1)), message(2, review(0, 8, 1)), message(3, user(7))]
     shop = new_store("shop", {USERS: [user(7)], PRODUCTS: [product(1)], TOPIC_MESSAGES: messages})
+    stream = shop.read_stream(TOPIC_MESSAGES)
     with pytest.raises(StreamingQueryException, match="outage of reviews"):
-        ingest.TopicIngest(FailingStore(shop, REVIEWS), tmp_path).catch_up(shop.read_stream(TOPIC_MESSAGES))
-    ingest.TopicIngest(shop, tmp_path).catch_up(shop.read_stream(TOPIC_MESSAGES))
+        ingest.TopicIngest(FailingStore(shop, REVIEWS), tmp_path, streamed_parents=True).catch_up(stream)
+    ingest.TopicIngest(shop, tmp_path, streamed_parents=True).catch_up(stream)
 
     assert_rows(shop.read(USERS), [user(7), user(8)])
     assert_rows(shop.read(REVIEWS), [review(1, 8, 1), review(2, 8, 1)])
@@ -134,6 +138,73 @@ def test_ingest_into_a_database(spark, new_store, tmp_path):
     assert read_pending(database).count() == 2
 
 
+def test_a_database_that_numbers_its_rows_is_sent_no_ids_and_no_log_entries(spark, new_store, tmp_path):
+    database, statements = embedded_database(spark, schema="shop"), []
+    # These columns refuse any id that is sent to them.
+    identity = "BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 100, INCREMENT BY 10)"
+    database.execute(
+        f"""CREATE TABLE shop.users ("user_id" {identity}, "first_name" CLOB, "last_name" CLOB, "email" CLOB,
+            "phone" CLOB, "registration_date" TIMESTAMP, "loyalty_status" CLOB)""",
+        f"""CREATE TABLE shop.reviews ("review_id" {identity}, "user_id" BIGINT, "product_id" BIGINT, "rating" INT,
+            "review_text" CLOB, "created_at" TIMESTAMP)""",
+        """INSERT INTO shop.users ("email") VALUES ('first@shop.example')""",
+    )
+    database.append(PRODUCTS, frame(spark, PRODUCTS, [product(1)]))
+    execute = database.execute
+    database.execute = lambda *sql: (statements.extend(sql), execute(*sql))
+
+    broker, payloads = new_store("broker"), [
+        user(1), review(0, 100, 1, 5), user(2), user(3), review(0, 110, 1), user(1)
+    ]
+    for first in (0, 2, 4):
+        add_file(Path(broker.location), TOPIC_MESSAGES, [message(n, payloads[n]) for n in (first, first + 1)])
+    run_with_a_crash(lambda: DatabaseIngest(database, tmp_path), broker.read_stream(TOPIC_MESSAGES, 1))
+
+    assert_rows(database.read(USERS).where("user_id > 100"), [user(n) | {"user_id": 100 + 10 * n} for n in (1, 2, 3)])
+    assert_rows(database.read(REVIEWS), [review(100, 100, 1, 5)])
+    assert not any(
+        sql.startswith("INSERT") and AUDIT_LOG.name in sql for sql in statements
+    ) and not database.exists(AUDIT_LOG)
+    refused = DatabaseIngest(database, tmp_path).records.read(ingest.REJECTED_MESSAGES)
+    assert_rows(refused.select("msg_offset", "reason"), [(4, "orphan"), (5, "duplicate")])
+
+
+@pytest.mark.parametrize("broken", [AUDIT_LOG, REPLAYED], ids=lambda table: table.name)
+def test_a_failed_or_repeated_replay_stores_each_message_once(spark, new_store, tmp_path, broken):
+    messages = [
+        message(1, review(0, 1, 1)), message(1, review(0, 1, 1, 2)), message(2, review(0, 2, 1)), message(3, user(9))
+    ]
+    rejects = frame(spark, REFUSALS, [{"reject_id": n, **row} for n, row in enumerate(messages)])
+    shop, journal = new_store("shop", {USERS: [user(1)], PRODUCTS: [product(1)]}), str(tmp_path / "journal")
+    with pytest.raises(Outage):
+        replay_reviews(rejects, FailingStore(shop, broken), journal, NOON)
+    assert_rows(
+        replay_reviews(rejects, shop, journal, NOON).select("msg_offset", "outcome"), [(1, "stored"), (2, "no_user")]
+    )
+    assert_rows(shop.read(REMAINING_REJECTS).select("reject_id", "reason"), [(2, "no_user"), (3, None)])
+
+    shop.append(USERS, frame(spark, USERS, [user(2)]))
+    replay_reviews(shop.read(REMAINING_REJECTS).select(REFUSALS.columns), shop, journal, NOON)
+    assert_rows(shop.read(REVIEWS), [review(1, 1, 1), review(2, 2, 1)])
+    assert_rows(readable(read_pending(shop)).select("change_id", "row_id"), [(1, 1), (2, 2)])
+    assert_rows(shop.read(REMAINING_REJECTS).select("reject_id"), [(3,)])
+
+
+def test_seen_offsets_grow_with_gaps_and_not_with_messages(spark, tmp_path):
+    def deliveries(start: int, end: int):
+        return spark.range(start, end).selectExpr(
+            "'t' AS topic", "0 AS msg_partition", "id AS msg_offset", "0 AS received_at"
+        )
+
+    seen = SeenOffsets(spark, str(tmp_path))
+    assert seen.new_messages(deliveries(0, 100_000).where("msg_offset != 70"), 1).count() == 99_999
+    ranges = seen.table.read().select("firsts", "lasts")
+    assert_rows(ranges, [([0, 71], [69, 65_535]), ([65_536], [99_999])])
+    late = seen.new_messages(deliveries(60, 80).union(deliveries(70, 71)).union(deliveries(99_999, 100_001)), 2)
+    assert_rows(late.select("msg_offset"), [(70,), (100_000,)])
+    assert_rows(seen.table.read().select("firsts", "lasts"), [([0], [65_535]), ([65_536], [100_000])])
+
+
 def test_late_messages_join_and_extend_bursts(spark, new_store, tmp_path):
     def at(minutes: int):
         return NOON + timedelta(minutes=minutes)

@@ -13,13 +13,6 @@ from pyspark.sql import SparkSession
 # With this limit Spark splits such a stage into small methods, which run about three times as fast.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Streaming state that never expires would outgrow the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 DEFAULTS = {
     **COMPILABLE_CODE,
     # Split a skewed join even where the next step could have reused its partitioning.

@@ -12,7 +12,8 @@ from tillhouse.sources.stores import Store
 from tillhouse.sources.topics import ARRIVAL_ORDER, MESSAGE_KEY, Topics
 from tillhouse.sources.upserts import DELETED, UpsertTable
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.messages import decode_messages, valid_messages, without_repeats
+from tillhouse.streaming.messages import decode_messages, valid_messages
+from tillhouse.streaming.offsets import SeenOffsets
 from tillhouse.workspace import pin
 
 TOPIC_HEALTH = Table.of(
@@ -55,27 +56,21 @@ class TopicHealth(StreamJob):
         super().__init__(spark, folder)
         self.topics = topics
         self.span = span
+        self.seen = SeenOffsets(spark, self.folder)
         self.table = UpsertTable(spark, self.folder, TOPIC_HEALTH, ["topic", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.selectExpr("topic", "received_at", "true AS is_delivery")
-        messages = decode_messages(stream, self.topics).selectExpr(
-            *MESSAGE_KEY, "received_at", "reason", "octet_length(msg_value) AS bytes", "false AS is_delivery"
-        )
-        return (
-            deliveries.unionByName(without_repeats(messages), allowMissingColumns=True)
-            .groupBy("topic", F.window("received_at", self.span))
-            .agg(
-                F.expr("count_if(is_delivery) AS deliveries"),
-                F.expr("count_if(NOT is_delivery) AS message_count"),
-                F.count("reason").alias("invalid_messages"),
-                F.expr("sum(coalesce(bytes, 0)) AS payload_bytes"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        return decode_messages(stream, self.topics).select(
+            *MESSAGE_KEY, "received_at", "reason", F.octet_length("msg_value").alias("bytes")
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.table.merge(batch, version)
+        batch = batch.withColumn("window_start", F.window("received_at", self.span)["start"])
+        deliveries = batch.selectExpr("topic", "window_start", "1", "0", "0", "0")
+        messages = self.seen.new_messages(batch, version).selectExpr(
+            "topic", "window_start", "0", "1", "int(reason IS NOT NULL)", "coalesce(bytes, 0)"
+        )
+        self.table.merge(self.table.plus(deliveries.union(messages).toDF(*TOPIC_HEALTH.columns), version), version)
 
 
 class RatingWindows(StreamJob):
@@ -86,13 +81,15 @@ class RatingWindows(StreamJob):
         self.store = store
         self.topics = topics
         self.days = days
+        self.seen = SeenOffsets(self.spark, self.folder)
         self.table = UpsertTable(self.spark, self.folder, RATING_WINDOWS, ["window_start", "category_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = valid_messages(stream, REVIEWS, self.topics).where("created_at IS NOT NULL")
-        return without_repeats(dated.select(*MESSAGE_KEY, "product_id", "rating", "created_at"))
+        return dated.select(*MESSAGE_KEY, "received_at", "product_id", "rating", "created_at")
 
     def process(self, batch: DataFrame, version: int) -> None:
+        batch = self.seen.new_messages(batch, version)
         # Summing per product and day first keeps a hot product out of the join, and reviews out of the fan-out.
         daily = batch.groupBy("product_id", F.expr("CAST(created_at AS date) AS day")).agg(
             F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")
@@ -156,14 +153,16 @@ class ReviewBursts(StreamJob):
         self.topics = topics
         self.gap_minutes = gap_minutes
         self.at_least = at_least
+        self.seen = SeenOffsets(spark, self.folder)
         self.activity = UpsertTable(spark, self.folder, _REVIEW_ACTIVITY, ["user_id", "slot", "product_id", "batch"])
         self.table = UpsertTable(spark, self.folder, REVIEW_BURSTS, ["user_id", "first_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reviews = valid_messages(stream, REVIEWS, self.topics)
-        return without_repeats(reviews.select(*MESSAGE_KEY, "received_at", "user_id", "product_id"))
+        return reviews.select(*MESSAGE_KEY, "received_at", "user_id", "product_id")
 
     def process(self, batch: DataFrame, version: int) -> None:
+        batch = pin(self.seen.new_messages(batch, version))
         slot = F.window("received_at", f"{self.gap_minutes} minutes")["start"].alias("slot")
         arrived = batch.groupBy("user_id", slot, "product_id").agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("reviews")

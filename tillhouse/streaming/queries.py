@@ -6,27 +6,30 @@ the files that have been added since.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import AUDIT_LOG, REVIEWS, TOPIC_MESSAGES, USERS, Table
+from tillhouse.model import AUDIT_LOG, REFUSALS, REVIEWS, TOPIC_MESSAGES, USERS, YEAR_END, Table
 from tillhouse.plans.changes.replication import replica_over, replicate
 from tillhouse.plans.marts.refresh import PRODUCTS_RATING
 from tillhouse.sources.stores import LayeredStore, ParquetStore, output_store, rows_for
 from tillhouse.sources.topics import MESSAGE_KEY, Topics
 from tillhouse.streaming import ingest, monitors, replicas
 from tillhouse.streaming.messages import missing_offsets
+from tillhouse.streaming.replay import replay_reviews
 from tillhouse.workspace import new_folder
 
 TOPICS = Topics()
 
 
 def _ingested(spark: SparkSession, data_dir: str, out: str | None, topic: str | None = None) -> LayeredStore:
-    """A copy of the shop after it has consumed one topic or all. Reviews must refer to the folder's own rows."""
+    """A copy of the shop after it has consumed one topic or all."""
     data = ParquetStore(spark, data_dir)
     shop = LayeredStore(data, output_store(spark, out, "ingested"))
     messages = data.read_stream(TOPIC_MESSAGES)
-    job = ingest.TopicIngest(shop, f"{shop.location}/ingest", TOPICS, parents=data)
+    job = ingest.TopicIngest(shop, f"{shop.location}/ingest", TOPICS)
     job.catch_up(messages.where(F.col("topic") == topic) if topic else messages)
     return shop
 
@@ -64,6 +67,15 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out: str | None = No
     return written.read_or_empty(ingest.REJECTED_MESSAGES).select(*MESSAGE_KEY, "reason", "bad_fields", "msg_value")
 
 
+def replay_rejected_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = YEAR_END
+) -> DataFrame:
+    """Offer the refused reviews to the shop again, and return what became of each."""
+    data = ParquetStore(spark, data_dir)
+    shop = LayeredStore(data, output_store(spark, out, "replayed"))
+    return replay_reviews(data.read(REFUSALS), shop, f"{shop.location}/journal", as_of, TOPICS)
+
+
 def messages_to_marts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the topics, replicate what that logged, and return the replica's rebuilt product rating mart."""
     out = out or new_folder(spark, "platform")

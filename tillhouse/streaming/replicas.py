@@ -60,6 +60,10 @@ ORDER_ASSEMBLY = Table.of(
     assembly=TEXT,
 )
 
+_ORDER_SUMS = Table.of(
+    "order_sums", user_id=ID, order_status=TEXT, order_count=COUNT, amount_sum=MONEY_TOTAL, amount_count=COUNT
+)
+
 _BEFORE_EVERY_CHANGE = -(2**63)
 
 
@@ -101,7 +105,8 @@ class LiveAverageCheck(StreamJob):
     """The average check mart, as orders come, change and go and users move between tiers.
 
     The mart is a join, so a batch changes it by the changed orders under the users' new tiers, plus
-    the earlier orders under the changes of tier. Unchanged orders of unchanged users are not summed again.
+    the earlier orders under the changes of tier. Those are kept summed per user and status, so a user
+    moves between tiers without any of their orders being read.
     """
 
     def __init__(self, store: Store, folder: str) -> None:
@@ -109,6 +114,7 @@ class LiveAverageCheck(StreamJob):
         self.store = store
         self.orders = _tracked(self.spark, self.folder, ORDERS, "user_id", "status", "total_amount")
         self.users = _tracked(self.spark, self.folder, USERS, "loyalty_status")
+        self.per_user = UpsertTable(self.spark, self.folder, _ORDER_SUMS, ["user_id", "order_status"])
         self.table = UpsertTable(self.spark, self.folder, LIVE_AVERAGE_CHECK, ["order_status", "loyalty_status"])
         self._states = {ORDERS: self.orders, USERS: self.users}
 
@@ -117,8 +123,8 @@ class LiveAverageCheck(StreamJob):
             self._states[source].seed(_untouched(self.store.read(source)))
 
         run_together(self.spark, seed, self._states)
-        per_user = self._sums(self.orders.read().withColumn("sign", F.lit(1)), "user_id")
-        self.table.seed(self._finished(with_tiers(per_user, self.users.read()).drop("user_id"), 0))
+        self.per_user.seed(self._sums(self.orders.read().withColumn("sign", F.lit(1))))
+        self.table.seed(self._finished(with_tiers(self.per_user.read(), self.users.read()).drop("user_id"), 0))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _entries_of(stream, *self._states)
@@ -127,19 +133,27 @@ class LiveAverageCheck(StreamJob):
         def merge(source: Table) -> DataFrame:
             self._states[source].merge_best(latest_rows(batch, source), version, "change_id", highest=True)
             changes = self._states[source].difference(version)
-            return pin(self._sums(changes, "user_id") if source is ORDERS else changes)
+            return pin(self._sums(changes) if source is ORDERS else changes)
 
         order_changes, user_changes = run_together(self.spark, merge, self._states)
-        tier_changes = user_changes.selectExpr("user_id", "lower(loyalty_status) AS loyalty_status", "sign")
-        moved = self._sums(self.orders.read(before=version).join(tier_changes, "user_id"), "loyalty_status")
+        self.per_user.merge(
+            self.per_user.plus(order_changes, version).withColumn(DELETED, F.expr("order_count = 0")), version
+        )
+        signed = {name: F.col(name) * F.col("sign") for name in ("order_count", "amount_sum", "amount_count")}
+        moved = (
+            self.per_user.read(before=version, only=user_changes)
+            .join(user_changes.selectExpr("user_id", "lower(loyalty_status) AS loyalty_status", "sign"), "user_id")
+            .withColumns(signed)
+            .drop("user_id", "sign")
+        )
         tiers = self.users.read(only=order_changes)
         changed = with_tiers(order_changes, tiers).drop("user_id")
         self.table.merge(self._finished(changed.unionByName(moved), version), version)
 
     @staticmethod
-    def _sums(orders: DataFrame, key: str) -> DataFrame:
-        """Orders summed per ``key`` and status, each counting with its ``sign``."""
-        return orders.groupBy(key, F.lower("status").alias("order_status")).agg(
+    def _sums(orders: DataFrame) -> DataFrame:
+        """Orders summed per user and status, each counting with its ``sign``."""
+        return orders.groupBy("user_id", F.lower("status").alias("order_status")).agg(
             F.sum("sign").alias("order_count"),
             money_total("sum(sign * total_amount)").alias("amount_sum"),
             F.expr("sum(IF(total_amount IS NULL, 0, sign)) AS amount_count"),

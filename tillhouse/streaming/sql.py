@@ -100,3 +100,17 @@ SELECT order_id, total_amount, coalesce(lines, 0) AS line_count, coalesce(summed
 FROM {inserted(ORDERS)} o
 FULL JOIN (SELECT order_id, count(*) AS lines, sum(total_price) AS summed FROM {inserted(ORDER_DETAILS)}
            WHERE order_id IS NOT NULL GROUP BY 1) l USING (order_id)"""
+
+REPLAY_REJECTED_MESSAGES = f"""
+WITH topic_messages AS (
+    SELECT *, rejected_at AS received_at FROM rejected_messages WHERE topic = 'new_review_events'
+    QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY reject_id) = 1),
+{DECODED_MESSAGES},
+numbered AS (
+    SELECT *, (SELECT coalesce(max(review_id), 0) FROM shop_reviews) + row_number() OVER (ORDER BY reject_id) AS id
+    FROM new_reviews)
+SELECT m.msg_partition, m.msg_offset,
+       CASE WHEN m.reason IS NOT NULL THEN 'invalid' WHEN n.id IS NOT NULL THEN 'stored'
+            WHEN m.user_id IN (SELECT user_id FROM shop_users) THEN 'no_product' ELSE 'no_user' END AS outcome,
+       n.id AS review_id, n.user_id, n.product_id, n.rating, n.review_text, n.created_at
+FROM messages m LEFT JOIN numbered n USING (reject_id)"""
