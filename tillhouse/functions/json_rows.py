@@ -35,18 +35,18 @@ _NEXT_NUMBER = (
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_objects(rows: DataFrame, text: str, into: str = JSON_FIELDS, values: str = TEXT) -> DataFrame:
-    """Add the map ``into`` of the top-level values of the SQL expression ``text``, as texts or as variants.
+def parse_objects(rows: DataFrame, text: str, into: str = JSON_FIELDS) -> DataFrame:
+    """Add the map ``into`` of the top-level values of the SQL expression ``text``, as texts.
 
     The map is null unless the text is exactly one standard JSON object.
     """
     # Spark would turn a bare number into text by way of a double, losing digits, so numbers are quoted first.
-    body = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')""" if values == TEXT else text
+    body = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
     # Spark also ignores whatever follows the first value. Parsing the text as the first element of a
     # list, and finding its own checksum as the second, proves that nothing does.
     checksum = f"CAST(xxhash64({text}) AS string)"
     listed = f"""concat('[', {body}, ',{{"checksum":"', {checksum}, '"}}]')"""
-    parsed = f"from_json({listed}, 'array<map<string,{values}>>', {_STANDARD_JSON})"
+    parsed = f"from_json({listed}, 'array<map<string,string>>', {_STANDARD_JSON})"
     whole = f"size(json_list) = 2 AND CAST(get(json_list, 1)['checksum'] AS string) = {checksum}"
     # Exploding one element keeps the optimizer from copying the parse into each filter on its result.
     return (
@@ -56,6 +56,19 @@ def parse_objects(rows: DataFrame, text: str, into: str = JSON_FIELDS, values: s
     )
 
 
+def value_kinds(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every top-level ``field_name`` of the JSON object in ``text``, with its ``json_type``."""
+    # Every string gets a leading "s", so that the first letter of any value's text tells its kind.
+    marked = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
+    kind = """
+        CASE coalesce(left(member.value, 1), 'n')
+            WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 's' THEN 'string'
+            WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
+    member = f"member -> struct(substring(member.key, 2) AS field_name, {kind} AS json_type)"
+    parsed = parse_objects(rows.selectExpr("*", f"{marked} AS marked_json"), "marked_json")
+    return parsed.selectExpr(*rows.columns, f"inline(array_distinct(transform(map_entries({JSON_FIELDS}), {member})))")
+
+
 def typed_text_sql(text: str, kind: str) -> str:
     """SQL that reads the text of a JSON value as the type ``kind``, giving null if it is mistyped."""
     if kind == TEXT:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_rows import JSON_FIELDS, absent_sql, parse_objects, read_json_rows
+from tillhouse.functions.json_rows import JSON_FIELDS, absent_sql, parse_objects, read_json_rows, value_kinds
 from tillhouse.functions.text import clean_phone
 from tillhouse.functions.times import evaluated_at
 from tillhouse.model import PRODUCTS, SHOP_TABLES, TABLE_BY_NAME, USERS, Table, all_fields, by_table, one_of
@@ -69,14 +69,9 @@ def new_ids(intake: DataFrame, store: Store) -> DataFrame:
 
 def profile_fields(intake: DataFrame) -> DataFrame:
     """How many offered rows carry each top-level key with each JSON type, and whether the table has that column."""
-    offered = parse_objects(intake.where(one_of("table_name", TABLE_BY_NAME)), "row_json", values="variant")
-    json_type = """
-        CASE regexp_extract(coalesce(schema_of_variant(value), 'VOID'), '^[A-Z]+', 0)
-            WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
     return (
-        offered.selectExpr("intake_id", "table_name", f"explode({JSON_FIELDS}) AS (field_name, value)")
-        .groupBy("table_name", "field_name", F.expr(json_type).alias("json_type"))
+        value_kinds(intake.where(one_of("table_name", TABLE_BY_NAME)), "row_json")
+        .groupBy("table_name", "field_name", "json_type")
         .agg(F.count("*").alias("row_count"), F.min("intake_id").alias("first_intake_id"))
         .withColumn("is_column", F.expr(by_table(lambda table: one_of("field_name", table.columns))))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,24 +17,27 @@ from tillhouse.model import (
     DEPENDENCY_LEVELS,
     ID,
     SHOP_TABLES,
-    TABLE_BY_NAME,
     TEXT,
+    USERS,
     Table,
     all_fields,
     by_table,
 )
-from tillhouse.operators.keys import flag_matches, new_rows_only, union_all
+from tillhouse.operators.keys import first_per_key, flag_matches, keys_held, new_rows_only, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.changes.capture import insert_entries, last_change_id
 from tillhouse.plans.loading.validation import offered_errors_sql
 from tillhouse.sources.files import committed, write_once
 from tillhouse.sources.stores import Addition, Store, rows_for
-from tillhouse.workspace import new_folder, pin, run_together
+from tillhouse.workspace import new_folder, pin
 
 REJECTED_ROWS = Table.of("rejected_rows", intake_id=ID, table_name=TEXT, outcome=TEXT, bad_fields=TEXT, row_json=TEXT)
 
 LOADED = "loaded"
 
+_ROW_KEY = ["table_name", "row_id"]
+_MOST_PARENTS = max(len(table.foreign_keys) for table in SHOP_TABLES)
+
 
 def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | None = None) -> DataFrame:
     """Offer each intake row to its table, and return its ``outcome`` and, if it was loaded, its ``row_id``.
@@ -80,15 +83,22 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
     decoded = read_json_rows(intake, "row_json", all_fields(), as_of).withColumn("phone", clean_phone("phone"))
     # Null for an unknown table, empty for a valid row.
     errors = by_table(lambda table: offered_errors_sql(table, as_of))
-    offered = pin(decoded.withColumn("errors", F.expr(errors)).drop(JSON_FIELDS))
+    turn = by_table(lambda table: str(SHOP_TABLES.index(table)))
+    offered = pin(decoded.selectExpr("*", f"{errors} AS errors", f"{turn} AS turn").drop(JSON_FIELDS), split_by="turn")
 
-    verdicts: dict[str, DataFrame] = {}
+    valid = offered.where("errors = ''").selectExpr(
+        "intake_id", "turn", "table_name", f"{by_table(lambda table: table.id)} AS row_id", "email", *_parent_columns()
+    )
+    stored = pin(_stored_keys(valid, store))
+    verdicts = []
     for level in DEPENDENCY_LEVELS:
-        checked = run_together(store.spark, partial(_check_keys, offered, store, dict(verdicts)), level)
-        verdicts.update({table.name: verdict for table, verdict in zip(level, checked)})
+        parents = union_all(
+            [stored.select(_ROW_KEY), *(rows.where("refusal IS NULL").select(_ROW_KEY) for rows in verdicts)]
+        )
+        verdicts.append(pin(_check_keys(valid, level, stored, parents)))
 
     # Parents are logged before their children.
-    ranked = union_all(verdicts[table.name].withColumn("turn", F.lit(turn)) for turn, table in enumerate(SHOP_TABLES))
+    ranked = union_all(verdicts)
     admitted = ranked.where("refusal IS NULL").select("intake_id", "turn")
     admitted = number_rows(admitted, ["turn", "intake_id"], "change_id", last_change_id(store) + 1).drop("turn")
     refused = ranked.where("refusal IS NOT NULL").select("intake_id", "refusal")
@@ -105,36 +115,66 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
                 "operation_time": timestamp(as_of),
             }
         )
-        .drop("errors", "refusal")
+        # With each table's rows together, a scan for one table skips the pages of all others.
+        .sortWithinPartitions("turn")
+        .drop("errors", "refusal", "turn")
     )
 
 
-def _check_keys(offered: DataFrame, store: Store, parents: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """The ``refusal``, if any, of each valid row offered to ``table``. Only key columns take part."""
-    key_columns = [field.name for field in table.fields if field.parent or field.unique]
-    valid = rows_for(offered, table).where("errors = ''").select("intake_id", *key_columns)
-    rows = valid.withColumn("refusal", F.expr("CAST(NULL AS struct<outcome: string, field: string>)"))
-
-    def stored_values(holder: Table, column: str, wanted: str) -> DataFrame:
-        # Narrowed to the values on offer, which spares a large table the shuffle when the load is small.
-        values = store.read_or_empty(holder).select(column)
-        return values.join(valid.select(wanted).toDF(column).distinct(), column, "left_semi")
-
-    def refuse_unless(flagged: DataFrame, outcome: str, column: str) -> DataFrame:
-        reason = f"struct('{outcome}' AS outcome, '{column}' AS field)"
-        refusal = f"coalesce(refusal, IF(fine OR {column} IS NULL, NULL, {reason}))"
-        return flagged.withColumn("refusal", F.expr(refusal)).drop("fine")
-
-    for key in table.foreign_keys:
-        parent = TABLE_BY_NAME[key.parent]
-        known = stored_values(parent, parent.id, key.name)
-        if parent is not table:
-            known = known.union(parents[parent.name].where("refusal IS NULL").select("row_id"))
-        rows = refuse_unless(flag_matches(rows, key.name, known, "fine"), "orphan", key.name)
-
-    for column in table.unique_columns:
-        earliest = rows.where("refusal IS NULL").groupBy(column).agg(F.min("intake_id").alias("intake_id"))
-        winners = earliest.join(stored_values(table, column, column), column, "left_anti").select("intake_id")
-        outcome = "duplicate_id" if column == table.id else f"duplicate_{column}"
-        rows = refuse_unless(flag_matches(rows, "intake_id", winners, "fine"), outcome, column)
-    return pin(rows.selectExpr("intake_id", f"{table.id} AS row_id", "refusal"))
+def _parent_columns() -> list[str]:
+    """``parent_0`` and so on: the ``field``, ``table_name`` and ``row_id`` of each foreign key of a mixed frame."""
+
+    def parent(place: int, table: Table) -> str:
+        if place >= len(table.foreign_keys):
+            return "NULL"
+        key = table.foreign_keys[place]
+        return f"struct('{key.name}' AS field, '{key.parent}' AS table_name, {key.name} AS row_id)"
+
+    return [f"{by_table(partial(parent, place))} AS parent_{place}" for place in range(_MOST_PARENTS)]
+
+
+def _stored_keys(valid: DataFrame, store: Store) -> DataFrame:
+    """Those stored ids, and emails, that the offered rows have or refer to.
+
+    Each table's key column is read once, and a small load spares it the shuffle.
+    """
+    parents = (f"struct(parent_{place}.table_name, parent_{place}.row_id)" for place in range(_MOST_PARENTS))
+    wanted = valid.selectExpr(f"inline(array(struct(table_name, row_id), {', '.join(parents)}))").distinct()
+    ids = union_all(
+        store.read_or_empty(table).selectExpr(
+            f"'{table.name}' AS table_name", f"{table.id} AS row_id"
+        ) for table in SHOP_TABLES
+    )
+    emails = keys_held(store.read_or_empty(USERS), rows_for(valid, USERS), ["email"])
+    return keys_held(ids, wanted, _ROW_KEY).unionByName(emails, allowMissingColumns=True)
+
+
+def _check_keys(valid: DataFrame, level: Sequence[Table], stored: DataFrame, parents: DataFrame) -> DataFrame:
+    """The ``refusal``, if any, of each valid row offered to the tables of one level. Only key columns take part."""
+    rows = valid.where(F.col("turn").isin([SHOP_TABLES.index(table) for table in level]))
+    orphaned = []
+    for place in range(max(len(table.foreign_keys) for table in level)):
+        parent, found = f"parent_{place}", f"found_{place}"
+        # Rows without this parent look for a table that does not exist, by intake id, so that they spread evenly.
+        named = f"struct({parent}.table_name, {parent}.row_id)"
+        wanted = f"IF({parent}.row_id IS NULL, struct('' AS table_name, intake_id AS row_id), {named})"
+        rows = rows.join(parents.select(F.struct(*_ROW_KEY).alias(found)), F.expr(f"{wanted} = {found}"), "left")
+        orphaned.append(
+            f"IF({parent}.row_id IS NULL OR {found} IS NOT NULL, NULL, struct('orphan' AS outcome, {parent}.field))"
+        )
+    rows = rows.selectExpr("intake_id", "turn", *_ROW_KEY, "email", f"coalesce({', '.join(orphaned)}) AS refusal")
+
+    def refuse_repeats(rows: DataFrame, keys: list[str], applies: str, outcome: str, field: str) -> DataFrame:
+        rivals = rows.where(f"refusal IS NULL AND {applies}").select("intake_id", *keys)
+        # A stored key enters as a rival without an intake id, which comes before all others.
+        winners = first_per_key(rivals.unionByName(stored.select(keys).dropna(), True), keys, ["intake_id"])
+        reason = f"struct('{outcome}' AS outcome, {field} AS field)"
+        refusal = f"coalesce(refusal, IF({applies} AND NOT won, {reason}, NULL))"
+        return flag_matches(
+            rows, "intake_id", winners.select("intake_id"), "won"
+        ).withColumn("refusal", F.expr(refusal)).drop("won")
+
+    rows = refuse_repeats(rows, _ROW_KEY, "true", "duplicate_id", by_table(lambda table: f"'{table.id}'", level))
+    if USERS in level:
+        rows = refuse_repeats(rows, ["email"], f"table_name = '{USERS.name}'", "duplicate_email", "'email'")
+    return rows.drop("email")
