@@ -1,18 +1,25 @@
 """The whole platform, driven from the command line."""
 
-from tests.comparing import assert_matches_sql
+import pytest
+
+from tests.building import message, product, review, user, write_shop
+from tests.comparing import assert_matches_sql, assert_rows
 from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
-from tillhouse.model import USERS
+from tillhouse.model import PRODUCTS, TOPIC_MESSAGES, USERS
 from tillhouse.plans.marts import refresh, sql
+from tillhouse.sources.stores import ParquetStore
+from tillhouse.streaming.ingest import RECEIPTS
 
 
 def test_from_nothing_to_marts(spark, small_dir, new_store, tmp_path):
     source, replica, topics = new_store("source"), new_store("replica"), tmp_path / "topics"
+    groups = f"{small_dir}/category_groups.parquet"
     for command in (
-        f"generate --store {source.location} --groups {small_dir}/category_groups.parquet --scale 0.1",
+        f"generate --store {source.location} --groups {groups} --scale 0.1",
         f"bootstrap --source {source.location} --replica {replica.location}",
-        f"traffic --store {source.location} --topics {topics} --count 30 --user-topic signups",
+        f"generate --store {tmp_path}/other --groups {groups} --scale 0.01 --users 30 --seed 1",
+        f"publish --store {tmp_path}/other --topics {topics} --user-topic signups",
         f"consume ingest --store {source.location} --topics {topics} --folder {tmp_path}/ingest --user-topic signups",
         f"replicate --source {source.location} --replica {replica.location} --marts",
         f"query mart_average_check --data {replica.location} --save {tmp_path}/result",
@@ -24,6 +31,17 @@ def test_from_nothing_to_marts(spark, small_dir, new_store, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql.MART_AVERAGE_CHECK, source.location)
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+@pytest.mark.parametrize(("option", "late_review"), [("", "orphan"), ("--streamed-parents", "stored")])
+def test_a_review_by_a_streamed_user_fares_the_same_in_any_batch(spark, tmp_path, batches, option, late_review):
+    messages = [message(0, review(0, 8, 1)), message(1, user(8)), message(2, review(0, 8, 1))]
+    shop = write_shop(tmp_path, {USERS: [user(7)], PRODUCTS: [product(1)], TOPIC_MESSAGES: messages}, files=batches)
+    places = f"--store {shop} --topics {shop}/topic_messages.parquet --folder {shop}/job"
+    main(f"consume ingest {places} --per-batch 1 {option}".split(), spark)
+    receipts = ParquetStore(spark, shop).read(RECEIPTS)
+    assert_rows(receipts.select("msg_offset", "outcome"), [(0, "orphan"), (1, "stored"), (2, late_review)])
+
+
 def test_maintenance_commands_report_what_they_did(spark, small_dir, tmp_path, capsys):
     def printed(command: str) -> list[list[str]]:
         main(command.split(), spark)

@@ -1,14 +1,15 @@
-"""Generated shops and traffic are valid, consistent and repeatable."""
+"""Generated shops are valid, consistent and repeatable."""
 
 import pytest
 
-from tests.comparing import assert_rows, connect
-from tillhouse.model import PRODUCTS, REVIEWS, TOPIC_MESSAGES, USERS, YEAR_END
+from tests.building import frame
+from tests.comparing import assert_rows, connect, rows_of
+from tillhouse.model import CATEGORIES, CATEGORY_GROUPS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS, YEAR_END
 from tillhouse.plans.generation import queries
 from tillhouse.plans.generation.tables import ShopGenerator, ShopSize
 from tillhouse.plans.loading.validation import orphans, rule_breaches
-from tillhouse.sources.stores import LayeredStore, ParquetStore
-from tillhouse.streaming.ingest import RECEIPTS, TopicIngest
+from tillhouse.plans.transfer.databases import embedded_database
+from tillhouse.sources.stores import ParquetStore
 
 EXPECTATIONS = [
     "SELECT count(*) = 40 AND count(DISTINCT email) = 40 AND count(DISTINCT loyalty_status) = 3 FROM shop_users",
@@ -21,6 +22,12 @@ EXPECTATIONS = [
        FROM shop_orders JOIN shop_users USING (user_id)""",
     "SELECT count(parent_category_id) = 90 FROM shop_products JOIN shop_categories USING (category_id)",
     "SELECT max(length(description)) <= 200 AND min(price) >= 10 AND max(price) <= 1000 FROM shop_products",
+    """SELECT bool_and(order_date > creation_date AND price_per_unit BETWEEN 0.8 * price - 0.005 AND price)
+       FROM shop_order_details JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)""",
+    """SELECT bool_and(created_at BETWEEN greatest(registration_date, creation_date) AND '2025-01-01')
+       FROM shop_reviews JOIN shop_users USING (user_id) JOIN shop_products USING (product_id)""",
+    "SELECT bool_and(created_at >= registration_date) FROM shop_loyalty_points JOIN shop_users USING (user_id)",
+    *(f"SELECT count(DISTINCT month({table.time})) >= 8 FROM {table.file_name}" for table in SHOP_TABLES if table.time),
 ]
 
 
@@ -50,13 +57,24 @@ def test_an_impossible_size_is_refused():
         ShopSize(min_lines=3, max_lines=2)
 
 
-def test_all_generated_messages_are_stored_by_the_consumer(spark, odd_dir, new_store, tmp_path):
-    data, broker = ParquetStore(spark, odd_dir), new_store("broker")
-    shop = LayeredStore(data, new_store("shop"))
-    queries.generate_topic_messages(spark, odd_dir, broker.location)
-    TopicIngest(shop, tmp_path, parents=data).catch_up(broker.read_stream(TOPIC_MESSAGES))
-    expected = [("new_user_events", "stored", 40), ("new_review_events", "stored", 260)]
-    assert_rows(shop.read(RECEIPTS).groupBy("topic", "outcome").count(), expected)
+def test_sizes_are_arguments_and_an_overlong_name_is_reported(spark, new_store, caplog):
+    given, shop = new_store("given", {CATEGORY_GROUPS: [(1, "Books", ["x" * 101, "y" * 100])]}), new_store("generated")
+    totals = queries.generate_shop_tables(spark, given.location, shop.location, size=ShopSize(2, 1, 4, 5, 6, 7, 7))
+    counts = dict(rows_of(totals.groupBy("table_name").sum("row_count")))
+    assert [counts[table.name] for table in SHOP_TABLES] == [2, 3, 1, 4, 28, 5, 6]
+    assert_rows(shop.read(CATEGORIES).select("name"), [("Books",), ("Category 2",), ("y" * 100,)])
+    assert "no storable name" in caplog.text
+
+
+def test_a_database_with_foreign_keys_can_be_generated_into_again(spark):
+    database, groups = embedded_database(spark), frame(spark, CATEGORY_GROUPS, [(1, "Books", ["Maps"])])
+    ShopGenerator(spark, ShopSize(9, 2, 9, 1, 1), 1, YEAR_END).write(database, groups)
+    database.execute(
+        'ALTER TABLE users ADD UNIQUE ("user_id")',
+        'ALTER TABLE orders ADD FOREIGN KEY ("user_id") REFERENCES users ("user_id")',
+    )
+    ShopGenerator(spark, ShopSize(20, 2, 30, 1, 1), 2, YEAR_END).write(database, groups)
+    assert (database.read(USERS).count(), database.read(ORDERS).count()) == (20, 30)
 
 
 def test_every_review_draws_a_stored_user_and_product_independently(spark, medium_dir):

@@ -9,17 +9,18 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
 from tillhouse.functions.times import utc_now
-from tillhouse.model import AUDIT_LOG, CATEGORY_GROUPS, DELETE_REQUESTS, INTAKE_ROWS, Table
-from tillhouse.plans.changes import capture, comparison, replication
+from tillhouse.model import AUDIT_LOG, CATEGORY_GROUPS, DELETE_REQUESTS, INTAKE_ROWS, REFUSALS, TABLE_BY_NAME, Table
+from tillhouse.plans.changes import archiving, capture, comparison, replication
 from tillhouse.plans.generation.tables import ShopGenerator, ShopSize
-from tillhouse.plans.generation.traffic import generate_messages
 from tillhouse.plans.loading.loader import load_rows
 from tillhouse.plans.marts import refresh
 from tillhouse.plans.relations.deletion import delete_cascading
@@ -27,11 +28,14 @@ from tillhouse.plans.transfer.publishing import publish_tables
 from tillhouse.session import build_session
 from tillhouse.sources.database import open_store
 from tillhouse.sources.stores import Store, stream_files
-from tillhouse.sources.topics import Topics, read_topics, write_topics
+from tillhouse.sources.topics import Topics, read_topics
 from tillhouse.streaming import ingest, monitors, replicas
+from tillhouse.streaming.database_ingest import DatabaseIngest
+from tillhouse.streaming.replay import replay_reviews
 
 TOPIC_JOBS = {
     "ingest": ingest.TopicIngest,
+    "database-ingest": DatabaseIngest,
     "quarantine": ingest.Quarantine,
     "topic-health": lambda store, folder, topics: monitors.TopicHealth(store.spark, folder, topics),
     "review-bursts": lambda store, folder, topics: monitors.ReviewBursts(store.spark, folder, topics),
@@ -47,7 +51,11 @@ LOG_JOBS = {
 
 
 def _store(spark: SparkSession, args: Namespace, name: str = "store") -> Store:
-    return open_store(spark, getattr(args, name), getattr(args, f"{name}_driver"))
+    connection = {
+        key: getattr(args, f"{name}_{key}") for key in ("driver", "schema", "max_connections", "times_as_text")
+    }
+    properties = dict(setting.split("=", 1) for setting in getattr(args, f"{name}_property"))
+    return open_store(spark, getattr(args, name), properties=properties, **connection)
 
 
 def _topics(args: Namespace) -> Topics:
@@ -59,7 +67,9 @@ def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _print(summary: DataFrame) -> None:
-    summary.orderBy(summary.columns[:2]).show(100, truncate=False)
+    """Print every row, fetching one partition at a time."""
+    for row in chain([summary.columns], summary.orderBy(summary.columns[:2]).toLocalIterator()):
+        print("|", " | ".join(f"{value!s:20}" for value in row), "|")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +80,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the message topics."""
-    job = TOPIC_JOBS[args.job](_store(spark, args), args.folder, _topics(args))
+    rules = {"streamed_parents": args.streamed_parents} if args.job.endswith("ingest") else {}
+    job = TOPIC_JOBS[args.job](_store(spark, args), args.folder, _topics(args), **rules)
     job.start(read_topics(spark, args.topics, _topics(args), args.per_batch), args.every).awaitTermination()
 
 
@@ -79,6 +90,12 @@ def _progress(spark: SparkSession, args: Namespace) -> None:
     _print(ingest.partition_progress(_store(spark, args)))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Offer refused reviews again, and store those whose user and product exist by now."""
+    rejects, topics = _read(spark, args.rejects, REFUSALS), Topics(reviews=args.review_topic)
+    _print(replay_reviews(rejects, _store(spark, args), args.journal, args.as_of, topics).groupBy("outcome").count())
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a change log that arrives as Parquet files."""
     job = LOG_JOBS[args.job](_store(spark, args), args.folder)
@@ -90,6 +107,13 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
     capture.capture_tables(_store(spark, args), args.as_of)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old, processed entries from the change log to an archive."""
+    log, archive = _store(spark, args), _store(spark, args, "archive")
+    archiving.archive_entries(log, archive, args.before)
+    _print(archiving.log_totals(log, archive).groupBy("kept_in", "table_name").sum("entry_count"))
+
+
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Replace the replica's tables by full copies of the source's."""
     replica = _store(spark, args, "replica")
@@ -105,7 +129,8 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
 
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Count the rows in which the replica differs from the source."""
-    changes = comparison.drift(_store(spark, args, "source"), _store(spark, args, "replica"))
+    tables = [TABLE_BY_NAME[name] for name in args.only or TABLE_BY_NAME]
+    changes = comparison.drift(_store(spark, args, "source"), _store(spark, args, "replica"), tables)
     _print(changes.groupBy("table_name", "operation").count())
 
 
@@ -129,16 +154,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Replace a store's tables by a made-up shop."""
-    generator = ShopGenerator(spark, ShopSize().times(args.scale), args.seed, args.as_of)
+    given = {field.name: count for field in fields(ShopSize) if (count := getattr(args, field.name)) is not None}
+    generator = ShopGenerator(spark, replace(ShopSize().times(args.scale), **given), args.seed, args.as_of)
     generator.write(_store(spark, args), _read(spark, args.groups, CATEGORY_GROUPS))
 
 
-def _traffic(spark: SparkSession, args: Namespace) -> None:
-    """Send made-up registrations, and reviews of a store's products, to the topics."""
-    messages = generate_messages(_store(spark, args), args.count, args.count, args.seed, args.as_of, _topics(args))
-    write_topics(messages, args.topics)
-
-
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -154,7 +174,12 @@ def _add_command(commands, run: Callable, *stores: str, topics: bool = False, cl
     options.set_defaults(run=run)
     for name in stores:
         options.add_argument(f"--{name}", required=True, metavar="STORE")
-        options.add_argument(f"--{name}-driver", metavar="CLASS", help=f"JDBC driver class for --{name}")
+        database = options.add_argument_group(f"if --{name} is a database")
+        database.add_argument(f"--{name}-driver", metavar="CLASS", help="JDBC driver class")
+        database.add_argument(f"--{name}-schema", metavar="NAME", help="default: that of the connection")
+        database.add_argument(f"--{name}-property", metavar="KEY=VALUE", action="append", default=[], help="repeatable")
+        database.add_argument(f"--{name}-max-connections", metavar="N", type=int, default=16)
+        database.add_argument(f"--{name}-times-as-text", action="store_true", help="for Derby outside UTC")
     if topics:
         options.add_argument("--topics", required=True)
         options.add_argument("--user-topic", default=Topics.users)
@@ -182,21 +207,31 @@ def _parser() -> ArgumentParser:
         options.add_argument("--every", help='batch interval, such as "10 seconds"; default: stop once caught up')
         options.add_argument("--per-batch", type=int, help="most files or Kafka records per batch")
 
+    consume.add_argument(
+        "--streamed-parents", action="store_true", help="accept reviews by users who registered by topic"
+    )
+
+    replay = command(_replay, "store", clock=True)
+    replay.add_argument("--rejects", required=True, help="Parquet table of refused messages")
+    replay.add_argument("--journal", required=True, help="folder of earlier decisions: finishes a failed replay")
+    replay.add_argument("--review-topic", default=Topics.reviews)
+
     command(_progress, "store")
+    command(_archive, "store", "archive").add_argument("--before", type=datetime.fromisoformat, required=True)
     command(_capture, "store", clock=True)
     command(_bootstrap, "source", "replica")
     command(_replicate, "source", "replica").add_argument("--marts", action="store_true", help="then rebuild the marts")
-    command(_compare, "source", "replica")
+    command(_compare, "source", "replica").add_argument("--only", nargs="+", choices=TABLE_BY_NAME)
     command(_marts, "store").add_argument("--only", nargs="+", choices=refresh.MART_BY_NAME)
     command(_delete, "store", "target").add_argument("--requests", required=True, help="Parquet table of requests")
     command(_publish, "store", topics=True)
 
-    generate, traffic = command(_generate, "store", clock=True), command(_traffic, "store", topics=True, clock=True)
+    generate = command(_generate, "store", clock=True)
     generate.add_argument("--groups", required=True, help="Parquet table of category groups")
+    generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--scale", type=float, default=1.0, help="1 gives 500 users and 3,000 orders")
-    traffic.add_argument("--count", type=int, required=True, help="messages per topic")
-    for options in (generate, traffic):
-        options.add_argument("--seed", type=int, default=0)
+    for field in fields(ShopSize):
+        generate.add_argument(f"--{field.name.replace('_', '-')}", type=int, metavar="N", help="instead of the default")
 
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -6,54 +6,43 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import (
-    CATEGORY_GROUPS,
-    LOYALTY_POINTS,
-    ORDERS,
-    PRODUCTS,
-    REVIEWS,
-    TOPIC_MESSAGES,
-    USERS,
-    YEAR_END,
-    Table,
-)
+from tillhouse.functions.draws import Draws
+from tillhouse.model import CATEGORY_GROUPS, LOYALTY_POINTS, ORDERS, PRODUCTS, REVIEWS, USERS, YEAR_END
+from tillhouse.operators.sampling import draw_parent_keys
 from tillhouse.plans.changes.replication import control_totals
 from tillhouse.plans.generation.tables import ShopGenerator, ShopSize
-from tillhouse.plans.generation.traffic import draw_review_parents, generate_messages
 from tillhouse.sources.stores import ParquetStore, Store, output_store, read_tables
-from tillhouse.sources.topics import write_topics
 from tillhouse.workspace import run_together
 
 DEFAULT_SEED = 42
 
 
-def _sizes(store: Store, *tables: Table) -> list[int]:
-    return run_together(store.spark, lambda table: max(1, store.read_or_empty(table).count()), tables)
+def _size_of(store: Store) -> ShopSize:
+    tables = (USERS, PRODUCTS, ORDERS, REVIEWS, LOYALTY_POINTS)
+    return ShopSize(*run_together(store.spark, lambda table: max(1, store.read_or_empty(table).count()), tables))
 
 
 def generate_shop_tables(
-    spark: SparkSession, data_dir: str, out: str | None = None, seed: int = DEFAULT_SEED, as_of: datetime = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    seed: int = DEFAULT_SEED,
+    as_of: datetime = YEAR_END,
+    size: ShopSize | None = None,
 ) -> DataFrame:
-    """Write a made-up shop as large as the stored one, on its new catalogue, and return control totals of it."""
+    """Write a made-up shop of the given ``size`` on the folder's new catalogue, and return control totals of it.
+
+    By default it is as large as the folder's own shop.
+    """
     data, written = ParquetStore(spark, data_dir), output_store(spark, out, "generated")
     data.require_apart_from(written)
-    size = ShopSize(*_sizes(data, USERS, PRODUCTS, ORDERS, REVIEWS, LOYALTY_POINTS))
-    ShopGenerator(spark, size, seed, as_of).write(written, data.read(CATEGORY_GROUPS))
+    ShopGenerator(spark, size or _size_of(data), seed, as_of).write(written, data.read(CATEGORY_GROUPS))
     return control_totals(written)
 
 
-def generate_topic_messages(
-    spark: SparkSession, data_dir: str, out: str | None = None, seed: int = DEFAULT_SEED, as_of: datetime = YEAR_END
-) -> DataFrame:
-    """Publish as many made-up registrations and reviews as the shop has real ones, and return the messages."""
-    data, written = ParquetStore(spark, data_dir), output_store(spark, out, "traffic")
-    write_topics(
-        generate_messages(data, *_sizes(data, USERS, REVIEWS), seed, as_of), written.path(TOPIC_MESSAGES), as_of
-    )
-    return written.read(TOPIC_MESSAGES).selectExpr("topic", "CAST(msg_value AS string) AS payload")
-
-
 def sample_foreign_keys(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A stored user and a stored product drawn for every review."""
+    """A stored user and a stored product drawn for every review, independently and uniformly."""
     reviews, users, products = read_tables(spark, data_dir, REVIEWS, USERS, PRODUCTS)
-    return draw_review_parents(reviews.select("review_id"), users, products, seed)
+    draws = Draws(seed, "review_id")
+    with_users = draw_parent_keys(reviews.select("review_id"), users.select("user_id"), "drawn_user_id", draws)
+    return draw_parent_keys(with_users, products.select("product_id"), "drawn_product_id", draws)

@@ -6,7 +6,7 @@ out its parent's values for itself, and the large tables are written without a j
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -20,6 +20,7 @@ from tillhouse.functions.times import timestamp_sql
 from tillhouse.model import (
     CATEGORIES,
     LOYALTY_POINTS,
+    MONEY,
     ORDER_DETAILS,
     ORDER_STATUSES,
     ORDERS,
@@ -27,17 +28,21 @@ from tillhouse.model import (
     REVIEWS,
     TIERS,
     USERS,
-    Table,
 )
 from tillhouse.operators.sampling import draw_parent_keys
 from tillhouse.plans.loading.cleaning import with_defaults
 from tillhouse.plans.relations.catalogue import flatten_groups
 from tillhouse.sources.stores import Store
-from tillhouse.workspace import run_together
+
+logger = logging.getLogger(__name__)
 
 # The reasons for which the shop grants loyalty points.
 POINT_REASONS = ("Order", "Promotion", "Event Participation")
 
+# Users register within the last year. Products appear over twice that time, in the order of their ids.
+HISTORY = timedelta(days=365)
+DISCOUNT_PERCENTS = (0, 20)
+
 # Invented words alternate these letters.
 _CONSONANTS = "bdfgklmnprstvz"
 _VOWELS = "aeiou"
@@ -76,22 +81,17 @@ class ShopGenerator:
 
     def write(self, store: Store, category_groups: DataFrame) -> None:
         """Replace the store's seven tables. The categories are those of ``category_groups``."""
-        categories = flatten_groups(category_groups)
-        name = F.expr("left(coalesce(name, concat('Category ', category_id)), 100)")
-        store.overwrite(CATEGORIES, categories.withColumn("name", name))
-        builders: dict[Table, Callable[[], DataFrame]] = {
+        categories = _storable(flatten_groups(category_groups))
+        tables = {
             USERS: self.users,
-            PRODUCTS: lambda: self.products(store.read(CATEGORIES)),
+            CATEGORIES: lambda: categories,
+            PRODUCTS: lambda: self.products(categories),
             ORDERS: self.orders,
             ORDER_DETAILS: self.order_lines,
             REVIEWS: self.reviews,
             LOYALTY_POINTS: self.loyalty_entries,
         }
-
-        def write(table: Table) -> None:
-            store.overwrite(table, with_defaults(builders[table](), table, self.as_of))
-
-        run_together(self.spark, write, builders)
+        store.overwrite_all([*tables], lambda table: with_defaults(tables[table](), table, self.as_of))
 
     def users(self) -> DataFrame:
         """Users who registered within the past year. The id in an email keeps it unique."""
@@ -112,6 +112,8 @@ class ShopGenerator:
     def products(self, categories: DataFrame) -> DataFrame:
         """Products spread evenly over the groups that have subcategories, and within each over those."""
         draws = Draws(self.seed, "product_id")
+        seconds = f"bigint((product_id - 1) * {self._seconds_per_product()}D)"
+        on_sale = f"({timestamp_sql(self.as_of - 2 * HISTORY)} + {seconds} * INTERVAL '1' SECOND)"
         groups = categories.where("parent_category_id IS NOT NULL").groupBy("parent_category_id")
         shelves = groups.agg(F.expr("struct(min(category_id) AS first, count(*) AS width) AS shelf")).select("shelf")
         return draw_parent_keys(self._ids("product_id", self.size.products), shelves, "shelf", draws).select(
@@ -119,27 +121,31 @@ class ShopGenerator:
             _word(draws, "product name").alias("name"),
             _sentence(draws, "description").alias("description"),
             F.expr(f"shelf.first + {draws.below_sql('subcategory', 'shelf.width')}").alias("category_id"),
-            draws.money("price", 10, 1000).alias("price"),
+            self._price().alias("price"),
             draws.between("stock", 0, 100).alias("stock_quantity"),
+            draws.time(
+                "created", f"{on_sale} - INTERVAL '7' DAY", f"{on_sale} - INTERVAL '1' DAY"
+            ).alias("creation_date"),
         )
 
     def order_lines(self) -> DataFrame:
-        """The lines of all orders. Each order owns a block of line ids, of which it may use only some."""
+        """The lines of all orders: products that were on sale by then, at their price less a discount.
+
+        Each order owns a block of line ids, of which it may use only some.
+        """
         size = self.size
         line_count = Draws(self.seed, "order_id").between("lines", size.min_lines, size.max_lines)
         draws = Draws(self.seed, "order_detail_id")
+        paid_percent = (100 - draws.between("discount", *DISCOUNT_PERCENTS)).cast("int")
         return (
-            self._ids("order_id", size.orders)
+            self._placed(self._ids("order_id", size.orders))
             .withColumn("line_no", F.explode(F.sequence(F.lit(1), line_count)))
-            .selectExpr(f"(order_id - 1) * {size.max_lines} + line_no AS order_detail_id", "order_id")
-            .withColumns(
-                {
-                    "product_id": draws.between("ordered product", 1, size.products),
-                    "quantity": draws.between("quantity", 1, 5).cast("int"),
-                    "price_per_unit": draws.money("unit price", 10, 1000),
-                }
-            )
+            .withColumn("order_detail_id", F.expr(f"(order_id - 1) * {size.max_lines} + line_no"))
+            .withColumn("product_id", self._product_on_sale(draws, "order_date"))
+            .withColumn("quantity", draws.between("quantity", 1, 5).cast("int"))
+            .withColumn("price_per_unit", (self._price() * paid_percent / 100).cast(MONEY))
             .withColumn("total_price", line_total("quantity", "price_per_unit"))
+            .select(ORDER_DETAILS.columns)
         )
 
     def orders(self) -> DataFrame:
@@ -148,43 +154,73 @@ class ShopGenerator:
         # An order's lines are generated in one task, which Spark knows, so this aggregation needs no shuffle.
         totals = self.order_lines().groupBy("order_id").agg(F.sum("total_price").alias("total_amount"))
         return (
-            totals.withColumn("user_id", draws.between("buyer", 1, self.size.users))
-            .withColumn("registered", self._registration_date())
-            .withColumn("order_date", draws.time("ordered", "registered", timestamp_sql(self.as_of)))
+            self._placed(totals)
             .withColumn("delivery_date", draws.time("delivered", "order_date", "order_date + INTERVAL '30' DAY"))
             .withColumn("status", draws.choice("status", ORDER_STATUSES))
             .select(ORDERS.columns)
         )
 
     def reviews(self) -> DataFrame:
+        """Reviews written after their user registered, of products that were on sale by then."""
         draws = Draws(self.seed, "review_id")
-        return self._ids("review_id", self.size.reviews).withColumns(
+        return self._by_a_user(self._ids("review_id", self.size.reviews), draws, "review", "created_at").withColumns(
             {
-                "user_id": draws.between("author", 1, self.size.users),
-                "product_id": draws.between("rated product", 1, self.size.products),
+                "product_id": self._product_on_sale(draws, "created_at"),
                 "rating": draws.between("rating", 1, 5).cast("int"),
                 "review_text": _sentence(draws, "review text"),
             }
         )
 
     def loyalty_entries(self) -> DataFrame:
+        """Points granted after their user registered."""
         draws = Draws(self.seed, "loyalty_id")
-        return self._ids("loyalty_id", self.size.loyalty_entries).withColumns(
-            {
-                "user_id": draws.between("member", 1, self.size.users),
-                "points": draws.between("points", 10, 500).cast("int"),
-                "reason": draws.choice("reason", POINT_REASONS),
-            }
+        entries = self._by_a_user(self._ids("loyalty_id", self.size.loyalty_entries), draws, "points", "created_at")
+        return entries.withColumns(
+            {"points": draws.between("points", 10, 500).cast("int"), "reason": draws.choice("reason", POINT_REASONS)}
         )
 
+    def _placed(self, orders: DataFrame) -> DataFrame:
+        return self._by_a_user(orders, Draws(self.seed, "order_id"), "order", "order_date")
+
+    def _by_a_user(self, rows: DataFrame, draws: Draws, label: str, time: str) -> DataFrame:
+        """Add a ``user_id``, and a ``time`` between that user's registration and now."""
+        return (
+            rows.withColumn("user_id", draws.between(f"{label} user", 1, self.size.users))
+            .withColumn("registered", self._registration_date())
+            .withColumn(time, draws.time(f"{label} time", "registered", timestamp_sql(self.as_of)))
+            .drop("registered")
+        )
+
+    def _product_on_sale(self, draws: Draws, time: str) -> Column:
+        elapsed = f"bigint({time} - {timestamp_sql(self.as_of - 2 * HISTORY)})"
+        newest = f"least(floor({elapsed} / {self._seconds_per_product()}D) + 1, {self.size.products})"
+        return draws.between(f"product at {time}", 1, newest)
+
+    def _seconds_per_product(self) -> float:
+        return 2 * HISTORY.total_seconds() / self.size.products
+
+    def _price(self) -> Column:
+        return Draws(self.seed, "product_id").money("price", 10, 1000)
+
     def _ids(self, name: str, count: int) -> DataFrame:
         return self.spark.range(1, count + 1).toDF(name)
 
     def _registration_date(self) -> Column:
-        year_ago = timestamp_sql(self.as_of - timedelta(days=365))
+        year_ago = timestamp_sql(self.as_of - HISTORY)
         return Draws(self.seed, "user_id").time("registered", year_ago, timestamp_sql(self.as_of))
 
 
+def _storable(categories: DataFrame) -> DataFrame:
+    """Give a stand-in name to each category whose own is missing or too long for the table, and report them."""
+    fits = F.expr(f"({CATEGORIES.fields[1].check}) IS TRUE")
+    count, first = categories.where(~fits).agg(F.count("*"), F.min("category_id")).first()
+    if count:
+        logger.warning("%d categories, from number %d on, have no storable name and are called by number", count, first)
+    return categories.withColumn(
+        "name", F.when(fits, F.col("name")).otherwise(F.expr("concat('Category ', category_id)"))
+    )
+
+
 def _word(draws: Draws, label: str) -> Column:
     """An invented word of three to six letters."""
     letters = (
