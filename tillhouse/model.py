@@ -239,6 +239,15 @@ AUDIT_LOG = Table.of(
 TOPIC_MESSAGES = Table.of(
     "topic_messages", topic=TEXT, msg_partition=INT, msg_offset=ID, received_at=TIME, msg_value="binary"
 )
+REFUSALS = Table.of(
+    "rejected_messages",
+    reject_id=ID,
+    topic=TEXT,
+    msg_partition=INT,
+    msg_offset=ID,
+    rejected_at=TIME,
+    msg_value="binary",
+)
 INTAKE_ROWS = Table.of("intake_rows", intake_id=ID, table_name=TEXT, row_json=TEXT)
 DELETE_REQUESTS = Table.of("delete_requests", request_id=ID, user_id=ID, category_id=ID, product_id=ID, order_id=ID)
 CATEGORY_GROUPS = Table.of("category_groups", group_no=ID, group_name=TEXT, subcategories="array<string>")
