@@ -134,7 +134,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_dir, capsys):
 
     store = ParquetStore(spark, small_dir)
     [(filters, columns)] = scans(log.read_pending(store).select("change_id"))
-    assert "EqualTo(is_processed,false)" in filters and columns == "change_id:bigint,is_processed:boolean"
+    assert "Not(EqualTo(is_processed,true))" in filters and columns == "change_id:bigint,is_processed:boolean"
     for mart in refresh.CYCLE_MARTS:
         found = scans(mart.compute(*map(store.read, mart.inputs)))
         assert len(found) == len(mart.inputs)

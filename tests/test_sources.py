@@ -52,6 +52,16 @@ def test_stores_append_by_name_and_overwrite_in_full(spark, new_store, kind):
     assert_rows(store.read(ORDERS), [second])
 
 
+def test_a_lookup_filters_by_ids_or_by_their_range(spark, new_store):
+    store = new_store("shop", {USERS: [user(n) for n in (1, 2, 3, 5000, 2**62)]})
+    assert_rows(
+        store.look_up(USERS, frame(spark, ORDERS, [order(1, 2**62), order(2, 1), order(3, None)])),
+        [user(1), user(2**62)],
+    )
+    assert_rows(store.look_up(USERS, spark.range(3, 4000).toDF("user_id")), [user(3)])
+    assert store.look_up(USERS, frame(spark, ORDERS, [])).isEmpty()
+
+
 def test_database_scans_are_balanced_despite_gaps_between_ids(spark):
     database = JdbcStore(spark, embedded_database(spark).url, "org.apache.derby.jdbc.EmbeddedDriver", rows_per_task=60)
     rows = [order(order_id, 1) for order_id in (None, -(2**62), *range(200), 2**62)]

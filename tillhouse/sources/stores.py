@@ -16,6 +16,8 @@ from tillhouse.operators.keys import new_rows_only
 from tillhouse.sources import files
 from tillhouse.workspace import new_folder, run_together
 
+MAX_LISTED_IDS = 1000
+
 
 def project_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Pick a table's columns from ``rows`` by name, in the table's order and types."""
@@ -87,6 +89,19 @@ class Store(ABC):
         """Scan a table that may not have been written yet."""
         return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least those rows of a table whose id occurs in ``wanted``.
+
+        The ids, or their range if they are many, become a filter, which a database answers from its index
+        and which lets a scan of files skip those that cannot match.
+        """
+        ids = wanted.select(table.id).dropna().distinct()
+        listed = [f"{value}L" for (value,) in ids.limit(MAX_LISTED_IDS + 1).collect()]
+        if len(listed) <= MAX_LISTED_IDS:
+            return self.read(table).where(f"{table.id} IN ({', '.join(listed) or 'NULL'})")
+        low, high = ids.selectExpr(f"min({table.id})", f"max({table.id})").first()
+        return self.read(table).where(f"{table.id} BETWEEN {low}L AND {high}L")
+
     def append_all(self, additions: Iterable[Addition], only_missing: bool = False) -> None:
         """Append to several tables at once. With ``only_missing`` this completes an attempt that failed halfway."""
 

@@ -89,13 +89,13 @@ class RatingWindows(StreamJob):
         return dated.select(*MESSAGE_KEY, "received_at", "product_id", "rating", "created_at")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        batch = self.seen.new_messages(batch, version)
+        reviews = self.seen.new_messages(batch, version)
         # Summing per product and day first keeps a hot product out of the join, and reviews out of the fan-out.
-        daily = batch.groupBy("product_id", F.expr("CAST(created_at AS date) AS day")).agg(
+        daily = reviews.groupBy("product_id", F.expr("CAST(created_at AS date) AS day")).agg(
             F.count("*").alias("review_count"), F.sum("rating").alias("rating_sum")
         )
         windows = (
-            daily.join(self.store.read(PRODUCTS).select("product_id", "category_id"), "product_id")
+            daily.join(self.store.look_up(PRODUCTS, batch).select("product_id", "category_id"), "product_id")
             .selectExpr("*", f"explode(sequence(0, {self.days - 1})) AS days_back")
             .selectExpr(f"CAST(day - days_back AS {TIME}) AS window_start", "category_id", "review_count", "rating_sum")
         )

@@ -179,7 +179,7 @@ class LiveProductsRating(StreamJob):
 
     def set_up(self) -> None:
         self.reviews.seed(self.store.read(REVIEWS).withColumn("change_id", F.lit(_BEFORE_EVERY_CHANGE)))
-        self.table.seed(self._finished(review_sums(self.reviews.read(), "product_id")))
+        self.table.seed(self._finished(review_sums(self.reviews.read(), "product_id"), self.store.read(PRODUCTS)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pending(_entries_of(stream, REVIEWS)).where("operation = 'INSERT'")
@@ -192,7 +192,8 @@ class LiveProductsRating(StreamJob):
             "sign * CAST(rating AS bigint) AS rating_sum",
             "IF(rating IS NULL, 0, sign) AS rating_count",
         )
-        totals = self._finished(self.table.plus(changes, version))
+        sums = pin(self.table.plus(changes, version))
+        totals = self._finished(sums, self.store.look_up(PRODUCTS, sums))
         self.table.merge(totals.withColumn(DELETED, F.expr("total_reviews = 0")), version)
 
     def work_off(self, log: DataFrame, batches: int) -> None:
@@ -208,8 +209,8 @@ class LiveProductsRating(StreamJob):
         for number in range(batches):
             self.process(entries.where(batch_no == number), self.table.next_version())
 
-    def _finished(self, sums: DataFrame) -> DataFrame:
-        named = with_product_names(sums, self.store.read(PRODUCTS), self.store.read(CATEGORIES))
+    def _finished(self, sums: DataFrame, products: DataFrame) -> DataFrame:
+        named = with_product_names(sums, products, self.store.read(CATEGORIES))
         return named.withColumn("average_rating", mean_rating("rating_sum", "rating_count"))
 
 
