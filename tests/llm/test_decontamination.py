@@ -71,7 +71,7 @@ def test_the_blocks_find_every_window_within_the_radius(spark):
         if (fingerprint ^ other).bit_count() <= 7
     }
     passages = table(spark, [(1, item.split())], "passage long, words array<string>")
-    found = find_candidates(documents(spark, enumerate(texts)), passages, LeakSearch(radius=7), 10**6)
+    [found] = find_candidates(documents(spark, enumerate(texts)), passages, LeakSearch(radius=7), 10**6)
     assert_built_in_only(found)
     assert set(rows_of(found.select("doc_id", "word_start"))) == expected
 

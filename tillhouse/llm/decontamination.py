@@ -12,6 +12,7 @@ The corpus is only scanned. What is shuffled are the candidates.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,7 +68,8 @@ def find_leaks(
     def leaks() -> DataFrame:
         sources = pin(_passages(benchmark, search))
         passages = pin(sources.select("passage", "words").distinct())
-        matches = _verified(pin(find_candidates(texts_of(docs), passages, search, max_keys)), passages, search)
+        candidates = union_all(map(pin, find_candidates(texts_of(docs), passages, search, max_keys)))
+        matches = _verified(candidates, passages, search)
         per_item = matches.join(sources.select("passage", "item_id"), "passage").groupBy("doc_id", "row_key", "item_id")
         best = per_item.agg(F.expr("max(struct(similarity, -word_start AS earliness)) AS best"))
         return best.selectExpr(
@@ -100,8 +102,8 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return cut.withColumn("passage", F.xxhash64("words")).distinct()
 
 
-def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, max_keys: int) -> DataFrame:
-    """The stretches of ``words`` that line up with a ``passage`` at a window within the radius."""
+def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, max_keys: int) -> Iterator[DataFrame]:
+    """Per slice of the index, the stretches of ``words`` that line up with a ``passage`` at a near window."""
     # At most one row per passage length.
     lengths = [length for (length,) in passages.select(F.size("words")).distinct().collect()] or [PASSAGE_WORDS]
     # Single words would let a few frequent ones decide a fingerprint, so pairs are used if every passage has one.
@@ -113,16 +115,17 @@ def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, m
     slices = math.ceil(index.count() / max_keys) or 1
     windows = simhash.window_fingerprints(_hashed(_segments(texts), gram), size_for.values(), stride)
     probes = simhash.with_block_keys(windows, search.blocks)
-    hits = union_all(_looked_up(probes, index.where(f"pmod(passage, {slices}) = {number}")) for number in range(slices))
     # A stretch may be cut short by the ends of its text, but not by those of a segment.
     whole = "(start >= offset OR segment_start = 0) AND (start - offset + length <= size(words) OR is_last)"
-    return hits.where(f"bit_count(fingerprint ^ wanted) <= {search.radius} AND {whole}").selectExpr(
-        "doc_id",
-        "row_key",
-        "passage",
-        "segment_start + greatest(start - offset, 0) AS word_start",
-        "slice(words, greatest(start - offset, 0) + 1, length + least(start - offset, 0)) AS words",
-    )
+    for number in range(slices):
+        hits = _looked_up(probes, index.where(f"pmod(passage, {slices}) = {number}"))
+        yield hits.where(f"bit_count(fingerprint ^ wanted) <= {search.radius} AND {whole}").selectExpr(
+            "doc_id",
+            "row_key",
+            "passage",
+            "segment_start + greatest(start - offset, 0) AS word_start",
+            "slice(words, greatest(start - offset, 0) + 1, length + least(start - offset, 0)) AS words",
+        )
 
 
 def _looked_up(probes: DataFrame, index: DataFrame) -> DataFrame:
