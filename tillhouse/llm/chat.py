@@ -68,9 +68,7 @@ def rotate_perspectives(
         "perspective",
         F.array_join("pieces", "").alias("text"),
         "messages",
-        F.transform(
-            own, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))
-        ).alias("loss_spans"),
+        F.transform(own, lambda message: message.dropFields("turn", "role", "name")).alias("loss_spans"),
     )
 
 

@@ -89,9 +89,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``words`` to search for, each with its ``item_id`` and a hash, ``passage``."""
     items = benchmark.selectExpr("item_id", "string(text) AS text")
-    lines = items.selectExpr(
-        "item_id", r"explode(split(text, '\n')) AS text"
-    ).selectExpr("item_id", f"{_WORDS} AS words")
+    lines = items.withColumn("text", F.explode(F.split("text", "\n"))).selectExpr("item_id", f"{_WORDS} AS words")
     whole = items.selectExpr("item_id", f"{_WORDS} AS words").union(lines.where(f"size(words) >= {search.line_words}"))
     # The last passage of a long item reaches back, so that it is not a short and meaningless rest.
     cut = whole.where("size(words) > 0").selectExpr(

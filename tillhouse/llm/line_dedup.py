@@ -135,11 +135,8 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct ``line_key`` that could recur."""
     lines = pin(occurrences.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("weight")))
-    tokens = lines.select(
-        "leaf", "line_key", "weight", F.posexplode(F.split("line", " ")).alias("place", "token")
-    ).select(
-        "line_key", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot")
-    )
+    placed = lines.select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    tokens = placed.select("line_key", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
     # Rarer tokens cannot be a fixed part of a recurring template, so they need no count of their own.
     common = pin(
         tokens.groupBy("slot").agg(F.sum("weight").alias("support")).where(F.col("support") >= tree.min_documents)
@@ -159,6 +156,5 @@ def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
                 place -> struct(place AS place, '{VARIABLE}' AS token))
         )).token, ' ')"""
     )
-    return fixed.where(
-        f"exists(fixed, place -> tokens[place] NOT IN ('', '{VARIABLE}'))"
-    ).select("line_key", template.alias("template"))
+    says_something = f"exists(fixed, place -> tokens[place] NOT IN ('', '{VARIABLE}'))"
+    return fixed.where(says_something).select("line_key", template.alias("template"))

@@ -110,9 +110,8 @@ def mix_sources(
     if (top_rate or 0) > COPIES_PER_RUN:
         # A tiny source with a large share would otherwise be multiplied by the few tasks that read it.
         runs = runs.repartition(shuffle_partitions(docs.sparkSession), "draw", "first")
-    copies = runs.selectExpr(
-        "*", f"explode(sequence(first, least(first + {COPIES_PER_RUN - 1}, copies))) AS copy_no"
-    ).withColumn("shuffle_key", _uniform(F.xxhash64("draw", "copy_no")))
+    numbers = f"explode(sequence(first, least(first + {COPIES_PER_RUN - 1}, copies))) AS copy_no"
+    copies = runs.selectExpr("*", numbers).withColumn("shuffle_key", _uniform(F.xxhash64("draw", "copy_no")))
 
     # The keys are uniform, so equal ranges of them are balanced without the sampling pass of a sort.
     partitions = max(shuffle_partitions(docs.sparkSession), math.ceil((mix_bytes or 0) / PARTITION_BYTES))

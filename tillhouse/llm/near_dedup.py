@@ -69,9 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns. A repeated row stays once."""
     dropped = find_near_duplicates(docs, shingle_words, percent, forest).where("NOT kept").select("doc_id")
-    rows = docs.select(
-        *carried(docs), "doc_id", F.md5(text_or_empty()).alias("text_key")
-    ).join(dropped, "doc_id", "left_anti")
+    keyed = docs.select(*carried(docs), "doc_id", F.md5(text_or_empty()).alias("text_key"))
+    rows = keyed.join(dropped, "doc_id", "left_anti")
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         rows = first_per_key(rows, ["doc_id", "text_key"], [F.md5(F.to_json(F.struct("*")))])
     return rows.select(restored(docs))
@@ -103,9 +102,8 @@ def _components_of(sets: DataFrame, texts: DataFrame, shingle_words: int, percen
     )
     both_ways = pairs.where("crowded").selectExpr("stack(2, one, other, other, one) AS (one, other)", "closeness")
     closest = top_per_key(both_ways, ["one"], [F.desc("closeness"), "other"], CLOSEST_NEIGHBOURS)
-    components = linker.extend(
-        None, pairs.where("NOT crowded").select("one", "other").union(closest.select("one", "other"))
-    )
+    candidates = pairs.where("NOT crowded").select("one", "other").union(closest.select("one", "other"))
+    components = linker.extend(None, candidates)
 
     members = pin(_labelled(found.where("region IS NOT NULL").select("doc_id", "region"), components))
     divided = pin(members.groupBy("region").agg(F.expr("min(component) < max(component) AS split")).where("split"))
@@ -132,9 +130,8 @@ class _Linker:
         pairs = candidates.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
         if components is not None and (pairs := pin(pairs)).isEmpty():
             return components
-        compared = pairs.join(self.texts.toDF("one", "text"), "one").join(
-            self.texts.toDF("other", "other_text"), "other"
-        )
+        with_one = pairs.join(self.texts.toDF("one", "text"), "one")
+        compared = with_one.join(self.texts.toDF("other", "other_text"), "other")
         size, percent = self.shingle_words, self.percent
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +178,8 @@ class _Linker:
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
                 hashes, counts = shingle_hashes(utf8_texts(chunk["text"]), size)
-                yield pa.record_batch(
-                    {"doc_id": chunk["doc_id"], "shingles": list_column(hashes.view(np.int64), counts)}
-                )
+                shingles = list_column(hashes.view(np.int64), counts)
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": shingles})
 
         sets = pin(texts.mapInArrow(shingle, "doc_id long, shingles array<long>"))
         held = sets.selectExpr("doc_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
@@ -200,9 +196,8 @@ class _Linker:
             F.min("size").alias("least_size"),
         )
         contested = entries.join(pin(per_shingle.where("split").drop("split")), "shingle")
-        return contested.where(
-            f"{100 + self.percent} * rest >= {self.percent} * (size + least_size)"
-        ).drop("least_size")
+        could_link = f"{100 + self.percent} * rest >= {self.percent} * (size + least_size)"
+        return contested.where(could_link).drop("least_size")
 
 
 def _are_similar(one: set, other: set, percent: int) -> bool:

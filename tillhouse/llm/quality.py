@@ -85,9 +85,7 @@ def train_quality_model(
     With no examples every score is 0.5, and with only one class every score is that class's smoothed share.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    agreed = known.groupBy("doc_id").agg(
-        F.min("label").alias("label"), F.max("label").alias("top")
-    ).where("label = top")
+    agreed = known.groupBy("doc_id").agg(F.expr("IF(min(label) = max(label), min(label), NULL) AS label")).dropna()
     sample = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

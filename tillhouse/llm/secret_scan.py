@@ -135,9 +135,7 @@ def train_secret_model(
         {word for word in map(str.lower, dictionary) if re.fullmatch(f"[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}", word)}
     )
     columns = ["value", "before", "after", "path"]
-    labelled = findings.select(
-        *columns, F.col("is_secret").cast("boolean").cast("int").alias("label")
-    ).dropna(subset="label")
+    labelled = findings.selectExpr(*columns, "int(boolean(is_secret)) AS label").dropna(subset="label")
     with releasing_pins():
         sample = pin(labelled.distinct().orderBy(F.xxhash64(*columns, "label")).limit(max_examples))
         secret_share = sample.agg(F.avg("label")).first()[0]

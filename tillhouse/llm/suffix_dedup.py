@@ -76,9 +76,8 @@ def remove_repeats(
     def marks_per_text() -> DataFrame:
         marks = _mark_repeats(searched, SuffixArray(length), waves, bucket_text_bytes)
         offsets = F.expr(f"struct(int(start & {_OFFSET_MASK}) AS start, int(end & {_OFFSET_MASK}) AS end)")
-        return marks.groupBy(
-            "doc_id", F.expr(f"start & ~{_OFFSET_MASK} AS origin")
-        ).agg(F.collect_list(offsets).alias("marks"))
+        origin = F.expr(f"start & ~{_OFFSET_MASK} AS origin")
+        return marks.groupBy("doc_id", origin).agg(F.collect_list(offsets).alias("marks"))
 
     with releasing_shuffles(docs.sparkSession):
         marked = texts.join(pin_outcome(marks_per_text), ["doc_id", "origin"], "left")
@@ -100,9 +99,8 @@ def _mark_repeats(texts: DataFrame, array: SuffixArray, waves: int, bucket_text_
     def sort_wave(first: int) -> DataFrame:
         wave = range(first, min(first + per_wave, buckets))
         suffixes = texts.mapInArrow(lambda batches: array.list_suffixes(batches, splitters.value, wave), _SUFFIXES)
-        return pin(suffixes.repartitionById(len(wave), "bucket").mapInArrow(
-            lambda batches: array.sort_bucket(batches, splitters.value), _MARKS
-        ))
+        bucketed = suffixes.repartitionById(len(wave), "bucket")
+        return pin(bucketed.mapInArrow(lambda batches: array.sort_bucket(batches, splitters.value), _MARKS))
 
     found = union_all(map(sort_wave, range(0, buckets, per_wave)))
     # A bucket reports each string at its boundaries once, so no string has more rows here than there are buckets.
