@@ -39,9 +39,8 @@ class Memberships:
     def of_sets(self, sets: DataFrame, size: int) -> DataFrame:
         """Add the ``bits`` of the baskets that hold all ``size`` ``members`` of a set, and their number, ``shared``."""
         for place in range(size):
-            sets = sets.join(
-                self._bitmaps.toDF("member", f"bits_{place}"), F.expr(f"member = members[{place}]"), "left"
-            ).drop("member")
+            bitmaps = self._bitmaps.toDF("member", f"bits_{place}")
+            sets = sets.join(bitmaps, F.expr(f"member = members[{place}]"), "left").drop("member")
         names = [f"bits_{place}" for place in range(size)]
         common = " & ".join(f"{name}[word]" for name in names)
         bits = f"transform(sequence(0, {self._words - 1}), word -> coalesce({common}, 0L))"

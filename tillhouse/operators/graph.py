@@ -74,9 +74,8 @@ def loop_members(links: DataFrame) -> DataFrame:
     trapped = links.join(endless, "node", "left_semi").withColumn("value", F.col("node"))
     # After as many steps as there are nodes, every way has entered its loop, and a member's has been all round it.
     ends = fold_upwards(trapped, "least(value, above)", at_least=endless.count())
-    return ends.join(
-        ends.selectExpr("parent AS node").distinct(), "node", "left_semi"
-    ).selectExpr("node", "value AS loop")
+    reached = ends.selectExpr("parent AS node").distinct()
+    return ends.join(reached, "node", "left_semi").selectExpr("node", "value AS loop")
 
 
 def branch_sums(links: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -88,9 +87,8 @@ def branch_sums(links: DataFrame, amounts: DataFrame) -> DataFrame:
     members = pin(loop_members(links))
 
     def shrunk(rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(
-            members.toDF(column, "loop"), column, "left"
-        ).withColumn(column, F.coalesce("loop", column)).drop("loop")
+        joined = rows.join(members.toDF(column, "loop"), column, "left")
+        return joined.withColumn(column, F.coalesce("loop", column)).drop("loop")
 
     columns = [column for column in amounts.columns if column != "node"]
     totals = [F.sum(column).alias(column) for column in columns]

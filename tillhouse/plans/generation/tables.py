@@ -114,6 +114,7 @@ class ShopGenerator:
         draws = Draws(self.seed, "product_id")
         seconds = f"bigint((product_id - 1) * {self._seconds_per_product()}D)"
         on_sale = f"({timestamp_sql(self.as_of - 2 * HISTORY)} + {seconds} * INTERVAL '1' SECOND)"
+        created = draws.time("created", f"{on_sale} - INTERVAL '7' DAY", f"{on_sale} - INTERVAL '1' DAY")
         groups = categories.where("parent_category_id IS NOT NULL").groupBy("parent_category_id")
         shelves = groups.agg(F.expr("struct(min(category_id) AS first, count(*) AS width) AS shelf")).select("shelf")
         return draw_parent_keys(self._ids("product_id", self.size.products), shelves, "shelf", draws).select(
@@ -123,9 +124,7 @@ class ShopGenerator:
             F.expr(f"shelf.first + {draws.below_sql('subcategory', 'shelf.width')}").alias("category_id"),
             self._price().alias("price"),
             draws.between("stock", 0, 100).alias("stock_quantity"),
-            draws.time(
-                "created", f"{on_sale} - INTERVAL '7' DAY", f"{on_sale} - INTERVAL '1' DAY"
-            ).alias("creation_date"),
+            created.alias("creation_date"),
         )
 
     def order_lines(self) -> DataFrame:

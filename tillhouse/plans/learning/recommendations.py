@@ -53,9 +53,8 @@ def recommend(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
     from_overall = salted_join(overall_places, overall_chart, ["chart_place"], "user_id").selectExpr(
         "user_id", "product_id", f"{crowd_score} AS score"
     )
-    from_categories = salted_join(
-        category_places, category_charts, ["category_id", "chart_place"], "user_id"
-    ).selectExpr(
+    in_categories = salted_join(category_places, category_charts, ["category_id", "chart_place"], "user_id")
+    from_categories = in_categories.selectExpr(
         "user_id", "product_id", f"{crowd_score} + owned * (buyers / category_purchases) AS score"
     )
     # Purchases join the candidates without a score, so one aggregation both merges and excludes.

@@ -170,9 +170,8 @@ def _check_keys(valid: DataFrame, level: Sequence[Table], stored: DataFrame, par
         winners = first_per_key(rivals.unionByName(stored.select(keys).dropna(), True), keys, ["intake_id"])
         reason = f"struct('{outcome}' AS outcome, {field} AS field)"
         refusal = f"coalesce(refusal, IF({applies} AND NOT won, {reason}, NULL))"
-        return flag_matches(
-            rows, "intake_id", winners.select("intake_id"), "won"
-        ).withColumn("refusal", F.expr(refusal)).drop("won")
+        flagged = flag_matches(rows, "intake_id", winners.select("intake_id"), "won")
+        return flagged.withColumn("refusal", F.expr(refusal)).drop("won")
 
     rows = refuse_repeats(rows, _ROW_KEY, "true", "duplicate_id", by_table(lambda table: f"'{table.id}'", level))
     if USERS in level:

@@ -23,11 +23,8 @@ def files_holding(spark: SparkSession, path: str, keys: DataFrame) -> list[str]:
         return files
     (key,), (parent, _, name) = keys.columns, path.rpartition("/")
     extent = F.min(key).alias("low"), F.max(key).alias("high"), F.bool_or(F.isnull(key)).alias("has_null")
-    ranges, _ = write_once(
-        spark, f"{parent}/ranges-of-{name}", lambda: table.groupBy(
-            F.col("_metadata.file_name").alias("file")
-        ).agg(*extent)
-    )
+    per_file = table.groupBy(F.col("_metadata.file_name").alias("file")).agg(*extent)
+    ranges, _ = write_once(spark, f"{parent}/ranges-of-{name}", lambda: per_file)
 
     values = [value for (value,) in keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
     lows = highs = sorted(value for value in values if value is not None)

@@ -101,6 +101,8 @@ def make(source: str, target: str, copies: str = "30", layout: str = "hot") -> N
         "intake_rows": [fresh("intake_id"), f"{document('row_json', 't.intake_id')} AS row_json"],
         "delete_requests": [fresh(column) for column in ("request_id", "user_id", "product_id", "order_id")],
     }
+    changes["rejected_messages"] = [fresh("reject_id"), *changes["topic_messages"]]
+    changes |= {f"replica_{name}": changes[f"shop_{name}"] for name in ("users", "products", "orders")}
     for name in (*changes, "shop_categories", "category_groups"):
         folder = Path(target, f"{name}.parquet")
         folder.mkdir(parents=True)
