@@ -68,6 +68,12 @@ def test_odd_rows(spark):
     assert_rows(drop_boilerplate(with_clashing_columns(documents(spark, rows)), FEW, count_as="dropped"), expected)
 
 
+def test_a_very_long_line_can_recur(spark):
+    words = Prose(3).words(100_000)
+    rows = [(number, f"own {name}\n{words} {name}") for number, name in enumerate("abc")]
+    assert_rows(drop_boilerplate(documents(spark, rows), FEW), [(0, "own a"), (1, "own b"), (2, "own c")])
+
+
 def test_the_first_document_may_keep_a_template(spark):
     rows = [(None, "w\nPage 0"), (5, "x\nPage 1"), (2, "y\nPage 2"), (9, "z\nPage 3")]
     assert_rows(

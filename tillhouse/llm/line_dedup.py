@@ -61,7 +61,7 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("line_key", F.unhex(F.md5("line")))
         )
-        templates = pin(_generalise(occurrences, tree))
+        templates = pin(_generalise(occurrences, tree)).dropna()
         parsed = pin(
             occurrences.select("text_key", "line_no", "doc_id", "line_key").join(templates, "line_key").drop("line_key")
         )
@@ -133,7 +133,7 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct ``line_key`` that could recur."""
+    """The ``template`` of each distinct ``line_key`` that could recur; null if it has no fixed token."""
     lines = pin(occurrences.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("weight")))
     placed = lines.select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
     tokens = placed.select("line_key", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
@@ -157,4 +157,5 @@ def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
         )).token, ' ')"""
     )
     says_something = f"exists(fixed, place -> tokens[place] NOT IN ('', '{VARIABLE}'))"
-    return fixed.where(says_something).select("line_key", template.alias("template"))
+    # As a filter this test would be pushed down, and the line would be split again for each of its tokens.
+    return fixed.select("line_key", F.when(F.expr(says_something), template).alias("template"))

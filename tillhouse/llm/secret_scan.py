@@ -51,8 +51,12 @@ class SecretModel:
         changes = [share(f"[{kind}](?=[^{kind}])") for kind in CHARACTER_KINDS]
         shares = [F.length(F.regexp_replace(value, f"[^{kind}]+", "")) / length for kind in CHARACTER_KINDS]
         own = F.array(length.cast("double"), *changes, share(r"(.)(?=\1)"), *shares, self._covered(value) / length)
-        cues = F.array(*(F.array_contains("cues", cue).cast("double") for cue in self.cues)).cast("array<double>")
-        return findings.withColumn("cues", _cues()).withColumn("features", F.concat(own, cues)).drop("cues")
+        known = F.lit(list(self.cues)).cast("array<string>")
+        # The cues are bound to a variable, so that they are extracted once and not once per feature.
+        present = F.transform(
+            F.array(_cues()), lambda cues: F.transform(known, lambda cue: F.array_contains(cues, cue))
+        )
+        return findings.withColumn("features", F.concat(own, present[0].cast("array<double>")))
 
     def score(self, findings: DataFrame) -> DataFrame:
         """Add ``score``, the share of the trees that take a finding for a secret."""
