@@ -191,9 +191,15 @@ class SuffixArray:
                 buckets, suffixes.doc_ids, suffixes.starts, suffixes.sizes, suffixes.anchors - suffixes.firsts, contexts
             ).filter(is_new)
             if not is_new.all():
-                doc_ids, starts, ends = suffixes.take(~is_new).spans()
+                # A span goes where its suffix would have gone, so a retry with rows in another order loses none.
+                repeats = suffixes.take(~is_new)
+                doc_ids, documents = np.unique(repeats.doc_ids, return_inverse=True)
+                owners, starts, ends = merge_spans(
+                    documents * len(wave) + buckets[~is_new], repeats.starts, repeats.starts + repeats.sizes
+                )
+                documents, buckets = np.divmod(owners, len(wave))
                 nothing = pa.nulls(len(starts), pa.binary())
-                yield _suffix_rows(starts % len(wave), doc_ids, starts, ends - starts, np.zeros_like(starts), nothing)
+                yield _suffix_rows(buckets, doc_ids[documents], starts, ends - starts, np.zeros_like(starts), nothing)
 
     def _sampled_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
         for chunk in in_chunks(batches):
