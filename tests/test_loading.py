@@ -83,6 +83,11 @@ def test_rows_offered_afresh_are_not_stored_twice(shop, intake):
     assert (shop.read(USERS).count(), shop.read(AUDIT_LOG).count()) == (3, 2)
 
 
+def test_a_store_that_logs_for_itself_is_sent_no_entries(shop, intake):
+    load_rows(intake, FailingStore(shop, AUDIT_LOG), YEAR_END, log=False)
+    assert (shop.read(USERS).count(), shop.read(AUDIT_LOG).count()) == (3, 0)
+
+
 def test_a_database_with_foreign_keys_gets_parents_first(spark, shop, intake):
     database = embedded_database(spark)
     for table in SHOP_TABLES:

@@ -74,7 +74,8 @@ def _print(summary: DataFrame) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean, validate and load offered rows into the shop tables."""
-    outcomes = load_rows(_read(spark, args.intake, INTAKE_ROWS), _store(spark, args), args.as_of, args.journal)
+    intake = _read(spark, args.intake, INTAKE_ROWS)
+    outcomes = load_rows(intake, _store(spark, args), args.as_of, args.journal, log=not args.no_log)
     _print(outcomes.groupBy("table_name", "outcome").count())
 
 
@@ -198,6 +199,7 @@ def _parser() -> ArgumentParser:
     load = command(_load, "store", clock=True)
     load.add_argument("--intake", required=True, help="Parquet table of offered rows")
     load.add_argument("--journal", help="folder of earlier decisions: finishes a failed load, skips rows seen before")
+    load.add_argument("--no-log", action="store_true", help="for a database whose triggers log new rows")
 
     consume, follow = command(_consume, "store", topics=True), command(_follow, "store")
     follow.add_argument("--log", required=True, help="Parquet table of log entries")

@@ -39,14 +39,16 @@ _ROW_KEY = ["table_name", "row_id"]
 _MOST_PARENTS = max(len(table.foreign_keys) for table in SHOP_TABLES)
 
 
-def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | None = None) -> DataFrame:
+def load_rows(
+    intake: DataFrame, store: Store, as_of: datetime, journal: str | None = None, log: bool = True
+) -> DataFrame:
     """Offer each intake row to its table, and return its ``outcome`` and, if it was loaded, its ``row_id``.
 
     Absent fields get their defaults and phones are cleaned. The outcome is then the first of
     ``unknown_table``, ``invalid``, ``orphan``, ``duplicate_id``, ``duplicate_email`` and ``loaded`` that
     applies. Among offered duplicates the earliest wins, and children may arrive before their parents.
     Loaded rows are appended to their tables and logged as pending inserts; the others go to
-    ``rejected_rows`` with the columns at fault.
+    ``rejected_rows`` with the columns at fault. Turn ``log`` off for a database whose triggers log new rows.
 
     Decisions are recorded in the folder ``journal`` before anything is stored. A later run with the
     same folder finishes what a failed one began, and offers only the intake ids that are new since.
@@ -57,22 +59,22 @@ def load_rows(intake: DataFrame, store: Store, as_of: datetime, journal: str | N
     runs = committed(spark, f"{journal}/run-*")
     unseen, earlier = intake, []
     if runs:
-        _carry_out(spark.read.parquet(runs[-1]), store, only_missing=True)
+        _carry_out(spark.read.parquet(runs[-1]), store, log, only_missing=True)
         decided = spark.read.parquet(*runs)
         unseen = new_rows_only(intake, decided, ["intake_id"])
         earlier = [decided.join(intake.select("intake_id"), "intake_id", "left_semi")]
 
     decisions, _ = write_once(spark, f"{journal}/run-{len(runs) + 1:06d}", partial(_decide, unseen, store, as_of))
-    _carry_out(decisions, store, only_missing=False)
+    _carry_out(decisions, store, log, only_missing=False)
     row_id = f"IF(outcome = '{LOADED}', {by_table(lambda table: table.id)}, NULL) AS row_id"
     return union_all([decisions, *earlier]).selectExpr("intake_id", "table_name", "outcome", row_id)
 
 
-def _carry_out(decisions: DataFrame, store: Store, only_missing: bool) -> None:
+def _carry_out(decisions: DataFrame, store: Store, log: bool, only_missing: bool) -> None:
     loaded = decisions.where(f"outcome = '{LOADED}'")
     additions = [
         *(Addition(table, rows_for(loaded, table)) for table in SHOP_TABLES),
-        Addition(AUDIT_LOG, insert_entries(loaded, SHOP_TABLES)),
+        *([Addition(AUDIT_LOG, insert_entries(loaded, SHOP_TABLES))] if log else []),
         Addition(REJECTED_ROWS, decisions.where(f"outcome != '{LOADED}'")),
     ]
     store.append_all(additions, only_missing)
