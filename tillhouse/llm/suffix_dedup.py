@@ -34,7 +34,6 @@ from tillhouse.workspace import pin, pin_outcome
 SAMPLES_PER_BUCKET = 64
 MAX_BUCKETS = 1_000_000
 BUCKET_TEXT_BYTES = 6 << 20
-STRINGS_PER_SORT = 500_000
 
 # A place has an offset in its low half. The high half, the text's checksum, tells apart texts under one id.
 _OFFSET_MASK = (1 << 32) - 1
