@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, in_chunks, list_column, ngram_hashes, run_starts, split_words, utf8_texts
 from tillhouse.llm.corpus import text_or_empty, texts_of
-from tillhouse.workspace import pin, releasing_pins
+from tillhouse.workspace import pin, releasing_pins, run_together
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -88,27 +88,31 @@ def train_quality_model(
     agreed = known.groupBy("doc_id").agg(F.expr("IF(min(label) = max(label), min(label), NULL) AS label")).dropna()
     sample = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _fit_fold(batches, max_ngrams, cost)
-
     with releasing_pins():
         chosen = texts_of(docs).join(F.broadcast(sample), "doc_id")
-        keyed = chosen.select(
-            F.xxhash64("text", "doc_id").alias("key"), F.xxhash64("text").alias("text_key"), "label", "text"
+        # Copies of a text fall into one fold, or they would vouch for each other.
+        keyed = chosen.selectExpr(
+            "xxhash64(text, doc_id) AS key", f"pmod(xxhash64(text), {FOLDS}) AS fold", "label", "text"
+        )
+        examples = pin(
+            keyed.mapInArrow(_with_features, "key long, fold long, label int, features array<int>, size long")
         )
-        examples = pin(keyed.mapInArrow(_with_features, "key long, text_key long, label int, features array<int>"))
-        # One task per fold fits without that fold, and one more fits to everything.
-        copies = examples.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
-        fits = copies.repartitionById(FOLDS + 1, "fold").sortWithinPartitions("key")
-        found = fits.mapInArrow(fit, "part string, content binary").collect()
+        sizes = examples.select("key", "size").distinct().orderBy("key").limit(max_examples).collect()
+        if not sizes:
+            nothing = np.zeros(FEATURES, np.float32)
+            return QualityModel(LinearModel(nothing, nothing, 0.0), 0.0, 0.0)
+        last = min(np.searchsorted(np.cumsum([row.size for row in sizes]), max_ngrams), len(sizes) - 1)
+        bounded = examples.where(F.col("key") <= sizes[last].key).coalesce(1)
+
+        def fit(held_out: int | None) -> dict[str, np.ndarray]:
+            found = bounded.mapInArrow(lambda batches: _fit(batches, held_out, cost), "part string, content binary")
+            return {part: np.frombuffer(content, np.float32) for part, content in found.collect()}
 
-    def joined(part: str) -> np.ndarray:
-        return np.frombuffer(b"".join(row.content for row in found if row.part == part), np.float32)
+        final, *folds = run_together(docs.sparkSession, fit, [None, *range(FOLDS)])
 
-    if not found:
-        return QualityModel(LinearModel(np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32), 0.0), 0.0, 0.0)
-    linear = LinearModel(joined("ratios"), joined("weights"), float(joined("bias")[0]))
-    return QualityModel(linear, *fit_sigmoid(joined("margins"), joined("labels")))
+    linear = LinearModel(final["ratios"], final["weights"], float(final["bias"][0]))
+    margins, truths = (np.concatenate([fold[part] for fold in folds]) for part in ("margins", "labels"))
+    return QualityModel(linear, *fit_sigmoid(margins, truths))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
@@ -153,29 +157,26 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         features, rows = ngram_indicators(utf8_texts(chunk["text"]))
-        lists = list_column(features, np.bincount(rows, minlength=len(chunk)))
-        yield chunk.drop_columns("text").append_column("features", lists)
+        sizes = np.bincount(rows, minlength=len(chunk))
+        yield chunk.drop_columns("text").append_column(
+            "features", list_column(features, sizes)
+        ).append_column("size", sizes)
 
 
-def _fit_fold(batches: Iterable[pa.RecordBatch], max_ngrams: int, cost: float) -> Iterator[pa.RecordBatch]:
-    """Yields named arrays: the margins and labels of the task's held-out fold or, if it has none, the model."""
-    examples, fold = {}, None
+def _fit(batches: Iterable[pa.RecordBatch], held_out: int | None, cost: float) -> Iterator[pa.RecordBatch]:
+    """Yields named arrays: the margins and labels of the fold that is ``held_out`` or, without one, the model."""
+    training, testing = {}, {}
     for batch in batches:
         for row, features in zip(batch.drop_columns("features").to_pylist(), batch["features"]):
-            if max_ngrams > 0 and row["key"] not in examples:
-                # Copies of a text fall into one fold, or they would vouch for each other.
-                examples[row["key"]] = (features.values.to_numpy(), row["label"], row["text_key"] % FOLDS)
-                fold, max_ngrams = row["fold"], max_ngrams - len(features)
-    if not examples:
-        return
-    training = [example for example in examples.values() if example[2] != fold]
-    model = fit_linear_model([example[0] for example in training], [example[1] for example in training], cost)
-    if fold == FOLDS:
+            (testing if row["fold"] == held_out else training)[row["key"]] = features.values.to_numpy(), row["label"]
+    examples = [training[key] for key in sorted(training)]
+    model = fit_linear_model([features for features, _ in examples], [label for _, label in examples], cost)
+    if held_out is None:
         parts = {"ratios": model.ratios, "weights": model.weights, "bias": [model.bias]}
     else:
-        held_out = [example for example in examples.values() if example[2] == fold]
-        margins = [model.margins(features, np.zeros_like(features), 1)[0] for features, _, _ in held_out]
-        parts = {"margins": margins, "labels": [label for _, label, _ in held_out]}
+        examples = [testing[key] for key in sorted(testing)]
+        margins = [model.margins(features, np.zeros_like(features), 1)[0] for features, _ in examples]
+        parts = {"margins": margins, "labels": [label for _, label in examples]}
     contents = [np.asarray(values, np.float32).tobytes() for values in parts.values()]
     yield pa.record_batch({"part": list(parts), "content": contents})
 
