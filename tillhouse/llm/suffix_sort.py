@@ -1,13 +1,17 @@
-"""Sampling and sorting the suffixes of a byte array, for the tasks of :mod:`tillhouse.llm.suffix_dedup`."""
+"""Sampling and sorting the suffixes of a byte array."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from tillhouse.llm.arrays import run_starts, scramble
+from tillhouse.llm.arrays import run_starts
 
 KEY_BYTES = 8
 
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_POSITION_BITS = np.uint64(0xFFFFFFFF)
+
 
 def keys_at_every_byte(data: np.ndarray, order: str = ">") -> np.ndarray:
     """A view that reads eight bytes from each position as one number. Big-endian numbers sort like their bytes."""
@@ -22,17 +26,21 @@ def choose_anchors(data: np.ndarray, length: int, lead: int) -> np.ndarray:
     requirements for biological sequence comparison", 2004). ``lead`` is a multiple of eight.
     """
     keys, count = keys_at_every_byte(data, "<"), len(data) - lead + 1
-    hashes = keys[:count].copy()
-    for offset in range(KEY_BYTES, lead, KEY_BYTES):
-        hashes *= np.uint64(2 * offset + 0x9E3779B1)
-        hashes += keys[offset : offset + count]
+    # This touches every byte of the corpus, so it works in place on two arrays.
+    least, spare = np.zeros(count, np.uint64), np.arange(count, dtype=np.uint64)
+    for offset in range(0, lead, KEY_BYTES):
+        least += keys[offset : offset + count]
+        least *= _GOLDEN_RATIO
     # The position rides in the low bits, so the earliest of equal hashes wins.
-    least = scramble(hashes) >> np.uint64(32) << np.uint64(32) | np.arange(count, dtype=np.uint64)
+    least &= ~_POSITION_BITS
+    least |= spare
     covered, choices = 1, length - lead + 1
     while covered < choices:
         step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least & np.uint64(0xFFFFFFFF)).view(np.int64)
+        least, spare = np.minimum(least[:-step], least[step:], out=spare[: len(least) - step]), least
+        covered += step
+    least &= _POSITION_BITS
+    return least.view(np.int64)
 
 
 def multikey_quicksort(
