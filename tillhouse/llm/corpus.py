@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.session import defaulting_to
 from tillhouse.sources.files import is_file, stored_bytes
 
+MAX_BROADCAST_IDS = 2_000_000
+
 # Parquet's usual row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -48,6 +50,11 @@ def restored(docs: DataFrame, changed: Mapping[str, Column] | None = None) -> li
     return [*(columns | {name.lower(): value.alias(name) for name, value in (changed or {}).items()}).values()]
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Have pinned ids broadcast if a count shows them to be few, which spares the texts that they select a shuffle."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark deletes a query's shuffle files as soon as its result is written.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_column, in_chunks, list_column, utf8_texts
-from tillhouse.llm.corpus import carried, releasing_shuffles, restored, text_or_empty, texts_of
+from tillhouse.llm.corpus import broadcast_if_few, carried, releasing_shuffles, restored, text_or_empty, texts_of
 from tillhouse.llm.lsh_forest import Forest
 from tillhouse.llm.shingles import minhash_labels, set_digests, shingle_hashes, shingle_set
 from tillhouse.operators.graph import connected_components
@@ -70,7 +70,7 @@ def drop_near_duplicates(
     """The rows that :func:`find_near_duplicates` keeps, with all their columns. A repeated row stays once."""
     dropped = find_near_duplicates(docs, shingle_words, percent, forest).where("NOT kept").select("doc_id")
     keyed = docs.select(*carried(docs), "doc_id", F.md5(text_or_empty()).alias("text_key"))
-    rows = keyed.join(dropped, "doc_id", "left_anti")
+    rows = keyed.join(broadcast_if_few(dropped), "doc_id", "left_anti")
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         rows = first_per_key(rows, ["doc_id", "text_key"], [F.md5(F.to_json(F.struct("*")))])
     return rows.select(restored(docs))
@@ -92,7 +92,7 @@ def _sketch(texts: DataFrame, shingle_words: int, signature_length: int) -> Data
 def _components_of(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int, forest: Forest) -> DataFrame:
     """``node`` and ``component`` for every distinct set that is connected to one with a smaller id."""
     found = pin(forest.neighbours(sets, percent))
-    involved = found.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct()
+    involved = broadcast_if_few(pin(found.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct()))
     linker = _Linker(pin(texts.join(involved, "doc_id", "left_semi").distinct()), shingle_words, percent)
 
     pairs = pin(
