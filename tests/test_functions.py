@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import frame, order, product, user
 from tests.comparing import assert_rows, rows_of
-from tillhouse.functions.json_rows import JSON_FIELDS, encode_json_sql, parse_objects, read_json_rows
+from tillhouse.functions.json_rows import JSON_FIELDS, encode_json_sql, parse_objects, read_json_rows, value_kinds
 from tillhouse.functions.numbers import mean_money, mean_rating
 from tillhouse.functions.text import clean_phone, words
 from tillhouse.model import (
@@ -42,9 +42,11 @@ def test_only_one_standard_object_is_an_object(spark):
     others = [None, "", "null", "1", '"a"', "[]", '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
     others += ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 2}', '{"a": 1}{"a": 2}', '{"a": 1', "{1: 2}"]
     others += ['{"a": "tab\t"}', '{"a": 1.}', '{"a": +1}', '{"a": 1 2}', '{"a": 1} // note', '﻿{"a": 1}']
-    for values in (TEXT, "variant"):
-        parsed = parse_objects(texts(spark, objects + others), "text", values=values)
-        assert_rows(parsed.where(f"{JSON_FIELDS} IS NOT NULL").select("text"), [(text,) for text in objects])
+    rows = texts(spark, objects + others)
+    parsed = parse_objects(rows, "text")
+    assert_rows(parsed.where(f"{JSON_FIELDS} IS NOT NULL").select("text"), [(text,) for text in objects])
+    kinds = [(objects[1], "a", "number"), (objects[2], "a", "array"), (objects[2], "c", "string")]
+    assert_rows(value_kinds(rows, "text"), [*kinds, (objects[3], "", "null")])
 
 
 READINGS = {
