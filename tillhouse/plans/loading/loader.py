@@ -148,7 +148,8 @@ def _stored_keys(valid: DataFrame, store: Store) -> DataFrame:
         ) for table in SHOP_TABLES
     )
     emails = keys_held(store.read_or_empty(USERS), rows_for(valid, USERS), ["email"])
-    return keys_held(ids, wanted, _ROW_KEY).unionByName(emails, allowMissingColumns=True)
+    # A semi join would be pushed into the union, and the wanted keys be worked out again for every table.
+    return ids.join(wanted, _ROW_KEY).unionByName(emails, allowMissingColumns=True)
 
 
 def _check_keys(valid: DataFrame, level: Sequence[Table], stored: DataFrame, parents: DataFrame) -> DataFrame:
