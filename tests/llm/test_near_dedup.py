@@ -67,6 +67,13 @@ def test_dropping_with_repeated_rows_and_missing_ids(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in [(1, one), (3, other), (None, other), (4, None), (5, None)]])
 
 
+def test_an_id_with_several_texts_unites_the_groups_of_all_of_them(spark):
+    one, other, third, apart = (Prose(seed).words(14) for seed in range(4))
+    rows = [(1, one), (5, one), (5, other), (7, other), (7, third), (2, third), (3, apart), (3, None), (4, None)]
+    expected = [(doc_id, 10, 1, doc_id == 1) for doc_id in (1, 2, 5, 7)] + [(3, 10, 3, True), (4, 0, 4, True)]
+    assert_rows(find_near_duplicates(documents(spark, rows)), expected)
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 

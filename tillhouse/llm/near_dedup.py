@@ -54,9 +54,8 @@ def find_near_duplicates(
         per_set = _labelled(sets, components).select("set_digest", "component")
         linked = sketches.where(linkable).select("doc_id", "n_shingles", "set_digest").join(per_set, "set_digest")
         alone = sketches.where(~linkable).selectExpr("doc_id", "n_shingles", "doc_id AS component")
-        rows = alone.unionByName(linked.drop("set_digest"))
-        named = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles"), F.min("component"))
-        return rows.where("doc_id IS NULL").union(named).selectExpr(
+        named = _one_row_per_id(alone.where("doc_id IS NOT NULL").unionByName(linked.drop("set_digest")))
+        return alone.where("doc_id IS NULL").unionByName(named).selectExpr(
             "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
         )
 
@@ -111,6 +110,23 @@ def _components_of(sets: DataFrame, texts: DataFrame, shingle_words: int, percen
     return linker.complete(components, crowd)
 
 
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Fold the rows of each ``doc_id``. One whose texts lie in several components unites them."""
+    folded = pin(
+        rows.groupBy("doc_id").agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.min("component").alias("component"),
+            F.expr("min(component) < max(component) AS split"),
+        )
+    )
+    bridges = folded.where("split")
+    if bridges.isEmpty():
+        return folded.drop("split")
+    united = connected_components(rows.join(bridges, "doc_id", "left_semi").select("doc_id", "component"))
+    relabelled = folded.join(united.toDF("component", "lowest"), "component", "left")
+    return relabelled.selectExpr("doc_id", "n_shingles", "coalesce(lowest, component) AS component")
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the present ``component`` of each ``doc_id``."""
     joined = rows.drop("component").join(components.toDF("doc_id", "component"), "doc_id", "left")
