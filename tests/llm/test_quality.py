@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_rows, rows_of
 from tests.llm.texts import CLASHING, Prose, documents, stored_rows, table, with_clashing_columns
 from tillhouse.llm.quality import (
+    _bounded_examples,
     drop_low_quality,
     fit_linear_model,
     log_count_ratios,
@@ -105,6 +106,14 @@ def test_filtering_keeps_whole_rows(spark, model):
     assert_rows(drop_low_quality(docs, model), [(*good, *CLASHING)] * 2)
 
 
+def test_a_much_repeated_row_reaches_the_fit_once(spark):
+    prose = Prose(5)
+    rows = [(1, prose.words(20), 1)] * 500 + [(2, spam(prose, 20), 0), (3, "", 1)]
+    labelled = table(spark, rows, "doc_id long, text string, label int")
+    assert_rows(_bounded_examples(labelled, max_examples=10, max_ngrams=10**6).select("label"), [(1,), (0,), (1,)])
+    assert _bounded_examples(labelled, max_examples=2, max_ngrams=10**6).count() == 2
+
+
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, known, score):
     docs = documents(spark, [(1, "one"), (2, "two")])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, in_chunks, list_column, ngram_hashes, run_starts, split_words, utf8_texts
 from tillhouse.llm.corpus import text_or_empty, texts_of
+from tillhouse.operators.keys import first_per_key
 from tillhouse.workspace import pin, releasing_pins, run_together
 
 FEATURE_BITS = 20
@@ -89,23 +90,13 @@ def train_quality_model(
     sample = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
     with releasing_pins():
-        chosen = texts_of(docs).join(F.broadcast(sample), "doc_id")
-        # Copies of a text fall into one fold, or they would vouch for each other.
-        keyed = chosen.selectExpr(
-            "xxhash64(text, doc_id) AS key", f"pmod(xxhash64(text), {FOLDS}) AS fold", "label", "text"
-        )
-        examples = pin(
-            keyed.mapInArrow(_with_features, "key long, fold long, label int, features array<int>, size long")
-        )
-        sizes = examples.select("key", "size").distinct().orderBy("key").limit(max_examples).collect()
-        if not sizes:
+        examples = _bounded_examples(texts_of(docs).join(F.broadcast(sample), "doc_id"), max_examples, max_ngrams)
+        if examples is None:
             nothing = np.zeros(FEATURES, np.float32)
             return QualityModel(LinearModel(nothing, nothing, 0.0), 0.0, 0.0)
-        last = min(np.searchsorted(np.cumsum([row.size for row in sizes]), max_ngrams), len(sizes) - 1)
-        bounded = examples.where(F.col("key") <= sizes[last].key).coalesce(1)
 
         def fit(held_out: int | None) -> dict[str, np.ndarray]:
-            found = bounded.mapInArrow(lambda batches: _fit(batches, held_out, cost), "part string, content binary")
+            found = examples.mapInArrow(lambda batches: _fit(batches, held_out, cost), "part string, content binary")
             return {part: np.frombuffer(content, np.float32) for part, content in found.collect()}
 
         final, *folds = run_together(docs.sparkSession, fit, [None, *range(FOLDS)])
@@ -154,6 +145,25 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     return opening << np.uint64(9) | closing << np.uint64(1) | run_starts(hashes, words.rows)
 
 
+def _bounded_examples(labelled: DataFrame, max_examples: int, max_ngrams: int) -> DataFrame | None:
+    """The ``features`` of as many distinct rows as both bounds allow, in one partition, or None without any rows."""
+    # Copies of a text fall into one fold, or they would vouch for each other.
+    keyed = labelled.selectExpr(
+        "xxhash64(text, doc_id) AS key", f"pmod(xxhash64(text), {FOLDS}) AS fold", "label", "text"
+    )
+    examples = pin(keyed.mapInArrow(_with_features, "key long, fold long, label int, features array<int>, size long"))
+    copies = examples.groupBy("key", "size").agg(F.count("*").alias("copies"))
+    drawn = copies.orderBy("key").limit(max_examples).collect()
+    if not drawn:
+        return None
+    drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), max_ngrams) + 1]
+    bounded = examples.where(F.col("key") <= drawn[-1].key)
+    if any(row.copies > 1 for row in drawn):
+        # Otherwise every copy of a much-repeated row would pass through the task that fits.
+        bounded = pin(first_per_key(bounded, ["key"], ["size"]))
+    return bounded.coalesce(1)
+
+
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         features, rows = ngram_indicators(utf8_texts(chunk["text"]))
