@@ -127,6 +127,31 @@ def test_a_running_consumer_sees_rows_that_others_stored_between_batches(spark,
     assert_rows(shop.read(USERS), [user(1), user(50), user(51)])
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_small_batch_asks_the_store_for_its_own_keys_only(spark, new_store, tmp_path, monkeypatch, in_database):
+    shop = embedded_database(spark) if in_database else new_store("shop")
+    quoted = user(3, email="o'brien@example.com")
+    shop.append(USERS, frame(spark, USERS, [user(1), user(2), quoted, user(4)]))
+    shop.append(PRODUCTS, frame(spark, PRODUCTS, [product(1), product(2)]))
+    read_matching, fetched = shop.read_matching, {}
+
+    def recorded(table, column, keys):
+        rows = read_matching(table, column, keys)
+        if table in (USERS, PRODUCTS):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            fetched[column] = {row[column] for row in rows.collect()}, f"In({column}, [" in plan
+        return rows
+
+    monkeypatch.setattr(shop, "read_matching", recorded)
+    payloads = [quoted, user(5), review(0, 2, 1), review(0, 9, 1), review(0, 2, 9)]
+    batch = [message(offset, payload) for offset, payload in enumerate(payloads)]
+    feed(ingest.TopicIngest(shop, tmp_path / "job"), new_store("broker"), TOPIC_MESSAGES, batch)
+
+    assert fetched == {"email": ({"o'brien@example.com"}, True), "user_id": ({2}, True), "product_id": ({1}, True)}
+    outcomes = ["duplicate", "stored", "stored", "orphan", "orphan"]
+    assert_rows(shop.read(ingest.RECEIPTS).select("msg_offset", "outcome"), list(enumerate(outcomes)))
+
+
 def test_ingest_into_a_database(spark, new_store, tmp_path):
     database = embedded_database(spark)
     first, second = message(0, user(1)), message(1, user(2, phone=None))

@@ -6,10 +6,11 @@ A store expects one writing job per table at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model import SHOP_TABLES, Table
 from tillhouse.operators.keys import new_rows_only
@@ -45,6 +46,14 @@ def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch:
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def listed_keys(batch: DataFrame, *columns: str) -> dict[str, list | None]:
+    """Per column, its distinct non-null values, or None if the batch has too many rows for them to be listed."""
+    rows = batch.select(*columns).limit(MAX_LISTED_IDS + 1).collect()
+    if len(rows) > MAX_LISTED_IDS:
+        return dict.fromkeys(columns)
+    return {column: sorted({row[column] for row in rows} - {None}) for column in columns}
+
+
 class Addition(NamedTuple):
     """Rows for a table, and the columns that identify them if the table's id does not."""
 
@@ -89,16 +98,25 @@ class Store(ABC):
         """Scan a table that may not have been written yet."""
         return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
-    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """At least those rows of a table whose id occurs in ``wanted``.
+    def read_matching(self, table: Table, column: str, keys: Collection | None) -> DataFrame:
+        """The rows whose ``column`` is among the :func:`listed_keys`, or all rows if those are None.
 
-        The ids, or their range if they are many, become a filter, which a database answers from its index
-        and which lets a scan of files skip those that cannot match.
+        A database answers from its index, and a scan of files skips those that cannot match.
         """
+        if keys is None:
+            return self.read_or_empty(table)
+        if not keys or not self.exists(table):
+            return no_rows(self.spark, table)
+        return self._read_listed(table, column, keys)
+
+    def _read_listed(self, table: Table, column: str, keys: Collection) -> DataFrame:
+        return self.read(table).where(F.col(column).isin(*keys))
+
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least those rows of a table whose id occurs in ``wanted``. Many ids are looked up by their range."""
         ids = wanted.select(table.id).dropna().distinct()
-        listed = [f"{value}L" for (value,) in ids.limit(MAX_LISTED_IDS + 1).collect()]
-        if len(listed) <= MAX_LISTED_IDS:
-            return self.read(table).where(f"{table.id} IN ({', '.join(listed) or 'NULL'})")
+        if (listed := listed_keys(ids, table.id)[table.id]) is not None:
+            return self._read_listed(table, table.id, listed)
         low, high = ids.selectExpr(f"min({table.id})", f"max({table.id})").first()
         return self.read(table).where(f"{table.id} BETWEEN {low}L AND {high}L")
 
