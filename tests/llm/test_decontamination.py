@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -23,6 +24,31 @@ def simhash(hashes):
     return sum(1 << bit for bit in range(60) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def brute_force(texts, items):
+    """The best of all stretches per text and item, for one-line items of at most 64 words."""
+
+    def shingles(words):
+        return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
+
+    holders = Counter(shingle for item in items for shingle in shingles(item.split()))
+
+    def weight(some):
+        return sum(math.log1p(len(items) / holders.get(shingle, 1)) for shingle in some)
+
+    def scores(words, item):
+        own = shingles(item)
+        for start in range(1 - len(item), len(words)) if own & shingles(words) else ():
+            seen = shingles(words[max(start, 0) : start + len(item)])
+            yield round(weight(own & seen) / weight(own | seen), 9), -max(start, 0)
+
+    best = {
+        (doc_id, item_id): max(scores(text.split(), item.split()), default=(0, 0))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
+    return [(*pair, similarity, -earliness) for pair, (similarity, earliness) in best.items() if similarity >= 0.8]
+
+
 def test_the_sample_corpus_matches_a_plain_search(spark, medium_dir):
     def normalised(name, key):
         return [
@@ -85,6 +111,27 @@ def test_every_alignment_and_length_in_slices_of_the_index(spark, as_if_large):
     assert_rows(found, [(number, item_id, 1.0, start) for number, (item_id, start) in enumerate(places)])
 
 
+def test_edited_copies_match_a_comparison_of_every_stretch(spark):
+    prose = Prose(6)
+    prompt, refrain = prose.words(12), prose.words(7)
+    items = [prose.words(length) for length in (20, 49, 50, 50, 54, 59, 64)]
+    items += [f"{prompt} {prose.words(45)}", f"{prompt} {prose.words(50)}", " ".join([refrain] * 6)]
+    texts = []
+    # Made-up damage: a word is replaced, added or left out, or an end is cut off.
+    for words in map(str.split, items):
+        for number in range(60):
+            place = prose.random.randrange(len(words))
+            head, tail, new = words[:place], words[place:], [prose.word()]
+            copy = (head + new + tail[1:], head + new + tail, head + tail[1:], words[3:], words[:-3])[number % 5]
+            before, after = prose.random.choice((0, 1, 2, 7, 8, 9, 740, 768)), prose.random.choice((0, 9, 70))
+            texts.append(" ".join([prose.words(before), *copy, prose.words(after)]))
+    expected = brute_force(texts, items)
+    assert 400 < len(expected) < len(texts)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert found.count() == len(expected)
+    assert_rows(found.drop("row_key"), expected)
+
+
 def test_shared_prompts_weigh_less_and_near_misses_are_cleared(spark):
     prose = Prose(4)
     prompt = prose.words(10)

@@ -3,8 +3,9 @@
 Windows about as long as the items slide over every document, a few words at a time, and get a SimHash
 fingerprint of their word pairs. Items are fingerprinted at every offset, so wherever a copy of one begins,
 some window lines up with it. A multi-index of Hamming blocks yields all pairs of fingerprints within a
-radius. Each candidate is then verified on a stretch of exactly the item's length, by the weighted Jaccard
-similarity of their shingles.
+radius. An edited copy may lie beyond any radius, so an exact prefix filter adds the remaining candidates.
+Each is then verified on a stretch of exactly the item's length, by the weighted Jaccard similarity of their
+shingles.
 
 The corpus is only scanned. What is shuffled are the candidates.
 """
@@ -14,8 +15,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import simhash
@@ -37,9 +39,11 @@ _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 class LeakSearch:
     """What counts as a leak.
 
-    All windows within ``radius`` of the 60 bits are found, through ``blocks`` indexes. They are leaks if their
-    shingles of ``shingle_words`` reach ``similarity``. A line of an item that has at least ``line_words`` words,
-    such as a question without its answers, is also searched by itself.
+    A stretch of text is a leak if its shingles of ``shingle_words`` reach ``similarity``. A line of an item that
+    has at least ``line_words`` words, such as a question without its answers, is also searched by itself.
+
+    Fingerprints propose all windows within ``radius`` of the 60 bits, through ``blocks`` indexes. Neither
+    setting changes the result.
     """
 
     radius: int = 7
@@ -59,7 +63,7 @@ def find_leaks(
     have it, so a prompt that all items share counts for little. Items of over 64 words are searched in
     consecutive passages, any of which is a leak, and an item shorter than a shingle is one shingle.
 
-    The index is broadcast in slices of about ``max_keys`` keys at most, with one scan of the corpus for each.
+    Both indexes are broadcast in slices of about ``max_keys`` keys at most, with one scan of the corpus for each.
 
     Texts of any length are searched whole. Null and wordless texts and items match nothing. Null ids are
     reported like any other, and repeated rows on either side are reported once.
@@ -68,8 +72,10 @@ def find_leaks(
     def leaks() -> DataFrame:
         sources = pin(_passages(benchmark, search))
         passages = pin(sources.select("passage", "words").distinct())
-        candidates = union_all(map(pin, find_candidates(texts_of(docs), passages, search, max_keys)))
-        matches = _verified(candidates, passages, search)
+        weights = _Weights.of(passages, search)
+        near = find_candidates(texts_of(docs), passages, search, max_keys)
+        sharing = _sharing_candidates(texts_of(docs), weights, search, max_keys)
+        matches = _verified(union_all(map(pin, chain(near, sharing))), weights, search)
         per_item = matches.join(sources.select("passage", "item_id"), "passage").groupBy("doc_id", "row_key", "item_id")
         best = per_item.agg(F.expr("max(struct(similarity, -word_start AS earliness)) AS best"))
         return best.selectExpr(
@@ -100,6 +106,32 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return cut.withColumn("passage", F.xxhash64("words")).distinct()
 
 
+def _shingles(search: LeakSearch) -> Column:
+    return F.expr(
+        f"""explode(array_distinct(transform(sequence(1, greatest(size(words) - {search.shingle_words - 1}, 1)),
+            start -> array_join(slice(words, start, {search.shingle_words}), ' ')))) AS shingle"""
+    )
+
+
+@dataclass(frozen=True)
+class _Weights:
+    """The ``weight`` of all ``shingles`` and of each passage's ``own``, and their ``totals`` per passage."""
+
+    shingles: DataFrame
+    own: DataFrame
+    totals: DataFrame
+    rarest: float
+
+    @classmethod
+    def of(cls, passages: DataFrame, search: LeakSearch) -> _Weights:
+        count, held = passages.count(), passages.select(_shingles(search))
+        shingles = pin(held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight")))
+        own = passages.select("passage", F.size("words").alias("length"), _shingles(search))
+        own = pin(own.join(shingles, "shingle"))
+        totals = pin(own.groupBy("passage").agg(F.sum("weight").alias("total")))
+        return cls(shingles, own, totals, math.log1p(count))
+
+
 def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, max_keys: int) -> Iterator[DataFrame]:
     """Per slice of the index, the stretches of ``words`` that line up with a ``passage`` at a near window."""
     # At most one row per passage length.
@@ -126,6 +158,64 @@ def find_candidates(texts: DataFrame, passages: DataFrame, search: LeakSearch, m
         )
 
 
+def _sharing_candidates(texts: DataFrame, weights: _Weights, search: LeakSearch, max_keys: int) -> Iterator[DataFrame]:
+    """Per slice of the index, stretches of ``words`` that include the best match of each text and ``passage``.
+
+    A leak holds at least the share ``similarity`` of its passage's weight. So it cannot lack all of the rarest
+    shingles, and only those are indexed. A passage shorter than a shingle matches only word for word, which its
+    fingerprints never miss.
+    """
+    size = search.shingle_words
+    key = f"{_run_hash(size)} AS key"
+    own = weights.own.where(f"length >= {size}").join(weights.totals, "passage")
+    # The margin covers the rounding of similarities.
+    keyed = own.selectExpr("*", "split(shingle, ' ') AS words", "0 AS place").selectExpr(
+        "passage", "length", "weight", key, f"total * {search.similarity - 1e-8}D AS needed"
+    )
+    commonest_first = Window.partitionBy("passage").orderBy("weight", "key")
+    ranked = pin(keyed.withColumn("rest", F.sum("weight").over(commonest_first)))
+    index = ranked.where("rest >= needed").select("key", "passage")
+    wanted = ranked.groupBy("passage", "length", "needed").agg(F.expr("collect_list(struct(key, weight)) AS own"))
+    wanted = wanted.selectExpr("passage", "length", "needed", "own.key AS keys", "own.weight AS weights")
+
+    segments = _segments(texts)
+    places = segments.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {size}, 0))) AS place")
+    probes = places.selectExpr("*", key)
+    slices = math.ceil(index.count() / max_keys)
+    for number in range(slices):
+        hits = _looked_up(probes, index.where(f"pmod(passage, {slices}) = {number}"))
+        met = hits.groupBy(*segments.columns, "passage").agg(
+            F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
+        )
+        yield _promising_stretches(_hashed(met.join(wanted, "passage"), size), size)
+
+
+def _promising_stretches(met: DataFrame, size: int) -> DataFrame:
+    """The stretches around the hits that share the ``needed`` weight, unless the one a word away is surely better."""
+    weighed = met.selectExpr(
+        "*", "transform(hashes, hash -> coalesce(get(weights, int(array_position(keys, hash)) - 1), 0D)) AS gains"
+    )
+    starts = weighed.selectExpr("*", f"explode(sequence(first_hit + {size} - length, last_hit)) AS start")
+    stretches = starts.selectExpr("*", "greatest(start, 0) AS low", f"start + length - {size} AS high")
+
+    def is_shared(place: str) -> str:
+        return f"(coalesce(get(gains, {place}), 0D) > 0)"
+
+    whole = "(start >= 0 OR segment_start = 0) AND (start + length <= size(words) OR is_last)"
+    # Ties go to the earlier stretch, so the later one must bring a shingle that is new.
+    beaten = f"""{is_shared("start - 1")} AND NOT {is_shared("high")}
+        OR {is_shared("high + 1")} AND NOT {is_shared("start")}
+            AND NOT array_contains(slice(hashes, low + 1, high - low + 1), get(hashes, high + 1))"""
+    enough = "aggregate(slice(gains, low + 1, high - low + 1), 0D, (total, gain) -> total + gain) >= needed"
+    return stretches.where(f"{whole} AND NOT ({beaten}) AND {enough}").selectExpr(
+        "doc_id",
+        "row_key",
+        "passage",
+        "segment_start + low AS word_start",
+        "slice(words, low + 1, start + length - low) AS words",
+    )
+
+
 def _looked_up(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Join on ``key``. Most probes find nothing, which a bitmap of fixed size tells without a cache miss."""
     word, bit = f"int(shiftright(key, 6) & {BITMAP_WORDS - 1})", "shiftleft(1L, int(key & 63))"
@@ -156,11 +246,16 @@ def _window_size(features: int, stride: int) -> int:
     return max((fitting - 2) // simhash.SIZE_STEP * simhash.SIZE_STEP, min(fitting, 2 * simhash.SIZE_STEP))
 
 
+def _run_hash(gram: int) -> str:
+    """SQL for the hash of ``gram`` of the ``words``, from ``place`` on."""
+    run = ", ".join(f"get(words, place + {offset})" for offset in range(gram))
+    return f"xxhash64({run})"
+
+
 def _hashed(rows: DataFrame, gram: int) -> DataFrame:
     """Add the ``hashes`` of all runs of ``gram`` of the ``words``."""
-    run = ", ".join(f"words[place + {offset}]" for offset in range(gram))
     return rows.selectExpr(
-        "*", f"transform(array_repeat(0, size(words) - {gram - 1}), (_, place) -> xxhash64({run})) AS hashes"
+        "*", f"transform(array_repeat(0, size(words) - {gram - 1}), (_, place) -> {_run_hash(gram)}) AS hashes"
     )
 
 
@@ -175,29 +270,21 @@ def _index(passages: DataFrame, size_for: dict[int, int], search: LeakSearch) ->
     )
 
 
-def _verified(candidates: DataFrame, passages: DataFrame, search: LeakSearch) -> DataFrame:
+def _verified(candidates: DataFrame, weights: _Weights, search: LeakSearch) -> DataFrame:
     """The candidates whose exact weighted ``similarity`` to their passage is high enough."""
-    shingles = F.expr(
-        f"""explode(array_distinct(transform(sequence(1, greatest(size(words) - {search.shingle_words - 1}, 1)),
-            start -> array_join(slice(words, start, {search.shingle_words}), ' ')))) AS shingle"""
-    )
-    count = passages.count()
-    own = passages.select("passage", shingles)
-    weights = pin(own.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight")))
-    totals = pin(own.join(weights, "shingle").groupBy("passage").agg(F.sum("weight").alias("total")))
-
     where = ["doc_id", "row_key", "passage", "word_start"]
     seen = (
         candidates.distinct()
-        .select(*where, F.size("words").alias("length"), shingles)
-        .join(weights, "shingle", "left")
-        .join(own.withColumn("is_shared", F.lit(True)), ["passage", "shingle"], "left")
+        .select(*where, F.size("words").alias("length"), _shingles(search))
+        .join(weights.shingles, "shingle", "left")
+        .join(weights.own.selectExpr("passage", "shingle", "true AS is_shared"), ["passage", "shingle"], "left")
     )
     # A shingle that the benchmark lacks weighs as much as its rarest ones.
     summed = seen.groupBy(*where, "length").agg(
         F.expr("sum(IF(is_shared, weight, 0)) AS shared"),
-        F.expr(f"sum(IF(is_shared, 0, coalesce(weight, {math.log1p(count)}D))) AS foreign"),
+        F.expr(f"sum(IF(is_shared, 0, coalesce(weight, {weights.rarest}D))) AS foreign"),
     )
     # Rounding hides the order in which the weights were added.
-    scored = summed.join(totals, "passage").withColumn("similarity", F.expr("round(shared / (total + foreign), 9)"))
+    similarity = F.expr("round(shared / (total + foreign), 9)")
+    scored = summed.join(weights.totals, "passage").withColumn("similarity", similarity)
     return scored.where(F.col("similarity") >= search.similarity).select(*where, "similarity")
