@@ -132,6 +132,18 @@ def test_edited_copies_match_a_comparison_of_every_stretch(spark):
     assert_rows(found.drop("row_key"), expected)
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark):
+    prose = Prose(7)
+    words = prose.words(200).split()
+    spans = [(10, 111)] + [(start, length) for length in (57, 58, 64) for start in range(201 - length)]
+    texts = [" ".join([*"abcdefghi", *words[start : start + length], *"jklmnopqr"]) for start, length in spans]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(words))]))
+    # 58 words hold 54 of a passage's 60 shingles, and 57 words fall just short.
+    expected = {number: 54 / 66 if length == 58 else 1.0 for number, (_, length) in enumerate(spans) if length > 57}
+    assert found.count() == len(expected)
+    assert dict(rows_of(found.select("doc_id", "similarity"))) == pytest.approx(expected)
+
+
 def test_shared_prompts_weigh_less_and_near_misses_are_cleared(spark):
     prose = Prose(4)
     prompt = prose.words(10)

@@ -59,9 +59,9 @@ def find_leaks(
     """One row per document and ``item_id`` of ``benchmark`` whose ``text`` it holds.
 
     Returns ``doc_id``, ``row_key`` (a hash of id and text), ``item_id``, and the ``similarity`` and ``word_start``
-    (from 0) of the best match, the earliest on a tie. A shingle weighs more the fewer passages of the benchmark
-    have it, so a prompt that all items share counts for little. Items of over 64 words are searched in
-    consecutive passages, any of which is a leak, and an item shorter than a shingle is one shingle.
+    (from 0) of the best match, the earliest on a tie. A shingle weighs more the fewer items and searched lines
+    have it, so a prompt that all items share counts for little. In an item of over 64 words, every run of 64 is
+    a passage, any of which is a leak. An item shorter than a shingle is one shingle.
 
     Both indexes are broadcast in slices of about ``max_keys`` keys at most, with one scan of the corpus for each.
 
@@ -70,10 +70,12 @@ def find_leaks(
     """
 
     def leaks() -> DataFrame:
-        sources = pin(_passages(benchmark, search))
-        passages = pin(sources.select("passage", "words").distinct())
-        weights = _Weights.of(passages, search)
-        near = find_candidates(texts_of(docs), passages, search, max_keys)
+        sought = _items_and_lines(benchmark, search)
+        sources = pin(_passages(sought))
+        weights = _Weights.of(sources.select("passage", "words").distinct(), sought.select("words").distinct(), search)
+        # A passage has hundreds of fingerprint keys, so the overlapping ones are left to the prefix filter.
+        tiles = pin(sources.where("is_tile").select("passage", "words").distinct())
+        near = find_candidates(texts_of(docs), tiles, search, max_keys)
         sharing = _sharing_candidates(texts_of(docs), weights, search, max_keys)
         matches = _verified(union_all(map(pin, chain(near, sharing))), weights, search)
         per_item = matches.join(sources.select("passage", "item_id"), "passage").groupBy("doc_id", "row_key", "item_id")
@@ -92,16 +94,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return rows.join(leaked, "row_key", "left_anti").select(restored(docs))
 
 
-def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """The ``words`` to search for, each with its ``item_id`` and a hash, ``passage``."""
+def _items_and_lines(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The ``words`` of each item and of its long lines, with the ``item_id``."""
     items = benchmark.selectExpr("item_id", "string(text) AS text")
     lines = items.withColumn("text", F.explode(F.split("text", "\n"))).selectExpr("item_id", f"{_WORDS} AS words")
     whole = items.selectExpr("item_id", f"{_WORDS} AS words").union(lines.where(f"size(words) >= {search.line_words}"))
-    # The last passage of a long item reaches back, so that it is not a short and meaningless rest.
-    cut = whole.where("size(words) > 0").selectExpr(
-        "item_id",
-        f"""explode(transform(sequence(0, size(words) - 1, {PASSAGE_WORDS}), start ->
-            slice(words, greatest(least(start, size(words) - {PASSAGE_WORDS}), 0) + 1, {PASSAGE_WORDS}))) AS words""",
+    return whole.where("size(words) > 0")
+
+
+def _passages(sought: DataFrame) -> DataFrame:
+    """The ``words`` to search for, with ``item_id`` and a hash, ``passage``. ``is_tile`` marks consecutive ones."""
+    starts = sought.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {PASSAGE_WORDS}, 0))) AS start")
+    cut = starts.selectExpr(
+        "item_id", f"slice(words, start + 1, {PASSAGE_WORDS}) AS words", f"start % {PASSAGE_WORDS} = 0 AS is_tile"
     )
     return cut.withColumn("passage", F.xxhash64("words")).distinct()
 
@@ -123,8 +128,9 @@ class _Weights:
     rarest: float
 
     @classmethod
-    def of(cls, passages: DataFrame, search: LeakSearch) -> _Weights:
-        count, held = passages.count(), passages.select(_shingles(search))
+    def of(cls, passages: DataFrame, sought: DataFrame, search: LeakSearch) -> _Weights:
+        """Rarity is counted in the uncut texts ``sought``, so that overlapping passages make no shingle common."""
+        count, held = sought.count(), sought.select(_shingles(search))
         shingles = pin(held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight")))
         own = passages.select("passage", F.size("words").alias("length"), _shingles(search))
         own = pin(own.join(shingles, "shingle"))
