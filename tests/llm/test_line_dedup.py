@@ -12,7 +12,7 @@ from tillhouse.llm.queries import documents_without_boilerplate
 FEW = TemplateTree(min_documents=3)
 
 
-def brute_force(rows, least=10):
+def brute_force(rows, least=10, long=10):
     def slots(line):
         tokens = ["<*>" if re.search("[0-9]", token) else token for token in re.findall(r"[^ \t-\r]+", line)]
         return [((len(tokens), *tokens[:2]), place, token) for place, token in enumerate(tokens)]
@@ -23,14 +23,21 @@ def brute_force(rows, least=10):
     def template(line):
         counts = sorted((support[slot] for slot in slots(line)), reverse=True)
         bulk = counts[math.ceil(7 * len(counts) / 10) - 1] if counts else 0
-        return tuple(slot[2] if bulk >= least <= support[slot] > bulk / 2 else "<*>" for slot in slots(line))
+        needed = 2 if len(counts) >= long and bulk < least else least
+        return tuple(slot[2] if bulk >= needed <= support[slot] > bulk / 2 else "<*>" for slot in slots(line))
 
     holders = defaultdict(set)
     for text in texts:
         for line in text.split("\n"):
             holders[template(line)].add(text)
     recurring = {found for found, where in holders.items() if len(where) >= least and set(found) - {"<*>"}}
-    kept = {text: [line for line in text.split("\n") if template(line) not in recurring] for text in texts}
+    lowest_id = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+
+    def stays(found, text):
+        is_long = len(found) - found.count("<*>") >= long
+        return found not in recurring and (not is_long or text == min(holders[found], key=lowest_id.get))
+
+    kept = {text: [line for line in text.split("\n") if stays(template(line), text)] for text in texts}
     return [(doc_id, "\n".join(kept[text]), text.count("\n") + 1 - len(kept[text])) for doc_id, text in rows]
 
 
@@ -49,6 +56,20 @@ def test_variable_fields_are_generalised(spark, as_if_large):
     assert_rows(templates, [("Posted by <*> in the <*> forum on <*> May", 40, 1, 40)])
 
 
+def test_a_long_line_of_a_few_texts_stays_only_in_the_first(spark):
+    prose = Prose(4)
+    paragraph, sentence, notice, short = (prose.words(count) for count in (55, 10, 12, 9))
+    repeated = [[paragraph] * 9, [sentence] * 2, [f"{notice} {name}" for name in ("ann", "bo", "cy")]]
+    harmless = [[short] * 9, [f"Total {' '.join(digit * 12)}" for digit in "12"]]
+    rows, expected = [], []
+    for lines in repeated + harmless:
+        for number, line in enumerate(lines):
+            doc_id, own = len(rows), prose.words(20)
+            rows.append((doc_id, f"{own}\n{line}"))
+            expected.append((doc_id, own) if number and lines in repeated else rows[-1])
+    assert_rows(drop_boilerplate(documents(spark, rows)), expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(Prose(2).words(60_000).split(" ", 20_000)[::7])
     rows = [

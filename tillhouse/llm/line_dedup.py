@@ -36,11 +36,13 @@ class TemplateTree:
     ``leading_tokens`` is the depth of the tree below the token count. At least the share ``similarity``
     of a line's tokens is never generalised, digits aside. A template recurs once ``min_documents``
     different texts hold it; exact copies of a text count once, since they say nothing about its lines.
+    One with ``long_tokens`` fixed tokens or more is not repeated by chance, so two texts are enough.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    long_tokens: int = 10
 
 
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -53,11 +55,13 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
 
     def recurring_lines() -> DataFrame:
         lines = _parsed_lines(texts_of(docs), tree)
-        # A template cannot be more frequent than its leaf, which spares nearly all prose the steps below.
-        busy_leaves = pin(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
+        # A template cannot be more frequent than its leaf, which spares most prose the steps below.
+        holder = F.when(F.col("is_long"), F.xxhash64("text_key"))
+        is_busy = (F.count("*") >= tree.min_documents) | (F.min(holder) < F.max(holder))
+        busy_leaves = pin(lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy").select("leaf"))
         occurrences = pin(
             lines.join(busy_leaves, "leaf", "left_semi")
-            .groupBy("text_key", "line_no", "leaf", _masked(F.col("line")).alias("line"))
+            .groupBy("text_key", "line_no", "leaf", "is_long", _masked(F.col("line")).alias("line"))
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("line_key", F.unhex(F.md5("line")))
         )
@@ -65,6 +69,7 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
         parsed = pin(
             occurrences.select("text_key", "line_no", "doc_id", "line_key").join(templates, "line_key").drop("line_key")
         )
+        is_long = F.size(F.array_remove(F.split("template", " "), VARIABLE)) >= tree.long_tokens
         recurring = pin(
             parsed.groupBy("template", "text_key")
             .agg(F.min("doc_id").alias("doc_id"))
@@ -73,7 +78,7 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
                 F.count("*").alias("n_documents"),
                 F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first"),
             )
-            .where(F.col("n_documents") >= tree.min_documents)
+            .where((F.col("n_documents") >= tree.min_documents) | (F.col("n_documents") > 1) & is_long)
         )
         return parsed.join(recurring, "template").selectExpr(
             "text_key", "line_no", "template", "n_documents", "text_key = first AS is_first"
@@ -89,14 +94,15 @@ def drop_boilerplate(
     """All rows and columns, with the lines of :func:`find_boilerplate` taken out of ``text``.
 
     With ``keep_first`` each template stays in the smallest ``doc_id`` that has it, and in exact copies of
-    that text, so that nothing vanishes from the corpus altogether. ``count_as`` names a column, new or
-    replaced, for the number of lines dropped.
+    that text, so that nothing vanishes from the corpus altogether. A long template that fewer than
+    ``min_documents`` texts hold always stays there. ``count_as`` names a column, new or replaced, for the
+    number of lines dropped.
 
     Null and empty texts stay as they are, and a text may become empty. Texts of any length are parsed whole.
     Equal texts always get equal results, so repeated rows stay repeated and ids may be null or shared.
     """
     found = find_boilerplate(docs, tree)
-    doomed = found.where("NOT is_first") if keep_first else found
+    doomed = found.where("NOT is_first" if keep_first else f"NOT is_first OR n_documents >= {tree.min_documents}")
     per_text = pin(doomed.groupBy("text_key").agg(F.collect_list("line_no").alias("doomed")))
     rows = docs.select(*carried(docs), "text", _text_key().alias("text_key")).join(per_text, "text_key", "left")
     # The lines are bound to a variable, so that they are split once and not once per line.
@@ -119,7 +125,7 @@ def _masked(line: Column) -> Column:
 
 
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with a hash of its path through the tree, its ``leaf``."""
+    """Each line with a hash of its path through the tree, its ``leaf``, and whether it ``is_long``."""
     lines = texts.select("doc_id", _text_key().alias("text_key"), "text").select(
         "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -129,26 +135,31 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     tokenised = lines.withColumn("tokens", F.array_remove(F.split(spaced, " "), ""))
     leading = _masked(F.array_join(F.slice("tokens", 1, tree.leading_tokens), " "))
-    return tokenised.withColumn("leaf", F.xxhash64(F.size("tokens"), leading)).drop("tokens")
+    added = {"leaf": F.xxhash64(F.size("tokens"), leading), "is_long": F.size("tokens") >= tree.long_tokens}
+    return tokenised.withColumns(added).drop("tokens")
 
 
 def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct ``line_key`` that could recur; null if it has no fixed token."""
-    lines = pin(occurrences.groupBy("leaf", "line_key", "line").agg(F.count("*").alias("weight")))
+    lines = pin(occurrences.groupBy("leaf", "is_long", "line_key", "line").agg(F.count("*").alias("weight")))
     placed = lines.select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    tokens = placed.select("line_key", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
+    tokens = placed.select("line_key", "is_long", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
     # Rarer tokens cannot be a fixed part of a recurring template, so they need no count of their own.
     common = pin(
-        tokens.groupBy("slot").agg(F.sum("weight").alias("support")).where(F.col("support") >= tree.min_documents)
+        tokens.groupBy("slot", "is_long")
+        .agg(F.sum("weight").alias("support"))
+        .where(f"support >= {tree.min_documents} OR is_long AND support > 1")
+        .drop("is_long")
     )
     supports = tokens.join(common, "slot").groupBy("line_key").agg(
         F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("supports")
     )
     measured = lines.join(supports, "line_key").withColumn("tokens", F.split("line", " "))
     bulk = f"get(supports, int(ceil({tree.similarity} * size(tokens))) - 1).support"
-    fixed = measured.selectExpr(
-        "line_key", "tokens", f"filter(supports, token -> {RARITY} * token.support > {bulk}).place AS fixed"
-    )
+    frequent = tree.min_documents
+    # In a frequent line only frequent tokens are fixed, so that a field's commonest value does not split its template.
+    is_fixed = f"{RARITY} * token.support > {bulk} AND token.support >= IF({bulk} < {frequent}, 0, {frequent})"
+    fixed = measured.selectExpr("line_key", "tokens", f"filter(supports, token -> {is_fixed}).place AS fixed")
     template = F.expr(
         f"""array_join(sort_array(concat(
             transform(fixed, place -> struct(place AS place, tokens[place] AS token)),
