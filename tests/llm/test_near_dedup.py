@@ -9,10 +9,12 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.texts import CLASHING, Prose, documents, stored_rows, table, with_clashing_columns
+from tillhouse.llm import near_dedup
 from tillhouse.llm.lsh_forest import Forest
 from tillhouse.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tillhouse.llm.queries import near_duplicate_groups
 from tillhouse.llm.shingles import minhash_labels, shingle_hashes
+from tillhouse.operators.graph import connected_components
 
 
 def brute_force(rows, size):
@@ -50,6 +52,20 @@ def test_crowds_around_the_threshold(spark, as_if_large):
     assert_rows(find_near_duplicates(documents(spark, rows), 4), brute_force(rows, 4))
 
 
+def test_links_are_contracted_in_several_tasks(spark, as_if_large, monkeypatch):
+    tasks = []
+
+    def counting_tasks(links):
+        tasks.append(links.selectExpr("spark_partition_id()").distinct().count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counting_tasks)
+    words = Prose(6).words(300).split()
+    rows = [(number, " ".join(words[8 * number : 8 * number + 100])) for number in range(12)]
+    assert_rows(find_near_duplicates(documents(spark, rows), 4), brute_force(rows, 4))
+    assert tasks[0] > 1
+
+
 def test_odd_texts(spark):
     prose = Prose(2)
     long = prose.words(120_000)

@@ -161,9 +161,8 @@ class _Linker:
         links = pin(compared.mapInArrow(confirm, "one long, other long"))
         if components is not None:
             links = links.union(components)
-        # Shrinking blocks of links to stars beforehand saves most passes of the distributed algorithm.
-        blocks = links.coalesce(links.count() // LINKS_PER_TASK + 1)
-        return connected_components(blocks.mapInArrow(_contract, "one long, other long"))
+        # Shrinking each partition's links to stars beforehand saves passes of the distributed algorithm.
+        return connected_components(links.mapInArrow(_contract, "one long, other long"))
 
     def complete(self, components: DataFrame, crowd: DataFrame) -> DataFrame:
         """Add every link between different components among the documents of ``crowd``.
