@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 from tests.comparing import assert_rows
 from tests.llm.texts import CLASHING, Prose, documents, stored_rows, with_clashing_columns
-from tillhouse.llm.line_dedup import TemplateTree, drop_boilerplate, find_boilerplate
+from tillhouse.llm.line_dedup import CROWDED_LINES, TemplateTree, drop_boilerplate, find_boilerplate
 from tillhouse.llm.queries import documents_without_boilerplate
+from tillhouse.sources.files import TemporaryFolder, stored_bytes
 
 FEW = TemplateTree(min_documents=3)
 
@@ -70,6 +71,35 @@ def test_a_long_line_of_a_few_texts_stays_only_in_the_first(spark):
     assert_rows(drop_boilerplate(documents(spark, rows)), expected)
 
 
+def test_prose_that_shares_leaves_by_chance_is_not_stored_again(spark, monkeypatch):
+    prose, stored, remove = Prose(5), [], TemporaryFolder.remove
+
+    def measure_and_remove(folder):
+        stored.append(stored_bytes(spark, folder.path))
+        remove(folder)
+
+    monkeypatch.setattr(TemporaryFolder, "remove", measure_and_remove)
+    openings = [prose.words(2) for _ in range(300)]
+    rows = [(number, f"{opening} {prose.words(60)}") for number, opening in enumerate(openings * 4)]
+    assert find_boilerplate(documents(spark, rows)).isEmpty()
+    assert 0 < sum(stored) < sum(len(text) for _, text in rows) / 20
+
+
+def test_crowded_and_ordinary_leaves_follow_the_same_rules(spark, as_if_large):
+    prose = Prose(6)
+    draw, names = prose.random.choice, prose.words(150).split()
+    bodies = [body for copies in (600, 200, 30, 8, 3, 2, 1) for body in [prose.words(10)] * copies]
+    rows = []
+    for number in range(CROWDED_LINES + 200):
+        body = prose.edited(draw(bodies), draw([0, 0, 1, 6]))
+        crowded = f"Posted by {body} {draw(names)} {number}".replace(" ", draw([" ", " ", "  ", "\t", " \v\f"]))
+        ordinary = f" Seen {draw(names[:40])} {body} {draw(names[:3])}" + draw(["", " ", "\r"])
+        rows.append((number, f"{prose.words(5)}\n{crowded}\n\n{ordinary}"))
+    rows += [(len(rows) + number, text) for number, text in rows[:50]]
+    rows += [(-number, rows[99][1]) for number in range(1, CROWDED_LINES + 2)]
+    assert_rows(drop_boilerplate(documents(spark, rows), count_as="dropped"), brute_force(rows))
+
+
 def test_odd_rows(spark):
     long = "\n".join(Prose(2).words(60_000).split(" ", 20_000)[::7])
     rows = [

@@ -10,17 +10,23 @@ are much rarer at their position than the bulk of their line are variable too, s
 both become ``Posted by <*> in the <*> forum on <*> May``. Templates that recur in many documents go.
 
 Positions are counted by aggregation instead of by comparing lines one after another. The result is
-therefore the same in any row order, and a leaf may be of any size.
+therefore the same in any row order, and a leaf may be of any size. Lines are shuffled once, to their leaf,
+and an ordinary leaf is counted in the task that receives it. Only crowded leaves are counted across tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import carried, releasing_shuffles, restored, texts_of
+from tillhouse.llm.corpus import broadcast_if_few, carried, releasing_shuffles, restored, texts_of
+from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import pin, pin_outcome
 
 VARIABLE = "<*>"
@@ -28,6 +34,10 @@ VARIABLE = "<*>"
 # A token is variable if it is this many times rarer than the bulk of its line.
 RARITY = 2
 
+# A leaf with more lines or tokens than this is crowded: it is counted in shards of this size, to the same result.
+CROWDED_LINES = 1000
+CROWDED_TOKENS = 1_000_000
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -54,21 +64,15 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
     """
 
     def recurring_lines() -> DataFrame:
-        lines = _parsed_lines(texts_of(docs), tree)
-        # A template cannot be more frequent than its leaf, which spares most prose the steps below.
-        holder = F.when(F.col("is_long"), F.xxhash64("text_key"))
-        is_busy = (F.count("*") >= tree.min_documents) | (F.min(holder) < F.max(holder))
-        busy_leaves = pin(lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy").select("leaf"))
-        occurrences = pin(
-            lines.join(busy_leaves, "leaf", "left_semi")
-            .groupBy("text_key", "line_no", "leaf", "is_long", _masked(F.col("line")).alias("line"))
-            .agg(F.min("doc_id").alias("doc_id"))
-            .withColumn("line_key", F.unhex(F.md5("line")))
-        )
-        templates = pin(_generalise(occurrences, tree)).dropna()
-        parsed = pin(
-            occurrences.select("text_key", "line_no", "doc_id", "line_key").join(templates, "line_key").drop("line_key")
-        )
+        texts = texts_of(docs).withColumn("text_key", _text_key())
+        shards = F.expr(f"ceil(greatest(count(*) / {CROWDED_LINES}, sum(n_tokens) / {CROWDED_TOKENS})) AS n_shards")
+        crowded = pin(_parsed_lines(texts, tree).groupBy("leaf").agg(shards).where("n_shards > 1"))
+        lines = _parsed_lines(_without_mass_copies(texts), tree)
+        counted = pin(_count_in_place(_busy_lines(lines, crowded, tree), tree))
+        templates = counted.select("occurrences", "template")
+        if not crowded.isEmpty():
+            templates = templates.unionByName(pin_outcome(lambda: _crowded_templates(counted, tree)))
+        parsed = templates.where("template IS NOT NULL").selectExpr("inline(occurrences)", "template")
         is_long = F.size(F.array_remove(F.split("template", " "), VARIABLE)) >= tree.long_tokens
         recurring = pin(
             parsed.groupBy("template", "text_key")
@@ -118,48 +122,137 @@ def _text_key() -> Column:
     return F.unhex(F.md5(F.col("text").cast("string")))
 
 
-def _masked(line: Column) -> Column:
-    """A line's tokens with single spaces between them, and ``<*>`` for each that holds a digit."""
-    spaced = F.trim(F.regexp_replace(line, r"\s{2,}|[\t-\r]", " "))
-    return F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+def _without_mass_copies(texts: DataFrame) -> DataFrame:
+    """Copies meet in one shard to count once. Where they alone would crowd it, only the smallest id is sent there."""
+    groups = texts.groupBy("text_key").agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("first_id"))
+    flagged = texts.join(broadcast_if_few(pin(groups.where(f"n_copies > {CROWDED_LINES}"))), "text_key", "left")
+    return flagged.where("n_copies IS NULL OR doc_id <=> first_id").select(texts.columns)
+
+
+def _holds_any(line: Column, parts: Iterable[str]) -> Column:
+    """Plain searches, which are several times as fast as the regular expression that they spare most lines."""
+    return reduce(or_, map(line.contains, parts))
+
+
+def _spaced(line: Column) -> Column:
+    """A line's tokens with single spaces between them."""
+    return F.trim(F.when(_holds_any(line, ["  ", *"\t\v\f\r"]), F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _masked(spaced: Column) -> Column:
+    """A :func:`_spaced` line with ``<*>`` for each token that holds a digit."""
+    replaced = F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+    return F.when(_holds_any(spaced, digits), replaced).otherwise(spaced)
 
 
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with a hash of its path through the tree, its ``leaf``, and whether it ``is_long``."""
-    lines = texts.select("doc_id", _text_key().alias("text_key"), "text").select(
-        "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    """Each :func:`_spaced` line with ``n_tokens`` and a hash of its path through the tree, its ``leaf``."""
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    n_tokens = F.expr("IF(line = '', 0, octet_length(line) - octet_length(replace(line, ' ', '')) + 1)")
+    measured = lines.withColumn("line", _spaced(F.col("line"))).withColumn("n_tokens", n_tokens)
+    leading = _masked(F.substring_index("line", " ", tree.leading_tokens))
+    return measured.withColumn("leaf", F.xxhash64("n_tokens", leading))
+
+
+def _busy_lines(lines: DataFrame, crowded: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The masked lines that could recur, partitioned by ``leaf`` and ``shard``. Only crowded leaves have shards.
+
+    The equal lines of a leaf or shard are folded into one, which has a ``line_id`` and lists their ``occurrences``.
+    """
+    shard = F.pmod(F.hash("text_key", "line_no"), F.col("n_shards"))
+    sharded = lines.join(broadcast_if_few(crowded), "leaf", "left").select(*lines.columns, shard.alias("shard"))
+    # A line takes far more room as tokens, so these partitions must not be merged by their size in the shuffle.
+    dealt = sharded.repartition(shuffle_partitions(lines.sparkSession), "leaf", "shard")
+    # A template cannot be more frequent than its leaf, which spares most prose the steps that follow.
+    leaf = Window.partitionBy("leaf", "shard")
+    holder = F.when(F.col("n_tokens") >= tree.long_tokens, F.xxhash64("text_key"))
+    is_busy = (F.count("*").over(leaf) >= tree.min_documents) | (F.min(holder).over(leaf) < F.max(holder).over(leaf))
+    return (
+        dealt.withColumn("is_busy", is_busy)
+        .where("is_busy OR shard IS NOT NULL")
+        .groupBy("leaf", "shard", "text_key", "line_no", "n_tokens", "line")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("leaf", "shard", "n_tokens", "line")
+        .agg(F.collect_list(F.struct("text_key", "line_no", "doc_id")).alias("occurrences"))
+        .withColumns({"line": _masked(F.col("line")), "line_id": F.monotonically_increasing_id()})
+    )
+
+
+def _is_common(tree: TemplateTree) -> Column:
+    """Whether a token has the ``support`` to be a fixed part of a recurring template."""
+    return F.expr(f"support >= {tree.min_documents} OR n_tokens >= {tree.long_tokens} AND support > 1")
+
+
+def _count_in_place(busy: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Count the tokens of :func:`_busy_lines` without a shuffle, and give those of ordinary leaves their ``template``.
+
+    Those of crowded leaves keep ``line`` instead. Their ``counts`` list each token of a shard once, with its support.
+    """
+    keys = ["line_id", "leaf", "shard", "n_tokens"]
+    # The whole line goes with its first token only, so that it is not copied for each of them.
+    zipped = busy.selectExpr(
+        *keys, "size(occurrences) AS weight", "split(line, ' ') AS token", "array(struct(line, occurrences)) AS whole"
+    ).select(*keys, "weight", F.posexplode(F.arrays_zip("token", "whole")).alias("place", "piece"))
+    tokens = zipped.selectExpr(*keys, "weight", "place", "piece.whole", "xxhash64(leaf, place, piece.token) AS slot")
+    slot = Window.partitionBy("slot", "leaf", "shard")
+    is_ordinary = F.col("shard").isNull()
+    is_listed = F.when(is_ordinary, _is_common(tree)).otherwise(F.col("line_id") == F.col("first_id"))
+    measured = (
+        tokens.withColumns({"support": F.sum("weight").over(slot), "first_id": F.min("line_id").over(slot)})
+        .where(is_listed | (F.col("place") == 0))
+        .groupBy(*keys)
+        .agg(
+            F.first("whole", ignorenulls=True).alias("whole"),
+            F.collect_list(F.when(is_listed, F.struct("support", "place", "slot"))).alias("supports"),
+        )
+        .where(f"shard IS NOT NULL OR size(supports) >= {tree.similarity} * n_tokens")
+        .select(*keys, "whole.*", "supports", F.when(~is_ordinary, F.col("supports")).alias("counts"))
+        .withColumn("supports", F.when(is_ordinary, F.col("supports")))
     )
-    # Splitting at a plain space needs no regular expression, which makes it several times as fast.
-    spaced = F.col("line")
-    for blank in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    tokenised = lines.withColumn("tokens", F.array_remove(F.split(spaced, " "), ""))
-    leading = _masked(F.array_join(F.slice("tokens", 1, tree.leading_tokens), " "))
-    added = {"leaf": F.xxhash64(F.size("tokens"), leading), "is_long": F.size("tokens") >= tree.long_tokens}
-    return tokenised.withColumns(added).drop("tokens")
-
-
-def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct ``line_key`` that could recur; null if it has no fixed token."""
-    lines = pin(occurrences.groupBy("leaf", "is_long", "line_key", "line").agg(F.count("*").alias("weight")))
-    placed = lines.select("*", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    tokens = placed.select("line_key", "is_long", "weight", "place", F.xxhash64("leaf", "place", "token").alias("slot"))
-    # Rarer tokens cannot be a fixed part of a recurring template, so they need no count of their own.
+    return _with_template(measured, tree).withColumn("line", F.when(~is_ordinary, F.col("line")))
+
+
+def _crowded_templates(counted: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add up the counts of all shards, and give the ``occurrences`` of each line in a crowded leaf their ``template``.
+
+    Most tokens are the commonest at their place. Those come with the leaf, and only the others are looked up singly.
+    """
+    lines = counted.where("shard IS NOT NULL")
     common = pin(
-        tokens.groupBy("slot", "is_long")
-        .agg(F.sum("weight").alias("support"))
-        .where(f"support >= {tree.min_documents} OR is_long AND support > 1")
-        .drop("is_long")
+        lines.selectExpr("leaf", "n_tokens", "inline(counts)")
+        .groupBy("leaf", "n_tokens", "place", "slot")
+        .agg(F.sum("support").alias("support"))
+        .where(_is_common(tree))
+    )
+    per_place = common.groupBy("leaf", "place").agg(F.expr("max(struct(support, place, slot)) AS top"))
+    commonest = pin(per_place.groupBy("leaf").agg(F.collect_list("top").alias("commonest")))
+    compared = pin(
+        lines.join(commonest, "leaf")
+        .withColumn("slots", F.expr("transform(split(line, ' '), (token, place) -> xxhash64(leaf, place, token))"))
+        .withColumn("usual", F.expr("filter(commonest, top -> get(slots, top.place) = top.slot)"))
+        .selectExpr("line_id", "line", "occurrences", "usual", "array_except(slots, usual.slot) AS others")
     )
-    supports = tokens.join(common, "slot").groupBy("line_key").agg(
-        F.sort_array(F.collect_list(F.struct("support", "place")), asc=False).alias("supports")
+    looked_up = (
+        compared.select("line_id", F.explode("others").alias("slot"))
+        .join(common, "slot")
+        .groupBy("line_id")
+        .agg(F.expr("collect_list(struct(support, place, slot)) AS unusual"))
     )
-    measured = lines.join(supports, "line_key").withColumn("tokens", F.split("line", " "))
+    measured = compared.join(looked_up, "line_id", "left").selectExpr(
+        "occurrences", "line", "concat(usual, coalesce(unusual, array())) AS supports"
+    )
+    return _with_template(measured, tree).drop("line")
+
+
+def _with_template(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Turn the ``supports`` of each line's common tokens into its ``template``; null if it has no fixed token."""
+    kept = lines.drop("supports").columns
+    measured = lines.withColumns({"tokens": F.split("line", " "), "supports": F.sort_array("supports", asc=False)})
     bulk = f"get(supports, int(ceil({tree.similarity} * size(tokens))) - 1).support"
     frequent = tree.min_documents
     # In a frequent line only frequent tokens are fixed, so that a field's commonest value does not split its template.
     is_fixed = f"{RARITY} * token.support > {bulk} AND token.support >= IF({bulk} < {frequent}, 0, {frequent})"
-    fixed = measured.selectExpr("line_key", "tokens", f"filter(supports, token -> {is_fixed}).place AS fixed")
+    fixed = measured.selectExpr(*kept, "tokens", f"filter(supports, token -> {is_fixed}).place AS fixed")
     template = F.expr(
         f"""array_join(sort_array(concat(
             transform(fixed, place -> struct(place AS place, tokens[place] AS token)),
@@ -169,4 +262,4 @@ def _generalise(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     says_something = f"exists(fixed, place -> tokens[place] NOT IN ('', '{VARIABLE}'))"
     # As a filter this test would be pushed down, and the line would be split again for each of its tokens.
-    return fixed.select("line_key", F.when(F.expr(says_something), template).alias("template"))
+    return fixed.select(*kept, F.when(F.expr(says_something), template).alias("template"))
