@@ -19,6 +19,7 @@ from tillhouse.model import (
     YEAR_END,
 )
 from tillhouse.plans.changes.log import read_pending, with_row_ids
+from tillhouse.plans.loading import loader
 from tillhouse.plans.loading.loader import REJECTED_ROWS, load_rows
 from tillhouse.plans.relations.deletion import delete_cascading
 from tillhouse.plans.relations.duplicates import find_repeated_reviews, remove_repeated_reviews
@@ -52,6 +53,13 @@ def intake(spark):
     return frame(spark, INTAKE_ROWS, [(n, table.name, as_json(row)) for n, (table, row, *_) in enumerate(OFFERS)])
 
 
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    """Makes any load count as large, with parts of a hundred rows."""
+    monkeypatch.setitem(vars(loader), "SMALL_LOAD_ROWS", 0)
+    monkeypatch.setitem(vars(loader), "ROWS_PER_PART", 100)
+
+
 def assert_loaded_once(shop) -> None:
     assert_rows(shop.read(USERS), [user(1), user(2), user(3, email="spare@shop.example")])
     assert_rows(shop.read(PRODUCTS), [product(1, stock_quantity=0, creation_date=YEAR_END)])
@@ -76,6 +84,22 @@ def test_a_load_stores_logs_and_refuses_and_a_rerun_changes_nothing(shop, intake
         assert_loaded_once(shop)
 
 
+def test_a_load_in_parts_decides_the_same(shop, intake, tiny_parts):
+    expected = [(n, table.name, outcome, bad, as_json(row)) for n, (table, row, outcome, bad) in enumerate(OFFERS)]
+    assert_rows(load_rows(intake, shop, YEAR_END).drop("row_id"), [row[:3] for row in expected])
+    assert_rows(shop.read(REJECTED_ROWS), [row for row in expected if row[2] != "loaded"])
+    assert_loaded_once(shop)
+
+
+def test_a_task_gets_one_part_of_a_large_load_however_well_it_compresses(spark, shop, tmp_path, tiny_parts):
+    offer = "to_json(struct(id + 1 AS category_id, 'maps' AS name, 1 AS parent_category_id)) AS row_json"
+    intake = spark.range(0, 1200, 1, 1).selectExpr("id AS intake_id", f"'{CATEGORIES.name}' AS table_name", offer)
+    outcomes = load_rows(intake, shop, YEAR_END, str(tmp_path / "journal"))
+    assert_rows(outcomes.groupBy("outcome").count(), [("duplicate_id", 1), ("loaded", 1199)])
+    per_task = spark.read.parquet(f"{tmp_path}/journal/run-*").groupBy("_metadata.file_path").count()
+    assert max(count for _, count in rows_of(per_task)) < 150
+
+
 def test_rows_offered_afresh_are_not_stored_twice(shop, intake):
     users = intake.where("table_name = 'users'")
     load_rows(users, shop, YEAR_END)

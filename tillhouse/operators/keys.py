@@ -38,6 +38,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], parts: int, how: str = "inner") -> DataFrame:
+    """Join on evenly spread keys in ``parts`` tasks, each of which holds its share of ``right`` and streams ``left``.
+
+    Left to itself, Spark broadcasts tables and merges partitions by their compressed size, which for keys is a
+    small fraction of the memory they take. With one part ``right`` is small, and Spark is free to broadcast it.
+    """
+    if parts > 1:
+        left, right = left.repartition(parts, *keys), right.repartition(parts, *keys).hint("shuffle_hash")
+    return left.join(right, list(keys), how)
+
+
 def keys_held(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of a large table that also occur in a batch.
 

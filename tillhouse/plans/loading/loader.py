@@ -23,10 +23,11 @@ from tillhouse.model import (
     all_fields,
     by_table,
 )
-from tillhouse.operators.keys import first_per_key, flag_matches, keys_held, new_rows_only, union_all
+from tillhouse.operators.keys import first_per_key, join_in_parts, new_rows_only, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.plans.changes.capture import insert_entries, last_change_id
 from tillhouse.plans.loading.validation import offered_errors_sql
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import committed, write_once
 from tillhouse.sources.stores import Addition, Store, rows_for
 from tillhouse.workspace import new_folder, pin
@@ -35,6 +36,11 @@ REJECTED_ROWS = Table.of("rejected_rows", intake_id=ID, table_name=TEXT, outcome
 
 LOADED = "loaded"
 
+# Up to this many offered rows, Spark may broadcast their keys.
+SMALL_LOAD_ROWS = 500_000
+# A larger load is joined in parts of at most about this many rows, so it takes more tasks, not larger ones.
+ROWS_PER_PART = 100_000
+
 _ROW_KEY = ["table_name", "row_id"]
 _MOST_PARENTS = max(len(table.foreign_keys) for table in SHOP_TABLES)
 
@@ -91,13 +97,14 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
     valid = offered.where("errors = ''").selectExpr(
         "intake_id", "turn", "table_name", f"{by_table(lambda table: table.id)} AS row_id", "email", *_parent_columns()
     )
-    stored = pin(_stored_keys(valid, store))
+    parts = _parts_for(offered)
+    stored = pin(_stored_keys(valid, store, parts))
     verdicts = []
     for level in DEPENDENCY_LEVELS:
         parents = union_all(
             [stored.select(_ROW_KEY), *(rows.where("refusal IS NULL").select(_ROW_KEY) for rows in verdicts)]
         )
-        verdicts.append(pin(_check_keys(valid, level, stored, parents)))
+        verdicts.append(pin(_check_keys(valid, level, stored, parents, parts)))
 
     # Parents are logged before their children.
     ranked = union_all(verdicts)
@@ -108,7 +115,7 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
         CASE WHEN errors IS NULL THEN 'unknown_table' WHEN errors != '' THEN 'invalid'
              ELSE coalesce(refusal.outcome, '{LOADED}') END"""
     return (
-        offered.join(admitted.unionByName(refused, allowMissingColumns=True), "intake_id", "left")
+        join_in_parts(offered, admitted.unionByName(refused, allowMissingColumns=True), ["intake_id"], parts, "left")
         .withColumns(
             {
                 "outcome": F.expr(outcome),
@@ -123,6 +130,12 @@ def _decide(intake: DataFrame, store: Store, as_of: datetime) -> DataFrame:
     )
 
 
+def _parts_for(offered: DataFrame) -> int:
+    """In how many parts the offered rows are joined. The session's partition count allows for a far larger store."""
+    count = offered.count()
+    return 1 if count <= SMALL_LOAD_ROWS else max(count // ROWS_PER_PART + 1, shuffle_partitions(offered.sparkSession))
+
+
 def _parent_columns() -> list[str]:
     """``parent_0`` and so on: the ``field``, ``table_name`` and ``row_id`` of each foreign key of a mixed frame."""
 
@@ -135,7 +148,7 @@ def _parent_columns() -> list[str]:
     return [f"{by_table(partial(parent, place))} AS parent_{place}" for place in range(_MOST_PARENTS)]
 
 
-def _stored_keys(valid: DataFrame, store: Store) -> DataFrame:
+def _stored_keys(valid: DataFrame, store: Store, parts: int) -> DataFrame:
     """Those stored ids, and emails, that the offered rows have or refer to.
 
     Each table's key column is read once, and a small load spares it the shuffle.
@@ -147,14 +160,20 @@ def _stored_keys(valid: DataFrame, store: Store) -> DataFrame:
             f"'{table.name}' AS table_name", f"{table.id} AS row_id"
         ) for table in SHOP_TABLES
     )
-    emails = keys_held(store.read_or_empty(USERS), rows_for(valid, USERS), ["email"])
+    held, offered = store.read_or_empty(USERS).select("email"), rows_for(valid, USERS).select("email").distinct()
+    emails = join_in_parts(held, offered, ["email"], parts)
     # A semi join would be pushed into the union, and the wanted keys be worked out again for every table.
-    return ids.join(wanted, _ROW_KEY).unionByName(emails, allowMissingColumns=True)
+    return join_in_parts(ids, wanted, _ROW_KEY, parts).unionByName(emails, allowMissingColumns=True)
 
 
-def _check_keys(valid: DataFrame, level: Sequence[Table], stored: DataFrame, parents: DataFrame) -> DataFrame:
+def _check_keys(
+    valid: DataFrame, level: Sequence[Table], stored: DataFrame, parents: DataFrame, parts: int
+) -> DataFrame:
     """The ``refusal``, if any, of each valid row offered to the tables of one level. Only key columns take part."""
     rows = valid.where(F.col("turn").isin([SHOP_TABLES.index(table) for table in level]))
+    if parts > 1:
+        # Many rows may name one parent, so this join is not cut into fixed parts: Spark splits it where it is skewed.
+        parents = parents.hint("merge")
     orphaned = []
     for place in range(max(len(table.foreign_keys) for table in level)):
         parent, found = f"parent_{place}", f"found_{place}"
@@ -172,8 +191,8 @@ def _check_keys(valid: DataFrame, level: Sequence[Table], stored: DataFrame, par
         # A stored key enters as a rival without an intake id, which comes before all others.
         winners = first_per_key(rivals.unionByName(stored.select(keys).dropna(), True), keys, ["intake_id"])
         reason = f"struct('{outcome}' AS outcome, {field} AS field)"
-        refusal = f"coalesce(refusal, IF({applies} AND NOT won, {reason}, NULL))"
-        flagged = flag_matches(rows, "intake_id", winners.select("intake_id"), "won")
+        refusal = f"coalesce(refusal, IF({applies} AND won IS NULL, {reason}, NULL))"
+        flagged = join_in_parts(rows, winners.selectExpr("intake_id", "true AS won"), ["intake_id"], parts, "left")
         return flagged.withColumn("refusal", F.expr(refusal)).drop("won")
 
     rows = refuse_repeats(rows, _ROW_KEY, "true", "duplicate_id", by_table(lambda table: f"'{table.id}'", level))

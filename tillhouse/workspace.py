@@ -27,6 +27,10 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task that splits its rows keeps a file open per value, each with a small buffer, instead of sorting all of them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+
 _scoped_pins: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_pins", default=None)
 _pin_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -69,8 +73,9 @@ def pin(rows: DataFrame, spark: SparkSession | None = None, split_by: str | None
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scoped_pins.get()) is not None:
         scope.append(folder)
-    with defaulting_to(rows.sparkSession, COMPILABLE_CODE):
-        rows.write.parquet(folder.path, "append", split_by)
+    settings, options = (_OPEN_FILES, _SMALL_ROW_GROUPS) if split_by else ({}, {})
+    with defaulting_to(rows.sparkSession, COMPILABLE_CODE | settings):
+        rows.write.options(**options).parquet(folder.path, "append", split_by)
     pinned = spark.read.schema(rows.schema).parquet(folder.path)
     if split_by:
         pinned = pinned.select(rows.columns)
